@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.values import has_text
-from playmart.scratch import counted, materialize, measured
+from playmart.scratch import materialize, measured
 from playmart.session import concurrently
 from playmart.star.plays import with_age
 
@@ -22,16 +22,19 @@ def segments(
 ) -> DataFrame:
     """Cluster the users with `min_plays` or more by their shares of plays in each part of the day.
 
-    K-means can settle on a poor split, so the best of several seeded runs is kept.
+    K-means can settle on a poor split, so the best of several seeded runs is kept. If there are no
+    more distinct habits than segments, each is a segment.
     """
     part = F.floor(F.hour("start_time") / 6)
     shares = [(F.count_if(part == n) / F.count("*")).alias(name) for n, name in enumerate(DAY_PARTS)]
     habits = plays.where(F.isnotnull("user_id")).groupBy("user_id")
     habits = habits.agg(F.count("*").alias("plays"), *shares).where(F.col("plays") >= min_plays)
-    habits, user_count = counted(habits.drop("plays"))
-    if user_count == 0:
-        return habits.withColumn("segment", F.lit(0))
-    points = habits.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
+    habits, point = materialize(habits.drop("plays")), F.array(*DAY_PARTS)
+    kinds = sorted(habits.select(point).distinct().take(count + 1))
+    if len(kinds) <= count:
+        own = (F.when(point == F.lit(kind), segment) for segment, (kind,) in enumerate(kinds))
+        return habits.withColumn("segment", F.coalesce(*own, F.lit(0)))
+    points = habits.withColumn("features", array_to_vector(point))
     runs = [KMeans(k=count, seed=seed, tol=1e-3, predictionCol="segment") for seed in range(restarts)]
     models = concurrently(plays.sparkSession, *(partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -69,11 +72,13 @@ def inactivity_risk(plays: DataFrame, is_test: Column, days: int = 14) -> DataFr
     if training["rate"] in (None, 0.0, 1.0):
         risk = F.lit(0.5 if training["rate"] is None else training["rate"])
     else:
-        users = users.withColumns(
-            {"features": array_to_vector("features"), "label": F.col("inactive").cast("double")}
+        examples = users.where(~F.col("is_test")).select(
+            array_to_vector("features").alias("features"),
+            F.col("inactive").cast("double").alias("label"),
         )
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(users.where(~F.col("is_test")))
-        users, risk = model.transform(users), vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
+        terms = (F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients.toArray()))
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return users.select("user_id", "inactive", "is_test", risk.alias("risk"))
 
 

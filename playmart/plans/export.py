@@ -31,6 +31,18 @@ def play_details(star: Mapping[str, DataFrame]) -> DataFrame:
     return details.select(*columns)
 
 
+def details_of_month(star: Mapping[str, DataFrame], year: int, month: int) -> DataFrame:
+    """Return the play details of one month, to publish just that month again.
+
+    Facts without a time row belong to no month. They share one partition, which must not be
+    replaced by a single month's part of them.
+    """
+    in_month = (F.year("start_time") == year) & (F.month("start_time") == month)
+    narrowed = {name: star[name].where(in_month) for name in ("songplays", "time")}
+    details = play_details({**star, **narrowed})
+    return details.where((F.col("year") == year) & (F.col("month") == month))
+
+
 def publish_by_month(rows: DataFrame, table: str, location: str) -> None:
     """Write rows to the named table at `location`, which is partitioned by year and month.
 

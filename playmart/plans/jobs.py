@@ -4,7 +4,7 @@ The dataset is only read. Each job works on a copy in the scratch space and retu
 step would do to the real warehouse.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
@@ -40,16 +40,20 @@ def rebuild_star_schema(spark: SparkSession, data: Dataset) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data: Dataset) -> DataFrame:
     """Merge both feeds into the stored tables, and return what changed in each table."""
-    warehouse = Warehouse.scratch(spark, read_stored(spark, data))
-    before = table_counts(warehouse.read_star()).select("table_name", "row_count")
+    warehouse = Warehouse.scratch(spark)
+    before = warehouse.append_all(read_stored(spark, data))
     report = load.load(warehouse, *read_tables(spark, data, "song_records", "log_events"))
-    after = table_counts(warehouse.read_star()).select("table_name", "row_count")
     table = F.col("table_name")
-    return before.join(after, "table_name").select(
+
+    def of_table(counts: dict[str, int]) -> Column:
+        cases = (F.when(table == name, count) for name, count in counts.items())
+        return F.coalesce(*cases, F.lit(0)).cast("bigint")
+
+    return table_counts(warehouse.read_star()).select(
         table,
-        before["row_count"].alias("rows_before"),
-        (after["row_count"] - before["row_count"]).alias("inserted"),
-        after["row_count"].alias("rows_after"),
+        of_table(before).alias("rows_before"),
+        of_table(report.inserted).alias("inserted"),
+        F.col("row_count").alias("rows_after"),
         F.when(table == "users", report.updated_users).cast("bigint").alias("updated"),
         F.when(table == "songplays", report.matched_plays).cast("bigint").alias("matched"),
     )

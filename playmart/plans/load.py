@@ -16,7 +16,7 @@ from playmart.operators.joins import lookup, union_all
 from playmart.operators.ordered import numbered
 from playmart.plans.batch import Batch, LoadReport, Rejection, first_rejection
 from playmart.schema import LOADED_FILES, LOG_FEED, SONG_FEED, Feed, Layout
-from playmart.scratch import counted, measured
+from playmart.scratch import counted, measured, temporary_steps
 from playmart.session import concurrently
 from playmart.sources.json_tree import read_feed
 from playmart.sources.warehouse import Warehouse
@@ -107,12 +107,13 @@ def load(
     becomes a fact. Stored facts are never matched again. Rows that the warehouse cannot take go to
     its quarantine table; with `strict` they raise `LoadError` instead, and nothing is written.
     """
-    delivery = Delivery(warehouse, records, events)
-    if delivery.is_empty:
-        return LoadReport()
-    report = delivery.write(strict)
-    delivery.finish()
-    return report
+    with temporary_steps(warehouse.spark):
+        delivery = Delivery(warehouse, records, events)
+        if delivery.is_empty:
+            return LoadReport()
+        report = delivery.write(strict)
+        delivery.finish()
+        return report
 
 
 def load_trees(
@@ -130,10 +131,11 @@ def load_trees(
 
     loaded = {feed.name: loaded_files(warehouse, feed) for feed in (SONG_FEED, LOG_FEED)}
     loaded = {feed: None if files.isEmpty() else files for feed, files in loaded.items()}
-    records, events = concurrently(
-        warehouse.spark, partial(read, song_root, SONG_FEED), partial(read, log_root, LOG_FEED)
-    )
-    return load(warehouse, records, events, strict)
+    with temporary_steps(warehouse.spark):
+        records, events = concurrently(
+            warehouse.spark, partial(read, song_root, SONG_FEED), partial(read, log_root, LOG_FEED)
+        )
+        return load(warehouse, records, events, strict)
 
 
 def full_load(

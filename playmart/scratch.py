@@ -8,6 +8,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from playmart.folders import Folder
 
 _RUN_NAME = f"playmart-{uuid.uuid4().hex}"
+_temporary_folder: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -48,7 +52,7 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a table in the scratch space."""
     spark = rows.sparkSession
-    path = new_folder(spark, "step").path
+    path = ((_temporary_folder.get() or _run_folder(spark)) / unique_name("step")).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -66,7 +70,18 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measures["size"]
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is materialized within the block as soon as the block ends."""
+    folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        folder.remove()
+
+
 def clean_up(spark: SparkSession) -> None:
     """Remove the scratch space of this run; results that were not saved can no longer be read."""
-    file_system, path = _run_folder(spark).locate()
-    file_system.delete(path, True)
+    _run_folder(spark).remove()

@@ -8,14 +8,23 @@
 """
 
 from collections.abc import Callable
+from functools import cache
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.schema import LOG_FEED, SONG_FEED
+from playmart.sources.json_tree import read_feed, read_lines
+from playmart.sources.warehouse import Warehouse
+
 # A folder that holds each table as `<name>.parquet`, or a function that returns a table by name.
 Dataset = str | PathLike | Callable[[str], DataFrame]
 
 
+class MissingInput(LookupError):
+    """A job needs a table that the dataset was given no source for."""
+
+
 def read_table(spark: SparkSession, data: Dataset, name: str) -> DataFrame:
     """Return one table of a dataset."""
     return data(name) if callable(data) else spark.read.parquet(f"{data}/{name}.parquet")
@@ -30,3 +39,29 @@ def read_stored(spark: SparkSession, data: Dataset, *names: str) -> dict[str, Da
     """Return warehouse tables by their plain names; all five if none is named."""
     names = names or ("artists", "songs", "users", "time", "songplays")
     return {name: read_table(spark, data, f"stored_{name}") for name in names}
+
+
+def live_dataset(
+    spark: SparkSession,
+    warehouse: Warehouse | None = None,
+    song_root: str | None = None,
+    log_root: str | None = None,
+) -> Dataset:
+    """Serve the stored tables from a warehouse and the feeds from JSON trees, each when asked for."""
+    trees = {"song": (song_root, SONG_FEED), "log": (log_root, LOG_FEED)}
+
+    @cache
+    def table(name: str) -> DataFrame:
+        origin, kind = name.split("_", 1)
+        if origin == "stored":
+            if warehouse is None:
+                raise MissingInput(f"{name} needs a warehouse")
+            return warehouse.read(kind)
+        root, feed = trees[origin]
+        if root is None:
+            raise MissingInput(f"{name} needs the root of the {origin} files")
+        if kind == "lines":
+            return read_lines(spark, root)
+        return read_feed(spark, root, feed).where("fault IS NULL").drop("fault", "raw_line")
+
+    return table

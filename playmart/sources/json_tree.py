@@ -23,45 +23,47 @@ def is_data_file(path: Column) -> Column:
     return path.endswith(".json") & ~hidden
 
 
-def source_path(spark: SparkSession, root: str) -> Column:
+def _source_path(spark: SparkSession, root: str) -> Column:
     """The path below `root` of the file that a scanned row comes from."""
     root_pattern = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{Folder(spark, root).depth()}}}/"
     encoded = F.regexp_replace("_metadata.file_path", root_pattern, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def line_text() -> Column:
-    """The text of a scanned line without the carriage return of a Windows line ending."""
-    return F.rtrim("value", F.lit("\r"))
+def data_lines(text: DataFrame, root: str) -> DataFrame:
+    """Turn a text scan of `root`, batch or streaming, into the lines of its data files.
+
+    `split` is the byte offset of the piece of the file that holds the line.
+    """
+    lines = text.select(
+        _source_path(text.sparkSession, root).alias("src_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.rtrim("value", F.lit("\r")).alias("raw_line"),
+    )
+    return lines.where(is_data_file(F.col("src_file")))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Return `src_file` and `modified` for each data file, without opening any."""
     files = spark.read.format("binaryFile").options(**TREE_OPTIONS).load(root)
     return files.select(
-        source_path(spark, root).alias("src_file"), F.col("modificationTime").alias("modified")
+        _source_path(spark, root).alias("src_file"), F.col("modificationTime").alias("modified")
     ).where(is_data_file(F.col("src_file")))
 
 
-def scan_lines(spark: SparkSession, root: str, skip: DataFrame | None = None) -> DataFrame:
-    """Return `src_file`, `raw_line` and the byte offset `split` of the piece that holds the line.
+def _scan_lines(spark: SparkSession, root: str, skip: DataFrame | None = None) -> DataFrame:
+    """Scan a tree, without opening the files in `skip` that precede all others in time or path.
 
-    Files whose `src_file` is in `skip` are left out. As far as they are older than all other files,
-    or sort before them, they are not even opened, so a daily load does not read the history again.
+    That is nearly all of them when files only ever get added, so a daily load does not read the
+    history again.
     """
-    path = source_path(spark, root)
     text = spark.read.options(**TREE_OPTIONS).format("text").load(root)
     if skip is not None:
         wanted = list_files(spark, root).join(skip, "src_file", "left_anti")
         first, oldest = wanted.agg(F.min("src_file"), F.min(F.unix_micros("modified"))).first()
         modified = F.unix_micros("_metadata.file_modification_time")
-        text = text.where((path >= F.lit(first)) & (modified >= F.lit(oldest)))
-    lines = text.select(
-        path.alias("src_file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        line_text().alias("raw_line"),
-    )
-    return lines.where(is_data_file(F.col("src_file")))
+        text = text.where((_source_path(spark, root) >= F.lit(first)) & (modified >= F.lit(oldest)))
+    return data_lines(text, root)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -89,7 +91,7 @@ def scan_feed(spark: SparkSession, root: str, feed: Feed, strict: bool = False)
 
     Other lines are skipped; with `strict`, any that is not blank fails the query.
     """
-    parsed = parse_lines(scan_lines(spark, root), feed)
+    parsed = parse_lines(_scan_lines(spark, root), feed)
     fault = F.col("fault")
     readable = fault.isNull()
     if strict:
@@ -100,7 +102,7 @@ def scan_feed(spark: SparkSession, root: str, feed: Feed, strict: bool = False)
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Return every line of the data files as `src_file`, `src_seq` and `raw_line`."""
-    return _with_line_numbers(_with_scan_order(scan_lines(spark, root)))
+    return _with_line_numbers(_with_scan_order(_scan_lines(spark, root)))
 
 
 def read_feed(
@@ -111,7 +113,7 @@ def read_feed(
     Unreadable lines have a `fault` and keep their `raw_line`, so that a load can quarantine them.
     Files whose `src_file` is in `skip` are left out.
     """
-    lines = _with_scan_order(scan_lines(spark, root, skip))
+    lines = _with_scan_order(_scan_lines(spark, root, skip))
     if skip is not None:
         lines = lookup(lines, skip.select("src_file"), ["src_file"], "left_anti")
     unreadable_text = F.when(F.isnotnull("fault"), F.col("raw_line"))
@@ -148,7 +150,7 @@ def file_report(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     `roots` maps a dataset name to its root. Files with nothing but blank lines are left out.
     """
     per_root = [
-        scan_lines(spark, root)
+        _scan_lines(spark, root)
         .where(~is_blank(F.col("raw_line")))
         .groupBy(F.lit(dataset).alias("dataset"), "src_file")
         .agg(F.count("*").alias("line_count"))

@@ -11,6 +11,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import asdict, fields
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ class Warehouse:
         self.star = layout.star
         self._tables = {**self.star, QUARANTINE.name: QUARANTINE, LOADED_FILES.name: LOADED_FILES}
         self._folders: dict[str, Folder] = {}
+        self._own_versions: dict[str, list[Folder]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str) -> "Warehouse":
@@ -98,7 +100,7 @@ class Warehouse:
         return f"`{self.name}`.`{table}`"
 
     def read(self, table: str) -> DataFrame:
-        """Return the rows that a table holds now. Later writes do not show in the result."""
+        """Return the rows of the files that a table has now."""
         folder = self._attach(table)
         return self.spark.read.schema(ddl(self._tables[table].columns)).parquet(folder.path)
 
@@ -116,17 +118,26 @@ class Warehouse:
         self._refresh(table)
         return written.get["rows"]
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to several tables at once, unchecked; for restoring or copying a warehouse."""
-        concurrently(self.spark, *(partial(self.append, *item) for item in tables.items()))
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Add rows to several tables at once, as when copying a warehouse; return their numbers."""
+        appends = (partial(self.append, table, rows) for table, rows in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *appends)))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's content in one step. `rows` may be computed from the table itself."""
+        """Replace a table's content in one step. `rows` may be computed from the table itself.
+
+        The version before stays for whoever is still reading it. Older ones are removed if this very
+        object wrote them, so that a long-running stream does not pile them up.
+        """
         version = _next(self.home / table)
         self._writer(table, rows).save(version.path)
         version.mark(_COMPLETE)
         self._folders.pop(table, None)
         self._attach(table)
+        own_versions = self._own_versions.setdefault(table, [])
+        own_versions.append(version)
+        if len(own_versions) > 2:
+            own_versions.pop(0).remove()
 
     def read_star(self) -> dict[str, DataFrame]:
         """Return the five star tables by name."""
@@ -158,8 +169,9 @@ class Warehouse:
         location = sql_literal(self.home.path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
         described = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
-        if Folder(self.spark, described["Location"]).absolute() != self.home:
-            raise ValueError(f"Database {self.name} already exists at {described['Location']}")
+        found = Folder(self.spark, unquote(described["Location"])).absolute()
+        if found != self.home:
+            raise ValueError(f"Database {self.name} already exists at {found.path}")
 
     def _attach(self, table: str) -> Folder:
         """Point the catalog at the table's current version. The table's files are not touched."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import folded
+from playmart.functions.values import folded, nan_to_null
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import first_per_key
 from playmart.schema import POSITION, SONGPLAYS
@@ -16,16 +16,13 @@ SONG_IDS = ("song_id", "artist_id")
 
 
 def as_catalog(rows: DataFrame, *keep: str) -> DataFrame:
-    """Return the ids of songs with their title, artist name and duration under the log's names.
-
-    A NaN duration is left out, because Spark would match it with a NaN length.
-    """
-    return rows.where(~F.isnan("duration")).select(
+    """Return the ids of songs with their title, artist name and duration under the log's names."""
+    return rows.select(
         *keep,
         *SONG_IDS,
         F.col("title").alias("song"),
         F.col("name").alias("artist"),
-        F.col("duration").cast("double").alias("length"),
+        nan_to_null("duration").cast("double").alias("length"),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schema import Feed
+from playmart.sources.json_tree import TREE_OPTIONS, data_lines, parse_lines
 
 
 def parsed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
@@ -11,4 +12,15 @@ def parsed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     A batch is everything that has arrived since the last one. For the jobs that depend on load
     order, deliver whole source files in path order.
     """
-    return spark.readStream.schema(feed.parsed_ddl).option("recursiveFileLookup", True).parquet(inbox)
+    return spark.readStream.schema(feed.parsed_ddl).parquet(inbox, recursiveFileLookup=True)
+
+
+def json_stream(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
+    """Stream the readable lines of the JSON files that appear below `root`.
+
+    A stream cannot number lines, so this serves the live tables, which need no positions. To load
+    a growing JSON tree into the warehouse, call `load_trees` again; it reads only the new files.
+    """
+    text = spark.readStream.format("text").options(**TREE_OPTIONS).load(root)
+    parsed = parse_lines(data_lines(text, root), feed)
+    return parsed.where("fault IS NULL").select("src_file", *feed.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.folders import Folder
+from playmart.scratch import temporary_steps
 
 _STAMP = "batch_stamp"
 _POLL_SECONDS = 2
@@ -68,10 +69,13 @@ def for_each_batch(
         # Reading through the sink's log leaves out files of batches that it has not committed.
         rows = state.spark.read.schema(stamped.schema).parquet(journal.path)
         waiting = rows.where(F.col(_STAMP).isin(landed - applied)).select(_STAMP).distinct()
-        for stamp in sorted(row[0] for row in waiting.collect()):
-            history = rows.where(F.expr(f"{_STAMP} IN ({', '.join(map(str, applied | {stamp}))})"))
-            batch = rows.where(F.col(_STAMP) == stamp)
-            apply(MicroBatch(batch.drop(_STAMP), after_stop, history.drop(_STAMP)))
+        stamps = sorted(row[_STAMP] for row in waiting.collect())
+        while stamps:
+            stamp = stamps.pop(0)
+            batch = rows.where(F.col(_STAMP) == stamp).drop(_STAMP)
+            history = rows.where(~F.col(_STAMP).isin(stamps)).drop(_STAMP)
+            with temporary_steps(state.spark):
+                apply(MicroBatch(batch, after_stop, history))
             marks.mark(str(stamp))
             applied.add(stamp)
             after_stop = False
