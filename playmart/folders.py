@@ -52,8 +52,3 @@ class Folder:
         """Return the same folder with a scheme and an absolute path."""
         file_system, path = self._locate()
         return Folder(self.spark, file_system.makeQualified(path).toString())
-
-    def depth(self) -> int:
-        """Count the segments of the absolute path, leaving out scheme and host."""
-        file_system, path = self._locate()
-        return file_system.makeQualified(path).depth()

@@ -19,15 +19,16 @@ TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", "line
 
 def is_data_file(path: Column) -> Column:
     """Whether a path below a root is one that loads read."""
-    hidden = path.startswith(".") | path.startswith("_") | path.contains("/.") | path.contains("/_")
-    return path.endswith(".json") & ~hidden
+    return path.rlike(r"\A(?![._])(?:[^/]*+/(?![._]))*+[^/]*\.json\z")
 
 
 def _source_path(spark: SparkSession, root: str) -> Column:
     """The path below `root` of the file that a scanned row comes from."""
-    root_pattern = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{Folder(spark, root).depth()}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", root_pattern, "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    root_segments = Folder(spark, root).absolute().path.rstrip("/").count("/") + 1
+    below = F.substr(uri, F.length(F.substring_index(uri, "/", root_segments)) + 2)
+    decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(below)
 
 
 def data_lines(text: DataFrame, root: str) -> DataFrame:
