@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.instants import week_start
+from playmart.functions.instants import month_start, week_start
 from playmart.operators.joins import lookup
 from playmart.operators.ordered import Sequences
 from playmart.operators.shares import with_share
@@ -177,7 +177,7 @@ def platform_shares(plays: DataFrame) -> DataFrame:
     """Count monthly plays, listeners and paid plays by the platform named in the user agent."""
     platform = F.nullif(F.regexp_extract("user_agent", _PLATFORM, 1), F.lit(""))
     counts = plays.groupBy(
-        F.trunc(F.to_date("start_time"), "month").alias("month_start"),
+        month_start("start_time").alias("month_start"),
         F.coalesce(platform, F.lit("unknown")).alias("platform"),
     ).agg(
         F.count("*").alias("plays"),

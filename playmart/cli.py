@@ -1,142 +1,64 @@
 """Load song and log files into a star-schema warehouse, and report on it."""
 
 import argparse
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from types import ModuleType
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from playmart.analytics import jobs as analytics_jobs
-from playmart.models import jobs as model_jobs
-from playmart.operators.constraints import violations
-from playmart.plans import export, load
-from playmart.plans import jobs as plan_jobs
+from playmart import commands
+from playmart.jobs import JOBS
 from playmart.plans.batch import LoadError
-from playmart.quality import jobs as quality_jobs
-from playmart.quality.warehouse import acceptance, table_counts
-from playmart.schema import LOG_FEED, SONG_FEED, Layout
-from playmart.scratch import clean_up, counted, materialize
+from playmart.scratch import clean_up
 from playmart.session import build_session
-from playmart.sources.datasets import MissingInput, live_dataset
-from playmart.sources.jdbc import Database, ExportError
-from playmart.sources.warehouse import Warehouse
-from playmart.star import jobs as star_jobs
-from playmart.streaming import loads as stream_loads
-from playmart.streaming.inputs import parsed_stream
+from playmart.sources.datasets import MissingInput
+from playmart.sources.jdbc import ExportError
 
+_REFUSALS = (commands.CheckFailed, ExportError, FileNotFoundError, LoadError, MissingInput)
 
-def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """Return the public functions that the modules define, by name."""
-    return {
-        name: job
-        for module in modules
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_")
-    }
 
+def month(text: str) -> date:
+    """Read a month written as 2021-01 and return its first day."""
+    return date.fromisoformat(f"{text}-01")
 
-JOBS = jobs_in(plan_jobs, star_jobs, quality_jobs, analytics_jobs, model_jobs)
 
-_STREAMS = {
-    "songs": (SONG_FEED, stream_loads.load_records),
-    "logs": (LOG_FEED, stream_loads.load_events),
-    "users": (LOG_FEED, stream_loads.load_users),
-}
+def _add_roots(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument("--songs", required=required, help="root of the song JSON files")
+    parser.add_argument("--logs", required=required, help="root of the log JSON files")
 
 
-class CheckFailed(RuntimeError):
-    """The warehouse did not pass its checks."""
+def _add_layout(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--plain", action="store_true", help="no partitions or input positions")
+    parser.add_argument("--shared-names", action="store_true", help="let titles and names repeat")
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse.open(spark, args.name, args.warehouse)
+def _add_strict(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail instead of quarantining")
 
 
-def _layout(args: argparse.Namespace) -> Layout:
-    return Layout(traced=args.traced, shared_names=args.shared_names)
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    parser.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=60)
+def _add_progress(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--state", required=True, help="folder for this stream's progress")
+    parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
 
-def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop the warehouse and create its five tables empty."""
-    Warehouse.reset(spark, args.name, args.warehouse, _layout(args)).describe().show(100)
-
-
-def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Reset the warehouse, then load all song files and all log files."""
-    warehouse = load.full_load(
-        spark, args.songs, args.logs, args.name, args.warehouse, _layout(args), args.strict
-    )
-    table_counts(warehouse.read_star()).show()
-
-
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the song and log files that the warehouse does not have yet."""
-    if not (args.songs or args.logs):
-        raise MissingInput("Give --songs, --logs or both")
-    print(load.load_trees(_warehouse(spark, args), args.songs, args.logs, args.strict))
-
-
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load parsed rows from Parquet files as they arrive in an inbox."""
-    feed, follow = _STREAMS[args.kind]
-    follow(parsed_stream(spark, args.inbox, feed), _warehouse(spark, args), args.state, args.every)
-
-
-def _check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Check the row counts and every constraint of the warehouse."""
-    warehouse = _warehouse(spark, args)
-    verdicts = materialize(acceptance(warehouse.read_star()))
-    verdicts.show()
-    offences, offence_count = counted(violations(warehouse.star, warehouse.read_star()))
-    if offence_count:
-        offences.show(truncate=60)
-        raise CheckFailed(f"{offence_count} values break constraints")
-    if not verdicts.where("NOT passed").isEmpty():
-        raise CheckFailed("The warehouse has too few rows or matched plays")
-
-
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL query on the warehouse's tables."""
-    spark.catalog.setCurrentDatabase(_warehouse(spark, args).name)
-    _deliver(spark.sql(args.query), args)
-
-
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report, model or trial load; its inputs are only read."""
-    warehouse = _warehouse(spark, args) if args.warehouse else None
-    data = args.data or live_dataset(spark, warehouse, args.songs, args.logs)
-    _deliver(JOBS[args.job](spark, data), args)
-
-
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the plays with their dimensions as one table partitioned by month."""
-    star = _warehouse(spark, args).read_star()
-    details = export.details_of_month(star, *args.month) if args.month else export.play_details(star)
-    export.publish_by_month(details, args.table, args.to)
-
-
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the five tables into a relational database."""
-    print(export.export_star(_warehouse(spark, args).read_star(), Database(spark, args.url)))
+def _add_months(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--months", type=month, nargs="+", help="only these, such as 2021-01")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable, needs_warehouse: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(
-            action.__name__.lstrip("_"),
+        sub = subparsers.add_parser(
+            action.__name__.replace("_", "-"),
             help=action.__doc__,
             description=action.__doc__,
             formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -146,34 +68,55 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         return sub
 
-    reset, rebuild, load_new = command(_reset), command(_rebuild), command(_load)
-    stream, _, sql = command(_stream), command(_check), command(_sql)
-    run, publish, export_all = command(_run, False), command(_publish), command(_export)
-
-    for sub in (reset, rebuild):
-        sub.add_argument("--traced", action="store_true", help="keep each fact's file and line")
-        sub.add_argument("--shared-names", action="store_true", help="let titles and names repeat")
-    for sub in (rebuild, load_new, run):
-        sub.add_argument("--songs", required=sub is rebuild, help="root of the song JSON files")
-        sub.add_argument("--logs", required=sub is rebuild, help="root of the log JSON files")
-    for sub in (rebuild, load_new):
-        sub.add_argument("--strict", action="store_true", help="fail instead of quarantining")
-    for sub in (sql, run):
-        sub.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-        sub.add_argument("--rows", type=int, default=20, help="rows to print otherwise")
-
-    stream.add_argument("kind", choices=_STREAMS)
+    _add_layout(command(commands.reset))
+
+    rebuild = command(commands.rebuild)
+    _add_roots(rebuild, required=True)
+    _add_layout(rebuild)
+    _add_strict(rebuild)
+
+    load = command(commands.load)
+    _add_roots(load, required=False)
+    _add_strict(load)
+
+    stream = command(commands.stream)
+    stream.add_argument("kind", choices=commands.STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
-    stream.add_argument("--state", required=True, help="folder for this stream's progress")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    _add_progress(stream)
+
+    live = command(commands.live, needs_warehouse=False)
+    live.add_argument("table", choices=commands.LIVE_TABLES)
+    live.add_argument("--logs", required=True, help="root of the log JSON files")
+    _add_progress(live)
+    _add_output(live)
+
+    command(commands.check).add_argument("--logs", help="also account for every line of this tree")
+
+    sql = command(commands.sql)
     sql.add_argument("query")
+    _add_output(sql)
+
+    run = command(commands.run, needs_warehouse=False)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", help="folder of Parquet tables, in place of warehouse and roots")
     run.epilog = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    _add_roots(run, required=False)
+    _add_output(run)
+
+    _add_roots(command(commands.rematch), required=True)
+    command(commands.readmit_songs)
+    command(commands.remove_repeats)
+    _add_months(command(commands.compact))
+    command(commands.superseded)
+
+    publish = command(commands.publish)
     publish.add_argument("--to", required=True, help="folder of the published table")
     publish.add_argument("--table", default="play_details", help="name of the published table")
-    publish.add_argument("--month", type=int, nargs=2, metavar=("YEAR", "MONTH"))
-    export_all.add_argument("--url", required=True, help="JDBC URL of the database")
+    _add_months(publish)
+
+    export = command(commands.export)
+    export.add_argument("--url", required=True, help="JDBC URL of the database")
+    export.add_argument("--connections", type=int, default=8, help="writers to use at once")
     return parser
 
 
@@ -185,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         args.action(spark, args)
-    except (CheckFailed, ExportError, LoadError, MissingInput, FileNotFoundError) as error:
+    except _REFUSALS as error:
         print(f"playmart: {error}", file=sys.stderr)
         return 1
     finally:

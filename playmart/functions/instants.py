@@ -35,6 +35,11 @@ def week_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
+def month_start(time: Column | str) -> Column:
+    """The date of the first day of a time's month."""
+    return F.trunc(F.to_date(time), "month")
+
+
 def calendar_parts(time: Column | str) -> dict[str, Column]:
     """The parts of a time: `week` is ISO, `year` is the calendar's, and Monday is weekday 0."""
     return {

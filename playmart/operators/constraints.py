@@ -71,6 +71,30 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, key: str) -> D
     return used.join(parents.select(F.col(key).alias(column)), column, "left_anti")
 
 
+def files_with_repeated_lines(rows: DataFrame) -> DataFrame:
+    """Return each `src_file` in which two rows have the same `src_seq`.
+
+    Lines are ticked off as the bits of a number, so only one row for 64 lines is shuffled.
+    """
+    words = rows.groupBy("src_file", F.shiftright("src_seq", 6)).agg(
+        F.count("*").alias("rows"),
+        F.bit_or(F.expr("shiftleft(1L, CAST(src_seq & 63 AS INT))")).alias("lines"),
+    )
+    return words.where(F.bit_count("lines") < F.col("rows")).select("src_file").distinct()
+
+
+def declared_rules(tables: Mapping[str, Table]) -> Column:
+    """An array of every (`rule`, `kind`) under which `violations` can report an offence."""
+    declared = set()
+    for table in tables.values():
+        declared |= {(rule.name, rule.kind) for rule in row_rules([table], list(table.columns))}
+        declared |= {(f"{table.name}.{key}", "duplicate") for key in table.unique}
+        for parent in table.parents.values():
+            declared.add((f"{parent}.{tables[parent].key}", "missing_parent"))
+    pairs = (F.struct(F.lit(rule), F.lit(kind)) for rule, kind in sorted(declared))
+    return F.array(*pairs).cast("array<struct<rule: string, kind: string>>")
+
+
 def violations(
     tables: Mapping[str, Table],
     rows: Mapping[str, DataFrame],

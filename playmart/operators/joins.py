@@ -1,11 +1,23 @@
-"""Joins and unions."""
+"""Joins that hold up when one key has a large share of the rows, and unions."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.scratch import measured
+
+# The session setting for the most bytes, uncompressed, that a `LookupTable` may broadcast.
+BROADCAST_BYTES = "spark.playmart.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+# A key is hot from one in this many rows on, so there are never more hot keys than this.
+_HOT_KEYS = 100_000
+_HOT_KEY_SAMPLE = 0.01
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, of which any share may have the same key, to a `table` of few rows per key.
@@ -16,8 +28,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     It does not split when an aggregation before or after the join shares the join's partitioning,
     which is the usual case for tables computed per key. Joining on a hash of the keys as well gives
-    the join a partitioning of its own, so the split always applies.
+    the join a partitioning of its own, so the split always applies. Equal values of different types
+    hash differently, so the keys must have the same types on both sides.
     """
+    left_types, right_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"The two sides have different types for {unlike}")
     key_hash = F.hash(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(
         table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
@@ -25,6 +41,61 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """A table with one row per key, measured so that joining it moves as few rows as possible.
+
+    Use it where the other side is too large to shuffle lightly, as the plays are.
+    """
+
+    rows: DataFrame
+    keys: list[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "LookupTable":
+        """Write flat `rows` to the scratch space, adding up their size on the way."""
+        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+        rows, found = measured(rows, size=F.sum(_row_bytes(rows)))
+        return cls(rows, list(keys), (found["size"] or 0) <= limit)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if their measured size allows it."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Left-join the table to `rows`.
+
+        A small table is broadcast. Of a large one only the entries for hot keys are, so the rows
+        that have those keys, or a null in their key, stay where they are. The rest is shuffled.
+        """
+        if self.is_small:
+            return rows.join(self.hinted, self.keys, "left")
+        hot = self._hot_entries(rows)
+        if not hot.is_small:
+            return lookup(rows, self.rows, self.keys)
+        marked = hot.add_to(rows)
+        settled = reduce(or_, map(F.isnull, self.keys), F.isnotnull("_sampled"))
+        others = lookup(marked.where(~settled).select(*rows.columns), self.rows, self.keys)
+        return marked.where(settled).drop("_sampled").unionByName(others)
+
+    def _hot_entries(self, rows: DataFrame) -> "LookupTable":
+        """Find the hot keys in a sample. It decides which way a row goes, never what it gets."""
+        sample = rows.select(*self.keys).sample(_HOT_KEY_SAMPLE, seed=1)
+        counts, found = measured(
+            sample.groupBy(*self.keys).agg(F.count("*").alias("_sampled")), total=F.sum("_sampled")
+        )
+        hot = counts.where(F.col("_sampled") > max(1, (found["total"] or 0) / _HOT_KEYS))
+        return LookupTable.of(hot.join(self.rows, self.keys, "left"), self.keys)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """A row's size in a join's hash table: a word for each value, its text, and some overhead."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 4)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same columns, matching them by name."""
     return reduce(DataFrame.unionByName, parts)

@@ -1,15 +1,17 @@
 """Handing the warehouse on: as one wide table for analysts, or to a relational database."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.folders import Folder
+from playmart.functions.instants import month_start
 from playmart.operators.joins import lookup
-from playmart.schema import Layout, ddl
+from playmart.schema import STAR, ddl
 from playmart.sources.jdbc import Database
-from playmart.sources.warehouse import sql_literal
+from playmart.sources.tables import sql_literal
 
 _MONTH = ("year", "month")
 
@@ -31,16 +33,15 @@ def play_details(star: Mapping[str, DataFrame]) -> DataFrame:
     return details.select(*columns)
 
 
-def details_of_month(star: Mapping[str, DataFrame], year: int, month: int) -> DataFrame:
-    """Return the play details of one month, to publish just that month again.
+def details_of_months(star: Mapping[str, DataFrame], months: Collection[date]) -> DataFrame:
+    """Return the play details of some months, given by their first days, to publish those again.
 
     Facts without a time row belong to no month. They share one partition, which must not be
-    replaced by a single month's part of them.
+    replaced by a few months' part of them.
     """
-    in_month = (F.year("start_time") == year) & (F.month("start_time") == month)
-    narrowed = {name: star[name].where(in_month) for name in ("songplays", "time")}
-    details = play_details({**star, **narrowed})
-    return details.where((F.col("year") == year) & (F.col("month") == month))
+    in_months = month_start("start_time").isin(*months)
+    narrowed = {name: star[name].where(in_months) for name in ("songplays", "time")}
+    return play_details({**star, **narrowed}).dropna(subset=_MONTH)
 
 
 def publish_by_month(rows: DataFrame, table: str, location: str) -> None:
@@ -62,4 +63,4 @@ def publish_by_month(rows: DataFrame, table: str, location: str) -> None:
 
 def export_star(star: Mapping[str, DataFrame], database: Database) -> dict[str, int]:
     """Create and fill the five tables in a database, parents first; return the confirmed counts."""
-    return {name: database.write(table, star[name]) for name, table in Layout().star.items()}
+    return {name: database.write(table, star[name]) for name, table in STAR.items()}

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.plans import export, load, merges
-from playmart.quality.warehouse import table_counts
-from playmart.schema import ARTISTS, LOG_FEED, SONGS, Layout
+from playmart.plans import export, load, merges, repairs
+from playmart.quality.warehouse import reconcile, table_counts
+from playmart.schema import ARTISTS, LOG_FEED, QUARANTINE, SONGPLAYS, SONGS, STAR, Layout
 from playmart.scratch import new_folder, unique_name
 from playmart.sources.datasets import Dataset, read_stored, read_table, read_tables
 from playmart.sources.jdbc import Database
@@ -23,8 +23,9 @@ from playmart.star.plays import screen_plays, valid_plays
 def warehouse_reset(spark: SparkSession, data: Dataset) -> DataFrame:
     """Reset a database that holds the stored tables, and describe the columns that exist then."""
     name, location = unique_name("playmart"), new_folder(spark, "warehouse").path
-    Warehouse.open(spark, name, location).append_all(read_stored(spark, data))
-    return Warehouse.reset(spark, name, location).describe()
+    layout = Layout(plain=True)
+    Warehouse.reset(spark, name, location, layout).append_all(read_stored(spark, data))
+    return Warehouse.reset(spark, name, location, layout).describe()
 
 
 def rebuild_star_schema(spark: SparkSession, data: Dataset) -> DataFrame:
@@ -32,7 +33,7 @@ def rebuild_star_schema(spark: SparkSession, data: Dataset) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load.load(warehouse, *read_tables(spark, data, "song_records", "log_events"))
     weeks = warehouse.read("time").select("start_time", "week")
-    users = warehouse.read("users").select("user_id", "last_name", F.col("level").alias("user_level"))
+    users = warehouse.read("users").withColumnRenamed("level", "user_level")
     plays = lookup(lookup(warehouse.read("songplays"), weeks, ["start_time"]), users, ["user_id"])
     of_play = ["start_time", "user_id", "session_id", "level", "song_id", "artist_id"]
     return plays.select(*of_play, "week", "last_name", "user_level")
@@ -59,24 +60,24 @@ def incremental_load(spark: SparkSession, data: Dataset) -> DataFrame:
     )
 
 
-def load_restart_after_stop(spark: SparkSession, data: Dataset, batches: int = 2) -> DataFrame:
+def load_restart_after_stop(spark: SparkSession, data: Dataset, batches: int = 3) -> DataFrame:
     """Rehearse recovery from a stop, and return how many facts each log file left behind.
 
-    The log is loaded in batches, of which the last is written but never recorded. A new handle on
-    the warehouse then restarts the load from what is stored, and runs it once more for nothing.
+    The log is loaded in batches, of which the second is written but never recorded. A new handle
+    on the warehouse then restarts the load from what is stored, and runs it once more for nothing.
     """
     events = read_table(spark, data, "log_events")
     name, location = unique_name("playmart"), new_folder(spark, "warehouse").path
-    stopped = Warehouse.reset(spark, name, location, Layout(traced=True))
+    stopped = Warehouse.reset(spark, name, location)
     stopped.append_all(read_stored(spark, data, "artists", "songs"))
-    parts = load.split_by_path(events, batches)
-    for part in parts[:-1]:
+    begun = load.split_by_path(events, batches)[:2]
+    for part in begun[:-1]:
         load.load(stopped, events=part)
-    if parts:
-        load.Delivery(stopped, events=parts[-1]).write()
+    if begun:
+        load.Delivery(stopped, events=begun[-1]).write()
 
     restarted = Warehouse.open(spark, name, location)
-    load.load_in_batches(restarted, events, batches)
+    load.load_in_batches(restarted, events, max(batches - 1, 1))
     load.load_in_batches(restarted, events, batches)
     files = load.loaded_files(restarted, LOG_FEED).withColumnRenamed("row_count", "event_count")
     return _with_stored_facts(files, restarted)
@@ -86,7 +87,7 @@ def strict_load_by_file(spark: SparkSession, data: Dataset) -> DataFrame:
     """Load log files up to the first with a bad play, and return the fate of every file."""
     events = read_table(spark, data, "log_events")
     catalog = read_stored(spark, data, "artists", "songs")
-    warehouse = Warehouse.scratch(spark, catalog, Layout(traced=True))
+    warehouse = Warehouse.scratch(spark, catalog)
     status = F.lit("loaded")
     if failure := load.load_until_failure(warehouse, events):
         status = (
@@ -103,6 +104,14 @@ def strict_load_by_file(spark: SparkSession, data: Dataset) -> DataFrame:
     return _with_stored_facts(files.withColumn("status", status), warehouse).drop("matched")
 
 
+def load_reconciliation(spark: SparkSession, data: Dataset) -> DataFrame:
+    """Load the log, and account for every row of each file from the written tables."""
+    events = read_table(spark, data, "log_events")
+    warehouse = Warehouse.scratch(spark, read_stored(spark, data, "artists", "songs"))
+    load.load(warehouse, events=events)
+    return reconcile(events, warehouse.read("songplays"), warehouse.read(QUARANTINE.name))
+
+
 def _with_stored_facts(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     facts = (
         warehouse.read("songplays")
@@ -135,7 +144,8 @@ def merge_time_if_absent(spark: SparkSession, data: Dataset) -> DataFrame:
 def _marking_inserted(warehouse: Warehouse, table: str, added: DataFrame) -> DataFrame:
     key = warehouse.star[table].key
     marks = added.select(key, F.lit(True).alias("inserted"))
-    return warehouse.read(table).join(marks, key, "left").fillna(False, ["inserted"])
+    stored = warehouse.read(table).select(*STAR[table].columns)
+    return stored.join(marks, key, "left").fillna(False, ["inserted"])
 
 
 def upsert_user_level(spark: SparkSession, data: Dataset) -> DataFrame:
@@ -150,7 +160,23 @@ def rematch_unresolved_plays(spark: SparkSession, data: Dataset) -> DataFrame:
         spark, data, "log_events", "song_records", "stored_songs", "stored_artists"
     )
     warehouse = Warehouse.scratch(spark, {"songplays": build_facts(events, songs, artists)})
-    return merges.rematch_facts(warehouse, events, records)
+    return repairs.rematch_facts(warehouse, events, records)
+
+
+def remove_repeated_plays(spark: SparkSession, data: Dataset) -> DataFrame:
+    """Remove the stored plays that repeat another under a new id, and return those that remain."""
+    warehouse = Warehouse.scratch(spark, read_stored(spark, data, "songplays"))
+    repairs.remove_repeated_facts(warehouse)
+    return warehouse.read("songplays").select(*SONGPLAYS.columns)
+
+
+def readmit_orphan_songs(spark: SparkSession, data: Dataset) -> DataFrame:
+    """Load the song records, refile the songs that lack their artist by name, and return those."""
+    warehouse = Warehouse.scratch(spark, read_stored(spark, data, "artists", "songs"))
+    load.load(warehouse, records=read_table(spark, data, "song_records"))
+    before = warehouse.read("songs")
+    repairs.readmit_orphan_songs(warehouse)
+    return warehouse.read("songs").join(before, "song_id", "left_anti")
 
 
 def publish_play_details(spark: SparkSession, data: Dataset) -> DataFrame:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from playmart.folders import Folder
 from playmart.operators.joins import lookup, union_all
-from playmart.operators.ordered import numbered
 from playmart.plans.batch import Batch, LoadReport, Rejection, first_rejection
 from playmart.schema import LOADED_FILES, LOG_FEED, SONG_FEED, Feed, Layout
-from playmart.scratch import counted, measured, temporary_steps
+from playmart.scratch import measured, temporary_steps
 from playmart.session import concurrently
 from playmart.sources.json_tree import read_feed
 from playmart.sources.warehouse import Warehouse
@@ -63,11 +62,8 @@ class Delivery:
     def write(self, strict: bool = False) -> LoadReport:
         """Validate and write the rows. Until `finish`, the files count as interrupted."""
         log.info("Loading %(pending)d files, skipping %(finished)d", self._file_counts)
-        batch = Batch(self._warehouse, retry=self._file_counts["interrupted"] > 0)
-        if SONG_FEED.name in self._rows:
-            batch.add_songs(self._pending_rows(SONG_FEED))
-        if LOG_FEED.name in self._rows:
-            batch.add_events(self._pending_rows(LOG_FEED))
+        records, events = self._pending_rows(SONG_FEED), self._pending_rows(LOG_FEED)
+        batch = Batch(self._warehouse, records, events, retry=self._file_counts["interrupted"] > 0)
         batch.validate(strict)
         self._note_files(finished=False)
         return batch.write()
@@ -76,9 +72,9 @@ class Delivery:
         """Record the files as loaded."""
         self._note_files(finished=True)
 
-    def _pending_rows(self, feed: Feed) -> DataFrame:
-        rows = self._rows[feed.name]
-        if self._file_counts["finished"] == 0:
+    def _pending_rows(self, feed: Feed) -> DataFrame | None:
+        rows = self._rows.get(feed.name)
+        if rows is None or self._file_counts["finished"] == 0:
             return rows
         files = self._files.where(F.col("feed") == feed.name).select("src_file")
         return lookup(rows, files, ["src_file"], "left_semi")
@@ -157,20 +153,16 @@ def full_load(
 
 
 def split_by_path(rows: DataFrame, parts: int, skip: DataFrame | None = None) -> list[DataFrame]:
-    """Split rows into at most `parts` ascending ranges of paths with equally many files.
+    """Split rows into at most `parts` ascending ranges of paths with about equally many files.
 
     Files whose `src_file` is in `skip` do not count, and no range begins or ends with one.
     """
-    files = rows.select("src_file").distinct()
-    files, total = counted(files if skip is None else files.join(skip, "src_file", "left_anti"))
-    if total == 0:
-        return []
-    ranges = (
-        numbered(files, ["src_file"], "number")
-        .groupBy(F.expr(f"(number - 1) * {parts} DIV {total}"))
-        .agg(F.min("src_file"), F.max("src_file"))
-    )
     path = F.col("src_file")
+    files = rows.select(path).distinct()
+    if skip is not None:
+        files = files.join(skip, "src_file", "left_anti")
+    ranged = files.repartitionByRange(parts, path).withColumn("part", F.spark_partition_id())
+    ranges = ranged.groupBy("part").agg(F.min(path), F.max(path))
     return [rows.where(path.between(first, last)) for _, first, last in sorted(ranges.collect())]
 
 

@@ -1,4 +1,4 @@
-"""Merging a feed into a single table, for repairs and for jobs that own only that table.
+"""Merging a feed into a single table, for jobs that own only that table.
 
 Each merge can be repeated without changing anything further.
 """
@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.operators.merge import upsert
-from playmart.operators.ranking import first_per_key
 from playmart.schema import POSITION, USERS
 from playmart.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 from playmart.star.catalog import new_rows, screen_records, valid_records
-from playmart.star.matching import LOOKUP_KEY, SONG_IDS, as_catalog
-from playmart.star.plays import fact_id, is_resolved, time_rows, valid_plays
+from playmart.star.plays import new_time_rows, valid_plays, with_months
 from playmart.star.screening import accepted
 from playmart.star.users import user_rows
 
@@ -61,7 +59,8 @@ def merge_songs(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
 def merge_time(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Insert the play instants that are not stored yet, however old, and return their rows."""
-    added = materialize(time_rows(valid_plays(events), warehouse.read("time")))
+    instants, months = with_months(valid_plays(events).select("start_time").distinct())
+    added = new_time_rows(instants, warehouse.read("time", months))
     warehouse.append("time", added)
     return added
 
@@ -73,25 +72,5 @@ def upsert_users(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
     """
     incoming = user_rows(plays)
     merged = materialize(upsert(warehouse.read("users"), incoming, USERS.key, USERS.updatable))
-    warehouse.replace("users", merged)
+    warehouse.table("users").replace(merged)
     return merged
-
-
-def rematch_facts(warehouse: Warehouse, events: DataFrame, records: DataFrame) -> DataFrame:
-    """Fill in the ids of unresolved facts whose song has since arrived in `records`.
-
-    A fact does not keep what was played, so this needs the `events` that it was loaded from. The
-    first valid record that fits a play gives its ids; loading that record into the dimensions is a
-    separate step. Returns the position and new ids of each play that was filled in.
-    """
-    arrived = first_per_key(as_catalog(valid_records(records), *POSITION), LOOKUP_KEY, POSITION)
-    found = lookup(valid_plays(events), materialize(arrived.drop(*POSITION)), LOOKUP_KEY, "inner")
-    facts = warehouse.read("songplays")
-    unresolved = facts.where(~is_resolved())
-    fills = materialize(
-        found.select(*POSITION, *SONG_IDS, fact_id().alias("id")).join(unresolved, "id", "semi")
-    )
-    filled = unresolved.join(fills.select("id", F.struct(*SONG_IDS).alias("fill")), "id", "left")
-    filled = filled.withColumns({name: F.coalesce(f"fill.{name}", name) for name in SONG_IDS})
-    warehouse.replace("songplays", facts.where(is_resolved()).unionByName(filled.drop("fill")))
-    return fills.drop("id")

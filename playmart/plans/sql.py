@@ -44,15 +44,18 @@ FROM ({FACT_SONGPLAYS}) f JOIN ({DIM_TIME}) USING (start_time) JOIN ({DIM_USERS}
 
 _OF_PRESENT_ARTISTS = f"SELECT * FROM {VALID_RECORDS} SEMI JOIN artists USING (artist_id)"
 
-INCREMENTAL_LOAD = f"""
-WITH artists AS (
+_MERGED_CATALOG = f"""
+artists AS (
     SELECT artist_id, name FROM stored_artists UNION ALL SELECT artist_id, name FROM {NEW_ARTISTS}
 ), songs AS (
-    SELECT title, artist_id, duration FROM stored_songs
+    SELECT song_id, title, artist_id, duration FROM stored_songs
     UNION ALL
-    SELECT title, artist_id, duration
+    SELECT song_id, title, artist_id, duration
     FROM {inserted_in_turn(_OF_PRESENT_ARTISTS, "stored_songs", "song_id", "title")}
-), plays AS {VALID_PLAYS},
+)"""
+
+INCREMENTAL_LOAD = f"""
+WITH {_MERGED_CATALOG}, plays AS {VALID_PLAYS},
 sizes (table_name, rows_before, rows_after, updated, matched) AS (
     SELECT 'artists', (SELECT count(*) FROM stored_artists), count(*), NULL, NULL FROM artists
     UNION ALL
@@ -92,6 +95,15 @@ SELECT *, CASE WHEN sum(bad_plays) OVER (ORDER BY src_file) > bad_plays THEN 'no
 FROM files
 """
 
+LOAD_RECONCILIATION = f"""
+SELECT src_file, count(*) AS delivered,
+       count(*) FILTER (page IS DISTINCT FROM 'NextSong') AS other_pages,
+       count(*) FILTER (page = 'NextSong' AND {PLAY_IS_VALID}) AS facts,
+       count(*) FILTER (page = 'NextSong' AND NOT {PLAY_IS_VALID}) AS quarantined,
+       0::BIGINT AS unaccounted
+FROM log_events GROUP BY src_file
+"""
+
 MERGE_ARTISTS_IF_ABSENT = f"""
 SELECT *, false AS inserted FROM stored_artists
 UNION ALL
@@ -139,6 +151,19 @@ JOIN {VALID_RECORDS} ON song = title AND artist = name AND length = duration
 GROUP BY p.src_file, p.src_seq
 """
 
+REMOVE_REPEATED_PLAYS = "SELECT min(id) AS id, * EXCLUDE (id) FROM stored_songplays GROUP BY ALL"
+
+_REFILED = f"""
+SELECT r.* REPLACE (a.artist_id AS artist_id)
+FROM (FROM {VALID_RECORDS} ANTI JOIN artists USING (artist_id)) r JOIN artists a ON a.name = r.name
+"""
+
+READMIT_ORPHAN_SONGS = f"""
+WITH {_MERGED_CATALOG}
+SELECT song_id, title, artist_id, year, duration
+FROM {inserted_in_turn(_REFILED, "songs", "song_id", "title")}
+"""
+
 PUBLISH_PLAY_DETAILS = """
 SELECT id, start_time, user_id, p.level, p.location, t.year, month, weekday, hour, gender, title,
        duration, name AS artist_name

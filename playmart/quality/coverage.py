@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.values import folded, nan_to_null
-from playmart.operators.joins import lookup
+from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ranking import top
 from playmart.scratch import materialize
 from playmart.star.catalog import songs_with_artists
@@ -35,7 +35,8 @@ def match_reasons(events: DataFrame, songs: DataFrame, artists: DataFrame) -> Da
         wanted = lookup(wanted, offered, columns)
     verdict = F.coalesce(*_AGREEMENTS, F.lit("unknown_song")).alias("reason")
     return (
-        lookup(plays, materialize(wanted.select(*LOOKUP_KEY, verdict)), LOOKUP_KEY)
+        LookupTable.of(wanted.select(*LOOKUP_KEY, verdict), LOOKUP_KEY)
+        .add_to(plays)
         .fillna("missing_field", ["reason"])
         .groupBy("src_file", "reason")
         .agg(F.count("*").alias("plays"))

@@ -1,4 +1,4 @@
-"""How the feeds arrive: unreadable lines, drifting fields, repeated events and late ones."""
+"""How the feeds arrive: unreadable lines, drifting fields, and repeated, lost and late events."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +79,34 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     )
 
 
+def lost_events(events: DataFrame) -> DataFrame:
+    """Estimate for each date how many events never arrived, from gaps in the sessions' numbering.
+
+    The app numbers the events of a session from 0, also after a logout, so any number below the
+    highest that is absent was lost. Losses at the end of a session cannot be seen, nor those that
+    another user's session with the same id covers, so the counts are lower bounds. A session counts
+    on the date of its first event, which is null if none of them has a usable time.
+    """
+    ts, item = F.col("ts"), F.col("iteminsession")
+    sessions = (
+        events.where(F.isnotnull("sessionid") & (item >= 0))
+        .groupBy("sessionid")
+        .agg(
+            F.min(F.when(is_epoch_ms(ts), ts)).alias("ts"),
+            (F.max(item).cast("bigint") + 1).alias("sent"),
+            F.count_distinct(item).alias("received"),
+        )
+    )
+    lost = F.col("sent") - F.col("received")
+    return sessions.groupBy(F.to_date(from_epoch_ms(ts)).alias("start_date")).agg(
+        F.count("*").alias("sessions"),
+        F.count_if(lost > 0).alias("sessions_with_gaps"),
+        F.sum("received").alias("received"),
+        F.sum(lost).alias("lost"),
+        (F.sum(lost) / F.sum("sent")).alias("loss_rate"),
+    )
+
+
 def late_events(events: DataFrame) -> DataFrame:
     """Return for each log file how many events are undated, older than the file, or out of order.
 

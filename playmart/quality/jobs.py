@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
 from playmart.quality import artists, coverage, feeds, rules, warehouse
-from playmart.schema import LOG_FEED, POSITION, QUARANTINE, SONG_FEED, Feed
+from playmart.schema import LOG_FEED, POSITION, QUARANTINE, SONG_FEED, STAR, Feed
 from playmart.sources.datasets import Dataset, read_stored, read_table, read_tables
 from playmart.sources.warehouse import Warehouse
 
@@ -53,6 +53,11 @@ def late_event_report(spark: SparkSession, data: Dataset) -> DataFrame:
     return feeds.late_events(read_table(spark, data, "log_events"))
 
 
+def lost_event_report(spark: SparkSession, data: Dataset) -> DataFrame:
+    """For each date, how many events are missing from the numbering of its sessions."""
+    return feeds.lost_events(read_table(spark, data, "log_events"))
+
+
 def check_not_null(spark: SparkSession, data: Dataset) -> DataFrame:
     """Incoming rows that would leave a required column null."""
     return rules.missing_values(*read_tables(spark, data, *_BOTH_FEEDS))
@@ -110,6 +115,11 @@ def warehouse_acceptance_check(spark: SparkSession, data: Dataset) -> DataFrame:
     return warehouse.acceptance(read_stored(spark, data))
 
 
+def warehouse_constraint_audit(spark: SparkSession, data: Dataset) -> DataFrame:
+    """Every key, not-null, range and reference rule of the stored tables, and whether it holds."""
+    return warehouse.constraint_audit(STAR, read_stored(spark, data))
+
+
 def warehouse_preview(spark: SparkSession, data: Dataset) -> DataFrame:
     """The first rows of each stored table by key."""
     return warehouse.preview(read_stored(spark, data))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.values import has_text, key_text, whole_number
 from playmart.operators.constraints import Rule, broken_rules, check_rules, null_rules, orphans
 from playmart.operators.joins import union_all
-from playmart.schema import ARTISTS, POSITION, SONGPLAYS, SONGS, USERS, Layout, Table
+from playmart.schema import ARTISTS, POSITION, SONGPLAYS, SONGS, STAR, USERS, Table
 from playmart.star.catalog import record_columns
 from playmart.star.plays import is_play
 
@@ -81,17 +81,16 @@ def missing_parents(
     records: DataFrame, events: DataFrame, star: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Return each foreign-key value, stored or incoming, that has no row in its parent table."""
-    tables = Layout().star
     links = [
         (f"stored_{table.name}", star[table.name], column, parent)
-        for table in tables.values()
+        for table in STAR.values()
         for column, parent in table.parents.items()
     ]
     listeners = events.where(is_play()).select(whole_number("userid").alias("userid"))
     links.append(("song_records", records, "artist_id", ARTISTS.name))
     links.append(("log_events", listeners, "userid", USERS.name))
     return union_all(
-        orphans(rows, column, star[parent], tables[parent].key).select(
+        orphans(rows, column, star[parent], STAR[parent].key).select(
             F.lit(f"{source}.{column}").alias("rule"),
             key_text(column, dict(rows.dtypes)[column]).alias("missing_value"),
             "child_rows",

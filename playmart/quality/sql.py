@@ -1,6 +1,6 @@
 """What the quality reports must return, stated in DuckDB SQL for the tests to compare with."""
 
-from playmart.schema import LOG_FEED, SONG_FEED
+from playmart.schema import LOG_FEED, SONG_FEED, STAR, Table
 from playmart.sources.sql import data_lines, fits
 from playmart.star.sql import CATALOG, PLAYS, TIME_OF_TS, USER_ID_FITS
 
@@ -207,3 +207,45 @@ UNION ALL SELECT 'songplays', count(*), count(*) > 1 FROM stored_songplays
 UNION ALL SELECT 'matched_plays', count(*), count(*) >= 1 FROM stored_songplays
           WHERE song_id IS NOT NULL AND artist_id IS NOT NULL
 """
+
+LOST_EVENT_REPORT = f"""
+WITH sessions AS (
+    SELECT min({TIME_OF_TS})::DATE AS start_date, count(DISTINCT iteminsession) AS items,
+           max(iteminsession)::BIGINT + 1 - items AS gaps
+    FROM log_events WHERE sessionid IS NOT NULL AND iteminsession >= 0 GROUP BY sessionid
+)
+SELECT start_date, count(*) AS sessions, count(*) FILTER (gaps > 0) AS sessions_with_gaps,
+       sum(items)::BIGINT AS received, sum(gaps)::BIGINT AS lost,
+       lost / (lost + received) AS loss_rate
+FROM sessions GROUP BY start_date
+"""
+
+
+def _offending_values(table: Table) -> list[str]:
+    """Return one query per constraint: a row of nulls, and a row for each row that breaks it."""
+    stored = f"stored_{table.name}"
+    tests = [(table.name, c, "missing", c, f"WHERE {c} IS NULL") for c in table.required]
+    for column in table.unique:
+        repeated = f"WHERE {column} IS NOT NULL QUALIFY count(*) OVER (PARTITION BY {column}) > 1"
+        tests.append((table.name, column, "duplicate", column, repeated))
+    for column, condition in table.checks.items():
+        tests.append((table.name, column, "out_of_range", column, f"WHERE NOT ({condition})"))
+    for column, parent in table.parents.items():
+        dangling = f"ANTI JOIN stored_{parent} USING ({column}) WHERE {column} IS NOT NULL"
+        tests.append((parent, STAR[parent].key, "missing_parent", column, dangling))
+    return [
+        f"""SELECT '{owner}.{guarded}' AS rule, '{kind}' AS kind, * FROM (
+            SELECT NULL AS bad UNION ALL
+            SELECT [{"epoch_us" if column == "start_time" else ""}({column})::VARCHAR]
+            FROM {stored} {narrowing})"""
+        for owner, guarded, kind, column, narrowing in tests
+    ]
+
+
+WAREHOUSE_CONSTRAINT_AUDIT = f"""
+SELECT rule, kind, count(bad) = 0 AS passed, count(DISTINCT bad) AS bad_values,
+       count(bad) AS bad_rows,
+       min(CASE bad[1] WHEN 'nan' THEN 'NaN' WHEN 'inf' THEN 'Infinity' ELSE bad[1] END) AS example
+FROM ({" UNION ALL ".join(test for table in STAR.values() for test in _offending_values(table))})
+GROUP BY rule, kind
+"""

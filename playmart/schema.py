@@ -8,6 +8,9 @@ from dataclasses import dataclass, field, replace
 POSITION = ("src_file", "src_seq")
 _POSITION_COLUMNS = {"src_file": "string", "src_seq": "bigint"}
 
+# The partition column of the tables that grow with the log: the first day of a row's month.
+MONTH = "play_month"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell column names and types the way Spark's readers and CREATE TABLE take them."""
@@ -84,7 +87,7 @@ class Table:
         checks: A SQL condition for each checked column. Null passes.
         parents: For each foreign key, the table whose primary key it points to. Null passes.
         updatable: Columns that a later delivery overwrites in rows that exist.
-        partitions: The SQL expression that computes each partition column.
+        optional: Columns that are left null if the written rows do not have them.
     """
 
     name: str
@@ -94,7 +97,7 @@ class Table:
     checks: Mapping[str, str] = field(default_factory=dict)
     parents: Mapping[str, str] = field(default_factory=dict)
     updatable: tuple[str, ...] = ()
-    partitions: Mapping[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -106,6 +109,11 @@ class Table:
         """All columns that must have a value."""
         return self.unique + self.not_null
 
+    @property
+    def partitions(self) -> tuple[str, ...]:
+        """The partition columns: the month of `start_time`, or none."""
+        return (MONTH,) if MONTH in self.columns else ()
+
 
 ARTISTS = Table(
     "artists",
@@ -185,6 +193,9 @@ SONGPLAYS = Table(
     parents={"start_time": "time", "user_id": "users", "song_id": "songs", "artist_id": "artists"},
 )
 
+# The star schema, parents before their children.
+STAR = {table.name: table for table in (ARTISTS, SONGS, USERS, TIME, SONGPLAYS)}
+
 # Input rows that a load set aside, with the reason and the row's text.
 QUARANTINE = Table(
     "quarantine", {"feed": "string", **_POSITION_COLUMNS, "reason": "string", "content": "string"}
@@ -202,24 +213,25 @@ class Layout:
     """The variant of the star schema that a warehouse uses.
 
     Attributes:
-        traced: Facts also keep their input position and are partitioned by month.
+        plain: The tables have just the columns of the star schema. Otherwise time and facts are
+            partitioned by month, and facts keep their input position. Only a small warehouse
+            should be plain, since each load then scans its whole time table.
         shared_names: Different songs may share a title, and different artists a name.
     """
 
-    traced: bool = False
+    plain: bool = False
     shared_names: bool = False
 
     @property
     def star(self) -> dict[str, Table]:
         """The five star tables by name, parents before their children."""
-        artists, songs, songplays = ARTISTS, SONGS, SONGPLAYS
+        tables = dict(STAR)
         if self.shared_names:
-            artists = replace(artists, unique=(artists.key,), not_null=artists.required[1:])
-            songs = replace(songs, unique=(songs.key,), not_null=songs.required[1:])
-        if self.traced:
-            songplays = replace(
-                songplays,
-                columns={**songplays.columns, **_POSITION_COLUMNS, "play_month": "date"},
-                partitions={"play_month": "trunc(start_time, 'month')"},
-            )
-        return {table.name: table for table in (artists, songs, USERS, TIME, songplays)}
+            for table in (ARTISTS, SONGS):
+                key, *others = table.required
+                tables[table.name] = replace(table, unique=(key,), not_null=tuple(others))
+        if not self.plain:
+            fact_columns = {**SONGPLAYS.columns, **_POSITION_COLUMNS, MONTH: "date"}
+            tables["songplays"] = replace(SONGPLAYS, columns=fact_columns, optional=POSITION)
+            tables["time"] = replace(TIME, columns={**TIME.columns, MONTH: "date"})
+        return tables

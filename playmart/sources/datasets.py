@@ -8,12 +8,13 @@
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.schema import LOG_FEED, SONG_FEED
+from playmart.schema import LOG_FEED, SONG_FEED, STAR
+from playmart.session import concurrently
 from playmart.sources.json_tree import read_feed, read_lines
 from playmart.sources.warehouse import Warehouse
 
@@ -32,13 +33,13 @@ def read_table(spark: SparkSession, data: Dataset, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data: Dataset, *names: str) -> list[DataFrame]:
     """Return several tables of a dataset, in the order asked for."""
-    return [read_table(spark, data, name) for name in names]
+    return concurrently(spark, *(partial(read_table, spark, data, name) for name in names))
 
 
 def read_stored(spark: SparkSession, data: Dataset, *names: str) -> dict[str, DataFrame]:
     """Return warehouse tables by their plain names; all five if none is named."""
-    names = names or ("artists", "songs", "users", "time", "songplays")
-    return {name: read_table(spark, data, f"stored_{name}") for name in names}
+    names = names or tuple(STAR)
+    return dict(zip(names, read_tables(spark, data, *(f"stored_{name}" for name in names))))
 
 
 def live_dataset(
@@ -47,7 +48,7 @@ def live_dataset(
     song_root: str | None = None,
     log_root: str | None = None,
 ) -> Dataset:
-    """Serve the stored tables from a warehouse and the feeds from JSON trees, each when asked for."""
+    """Serve the stored tables from a warehouse and the feeds from JSON trees, on demand."""
     trees = {"song": (song_root, SONG_FEED), "log": (log_root, LOG_FEED)}
 
     @cache
@@ -56,7 +57,7 @@ def live_dataset(
         if origin == "stored":
             if warehouse is None:
                 raise MissingInput(f"{name} needs a warehouse")
-            return warehouse.read(kind)
+            return warehouse.read(kind).select(*STAR[kind].columns)
         root, feed = trees[origin]
         if root is None:
             raise MissingInput(f"{name} needs the root of the {origin} files")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.folders import Folder
 from playmart.functions.json_text import is_blank, parse_object
-from playmart.operators.joins import lookup, union_all
+from playmart.operators.joins import LookupTable, lookup, union_all
 from playmart.operators.ordered import Sequences
 from playmart.schema import POSITION, Feed
 from playmart.scratch import materialize
@@ -128,21 +128,22 @@ def _with_scan_order(lines: DataFrame) -> DataFrame:
 def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Turn the scan order into line numbers, however many tasks shared the reading of a file.
 
-    Scan numbers are consecutive within a split but differ from scan to scan, so the rows are written
-    down first. Only one row per split goes through the window.
+    Scan numbers are consecutive within a split but differ from scan to scan, so the rows are
+    written down first. Only one row per split goes through the window. If there are too many
+    splits to broadcast, the lines are shuffled once here instead of by each of their readers.
     """
-    lines = materialize(lines)
-    splits = lines.groupBy("src_file", "split").agg(
-        F.count("*").alias("size"), F.max("_scanned").alias("last")
-    )
+    lines, split = materialize(lines), ["src_file", "split"]
+    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("_scanned").alias("last"))
     lines_so_far = F.sum("size").over(Window.partitionBy("src_file").orderBy("split"))
-    shifts = splits.select("src_file", "split", (lines_so_far - F.col("last")).alias("_shift"))
-    content = [name for name in lines.columns if name not in ("src_file", "split", "_scanned")]
-    return (
-        lines.join(shifts, ["src_file", "split"], "left")
+    shift = (lines_so_far - F.col("last")).alias("_shift")
+    shifts = LookupTable.of(splits.select(*split, shift), split)
+    content = [name for name in lines.columns if name not in (*split, "_scanned")]
+    placed = (
+        lines.join(shifts.hinted, split)
         .withColumn("src_seq", F.col("_scanned") + F.col("_shift"))
         .select(*POSITION, *content)
     )
+    return placed if shifts.is_small else materialize(placed)
 
 
 def file_report(spark: SparkSession, roots: dict[str, str]) -> DataFrame:

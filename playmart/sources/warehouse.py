@@ -1,32 +1,30 @@
 """The warehouse: a catalog database of Parquet tables that Spark SQL can query by name.
 
-Its files lie in `<location>/<name>/<generation>/<table>/<version>`. A reset starts a new generation
-and a rewrite of a table a new version. Either one counts only once it is complete, so a failed
-write leaves the old state in place, and a session without a metastore finds the current state from
-the folders alone. There must be only one writer at a time.
+Its tables lie in `<location>/<name>/<generation>`. Every reset starts a new generation, so the
+database never takes over a folder that holds anything else.
 """
 
-import random
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, fields
+from datetime import date
 from functools import partial
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.folders import Folder
 from playmart.operators.joins import union_all
-from playmart.schema import LOADED_FILES, QUARANTINE, Layout, Table, ddl
+from playmart.schema import LOADED_FILES, QUARANTINE, Layout
 from playmart.scratch import new_folder, unique_name
 from playmart.session import concurrently
+from playmart.sources.tables import StoredTable, catalog_location, sql_literal
 
-_COMPLETE = "_COMPLETE"
+_READY = "_READY"
 
 
 class Warehouse:
-    """The five star tables, plus the quarantine and the record of loaded files once loads need them.
+    """The five star tables, and the quarantine and record of loaded files once loads need them.
 
     Get one from `open`, `reset` or `scratch`.
     """
@@ -35,23 +33,31 @@ class Warehouse:
         self.spark = home.spark
         self.name = name
         self.home = home
+        self.layout = layout
         self.star = layout.star
-        self._tables = {**self.star, QUARANTINE.name: QUARANTINE, LOADED_FILES.name: LOADED_FILES}
-        self._folders: dict[str, Folder] = {}
-        self._own_versions: dict[str, list[Folder]] = {}
+        self._tables = {
+            table.name: StoredTable(table, self.qualified(table.name), home / table.name)
+            for table in (*self.star.values(), QUARANTINE, LOADED_FILES)
+        }
+        self._attached: set[str] = set()
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str, location: str) -> "Warehouse":
-        """Attach to the warehouse at `location`, or create an empty one if there is none."""
+    def open(
+        cls, spark: SparkSession, name: str, location: str, create: bool = False
+    ) -> "Warehouse":
+        """Attach to the warehouse at `location`. With `create`, a missing one is made empty."""
         generations = _generations(spark, name, location)
-        home = _latest(generations) or _start_generation(generations, Layout())
+        home = _latest_generation(generations)
+        if home is None and not create:
+            raise FileNotFoundError(f"There is no warehouse {name} at {location}")
+        home = home or _start_generation(generations, Layout())
         present = home.names()
         layout = Layout(**{option.name: f"_{option.name}" in present for option in fields(Layout)})
         warehouse = cls(name, home, layout)
         warehouse._create_database()
         for table in warehouse._tables:
             if table in warehouse.star or table in present:
-                warehouse._attach(table)
+                warehouse.table(table)
         return warehouse
 
     @classmethod
@@ -86,62 +92,52 @@ class Warehouse:
     def create_tables(self) -> None:
         """Create the five star tables, parents first. Fails if one of them exists."""
         for table in self.star:
-            self._register(table)
+            self._tables[table].create()
+            self._attached.add(table)
 
     def drop_tables(self) -> None:
         """Drop all tables that exist, children first; a table created afterwards starts empty."""
         for table in reversed(self._tables):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-            if self._folders.pop(table, None):
-                _next(self.home / table).mark(_COMPLETE)
+            self._tables[table].drop()
+            self._attached.discard(table)
 
     def qualified(self, table: str) -> str:
         """Return the name under which SQL finds a table."""
         return f"`{self.name}`.`{table}`"
 
-    def read(self, table: str) -> DataFrame:
-        """Return the rows of the files that a table has now."""
-        folder = self._attach(table)
-        return self.spark.read.schema(ddl(self._tables[table].columns)).parquet(folder.path)
+    def table(self, table: str) -> StoredTable:
+        """Return a table, which is entered in the catalog on first use."""
+        if table not in self._attached:
+            self._tables[table].attach()
+            self._attached.add(table)
+        return self._tables[table]
+
+    def read(self, table: str, months: Collection[date] | None = None) -> DataFrame:
+        """Return the rows that a table has now; of time and facts, optionally only some months."""
+        return self.table(table).read(months)
+
+    def read_star(self, months: Collection[date] | None = None) -> dict[str, DataFrame]:
+        """Return the five star tables by name; of time and facts, optionally only some months."""
+        return {
+            name: self.read(name, months if "start_time" in table.columns else None)
+            for name, table in self.star.items()
+        }
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add rows to a table and return their number.
 
         Columns are matched by name and cast to the table's types; extra ones are ignored.
         """
-        written = Observation()
-        writer = self._writer(table, rows.observe(written, F.count("*").alias("rows")))
-        # Under a shared attempt id, this job would also commit what a killed job left pending.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = writer.option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").save(self._attach(table).path)
-        self._refresh(table)
-        return written.get["rows"]
+        return self.table(table).append(rows)
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Add rows to several tables at once, as when copying a warehouse; return their numbers."""
         appends = (partial(self.append, table, rows) for table, rows in tables.items())
         return dict(zip(tables, concurrently(self.spark, *appends)))
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's content in one step. `rows` may be computed from the table itself.
-
-        The version before stays for whoever is still reading it. Older ones are removed if this very
-        object wrote them, so that a long-running stream does not pile them up.
-        """
-        version = _next(self.home / table)
-        self._writer(table, rows).save(version.path)
-        version.mark(_COMPLETE)
-        self._folders.pop(table, None)
-        self._attach(table)
-        own_versions = self._own_versions.setdefault(table, [])
-        own_versions.append(version)
-        if len(own_versions) > 2:
-            own_versions.pop(0).remove()
-
-    def read_star(self) -> dict[str, DataFrame]:
-        """Return the five star tables by name."""
-        return {table: self.read(table) for table in self.star}
+    def superseded(self) -> list[str]:
+        """Return the folders of replaced rows, which can go once no query reads them any more."""
+        return [path for table in sorted(self._attached) for path in self.table(table).superseded()]
 
     def describe(self) -> DataFrame:
         """Return one row per column of each table in the database, with the table's row count."""
@@ -150,7 +146,7 @@ class Warehouse:
 
     def _describe(self, table: str) -> DataFrame:
         rows = self.spark.table(self.qualified(table))
-        required = self._tables[table].required if table in self._tables else ()
+        required = self.star[table].required if table in self.star else ()
         columns = ", ".join(
             f"struct({position}, {sql_literal(name)}, {sql_literal(kind)}, {name in required})"
             for position, (name, kind) in enumerate(rows.dtypes, start=1)
@@ -161,62 +157,13 @@ class Warehouse:
             "row_count",
         )
 
-    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
-        definition = self._tables[table]
-        return conform(rows, definition).write.format("parquet").partitionBy(*definition.partitions)
-
     def _create_database(self) -> None:
         location = sql_literal(self.home.path)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
-        described = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
-        found = Folder(self.spark, unquote(described["Location"])).absolute()
+        found = catalog_location(self.spark, f"DATABASE `{self.name}`")
         if found != self.home:
             raise ValueError(f"Database {self.name} already exists at {found.path}")
 
-    def _attach(self, table: str) -> Folder:
-        """Point the catalog at the table's current version. The table's files are not touched."""
-        if table not in self._folders:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-            self._register(table)
-        return self._folders[table]
-
-    def _register(self, table: str) -> None:
-        definition = self._tables[table]
-        version = _latest(self.home / table)
-        if version is None:
-            version = _next(self.home / table)
-            version.mark(_COMPLETE)
-        partitions = ", ".join(definition.partitions)
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(table)} ({ddl(definition.columns)}) USING parquet "
-            + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {sql_literal(version.path)}"
-        )
-        self._folders[table] = version
-        if partitions:
-            self._refresh(table)
-
-    def _refresh(self, table: str) -> None:
-        if self._tables[table].partitions:
-            self.spark.catalog.recoverPartitions(self.qualified(table))
-        else:
-            self.spark.catalog.refreshTable(self.qualified(table))
-
-
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Select a table's columns by name, in its order and with its types."""
-    return rows.selectExpr(
-        *(
-            f"CAST({table.partitions.get(name, f'`{name}`')} AS {data_type}) AS `{name}`"
-            for name, data_type in table.columns.items()
-        )
-    )
-
-
-def sql_literal(text: str) -> str:
-    """Quote text for the places in a SQL statement that take no parameter."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
 
 def _generations(spark: SparkSession, name: str, location: str) -> Folder:
     if not re.fullmatch(r"[a-z0-9_]+", name):
@@ -224,23 +171,20 @@ def _generations(spark: SparkSession, name: str, location: str) -> Folder:
     return Folder(spark, str(location)).absolute() / name
 
 
+def _generation_numbers(generations: Folder) -> list[int]:
+    found = (re.fullmatch(r"generation-([0-9]+)", name) for name in generations.names())
+    return sorted(int(match[1]) for match in found if match)
+
+
+def _latest_generation(generations: Folder) -> Folder | None:
+    homes = [generations / f"generation-{number}" for number in _generation_numbers(generations)]
+    return next((home for home in reversed(homes) if (home / _READY).exists()), None)
+
+
 def _start_generation(generations: Folder, layout: Layout) -> Folder:
-    home = _next(generations)
+    home = generations / f"generation-{max(_generation_numbers(generations), default=0) + 1}"
     for option, chosen in asdict(layout).items():
         if chosen:
             home.mark(f"_{option}")
-    home.mark(_COMPLETE)
+    home.mark(_READY)
     return home
-
-
-def _numbers(parent: Folder) -> list[int]:
-    return sorted(int(name[1:]) for name in parent.names() if re.fullmatch(r"v[0-9]+", name))
-
-
-def _latest(parent: Folder) -> Folder | None:
-    newest_first = (parent / f"v{number}" for number in reversed(_numbers(parent)))
-    return next((folder for folder in newest_first if (folder / _COMPLETE).exists()), None)
-
-
-def _next(parent: Folder) -> Folder:
-    return parent / f"v{max(_numbers(parent), default=0) + 1}"

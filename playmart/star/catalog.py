@@ -25,6 +25,12 @@ def record_columns() -> dict[str, Column]:
     }
 
 
+def record_text() -> Column:
+    """A conformed record as a line of the song feed again."""
+    of_artist = [F.col(name).alias(f"artist_{name}") for name in list(ARTISTS.columns)[1:]]
+    return F.to_json(F.struct(*SONGS.columns, *of_artist))
+
+
 def screen_records(records: DataFrame) -> DataFrame:
     """Conform song records and give a `reason` to those that break a song or an artist rule."""
     return screen(records, SONG_FEED, record_columns(), [SONGS, ARTISTS])

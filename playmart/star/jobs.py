@@ -52,6 +52,11 @@ def stale_user_levels(spark: SparkSession, data: Dataset) -> DataFrame:
     return users.stale_levels(_valid_plays(spark, data))
 
 
+def stale_user_details(spark: SparkSession, data: Dataset) -> DataFrame:
+    """Names and genders that changed after the dimension took them from the user's first play."""
+    return users.stale_details(_valid_plays(spark, data))
+
+
 def fact_songplays(spark: SparkSession, data: Dataset) -> DataFrame:
     """One fact per valid play, with song and artist ids from the stored catalog."""
     return matching.build_facts(*read_tables(spark, data, *_LOG_AND_CATALOG))

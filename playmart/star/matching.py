@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import folded, nan_to_null
-from playmart.operators.joins import lookup
+from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ranking import first_per_key
 from playmart.schema import POSITION, SONGPLAYS
-from playmart.scratch import materialize
 from playmart.star.catalog import valid_records
 from playmart.star.plays import fact_id, is_play, valid_plays
 
@@ -31,28 +30,23 @@ def lookup_catalog(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return as_catalog(lookup(songs, artists.select("artist_id", "name"), ["artist_id"], "inner"))
 
 
-def song_index(catalog: DataFrame) -> DataFrame:
+def song_index(catalog: DataFrame) -> LookupTable:
     """Reduce a catalog to one song per lookup key, so that a join cannot multiply plays.
 
-    The lowest song id wins, and `candidates` counts the songs with that key. The index is written
-    down so that Spark knows its size, and leaves the plays unshuffled when it is small.
+    The lowest song id wins, and `candidates` counts the songs with that key. Added to plays, the
+    index gives each the ids of the exactly matching song, or nulls if there is none.
     """
     index = catalog.groupBy(*LOOKUP_KEY).agg(
         F.min(F.struct(*SONG_IDS)).alias("lowest"), F.count("*").alias("candidates")
     )
-    return materialize(index.select(*LOOKUP_KEY, "lowest.*", "candidates"))
-
-
-def with_song_ids(plays: DataFrame, index: DataFrame) -> DataFrame:
-    """Add the ids of the exactly matching song to each play, or two nulls if there is none."""
-    return lookup(plays, index.select(*LOOKUP_KEY, *SONG_IDS), LOOKUP_KEY)
+    return LookupTable.of(index.select(*LOOKUP_KEY, "lowest.*", "candidates"), LOOKUP_KEY)
 
 
 def build_facts(
     events: DataFrame, songs: DataFrame, artists: DataFrame, random_ids: bool = False
 ) -> DataFrame:
     """Return one fact row for each valid play, with its position in the log."""
-    plays = with_song_ids(valid_plays(events), song_index(lookup_catalog(songs, artists)))
+    plays = song_index(lookup_catalog(songs, artists)).add_to(valid_plays(events))
     return plays.withColumn("id", fact_id(random_ids)).select(*POSITION, *SONGPLAYS.columns)
 
 
@@ -74,7 +68,7 @@ def match_shared_titles(events: DataFrame, records: DataFrame) -> DataFrame:
     catalog = lookup_catalog(
         first_per_key(songs, ["song_id"], POSITION), first_per_key(artists, ["artist_id"], POSITION)
     )
-    matched = lookup(events.where(is_play()), song_index(catalog), LOOKUP_KEY)
+    matched = song_index(catalog).add_to(events.where(is_play()))
     return matched.select(*POSITION, *SONG_IDS, "candidates").fillna(0, ["candidates"])
 
 
@@ -101,6 +95,6 @@ def match_tolerant(
         .where(F.col("gap") <= tolerance)
         .select(*LOOKUP_KEY, "gap", *SONG_IDS, kind.alias("match_kind"))
     )
-    chosen = materialize(first_per_key(candidates, LOOKUP_KEY, ["gap", "song_id"]))
-    matched = lookup(plays, chosen, LOOKUP_KEY).fillna("none", ["match_kind"])
+    chosen = LookupTable.of(first_per_key(candidates, LOOKUP_KEY, ["gap", "song_id"]), LOOKUP_KEY)
+    matched = chosen.add_to(plays).fillna("none", ["match_kind"])
     return matched.select(*POSITION, *SONG_IDS, "match_kind")

@@ -1,11 +1,14 @@
 """Song plays in the activity log, and the time and fact rows that come from them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.instants import calendar_parts, from_epoch_ms
+from playmart.functions.instants import calendar_parts, from_epoch_ms, month_start
 from playmart.functions.values import name_uuid, whole_number
 from playmart.schema import LOG_FEED, POSITION, SONGPLAYS, USERS
+from playmart.scratch import measured
 from playmart.star.screening import accepted, screen
 
 PLAY_PAGE = "NextSong"
@@ -49,7 +52,9 @@ def play_events(events: DataFrame) -> DataFrame:
 
 def may_be_play(events: DataFrame) -> DataFrame:
     """Drop the events of other pages. Unreadable lines stay, since any may have been a play."""
-    return events.where(is_play() | F.isnotnull("fault") if "fault" in events.columns else is_play())
+    if "fault" in events.columns:
+        return events.where(is_play() | F.isnotnull("fault"))
+    return events.where(is_play())
 
 
 def screen_plays(events: DataFrame) -> DataFrame:
@@ -71,14 +76,24 @@ def fact_id(random: bool = False) -> Column:
     return F.expr("uuid()") if random else name_uuid(F.concat_ws(":", *POSITION))
 
 
-def time_rows(plays: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Return each distinct instant of the plays that is not stored yet, with its calendar parts."""
-    instants = plays.select("start_time").distinct()
+def time_rows(plays: DataFrame) -> DataFrame:
+    """Return each distinct instant of the plays with its calendar parts."""
+    return new_time_rows(plays.select("start_time").distinct())
+
+
+def new_time_rows(instants: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Return those of some distinct instants that are not `stored`, with their calendar parts."""
     if stored is not None:
         instants = instants.join(stored.select("start_time"), "start_time", "left_anti")
     return instants.withColumns(calendar_parts("start_time"))
 
 
+def with_months(rows: DataFrame) -> tuple[DataFrame, list[date]]:
+    """Materialize `rows` and list the months of their `start_time` in the same pass."""
+    rows, found = measured(rows, months=F.collect_set(month_start("start_time")))
+    return rows, sorted(found["months"])
+
+
 def latest_date(facts: DataFrame) -> DataFrame:
     """Return one row with the date of the latest fact, for use as a scalar subquery."""
     return facts.agg(F.to_date(F.max("start_time")))

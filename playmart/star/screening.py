@@ -14,8 +14,8 @@ def screen(
 ) -> DataFrame:
     """Compute the warehouse `columns` of each feed row and judge them by the rules of `tables`.
 
-    A row that is unreadable or breaks a rule gets a `reason`, and its original text as `content`.
-    Both are null for a valid row. Blank lines are dropped.
+    A row that is unreadable or breaks a rule gets a `reason`, and as `content` its line in the
+    feed's own format. Both are null for a valid row. Blank lines are dropped.
     """
     if "fault" not in rows.columns:
         nothing = F.lit(None).cast("string")
@@ -25,7 +25,7 @@ def screen(
         *(value.alias(name) for name, value in columns.items()),
         "fault",
         "raw_line",
-        F.struct(*feed.columns).alias("original"),
+        F.struct(*(F.col(name.lower()).alias(name) for name in feed.fields)).alias("original"),
     )
     reason = F.coalesce("fault", first_broken(row_rules(tables, list(columns))))
     content = F.when(F.isnotnull("reason"), F.coalesce("raw_line", F.to_json("original")))

@@ -105,6 +105,20 @@ FROM ({DIM_USERS}) loaded JOIN (
 WHERE loaded.level IS DISTINCT FROM latest.level
 """
 
+STALE_USER_DETAILS = " UNION ALL ".join(
+    f"""
+    SELECT user_id, '{column}' AS attribute, loaded.{column} AS loaded_value,
+           latest.{field} AS latest_value, start_time AS latest_time
+    FROM ({DIM_USERS}) loaded JOIN (
+        SELECT * FROM {VALID_PLAYS} WHERE {field} IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id ORDER BY ts DESC, src_file DESC, src_seq DESC) = 1
+    ) latest USING (user_id)
+    WHERE loaded_value IS DISTINCT FROM latest_value
+    """
+    for column, field in (("first_name", "firstname"), ("last_name", "lastname"), ("gender",) * 2)
+)
+
 USER_LEVEL_HISTORY = f"""
 WITH marked AS (
     SELECT *, level IS DISTINCT FROM lag(level) OVER (

@@ -9,6 +9,8 @@ from playmart.operators.ranking import first_per_key
 from playmart.operators.runs import runs
 from playmart.schema import POSITION, USERS
 
+_DETAILS = ("first_name", "last_name", "gender")
+
 
 def first_per_file(plays: DataFrame) -> DataFrame:
     """Return each user's first valid play in each file: the change feed of the user dimension."""
@@ -27,7 +29,7 @@ def user_rows(plays: DataFrame) -> DataFrame:
     Within a file a user's first play counts, and a later file overwrites only the level. So names
     and gender come from the very first play, and the level from the first play in the last file.
     """
-    person = F.min_by(F.struct("first_name", "last_name", "gender"), F.struct(*POSITION))
+    person = F.min_by(F.struct(*_DETAILS), F.struct(*POSITION))
     users = plays.groupBy("user_id").agg(person.alias("person"), _loaded_level().alias("level"))
     return users.select("user_id", "person.*", "level")
 
@@ -42,6 +44,28 @@ def stale_levels(plays: DataFrame) -> DataFrame:
     return levels.where(~F.col("loaded_level").eqNullSafe(F.col("latest_level")))
 
 
+def stale_details(plays: DataFrame) -> DataFrame:
+    """Return each name or gender that has changed since the user's first valid play.
+
+    Loads never update these columns, so this is what the dimension has missed. A later null says
+    nothing new: `latest_value` is the last one that is not null, and `latest_time` is its time.
+    """
+    pairs = []
+    for name in _DETAILS:
+        known = F.when(F.isnotnull(name), F.struct("start_time", *POSITION))
+        pairs.append(
+            F.struct(
+                F.lit(name).alias("attribute"),
+                F.min_by(name, F.struct(*POSITION)).alias("loaded_value"),
+                F.max_by(name, known).alias("latest_value"),
+                F.max(known["start_time"]).alias("latest_time"),
+            )
+        )
+    details = plays.groupBy("user_id").agg(F.array(*pairs).alias("details"))
+    changed = ~F.col("loaded_value").eqNullSafe(F.col("latest_value"))
+    return details.select("user_id", F.inline("details")).where(changed)
+
+
 def level_history(events: DataFrame) -> DataFrame:
     """Return each user's periods at one level, by event time: a type 2 slowly changing dimension.
 

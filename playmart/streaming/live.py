@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from playmart.folders import Folder
 from playmart.functions.instants import HOUR_MS, MINUTE_MS, from_epoch_ms, is_epoch_ms
 from playmart.functions.values import has_text, is_positive_finite
+from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_key
 from playmart.operators.runs import merge_spans
-from playmart.star.matching import LOOKUP_KEY, lookup_catalog, song_index, with_song_ids
+from playmart.star.matching import LOOKUP_KEY, lookup_catalog, song_index
 from playmart.star.plays import is_play
 from playmart.streaming.journal import MicroBatch, for_each_batch
 
@@ -107,10 +108,9 @@ class DailyTopSongs:
     ) -> None:
         """Count the plays of a stream that match the catalog as it is at the start of this call."""
         plays = _dated_plays(events).select("play_date", *LOOKUP_KEY)
-        matched = (
-            with_song_ids(plays, song_index(lookup_catalog(songs, artists)))
-            .where(F.isnotnull("song_id"))
-            .select("play_date", "song_id", F.col("song").alias("title"), _one().alias("plays"))
+        index = song_index(lookup_catalog(songs, artists))
+        matched = lookup(plays, index.hinted, LOOKUP_KEY, "inner").select(
+            "play_date", "song_id", F.col("song").alias("title"), _one().alias("plays")
         )
         for_each_batch(matched, self._state.path, self._apply, interval)
 

@@ -21,8 +21,7 @@ def load_events(
     """Load log events into time, users and songplays, and quarantine the invalid plays."""
 
     def apply(arrived: MicroBatch) -> None:
-        batch = Batch(warehouse, arrived.retry)
-        batch.add_events(arrived.rows)
+        batch = Batch(warehouse, events=arrived.rows, retry=arrived.retry)
         batch.validate()
         batch.write()
 
@@ -38,8 +37,7 @@ def load_records(
     """
 
     def apply(arrived: MicroBatch) -> None:
-        batch = Batch(warehouse, arrived.retry)
-        batch.add_songs(arrived.rows, in_turn=True)
+        batch = Batch(warehouse, records=arrived.rows, retry=arrived.retry, in_turn=True)
         batch.validate()
         batch.write()
 

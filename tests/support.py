@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from playmart.schema import LOG_FEED, SONG_FEED, Layout, ddl
+from playmart.schema import LOG_FEED, SONG_FEED, STAR, ddl
 from playmart.sources.warehouse import Warehouse
 
 _POSITION = {"src_file": "string", "src_seq": "bigint"}
@@ -17,7 +17,7 @@ DATASET_COLUMNS = {
     "log_lines": {**_POSITION, "raw_line": "string"},
     "song_records": {**_POSITION, **SONG_FEED.columns},
     "log_events": {**_POSITION, **LOG_FEED.columns},
-    **{f"stored_{name}": dict(table.columns) for name, table in Layout().star.items()},
+    **{f"stored_{name}": dict(table.columns) for name, table in STAR.items()},
 }
 _ARROW_TYPES = {
     "string": pa.string(),

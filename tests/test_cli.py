@@ -1,8 +1,11 @@
 """The command line, from JSON files to reports."""
 
+import re
+
 import pytest
 
-from playmart.cli import JOBS, main
+from playmart.cli import main
+from playmart.jobs import JOBS
 from playmart.schema import LOG_FEED, SONG_FEED
 from playmart.scratch import unique_name
 from playmart.sources.jdbc import Database
@@ -30,7 +33,7 @@ def roots(samples, tmp_path):
 
 def test_from_files_to_reports(spark, playmart, roots, tmp_path):
     assert playmart("rebuild", *roots)[0] == 0
-    assert playmart("check")[0] == 0
+    assert playmart("check", *roots[2:]) == (0, "All checks passed\n")
     assert "inserted={}" in playmart("load", *roots)[1]
 
     assert playmart("sql", "SELECT * FROM songplays", "--output", tmp_path / "facts")[0] == 0
@@ -45,6 +48,22 @@ def test_from_files_to_reports(spark, playmart, roots, tmp_path):
     assert "json_type" in playmart("run", "json_field_drift", *roots)[1]
 
 
+def test_repairs_leave_a_sound_warehouse(playmart, roots):
+    songs, logs = roots[:2], roots[2:]
+    assert playmart("load", *logs)[0] == playmart("load", *songs)[0] == 0
+    assert "matched_plays" in playmart("check")[1]
+    assert re.fullmatch(r"Resolved [1-9]\d* plays\n", playmart("rematch", *roots)[1])
+    assert re.fullmatch(r"Removed [1-9]\d* plays\n", playmart("remove-repeats")[1])
+    assert playmart("readmit-songs")[0] == playmart("compact", "--months", "2020-12")[0] == 0
+    assert "time/version=1/play_month=2020-12-01" in playmart("superseded")[1]
+    assert playmart("check")[0] == 0
+
+
+def test_a_live_table_from_json_files(playmart, roots, tmp_path):
+    status, output = playmart("live", "hours", *roots[2:], "--state", tmp_path / "state")
+    assert status == 0 and "total_seconds" in output and "|202" in output
+
+
 def test_refused_data_and_failed_checks_give_status_one(playmart, roots):
     assert playmart("reset")[0] == 0
     status, output = playmart("load", "--strict", *roots)

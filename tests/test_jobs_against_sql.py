@@ -3,7 +3,7 @@
 import pytest
 
 from playmart.analytics import sql as analytics_sql
-from playmart.cli import JOBS
+from playmart.jobs import JOBS
 from playmart.plans import sql as plan_sql
 from playmart.quality import sql as quality_sql
 from playmart.star import sql as star_sql

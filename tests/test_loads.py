@@ -7,10 +7,11 @@ import pytest
 from playmart.operators.constraints import violations
 from playmart.plans import load, merges
 from playmart.plans.batch import LoadError, LoadReport
-from playmart.quality.warehouse import acceptance
-from playmart.schema import LOG_FEED, SONG_FEED, Layout
+from playmart.quality.warehouse import acceptance, reconcile
+from playmart.schema import LOG_FEED, SONG_FEED, STAR, Layout
 from playmart.scratch import unique_name
 from playmart.sources.datasets import read_stored, read_tables
+from playmart.sources.json_tree import read_feed
 from playmart.sources.sql import READABLE_LOG_LINES, READABLE_SONG_LINES
 from playmart.sources.warehouse import Warehouse
 from playmart.star import sql
@@ -64,7 +65,8 @@ def test_a_full_load_of_json_trees_fills_all_five_tables(spark, data, tmp_path):
         "songplays": f"SELECT * EXCLUDE (src_file, src_seq) FROM ({sql.FACT_SONGPLAYS})",
     }
     for table, query in expected.items():
-        assert_matches_sql(spark.table(warehouse.qualified(table)), data, f"{inputs} {query}")
+        written = spark.table(warehouse.qualified(table)).select(*STAR[table].columns)
+        assert_matches_sql(written, data, f"{inputs} {query}")
     assert violations(warehouse.star, warehouse.read_star()).isEmpty()
     has_input = not warehouse.read("loaded_files").isEmpty()
     assert values_of(acceptance(warehouse.read_star()), "passed") == [has_input] * 6
@@ -119,22 +121,23 @@ def test_two_rows_at_one_position_are_refused_before_writing(spark, warehouse):
     assert not any(contents(warehouse).values())
 
 
-def test_a_song_that_arrives_late_resolves_its_plays_only_by_rematching(spark, warehouse):
-    log, song = events(spark, {}, {"song": "Unknown"}), records(spark, {})
-    load.load(warehouse, events=log)
-    load.load(warehouse, records=song)
-    assert values_of(warehouse.read("songplays"), "song_id") == [None, None]
-    other_columns = rows_of(warehouse.read("songplays").drop("song_id", "artist_id"))
-
-    assert rows_of(merges.rematch_facts(warehouse, log, song)) == [("day-1.json", 1, "S1", "A1")]
+def test_reconciling_shows_lost_and_doubled_facts(spark, warehouse, tmp_path):
+    # The cut-off line is corrupted on purpose.
+    lines = [PLAY_LINE, PLAY_LINE, "", '{"page": "Home"}', "{}", '{"page": "Next']
+    root = write_tree(tmp_path, {name: lines for name in ("a.json", "b.json", "c.json")})
+    load.load_trees(warehouse, log_root=root)
     facts = warehouse.read("songplays")
-    assert rows_of(facts, "song_id", "artist_id") == [(None, None), ("S1", "A1")]
-    assert rows_of(facts.drop("song_id", "artist_id")) == other_columns
-    assert merges.rematch_facts(warehouse, log, song).isEmpty()
+    damaged = facts.where("src_file <> 'b.json'").union(facts.where("src_file = 'c.json'"))
+    files = reconcile(read_feed(spark, root, LOG_FEED), damaged, warehouse.read("quarantine"))
+    assert rows_of(files) == [
+        ("a.json", 5, 2, 2, 1, 0),
+        ("b.json", 5, 2, 0, 1, 2),
+        ("c.json", 5, 2, 4, 1, -2),
+    ]
 
 
 def test_shared_names_keep_both_songs_and_do_not_multiply_plays(spark):
-    warehouse = Warehouse.scratch(spark, layout=Layout(shared_names=True, traced=True))
+    warehouse = Warehouse.scratch(spark, layout=Layout(shared_names=True))
     twins = records(spark, {"song_id": "S2", "artist_id": "A2"}, {})
     load.load(warehouse, twins, events(spark, {}))
     assert values_of(warehouse.read("songs"), "song_id") == ["S1", "S2"]

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from playmart.operators.constraints import violations
+from playmart.operators.constraints import files_with_repeated_lines, violations
 from playmart.operators.merge import keep_first, rows_to_insert, upsert
-from playmart.schema import Layout
+from playmart.schema import STAR
 from tests.support import frame, rows_of
 
 KEYED = "turn int, id int, name string"
@@ -74,6 +74,14 @@ def test_upsert_needs_real_columns_to_update(spark, update):
         upsert(rows, rows, "id", update)
 
 
+def test_repeated_line_numbers_are_found_in_any_range(spark):
+    lines = [-64, -1, 0, 1, 63, 64, 65, 2**40, 2**63 - 1]
+    rows = [("sound", line) for line in lines]
+    rows += [(f"twice {line}", other) for line in lines for other in (*lines, line)]
+    found = files_with_repeated_lines(spark.createDataFrame(rows, ["src_file", "src_seq"]))
+    assert rows_of(found) == sorted((f"twice {line}",) for line in lines)
+
+
 def test_violations_finds_each_kind_of_offence(spark):
     artists = [
         {"artist_id": "A1", "name": "One", "latitude": 90.0, "longitude": -180.0},
@@ -90,7 +98,7 @@ def test_violations_finds_each_kind_of_offence(spark):
         "artists": frame(spark, "stored_artists", artists),
         "songs": frame(spark, "stored_songs", songs),
     }
-    assert rows_of(violations(Layout().star, rows)) == [
+    assert rows_of(violations(STAR, rows)) == [
         ("artists.artist_id", "missing_parent", "A9", 1),
         ("artists.longitude", "out_of_range", "181.0", 1),
         ("artists.name", "duplicate", "One", 2),
@@ -106,5 +114,5 @@ def test_stored_rows_are_trusted_but_hold_their_keys(spark):
         "artists": frame(spark, "stored_artists", [{"artist_id": "A2", "name": "Other"}]),
         "songs": frame(spark, "stored_songs", [song]),
     }
-    found = violations(Layout().star, rows, {"artists": frame(spark, "stored_artists", stored)})
+    found = violations(STAR, rows, {"artists": frame(spark, "stored_artists", stored)})
     assert rows_of(found) == [("artists.artist_id", "duplicate", "A2", 2)]

@@ -1,7 +1,7 @@
 """Creating, resetting, writing and exporting the warehouse."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from playmart.plans.export import details_of_month, export_star, play_details, publish_by_month
+from playmart.plans.export import details_of_months, export_star, play_details, publish_by_month
 from playmart.quality.jobs import warehouse_preview
-from playmart.schema import SONGS, Layout
+from playmart.schema import SONGS, STAR, Layout
 from playmart.scratch import unique_name
 from playmart.sources.datasets import read_stored
 from playmart.sources.jdbc import Database, ExportError
+from playmart.sources.tables import StoredTable
 from playmart.sources.warehouse import Warehouse
 from tests.support import arrow_table, assert_matches_sql, frame, rows_of, run_sql, values_of
 
@@ -28,12 +29,20 @@ def users(spark, *ids):
     return frame(spark, "stored_users", [{"user_id": user_id} for user_id in ids])
 
 
+def facts(spark, **months_by_id):
+    rows = [{"id": key, "start_time": datetime(2021, n, 1)} for key, n in months_by_id.items()]
+    return frame(spark, "stored_songplays", rows)
+
+
+def reopened(warehouse):
+    return Warehouse.open(warehouse.spark, warehouse.name, warehouse.home.path.rsplit("/", 2)[0])
+
+
 def reopened_without_catalog(warehouse):
     """Forget the tables, as a new session without a metastore has, and open the warehouse again."""
     for table in warehouse.spark.catalog.listTables(warehouse.name):
         warehouse.spark.sql(f"DROP TABLE {warehouse.qualified(table.name)}")
-    location = warehouse.home.path.rsplit("/", 2)[0]
-    return Warehouse.open(warehouse.spark, warehouse.name, location)
+    return reopened(warehouse)
 
 
 def test_columns_are_matched_by_name_and_cast(spark, warehouse):
@@ -71,18 +80,24 @@ def test_tables_can_be_created_only_after_they_are_dropped(spark, warehouse):
 
 
 def test_opening_finds_the_current_rows_and_layout(spark, tmp_path):
-    layout = Layout(traced=True, shared_names=True)
+    layout = Layout(plain=True, shared_names=True)
     warehouse = Warehouse.reset(spark, unique_name("test"), str(tmp_path), layout)
     warehouse.append("users", users(spark, 1))
-    warehouse.replace("users", users(spark, 2))
-    reopened = reopened_without_catalog(warehouse)
-    assert reopened.star == layout.star
-    assert values_of(spark.table(reopened.qualified("users")), "user_id") == [2]
+    warehouse.table("users").replace(users(spark, 2))
+    found = reopened_without_catalog(warehouse)
+    assert found.star == layout.star
+    assert values_of(spark.table(found.qualified("users")), "user_id") == [2]
 
 
 def test_a_name_cannot_be_opened_at_a_second_location(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="already exists"):
-        Warehouse.open(spark, warehouse.name, str(tmp_path / "elsewhere"))
+        Warehouse.open(spark, warehouse.name, str(tmp_path / "elsewhere"), create=True)
+
+
+def test_opening_a_mistyped_location_creates_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        Warehouse.open(spark, unique_name("test"), str(tmp_path / "typo"))
+    assert not (tmp_path / "typo").exists()
 
 
 @pytest.mark.parametrize("name", ["", "..", "a`b", "Upper"])
@@ -95,20 +110,58 @@ def test_a_failed_replace_loses_no_row(spark, warehouse):
     warehouse.append("users", users(spark, 1, 2))
     failing = F.when(F.col("user_id") == 2, F.raise_error(F.lit("disk full"))).cast("string")
     with pytest.raises(Exception, match="disk full"):
-        warehouse.replace("users", warehouse.read("users").withColumn("level", failing))
+        warehouse.table("users").replace(warehouse.read("users").withColumn("level", failing))
     assert values_of(reopened_without_catalog(warehouse).read("users"), "user_id") == [1, 2]
 
 
 def test_replacing_removes_only_old_versions_of_its_own(spark, warehouse):
-    warehouse.replace("users", users(spark, 1))
+    warehouse.table("users").replace(users(spark, 1))
     later = reopened_without_catalog(warehouse)
     for user_id in (2, 3, 4):
-        later.replace("users", users(spark, user_id))
-    assert (later.home / "users").names() == ["v1", "v2", "v4", "v5"]
+        later.table("users").replace(users(spark, user_id))
+    assert (later.home / "users").names() == [f"version={number}" for number in (1, 2, 4, 5)]
+    assert later.superseded() == [f"{later.home.path}/users/version={n}" for n in (1, 2, 4)]
+
+
+def test_a_replaced_month_takes_later_rows_and_the_others_stay(spark, warehouse):
+    table, february = warehouse.table("songplays"), [date(2021, 2, 1)]
+    table.append(facts(spark, jan=1, old=2))
+    table.replace_months(facts(spark, interim=2), february)
+    table.replace_months(facts(spark, new=2), february)
+    table.append(facts(spark, late=1, later=2, mar=3))
+
+    def assert_current(handle):
+        expected = ["jan", "late", "later", "mar", "new"]
+        assert values_of(handle.read("songplays"), "id") == expected
+        assert values_of(spark.table(handle.qualified("songplays")), "id") == expected
+        assert values_of(handle.read("songplays", february), "id") == ["later", "new"]
+        assert [path.split("/songplays/")[1] for path in handle.superseded()] == [
+            f"version={number}/play_month=2021-02-01" for number in (1, 2)
+        ]
+
+    assert_current(warehouse)
+    assert_current(reopened_without_catalog(warehouse))
+    table.replace(facts(spark, only=3))
+    assert values_of(spark.table(warehouse.qualified("songplays")), "id") == ["only"]
+
+
+def test_opening_catches_up_a_catalog_that_a_stopped_writer_left_behind(
+    spark, warehouse, monkeypatch
+):
+    warehouse.append_all({"users": users(spark, 1), "songplays": facts(spark, old=1)})
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "_repoint", lambda _: None)
+        patch.setattr(StoredTable, "_add_partitions", lambda _: None)
+        warehouse.table("users").replace(users(spark, 2))
+        warehouse.table("songplays").replace_months(facts(spark, new=1), [date(2021, 1, 1)])
+        warehouse.append("songplays", facts(spark, more=2))
+    reopened(warehouse)
+    assert values_of(spark.table(warehouse.qualified("users")), "user_id") == [2]
+    assert values_of(spark.table(warehouse.qualified("songplays")), "id") == ["more", "new"]
 
 
 def test_an_append_does_not_commit_what_a_killed_job_left_pending(spark, warehouse):
-    pending = Path(warehouse.home.path.removeprefix("file:"), "users/v1/_temporary/0/task_1_m_0")
+    pending = Path(warehouse.home.path.removeprefix("file:"), "users/version=1/_temporary/0/task_1")
     pending.mkdir(parents=True)
     pq.write_table(arrow_table("stored_users", [{"user_id": 99}]), pending / "part-0.parquet")
     warehouse.append("users", users(spark, 1))
@@ -136,7 +189,7 @@ def test_publishing_a_month_again_replaces_only_that_month(spark, awkward_data,
     january = (F.col("year") == 2021) & (F.col("month") == 1)
     expected = rows_of(spark.table(table).select("id", january.eqNullSafe(True)))
 
-    changed = details_of_month(star, 2021, 1).withColumn("level", F.lit("again"))
+    changed = details_of_months(star, [date(2021, 1, 1)]).withColumn("level", F.lit("again"))
     publish_by_month(changed, table, str(tmp_path))
     assert rows_of(spark.table(table).select("id", F.col("level").eqNullSafe("again"))) == expected
 
@@ -145,7 +198,7 @@ def test_every_table_survives_a_database_unchanged(spark, awkward_data):
     database = Database.embedded(spark)
     star = read_stored(spark, awkward_data)
     assert export_star(star, database) == {name: rows.count() for name, rows in star.items()}
-    for name, table in Layout().star.items():
+    for name, table in STAR.items():
         assert_matches_sql(database.read(table), awkward_data, f"FROM stored_{name}")
 
 
@@ -158,7 +211,7 @@ def test_long_text_and_extreme_numbers_survive_a_database(spark):
 
 
 def test_database_errors_and_wrong_counts_are_raised(spark, monkeypatch):
-    star, database = Layout().star, Database.embedded(spark)
+    star, database = STAR, Database.embedded(spark)
     database.write(star["users"], users(spark, 1))
     with pytest.raises(AnalysisException, match="already exists"):
         database.write(star["users"], users(spark, 2))
