@@ -11,6 +11,7 @@ from playmart.operators.ranking import top_per_key
 from playmart.scratch import counted, materialize
 
 _WHOLE_CATALOG = "catalog"
+_PLACES_PER_ROW = 10_000
 
 
 def recommend(plays: DataFrame, size: int = 10, prior_songs: float = 20.0) -> DataFrame:
@@ -44,9 +45,8 @@ def recommend(plays: DataFrame, size: int = 10, prior_songs: float = 20.0) -> Da
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("known"))
     )
-    front = F.explode(F.sequence(F.lit(1), F.col("known") + size)).alias("place")
     candidates = (
-        lookup(known.select("user_id", "shelf", front), shelved, ["shelf", "place"], "inner")
+        lookup(_fronts(known, size), shelved, ["shelf", "place"], "inner")
         .join(heard, ["user_id", "song_id"], "left_anti")
         .select("user_id", "song_id", "artist", "listeners", "artist_listeners")
         .distinct()
@@ -61,6 +61,18 @@ def recommend(plays: DataFrame, size: int = 10, prior_songs: float = 20.0) -> Da
     return lists.join(totals, "user_id").select("user_id", "position", "song_id", score)
 
 
+def _fronts(known: DataFrame, size: int) -> DataFrame:
+    """List the first places of each user's shelves, enough to hold `size` songs new to the user.
+
+    A shared account may know most of the catalog, so long fronts are spread over tasks in pieces.
+    """
+    last = F.col("known") + size
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW)))
+    pieces = known.withColumn("start", starts).repartition("user_id", "shelf", "start")
+    places = F.sequence("start", F.least(last, F.col("start") + _PLACES_PER_ROW - 1))
+    return pieces.select("user_id", "shelf", F.explode(places).alias("place"))
+
+
 def embed(plays: DataFrame, dimensions: int = 24, reach: int = 3, seed: int = 1) -> DataFrame:
     """Learn a unit vector for each song played in a session; songs played in like company lie close.
 

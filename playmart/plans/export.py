@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from playmart.folders import Folder
 from playmart.functions.instants import month_start
 from playmart.operators.joins import lookup
 from playmart.schema import STAR, ddl
+from playmart.session import concurrently
 from playmart.sources.jdbc import Database
 from playmart.sources.tables import sql_literal
 
@@ -63,4 +65,9 @@ def publish_by_month(rows: DataFrame, table: str, location: str) -> None:
 
 def export_star(star: Mapping[str, DataFrame], database: Database) -> dict[str, int]:
     """Create and fill the five tables in a database, parents first; return the confirmed counts."""
-    return {name: database.write(table, star[name]) for name, table in STAR.items()}
+    counts: dict[str, int] = {}
+    while waiting := [table for table in STAR.values() if table.name not in counts]:
+        ready = [table for table in waiting if counts.keys() >= set(table.parents.values())]
+        writes = {table.name: partial(database.write, table, star[table.name]) for table in ready}
+        counts.update(zip(writes, concurrently(database.spark, *writes.values())))
+    return counts

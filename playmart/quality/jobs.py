@@ -29,10 +29,12 @@ def malformed_line_quarantine(
 ) -> DataFrame:
     """Write the unreadable lines of both feeds to a quarantine table, and return that table.
 
-    The table is that of `target`, or of a scratch warehouse.
+    The table is that of `target`, or of a scratch warehouse. It takes no line twice.
     """
     target = target or Warehouse.scratch(spark)
-    target.append(QUARANTINE.name, _on_raw_lines(spark, data, feeds.unreadable_lines))
+    unreadable = _on_raw_lines(spark, data, feeds.unreadable_lines)
+    known = target.read(QUARANTINE.name)
+    target.append(QUARANTINE.name, unreadable.join(known, ["feed", *POSITION], "left_anti"))
     return target.read(QUARANTINE.name).select(
         F.col("feed").alias("dataset"), *POSITION, F.col("content").alias("raw_line"), "reason"
     )

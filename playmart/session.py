@@ -1,34 +1,63 @@
 """Starting a Spark session and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make the jobs faster or leaner.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings; they only make the jobs faster or leaner.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and iterations repeat their plans, and can then reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+_RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a dimension is this small, the facts are joined without a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task writes to a few months at once instead of sorting its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings; without `master`, spark-submit decides."""
+    """Return a session with the recommended settings, where the cluster has not made its own.
+
+    Without `master`, spark-submit decides where it runs.
+    """
     builder = SparkSession.builder.appName("playmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in(spark, _RECOMMENDED_SETTINGS)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give values to those of some settings that the session leaves open."""
+    filled = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -39,6 +68,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
     return [step.result() for step in running]

@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.folders import Folder
 from playmart.schema import LOG_FEED, ddl
+from playmart.session import default_settings
 from playmart.streaming.journal import start_file_sink
 
 EVENT_KEY = ("userid", "sessionid", "iteminsession", "ts", "page")
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class DistinctEvents:
     """A table to which each event is appended once, however much later it comes again.
 
-    Spark's state store remembers every key for good, so use the RocksDB store, which keeps them on
-    disk; `build_session` selects it.
+    Spark's state store remembers every key for good, so unless the session names another store,
+    the keys are kept on disk in RocksDB.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -34,7 +42,8 @@ class DistinctEvents:
 
         keys = events.select(*EVENT_KEY)
         unseen = keys.mapInArrow(thin_out, keys.schema).dropDuplicates()
-        query = start_file_sink(unseen, self._state, "events", interval)
+        with default_settings(events.sparkSession, _STATE_ON_DISK):
+            query = start_file_sink(unseen, self._state, "events", interval)
         try:
             query.awaitTermination()
         finally:

@@ -3,7 +3,8 @@
 Spark's file sink lands every batch exactly once in a journal table, stamped with the batch's time.
 The journal's batches are then handed to a function in order, and each is marked when that function
 has returned. The journal is what makes a retry safe: the batch is the same rows as before, and all
-that came before it can still be read.
+that came before it can still be read. `foreachBatch` offers no such history, and from Python it
+needs a callback server listening in the application.
 """
 
 from collections.abc import Callable
@@ -12,10 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playmart.folders import Folder
 from playmart.scratch import temporary_steps
 
+_JOURNAL = "journal"
 _STAMP = "batch_stamp"
 _POLL_SECONDS = 2
 
@@ -47,6 +50,33 @@ def start_file_sink(
     return writer.start((state / table).path, checkpointLocation=(state / "checkpoint").path)
 
 
+class _Journal:
+    """The landed batches of one stream, and the marks of those that have been applied."""
+
+    def __init__(self, state: Folder, schema: StructType):
+        self._folder, self._marks = state / _JOURNAL, state / "applied"
+        self._schema = schema
+        self._applied = {int(name) for name in self._marks.names()}
+
+    def apply_waiting(self, apply: Callable[[MicroBatch], None], after_stop: bool = False) -> None:
+        """Apply the unmarked batches in order. After a stop, the first may be partly applied."""
+        names = self._folder.names()
+        unmarked = {int(n.split("=")[1]) for n in names if n.startswith(_STAMP)} - self._applied
+        if not unmarked:
+            return
+        # Reading through the sink's log leaves out files of batches that it has not committed.
+        spark, stamp = self._folder.spark, F.col(_STAMP)
+        rows = spark.read.schema(self._schema).parquet(self._folder.path)
+        waiting = sorted(rows.where(stamp.isin(unmarked)).agg(F.collect_set(stamp)).first()[0])
+        for place, current in enumerate(waiting):
+            batch = rows.where(stamp == current).drop(_STAMP)
+            history = rows.where(~stamp.isin(waiting[place + 1 :])).drop(_STAMP)
+            with temporary_steps(spark):
+                apply(MicroBatch(batch, after_stop and place == 0, history))
+            self._marks.mark(str(current))
+            self._applied.add(current)
+
+
 def for_each_batch(
     stream: DataFrame,
     state_dir: str,
@@ -59,32 +89,13 @@ def for_each_batch(
     """
     state = Folder(stream.sparkSession, state_dir)
     stamped = stream.withColumn(_STAMP, F.unix_micros(F.current_timestamp()))
-    journal, marks = state / "journal", state / "applied"
-    applied = {int(name) for name in marks.names()}
-
-    def catch_up(after_stop: bool) -> None:
-        landed = {int(name.split("=")[1]) for name in journal.names() if name.startswith(_STAMP)}
-        if landed <= applied:
-            return
-        # Reading through the sink's log leaves out files of batches that it has not committed.
-        rows = state.spark.read.schema(stamped.schema).parquet(journal.path)
-        waiting = rows.where(F.col(_STAMP).isin(landed - applied)).select(_STAMP).distinct()
-        stamps = sorted(row[_STAMP] for row in waiting.collect())
-        while stamps:
-            stamp = stamps.pop(0)
-            batch = rows.where(F.col(_STAMP) == stamp).drop(_STAMP)
-            history = rows.where(~F.col(_STAMP).isin(stamps)).drop(_STAMP)
-            with temporary_steps(state.spark):
-                apply(MicroBatch(batch, after_stop, history))
-            marks.mark(str(stamp))
-            applied.add(stamp)
-            after_stop = False
-
-    catch_up(after_stop=True)
-    query = start_file_sink(stamped, state, "journal", interval, _STAMP)
+    journal = _Journal(state, stamped.schema)
+    journal.apply_waiting(apply, after_stop=True)
+    query = start_file_sink(stamped, state, _JOURNAL, interval, _STAMP)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            catch_up(after_stop=False)
+            if interval:
+                journal.apply_waiting(apply)
     finally:
         query.stop()
-    catch_up(after_stop=False)
+    journal.apply_waiting(apply)

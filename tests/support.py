@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from playmart.operators.joins import BROADCAST_BYTES
 from playmart.schema import LOG_FEED, SONG_FEED, STAR, ddl
 from playmart.sources.warehouse import Warehouse
 
@@ -139,6 +140,11 @@ def values_of(result, column):
     return [value for (value,) in rows_of(result, column)]
 
 
+def plan_of(result):
+    """Return the physical plan that `explain` prints."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data, sql):
     """Run DuckDB SQL over the tables of a dataset folder and return an Arrow table."""
     with duckdb.connect() as connection:
@@ -156,7 +162,11 @@ def _same_value(actual, expected):
 
 def assert_matches_sql(result, data, sql):
     """Assert that a DataFrame has the columns, types and rows that the SQL gives on a dataset."""
-    actual, expected = result.toArrow(), run_sql(data, sql)
+    assert_same_rows(result.toArrow(), run_sql(data, sql))
+
+
+def assert_same_rows(actual, expected):
+    """Assert that two Arrow tables have the same columns, types and rows, in any order."""
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type.id == theirs.type.id, f"{ours} is not {theirs}"
@@ -184,5 +194,6 @@ def settings(spark, changes):
 # Makes small inputs take the paths of large ones: shuffled joins and many partitions.
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_BYTES: "500",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -1,33 +1,74 @@
 """Every job whose result can be stated exactly is compared with its SQL, on three datasets."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playmart.analytics import sql as analytics_sql
 from playmart.jobs import JOBS
 from playmart.plans import sql as plan_sql
 from playmart.quality import sql as quality_sql
 from playmart.star import sql as star_sql
-from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, settings
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, plan_of, run_sql, settings
+
+_ALL_SQL = vars(star_sql) | vars(plan_sql) | vars(quality_sql) | vars(analytics_sql)
+SQL = {name: _ALL_SQL[name.upper()] for name in JOBS if name.upper() in _ALL_SQL}
+
+_written_plans: ContextVar[list[str]] = ContextVar("written_plans")
+
+
+class Run(NamedTuple):
+    """A job's result on a dataset, with the plans of that result and of all that the job wrote."""
+
+    data: str
+    result: pa.Table
+    plans: list[str]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def recording_written_plans():
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        _written_plans.get([]).append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield
+
 
-SQL = vars(star_sql) | vars(plan_sql) | vars(quality_sql) | vars(analytics_sql)
-STATED_JOBS = [
-    pytest.param(job, SQL[name.upper()], id=name)
-    for name, job in JOBS.items()
-    if name.upper() in SQL
-]
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark):
+    """Start the selected jobs on one dataset, several at a time, since each leaves cores idle."""
+    data = request.getfixturevalue(f"{request.param}_data")
 
+    def run(name):
+        _written_plans.set([])
+        result = JOBS[name](spark, data)
+        plans = [plan_of(result), *_written_plans.get()]
+        return Run(data, result.toArrow(), plans)
 
-@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_on_sample_data(spark, sample_data, job, sql):
-    assert_matches_sql(job(spark, sample_data), sample_data, sql)
+    cases = [case for case in request.session.items if case.module is request.module]
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+    with settings(spark, AS_ON_A_CLUSTER if request.param == "awkward" else {}):
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_on_awkward_data_spread_over_many_partitions(spark, awkward_data, job, sql):
-    with settings(spark, AS_ON_A_CLUSTER):
-        assert_matches_sql(job(spark, awkward_data), awkward_data, sql)
+@pytest.mark.parametrize("name", SQL)
+def test_result_equals_the_sql(runs, name):
+    run = runs[name].result()
+    assert_same_rows(run.result, run_sql(run.data, SQL[name]))
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_on_empty_tables(spark, empty_data, job, sql):
-    assert_matches_sql(job(spark, empty_data), empty_data, sql)
+@pytest.mark.parametrize("name", SQL)
+def test_no_step_pairs_all_rows_or_calls_python_row_by_row(runs, name):
+    for plan in runs[name].result().plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
