@@ -22,7 +22,8 @@ def _session_items(plays: DataFrame, column: str) -> DataFrame:
 def session_sequences(plays: DataFrame, column: str) -> Sequences:
     """Put the plays that have a session and a value in `column` into each session's order."""
     order = ["start_time", "id"]
-    return Sequences.evenly_sliced(plays.select(*_SESSION, *order, column).dropna(), _SESSION, order)
+    rows = plays.select(*_SESSION, *order, column).dropna()
+    return Sequences.evenly_sliced(rows, _SESSION, order)
 
 
 def song_partners(plays: DataFrame, size: int = 10, min_together: int = 3) -> DataFrame:
@@ -87,8 +88,8 @@ def similar_listeners(plays: DataFrame, threshold: float = 0.6, min_artists: int
 def artist_communities(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Group the stored artists into scenes by the listeners they share.
 
-    A scene is named after its artist with the most listeners: `community_id` is that artist's id and
-    `community_name` their name. An artist without listeners is a scene of their own.
+    A scene is named after its artist with the most listeners: `community_id` is that artist's id
+    and `community_name` their name. An artist without listeners is a scene of their own.
     """
     tastes = materialize(
         lookup(plays, artists.select("artist_id"), ["artist_id"], "left_semi")

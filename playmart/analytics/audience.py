@@ -24,7 +24,7 @@ def _active_dates(plays: DataFrame, date: Column) -> DataFrame:
 
 
 def listening_profiles(users: DataFrame, plays: DataFrame) -> DataFrame:
-    """Summarise each user's listening: volume, variety, first and last play and favourite artist."""
+    """Summarise each user's volume, variety, first and last play and favourite artist."""
     totals = plays.groupBy("user_id").agg(
         F.count("*").alias("plays"),
         F.count_distinct("session_id").alias("session_count"),
@@ -81,9 +81,10 @@ def rolling_active_users(plays: DataFrame) -> DataFrame:
     """
     longest = 28
     days = Window.partitionBy("user_id").orderBy("date")
+    until_next = F.date_diff(F.lead("date").over(days), "date")
     reaches = (
         _active_dates(plays, F.to_date("start_time"))
-        .withColumn("reach", F.least(F.date_diff(F.lead("date").over(days), "date"), F.lit(longest)))
+        .withColumn("reach", F.least(until_next, F.lit(longest)))
         .withColumn("is_first", F.lag("date").over(days).isNull())
         .groupBy("date", "reach")
         .agg(F.count("*").alias("users"), F.count_if("is_first").alias("newcomers"))

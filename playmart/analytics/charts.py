@@ -33,7 +33,7 @@ def top_songs(plays: DataFrame, songs: DataFrame, artists: DataFrame, size: int
 
 
 def weekly_chart(plays: DataFrame, size: int = 20) -> DataFrame:
-    """Return each week's most played songs, with last week's position and their weeks on the chart."""
+    """Return each week's top songs, with last week's position and their weeks on the chart."""
     counts = (
         plays.where(F.isnotnull("song_id"))
         .groupBy(week_start("start_time").alias("week_start"), "song_id")
@@ -79,7 +79,8 @@ def trending_songs(plays: DataFrame, min_listeners: int = 3, growth: float = 2.0
         .agg(F.count_distinct("user_id").alias("listeners"))
     )
     days = 7 * _BASELINE_WEEKS
-    before = Window.partitionBy("song_id").orderBy(F.unix_date("week_start")).rangeBetween(-days, -1)
+    weeks = Window.partitionBy("song_id").orderBy(F.unix_date("week_start"))
+    before = weeks.rangeBetween(-days, -1)
     baseline = F.coalesce(F.sum("listeners").over(before), F.lit(0)) / _BASELINE_WEEKS
     first_week = plays.agg(week_start(F.min("start_time"))).scalar()
     return (

@@ -79,8 +79,8 @@ def skip_rates(events: DataFrame, heard_share: float = 0.5) -> DataFrame:
 def upgrade_funnel(events: DataFrame) -> DataFrame:
     """Follow each free listener from their first play to the upgrade and their first paid play.
 
-    Each step is the user's earliest fitting event at or after the step before. It is found by a join
-    and a minimum, so no user's events are gathered or sorted.
+    Each step is the user's earliest fitting event at or after the step before. It is found by a
+    join and a minimum, so no user's events are gathered or sorted.
     """
     events = _of_known_users(events)
     steps = {
@@ -127,7 +127,8 @@ def shared_account_overlaps(plays: DataFrame) -> DataFrame:
         .selectExpr(*visit, "scope", "sign", "stack(2, started, 0, ended, 1) AS (instant, is_end)")
     )
     is_end = F.col("is_end")
-    sweeps = Sequences.evenly_sliced(points, ["user_id", "scope"], ["instant", "is_end", *visit[1:]])
+    order = ["instant", "is_end", "session_id", "location"]
+    sweeps = Sequences.evenly_sliced(points, ["user_id", "scope"], order)
     met = F.when(is_end == 1, F.col("starts")).otherwise(-F.col("ends"))
     # The visit meets itself in all three groups, which takes one off the sum.
     overlaps = F.col("balance") + 1 > 0

@@ -72,8 +72,8 @@ def length_quantiles(
 def heavy_songs(events: DataFrame, share: float = 0.002) -> DataFrame:
     """Find the songs that have at least `share` of all plays, with estimated counts.
 
-    The frequent-items sketch is sized to err by under a fifth of `share`, and songs are reported from
-    three quarters of it. So none at `share` is missed, and none below half of it gets in.
+    The frequent-items sketch is sized to err by under a fifth of `share`, and songs are reported
+    from three quarters of it. So none at `share` is missed, and none below half of it gets in.
     """
     tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
     # The sketch takes plain text, so the title's length says where the artist begins.

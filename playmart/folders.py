@@ -52,3 +52,7 @@ class Folder:
         """Return the same folder with a scheme and an absolute path."""
         file_system, path = self._locate()
         return Folder(self.spark, file_system.makeQualified(path).toString())
+
+    def uri(self) -> str:
+        """Return the absolute path with special characters escaped, as Spark reports file paths."""
+        return self.absolute()._locate()[1].toUri().toString()

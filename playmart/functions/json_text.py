@@ -5,7 +5,7 @@ together would silently lose one. Each line is therefore parsed as the first ele
 whose second element is a known marker: the marker is found only if the line was one whole value.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,16 @@ _STANDARD_JSON_ONLY = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_QUOTE_BY_NUMBER = r"(?<!\\)((?:\\\\)*+)\\u0022"
+# The JSON type that each character of a shape stands for.
+_JSON_TYPES = {
+    "n": "null",
+    "t": "boolean",
+    "0": "number",
+    " ": "string",
+    "[": "array",
+    "{": "object",
+}
 
 
 def is_blank(line: Column) -> Column:
@@ -31,11 +40,11 @@ def _enclosed(line: Column, element_type: str) -> Column:
     return F.from_json(text, f"items array<{element_type}>, unparsed string", _STANDARD_JSON_ONLY)
 
 
-def _only_item(enclosed: Column) -> Column:
+def _only_item(enclosed: Column, finish: Callable[[Column], Column]) -> Column:
     def unwrap(parsed: Column) -> Column:
         items = parsed["items"]
         whole = parsed["unparsed"].isNull() & (F.size(items) == 2)
-        return F.when(whole & F.get(items, 1)[_MARKER].isNotNull(), F.get(items, 0))
+        return F.when(whole & F.get(items, 1)[_MARKER].isNotNull(), finish(F.get(items, 0)))
 
     # As the argument of a lambda the line is parsed once, however often the result is used.
     return F.transform(F.array(enclosed), unwrap)[0]
@@ -46,27 +55,39 @@ def parse_object(line: Column, fields: Mapping[str, str]) -> Column:
 
     Absent fields are null, unknown fields are ignored, and a number in a text field is its text.
     """
-    return _only_item(_enclosed(line, f"struct<{ddl({**fields, _MARKER: 'string'})}>"))
-
-
-def field_types(line: Column) -> Column:
-    """The (name, json_type) of each top-level field in line order, or null for a non-object."""
-    # Read as text, "12" and 12 look alike. With a letter put before the content of every string,
-    # the first character of each value tells its type.
-    tagged = F.regexp_replace(line, _JSON_STRING, '"s$1"')
-
-    def describe(field: Column) -> Column:
-        initial = F.substring(field["value"], 1, 1)
-        json_type = (
-            F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
-            .when(initial == "{", "object")
-            .when(initial == "[", "array")
-            .when(initial.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        name = F.substr(field["key"], F.lit(2))
-        return F.struct(name.alias("name"), json_type.alias("json_type"))
-
-    fields = _only_item(_enclosed(tagged, "map<string,string>"))
-    return F.transform(F.map_entries(fields), describe)
+    enclosed = _enclosed(line, f"struct<{ddl({**fields, _MARKER: 'string'})}>")
+    return _only_item(enclosed, lambda record: record)
+
+
+def shape(line: Column) -> Column:
+    """What a line looks like apart from its values, or null for a non-object.
+
+    Lines have the same shape if their top-level fields have the same names and types in the same
+    order. `field_types` spells a shape out.
+    """
+    # Read as text, "12" and 12 look alike. A space after every quote keeps the JSON as valid as it
+    # was and makes each string begin with a space, so a value's first character tells its type.
+    plain_quotes = F.regexp_replace(line, _QUOTE_BY_NUMBER, r'$1\\"')
+    unescaped = F.when(line.contains(r"\u0022"), plain_quotes).otherwise(line)
+    spaced = F.replace(unescaped, F.lit('"'), F.lit('" '))
+
+    def outline(fields: Column) -> Column:
+        initials = F.transform(F.map_values(fields), lambda value: F.substring(value, 1, 1))
+        kinds = F.translate(F.array_join(initials, "", "n"), "f-123456789", "t0000000000")
+        return F.struct(F.map_keys(fields).alias("names"), kinds.alias("kinds"))
+
+    return _only_item(_enclosed(spaced, "map<string,string>"), outline)
+
+
+def field_types(line_shape: Column) -> Column:
+    """The (name, json_type) of each field of a `shape`; of a repeated name, the last one."""
+    names = line_shape["names"]
+    json_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+
+    def describe(spaced_name: Column, index: Column) -> Column:
+        name = F.replace(F.substr(spaced_name, F.lit(2)), F.lit('" '), F.lit('"'))
+        json_type = json_types[F.substring(line_shape["kinds"], index + 1, 1)]
+        is_last = ~F.array_contains(F.slice(names, index + 2, F.size(names)), spaced_name)
+        return F.when(is_last, F.struct(name.alias("name"), json_type.alias("json_type")))
+
+    return F.array_compact(F.transform(names, describe))

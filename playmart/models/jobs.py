@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.models import listeners, songs
+from playmart.models import demand, listeners, songs
 from playmart.sources.datasets import Dataset, read_table, read_tables
 from playmart.star.plays import with_age
 
@@ -17,7 +17,7 @@ def recommend_songs(spark: SparkSession, data: Dataset, held_out_days: int = 14)
 
 
 def song_embeddings(spark: SparkSession, data: Dataset) -> DataFrame:
-    """A vector for each song, learned from the order of plays, for radio and similar-song search."""
+    """A vector for each song, learned from the order of plays, for radio and song search."""
     return songs.embed(read_table(spark, data, _PLAYS))
 
 
@@ -42,5 +42,5 @@ def predict_inactive_users(spark: SparkSession, data: Dataset) -> DataFrame:
 
 
 def forecast_location_plays(spark: SparkSession, data: Dataset) -> DataFrame:
-    """Each location's daily plays in the last week, beside a forecast made from the weeks before."""
-    return listeners.backtest_location_forecast(read_table(spark, data, _PLAYS))
+    """Each location's daily plays in the last week, beside a forecast from the weeks before."""
+    return demand.backtest_location_forecast(read_table(spark, data, _PLAYS))

@@ -1,14 +1,13 @@
-"""Models of listeners: when they listen, whether they will stay, and how much each place will play."""
+"""Models of listeners: when they listen, and whether they will stay."""
 
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import has_text
 from playmart.scratch import materialize, measured
 from playmart.session import concurrently
 from playmart.star.plays import with_age
@@ -17,16 +16,14 @@ from playmart.star.plays import with_age
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
 
-def segments(
-    plays: DataFrame, count: int = 4, min_plays: int = 10, restarts: int = 4
-) -> DataFrame:
+def segments(plays: DataFrame, count: int = 4, min_plays: int = 10, restarts: int = 4) -> DataFrame:
     """Cluster the users with `min_plays` or more by their shares of plays in each part of the day.
 
     K-means can settle on a poor split, so the best of several seeded runs is kept. If there are no
     more distinct habits than segments, each is a segment.
     """
     part = F.floor(F.hour("start_time") / 6)
-    shares = [(F.count_if(part == n) / F.count("*")).alias(name) for n, name in enumerate(DAY_PARTS)]
+    shares = [F.avg((part == n).cast("int")).alias(name) for n, name in enumerate(DAY_PARTS)]
     habits = plays.where(F.isnotnull("user_id")).groupBy("user_id")
     habits = habits.agg(F.count("*").alias("plays"), *shares).where(F.col("plays") >= min_plays)
     habits, point = materialize(habits.drop("plays")), F.array(*DAY_PARTS)
@@ -35,7 +32,7 @@ def segments(
         own = (F.when(point == F.lit(kind), segment) for segment, (kind,) in enumerate(kinds))
         return habits.withColumn("segment", F.coalesce(*own, F.lit(0)))
     points = habits.withColumn("features", array_to_vector(point))
-    runs = [KMeans(k=count, seed=seed, tol=1e-3, predictionCol="segment") for seed in range(restarts)]
+    runs = [KMeans(k=count, seed=n, tol=1e-3, predictionCol="segment") for n in range(restarts)]
     models = concurrently(plays.sparkSession, *(partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
@@ -77,51 +74,7 @@ def inactivity_risk(plays: DataFrame, is_test: Column, days: int = 14) -> DataFr
             F.col("inactive").cast("double").alias("label"),
         )
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
-        terms = (F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients.toArray()))
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
         risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return users.select("user_id", "inactive", "is_test", risk.alias("risk"))
-
-
-def backtest_location_forecast(plays: DataFrame, level_days: int = 28) -> DataFrame:
-    """Forecast each location's plays on the last seven dates from the earlier ones.
-
-    Locations share one weekly rhythm, which is estimated from all of them together. A location's
-    level is the median of its last `level_days` with that rhythm taken out; unlike a mean, it is not
-    thrown by one long session.
-
-    Returns:
-        `location`, `play_date`, the `actual` plays and the `forecast`.
-    """
-    week = 7
-    age, training = F.col("age"), F.col("age") >= week
-    daily = materialize(
-        with_age(plays)
-        .where(has_text("location"))
-        .groupBy("location", "age", F.date_add(F.to_date("start_time"), "age").alias("latest"))
-        .agg(F.count("*").alias("plays"))
-    )
-    totals = daily.where(training).groupBy("age").agg(F.sum("plays").alias("plays"))
-    weekday_means = [F.avg(F.when(age % week == day, F.col("plays"))) for day in range(week)]
-    factors = totals.agg(*(mean / F.avg("plays") for mean in weekday_means)).first()
-    rhythm = F.lit([factor or 1.0 for factor in factors])[age % week]
-
-    calendar = (
-        daily.where(training)
-        .select("location", "latest")
-        .distinct()
-        .withColumn("oldest", daily.agg(F.max("age")).scalar())
-        .withColumn("age", F.explode(F.expr(f"sequence(0, least(oldest, {week + level_days - 1}))")))
-    )
-    level = F.median(F.when(training, F.col("plays") / rhythm)).over(Window.partitionBy("location"))
-    return (
-        calendar.join(daily.drop("latest"), ["location", "age"], "left")
-        .fillna(0, ["plays"])
-        .withColumn("forecast", level * rhythm)
-        .where(~training)
-        .select(
-            "location",
-            F.date_sub("latest", "age").alias("play_date"),
-            F.col("plays").alias("actual"),
-            "forecast",
-        )
-    )

@@ -21,9 +21,9 @@ def recommend(plays: DataFrame, size: int = 10, prior_songs: float = 20.0) -> Da
     a song in proportion to its listeners. Their picks are smoothed towards the whole audience's, as
     if they had also played `prior_songs` songs drawn from it. `score` is the resulting probability.
 
-    The lists are exact without scoring every song for every user. On each shelf, which is one artist
-    or the whole catalog, a song cannot be among a user's best while `size` unplayed songs with more
-    listeners stand before it. So only the front of each shelf is scored.
+    The lists are exact without scoring every song for every user. On each shelf, which is one
+    artist or the whole catalog, a song cannot be among a user's best while `size` unplayed songs
+    with more listeners stand before it. So only the front of each shelf is scored.
     """
     heard = plays.dropna(subset=["user_id", "song_id"]).groupBy("user_id", "song_id")
     heard, heard_count = counted(heard.agg(F.min("artist_id").alias("artist_id")))
@@ -74,11 +74,12 @@ def _fronts(known: DataFrame, size: int) -> DataFrame:
 
 
 def embed(plays: DataFrame, dimensions: int = 24, reach: int = 3, seed: int = 1) -> DataFrame:
-    """Learn a unit vector for each song played in a session; songs played in like company lie close.
+    """Learn a unit vector for each song played in a session; songs in like company lie close.
 
     Each song is counted with the `reach` songs before and after it, and that table is factorised by
-    implicit ALS. Unlike Word2Vec, which copies all vectors to every task, ALS keeps them partitioned,
-    so the catalog may be of any size. The dot product of two vectors is their cosine similarity.
+    implicit ALS. Unlike Word2Vec, which copies all vectors to every task, ALS keeps them
+    partitioned, so the catalog may be of any size. The dot product of two vectors is their cosine
+    similarity.
     """
     sessions = session_sequences(plays, "song_id")
     songs = sessions.rows.groupBy("song_id").agg(F.count("*").alias("plays"))
@@ -110,9 +111,10 @@ def embed(plays: DataFrame, dimensions: int = 24, reach: int = 3, seed: int = 1)
 def estimate_years(songs: DataFrame, artists: DataFrame, training: DataFrame) -> DataFrame:
     """Add `predicted_year` to `songs`, learned from the dated songs among `training`.
 
-    An artist's songs come out within a few years, and the artists of one place tend to share an era.
-    The estimate starts from the overall mean, moves towards the mean of the artist's location, and
-    then towards the artist's own, each time the further the more dated songs there are to go by.
+    An artist's songs come out within a few years, and the artists of one place tend to share an
+    era. The estimate starts from the overall mean, moves towards the mean of the artist's location,
+    and then towards the artist's own, each time the further the more dated songs there are to go
+    by.
     """
     # How many dated songs weigh as much as the coarser estimate.
     prior_songs = {"location": 20.0, "artist_id": 0.15}

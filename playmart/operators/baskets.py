@@ -24,8 +24,8 @@ def co_occurrences(
     """List the baskets of every pair of items that shares at least `min_support` baskets.
 
     `members` has distinct rows of the `basket` columns, the `scope` columns and `item`. Pairs are
-    formed and counted within each scope. The result adds `other`, which is above `item`. It may also
-    hold some rows of rarer pairs, so count and filter it.
+    formed and counted within each scope. The result adds `other`, which is above `item`. It may
+    also hold some rows of rarer pairs, so count and filter it.
 
     A huge basket would give a quadratic number of pairs, nearly all of them rare. But a frequent
     pair also meets outside the `min_support - 1` largest baskets of either item. So each item's
@@ -40,7 +40,8 @@ def co_occurrences(
     in_long = materialize(lookup(members, long_baskets, group, "inner"))
     largest_first = [F.desc("size"), *basket]
     deferred = materialize(top_per_key(in_long, [*scope, "item"], largest_first, min_support - 1))
-    proposed = _pairs_of_short(lookup(members, long_baskets, group, "left_anti"), group).unionByName(
+    in_short = lookup(members, long_baskets, group, "left_anti")
+    proposed = _pairs_of_short(in_short, group).unionByName(
         _pairs_of_long(in_long.join(deferred, [*group, "item"], "left_anti"), group, short_basket)
     )
 
@@ -73,10 +74,11 @@ def _pairs_of_long(members: DataFrame, group: Sequence[str], tile_size: int) ->
         F.collect_list("item").alias("items")
     )
     partners = tiles.select(*group, F.col("tile").alias("partner"), F.col("items").alias("others"))
+    tasks = members.sparkSession.sparkContext.defaultParallelism
     return (
         tiles.withColumn("partner", F.explode(F.sequence("tile", F.col("tiles") - 1)))
         .join(partners, [*group, "partner"])
-        .repartition(members.sparkSession.sparkContext.defaultParallelism, *group, "tile", "partner")
+        .repartition(tasks, *group, "tile", "partner")
         .withColumn("a", F.explode("items"))
         .withColumn("b", F.explode("others"))
         .where((F.col("tile") < F.col("partner")) | (F.col("a") < F.col("b")))

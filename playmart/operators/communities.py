@@ -10,17 +10,17 @@ from playmart.scratch import counted, materialize, measured
 def bipartite_communities(edges: DataFrame, max_passes: int = 4) -> DataFrame:
     """Give each `item` of the edges (`owner`, `item`, `weight`) the `label` of its community.
 
-    The method raises bipartite modularity (Liu and Murata, JACIII 2010). Owners and items take turns
-    to adopt the label they are tied to most beyond chance, and after each turn communities that gain
-    by it are merged. Discounting chance keeps the hits from pulling everything into one community.
-    All steps work on the edges themselves, so the items of an owner are never paired.
+    The method raises bipartite modularity (Liu and Murata, JACIII 2010). Owners and items take
+    turns to adopt the label they are tied to most beyond chance, and after each turn communities
+    that gain by it are merged. Discounting chance keeps the hits from pulling everything into one
+    community. All steps work on the edges themselves, so the items of an owner are never paired.
     """
     for side in ("owner", "item"):
         degrees = edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
         edges, totals = measured(lookup(edges, degrees, [side]), weight=F.sum("weight"))
     total = float(totals["weight"] or 1)
 
-    items = degrees.select("item", F.col("item_degree").alias("degree"), F.col("item").alias("label"))
+    items = degrees.selectExpr("item", "item_degree AS degree", "item AS label")
     for remaining in reversed(range(max_passes)):
         owners = _adopt(edges, "owner", items, "item", total)
         items = _adopt(edges, "item", owners, "owner", total)

@@ -73,11 +73,8 @@ def page_rank(
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    links = materialize(
-        lookup(links, totals, ["source"]).select(
-            F.col("source").alias("node"), "target", (F.col("weight") / F.col("total")).alias("part")
-        )
-    )
+    links = lookup(links, totals, ["source"])
+    links = materialize(links.selectExpr("source AS node", "target", "weight / total AS part"))
 
     def scored(rows: DataFrame) -> DataFrame:
         if inflows is None:

@@ -18,8 +18,8 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str)
     then tells which runs go on across a cut, so no task sees all the rows or all the runs of a key.
 
     Returns:
-        The keys, `run` (numbered from 1), the value, `size` in rows, `start` (the first order column
-        of the run's first row) and `next_start` (that of the following run, if any).
+        The keys, `run` (numbered from 1), the value, `size` in rows, `start` (the first order
+        column of the run's first row) and `next_start` (that of the following run, if any).
     """
     sliced = (
         rows.select(*keys, *order, value)

@@ -13,7 +13,7 @@ _SKETCH_WORDS = ("sketch_0", "sketch_1")
 
 
 def within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Find for each distinct `text` the nearest of `entries` (`text`, `entry`), at most 1 edit away.
+    """Find for each distinct `text` the nearest of `entries` (`text`, `entry`) within one edit.
 
     Two texts are that close exactly if cutting each at some place, dropping at most the character
     there, leaves the same head and the same tail. Both sides list their cuts, and only the lowest
@@ -44,11 +44,11 @@ def _with_cuts(rows: DataFrame) -> DataFrame:
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Find all pairs of sets with a Jaccard similarity of at least `threshold`.
 
-    `members` has distinct rows (`owner`, `item`). With each set's items ordered from rare to common,
-    two similar sets must share an item near the front of both (prefix filtering; Xiao, Wang, Lin and
-    Yu, WWW 2008). So sets meet only on their rarest items, never on the hits that all of them hold.
-    Bounds from sizes, positions and a bit sketch discard most meetings inside the join, and the
-    rest are counted exactly, row by row, so no set is ever gathered in one place.
+    `members` has distinct rows (`owner`, `item`). With each set's items ordered from rare to
+    common, two similar sets must share an item near the front of both (prefix filtering; Xiao,
+    Wang, Lin and Yu, WWW 2008). So sets meet only on their rarest items, never on the hits that all
+    of them hold. Bounds from sizes, positions and a bit sketch discard most meetings inside the
+    join, and the rest are counted exactly, row by row, so no set is ever gathered in one place.
 
     Returns:
         `owner` below `other_owner`, their number of `shared` items and their `similarity`.
@@ -62,8 +62,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
     size, other_size = F.col("size"), F.col("other_size")
     differing = sum(F.bit_count(F.col(w).bitwiseXOR(F.col(f"other_{w}"))) for w in _SKETCH_WORDS)
-    most_shared = F.least(_rest(""), _rest("other_"), F.shiftright(size + other_size - differing, 1))
-    in_order = (size < other_size) | ((size == other_size) & (F.col("owner") < F.col("other_owner")))
+    by_sketch = F.shiftright(size + other_size - differing, 1)
+    most_shared = F.least(_rest(""), _rest("other_"), by_sketch)
+    in_order = F.expr("(size, owner) < (other_size, other_owner)")
     candidates = (
         lookup(larger, smaller, ["item"], "inner")
         .where(in_order & _reaches(most_shared, size, other_size, threshold))
@@ -112,8 +113,7 @@ def _fronts(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     by_rarity = Sequences.evenly_sliced(
         lookup(members, owners, ["item"]), ["owner"], ["owners", "item"]
     )
-    placed = lookup(
-        by_rarity.with_row_number("place"), sets.where(F.col("size") >= min_size), ["owner"], "inner"
-    )
+    large_enough = sets.where(F.col("size") >= min_size)
+    placed = lookup(by_rarity.with_row_number("place"), large_enough, ["owner"], "inner")
     fronts = placed.where(_reaches(_rest(""), F.col("size"), _rest(""), threshold))
     return fronts.select("item", "owner", "place", "size", *_SKETCH_WORDS)

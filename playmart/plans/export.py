@@ -5,7 +5,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.folders import Folder
 from playmart.functions.instants import month_start

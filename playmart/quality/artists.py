@@ -81,6 +81,7 @@ def similar_names(events: DataFrame, artists: DataFrame) -> DataFrame:
         .join(artists.select(F.col("name").alias("artist")), "artist", "left_anti")
         .withColumn("text", folded("artist"))
     )
-    known = artists.select(folded("name").alias("text"), F.struct("artist_id", "name").alias("entry"))
+    entry = F.struct("artist_id", "name").alias("entry")
+    known = artists.select(folded("name").alias("text"), entry)
     suggested = lookup(unknown, within_one_edit(unknown, known), ["text"], "inner")
     return suggested.select("artist", "plays", "entry.*", "distance")

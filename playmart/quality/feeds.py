@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import from_epoch_ms, is_epoch_ms
-from playmart.functions.json_text import field_types
+from playmart.functions.json_text import field_types, shape
 from playmart.operators.joins import lookup
 from playmart.operators.ordered import Sequences
 from playmart.schema import LOG_FEED, POSITION, Feed
@@ -31,19 +31,13 @@ def field_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     A file's lines come in few shapes, so shapes are counted first and only then split into fields.
     A name that a line gives twice counts by its last value.
     """
-    shape = F.col("shape")
-
-    def is_last_mention(field: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(shape["name"], index + 2, F.size(shape)), field["name"])
-
     shapes = (
         lines.where(is_data_file(F.col("src_file")))
-        .select("src_file", F.explode(F.array(field_types(F.col("raw_line")))).alias("shape"))
-        .groupBy("src_file", "shape")
+        .groupBy("src_file", shape(F.col("raw_line")).alias("shape"))
         .agg(F.count("*").alias("lines"))
     )
     return (
-        shapes.select("src_file", "lines", F.inline(F.filter(shape, is_last_mention)))
+        shapes.select("src_file", "lines", F.inline(field_types(F.col("shape"))))
         .groupBy(F.lit(feed.name).alias("dataset"), F.col("name").alias("field_name"), "json_type")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -55,7 +49,7 @@ def field_drift(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def duplicate_events(events: DataFrame) -> DataFrame:
-    """Return the first copy of each event that was delivered more than once, with its copies' count.
+    """Return the first copy of each event that was delivered more than once, and its count.
 
     Few events are repeats, so a count by an eight-byte hash first finds the rows that may be. Only
     those are shuffled whole and compared field by field.

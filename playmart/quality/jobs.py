@@ -93,7 +93,7 @@ def artist_attribute_conflicts(spark: SparkSession, data: Dataset) -> DataFrame:
 
 
 def artist_identity_groups(spark: SparkSession, data: Dataset) -> DataFrame:
-    """Artist ids grouped by the names they share, so that their conflicts can be settled together."""
+    """Artist ids grouped by the names they share, to settle their conflicts together."""
     return artists.identity_groups(*read_tables(spark, data, "song_records", "stored_artists"))
 
 

@@ -39,7 +39,8 @@ FROM log_events GROUP BY {", ".join(LOG_FEED.columns)} HAVING count(*) > 1
 LATE_EVENT_REPORT = f"""
 WITH events AS (
     SELECT src_file, src_seq, {TIME_OF_TS} AS moment,
-           TRY_CAST(regexp_extract(src_file, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS file_date
+           TRY_CAST(regexp_extract(src_file, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE)
+               AS file_date
     FROM log_events
 ), compared AS (
     SELECT *, file_date - moment::DATE AS days_late,
@@ -90,7 +91,8 @@ CHECK_UNIQUE = " UNION ALL ".join(
     SELECT '{table}.{key}' AS rule, {key} AS key_value, count(*) FILTER (incoming) AS incoming_rows,
            bool_or(NOT incoming) AS is_stored, count(DISTINCT {other}) AS partners
     FROM (
-        SELECT {key}, {other}, true AS incoming FROM (SELECT *, artist_name AS name FROM song_records)
+        SELECT {key}, {other}, true AS incoming
+        FROM (SELECT *, artist_name AS name FROM song_records)
         UNION ALL
         SELECT {key}, {other}, false FROM stored_{table}
     )

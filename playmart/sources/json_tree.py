@@ -19,14 +19,19 @@ TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json", "line
 
 def is_data_file(path: Column) -> Column:
     """Whether a path below a root is one that loads read."""
-    return path.rlike(r"\A(?![._])(?:[^/]*+/(?![._]))*+[^/]*\.json\z")
+    rooted = F.concat(F.lit("/"), path)
+    return path.endswith(".json") & ~rooted.contains("/.") & ~rooted.contains("/_")
 
 
 def _source_path(spark: SparkSession, root: str) -> Column:
     """The path below `root` of the file that a scanned row comes from."""
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"No input at {root}")
+    # File paths are URIs. Cutting one at a fixed byte costs little, which counts for every line.
+    root_bytes = len(folder.uri().rstrip("/").encode())
     uri = F.col("_metadata.file_path")
-    root_segments = Folder(spark, root).absolute().path.rstrip("/").count("/") + 1
-    below = F.substr(uri, F.length(F.substring_index(uri, "/", root_segments)) + 2)
+    below = F.substr(uri.cast("binary"), F.lit(root_bytes + 2)).cast("string")
     decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), decoded).otherwise(below)
 
@@ -36,10 +41,11 @@ def data_lines(text: DataFrame, root: str) -> DataFrame:
 
     `split` is the byte offset of the piece of the file that holds the line.
     """
+    line = F.col("value")
     lines = text.select(
         _source_path(text.sparkSession, root).alias("src_file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.rtrim("value", F.lit("\r")).alias("raw_line"),
+        F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line).alias("raw_line"),
     )
     return lines.where(is_data_file(F.col("src_file")))
 
@@ -58,12 +64,13 @@ def _scan_lines(spark: SparkSession, root: str, skip: DataFrame | None = None) -
     That is nearly all of them when files only ever get added, so a daily load does not read the
     history again.
     """
+    path = _source_path(spark, root)
     text = spark.read.options(**TREE_OPTIONS).format("text").load(root)
     if skip is not None:
         wanted = list_files(spark, root).join(skip, "src_file", "left_anti")
         first, oldest = wanted.agg(F.min("src_file"), F.min(F.unix_micros("modified"))).first()
         modified = F.unix_micros("_metadata.file_modification_time")
-        text = text.where((_source_path(spark, root) >= F.lit(first)) & (modified >= F.lit(oldest)))
+        text = text.where((path >= F.lit(first)) & (modified >= F.lit(oldest)))
     return data_lines(text, root)
 
 

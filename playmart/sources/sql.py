@@ -4,7 +4,7 @@ from playmart.schema import LOG_FEED, SONG_FEED, Feed
 
 
 def data_lines(feed: Feed) -> str:
-    """Return SQL for the non-blank lines of a feed's data files; `object` is null for non-objects."""
+    """Return SQL for a feed's non-blank data lines; `object` is null for non-objects."""
     return rf"""(
         SELECT '{feed.name}' AS dataset, *,
                CASE WHEN json_valid(raw_line) AND regexp_matches(raw_line, '^\s*[{{]')

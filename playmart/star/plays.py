@@ -100,6 +100,6 @@ def latest_date(facts: DataFrame) -> DataFrame:
 
 
 def with_age(facts: DataFrame) -> DataFrame:
-    """Add `age`, the days from a fact's date to that of the latest fact, to hold out recent days."""
+    """Add `age`, the days from a fact's date to that of the latest fact."""
     latest = F.lit(latest_date(facts).first()[0]).cast("date")
     return facts.withColumn("age", F.date_diff(latest, F.to_date("start_time")))

@@ -31,7 +31,7 @@ class DistinctEvents:
         self._state = Folder(spark, state_dir)
 
     def follow(self, events: DataFrame, interval: str | None = None) -> None:
-        """Append the unseen events of a stream; without an `interval`, return when it is used up."""
+        """Append the unseen events of a stream; without an `interval`, only those there now."""
 
         # Streaming deduplication has no step before its shuffle, so a flood of copies of one event
         # would all go to one task. Thinning each Arrow batch first leaves a handful of them.

@@ -37,13 +37,15 @@ class _DatedTable:
         return reader.parquet(self.folder.create().path)
 
     def replace_dates(self, rows: DataFrame) -> None:
-        writer = rows.hint("rebalance", "play_date").write.partitionBy("play_date").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        by_date = rows.hint("rebalance", "play_date")
+        writer = by_date.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, mode="overwrite", partitionBy="play_date")
 
     def absorb(self, batch: MicroBatch, combine: Callable[[DataFrame], DataFrame]) -> Column:
         """Combine a batch with the rows of its dates, and return the condition for those dates.
 
-        On a retry some of the dates may already hold the batch, so they are rebuilt from its history.
+        On a retry some of the dates may already hold the batch, so they are rebuilt from its
+        history.
         """
         dates = batch.rows.agg(F.collect_set("play_date")).first()[0]
         touched = F.col("play_date").isin(dates)
@@ -73,12 +75,13 @@ class HourlyPlays:
 
     def follow(self, events: DataFrame, interval: str | None = None) -> None:
         """Add the plays of a stream of log events to their hours."""
+        seconds = F.when(is_positive_finite("length"), F.col("length")).otherwise(0)
         plays = _dated_plays(events).select(
             "play_date",
             from_epoch_ms(F.col("ts") - F.col("ts") % HOUR_MS).alias("hour_start"),
             "level",
             _one().alias("plays"),
-            F.when(is_positive_finite("length"), F.col("length")).otherwise(0).alias("total_seconds"),
+            seconds.alias("total_seconds"),
         )
         for_each_batch(plays, self._state.path, self._apply, interval)
 
@@ -131,8 +134,8 @@ class DailyTopSongs:
 class ListeningSpells:
     """Each user's spells of listening, which end after more than `idle_minutes` without a play.
 
-    Spells are stored cut at midnight and joined up on reading. A late play can thus unite two spells
-    while only its own date is rewritten.
+    Spells are stored cut at midnight and joined up on reading. A late play can thus unite two
+    spells while only its own date is rewritten.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, idle_minutes: int = 30):

@@ -16,7 +16,8 @@ NAN, INF = float("nan"), float("inf")
 START = datetime(2020, 12, 20)
 START_MS = 1_608_422_400_000
 
-ODD_TEXTS = ["", " ", "None", "Opener", "opener", "Opener ", 'a"b', "a\tb\\", "Ünï", "ünï", "😀", "～"]
+NON_ASCII = ["Ünï", "ünï", "😀", "～"]
+ODD_TEXTS = ["", " ", "None", "Opener", "opener", "Opener ", 'a"b', "a\tb\\", *NON_ASCII]
 TITLES = ODD_TEXTS + [f"Title {number}" for number in range(50)]
 NAMES = ODD_TEXTS + [f"Band {number}" for number in range(25)]
 DURATIONS = [100.0, 101.5, 102.0, 240.25]
@@ -26,6 +27,7 @@ AGENTS = ['"App (Phone; x)"', "App (Car)", "App ()", "App (open", "(;) (TV)", 'a
 PAGES = ["Home", "Upgrade", "Submit Upgrade", "nextsong", "NextSong ", "", None]
 ODD_USER_IDS = ["", None, "007", "-1", "1.0", " 1", "1\n", "٣", "9" * 18, "9" * 19]
 ODD_TIMES = [None, -1, 0, 253_402_300_799_999, 253_402_300_800_000, 2**63 - 1, -(2**63)]
+SONG_FILES = ["s/B.json", "s/a.json", "t.json"]
 LOG_FILES = [
     "logs/2020-12-21.json",
     "logs/2020-12-23 +50%.json",
@@ -42,7 +44,7 @@ def tables(seed):
     draw = _Draw(seed)
     artists = [draw.artist(number, name) for number, name in enumerate(draw.sample(NAMES, 12))]
     songs = [draw.song(number, title) for number, title in enumerate(draw.sample(TITLES, 25))]
-    records = draw.positioned([draw.record() for _ in range(160)], ["s/B.json", "s/a.json", "t.json"])
+    records = draw.positioned([draw.record() for _ in range(160)], SONG_FILES)
     names = {artist["artist_id"]: artist["name"] for artist in artists}
     playable = [(song["title"], names.get(song["artist_id"]), song["duration"]) for song in songs]
     playable += [(row["title"], row["artist_name"], row["duration"]) for row in records[::3]]
@@ -131,7 +133,7 @@ class _Draw(random.Random):
         return {
             "page": self.mostly("NextSong", PAGES, rate=0.4),
             "song": self.mostly(song, [None, f" {song}".upper(), "Unheard"], rate=0.15),
-            "artist": self.mostly(artist, [None, f"{artist}s", f"{artist}"[1:], "BAND 1"], rate=0.2),
+            "artist": self.mostly(artist, [None, f"{artist}s", f"{artist}"[1:], "BAND 1"], 0.2),
             "length": self.mostly(length, [None, NAN, INF, 0.0, -3.0, *DURATIONS], rate=0.2),
             "ts": self.mostly(ts, ODD_TIMES, rate=0.04),
             "userid": self.mostly(str(self.randrange(12)), ODD_USER_IDS),
@@ -174,8 +176,8 @@ class _Draw(random.Random):
         return placed
 
     def lines(self, rows, feed):
-        texts = [{"raw_line": self.mostly(self.line(row, feed), BROKEN_LINES, 0.15)} for row in rows]
-        return self.positioned(texts, LOG_FILES * 5 + STRAY_FILES)
+        texts = [self.mostly(self.line(row, feed), BROKEN_LINES, 0.15) for row in rows]
+        return self.positioned([{"raw_line": text} for text in texts], LOG_FILES * 5 + STRAY_FILES)
 
     def line(self, row, feed):
         fields = {name: row.get(name.lower()) for name in self.sample(list(feed.fields), k=10)}
@@ -185,7 +187,8 @@ class _Draw(random.Random):
         if self.random() < 0.15:
             fields[self.choice(numeric)] = self.choice(["1", "", "NaN", 1.5, 2**31, True, [1], {}])
         if self.random() < 0.15:
-            fields[self.choice(["Year", "tags", 'q" x'])] = self.choice([{"ts": "x"}, [], False, -1])
+            unknown = ["Year", "tags", 'q" x']
+            fields[self.choice(unknown)] = self.choice([{"ts": "x"}, [], False, -1])
         if self.random() < 0.05:
             fields["userId" if "userId" in feed.fields else "title"] = 11
         return json.dumps(fields, ensure_ascii=self.random() < 0.5)

@@ -70,7 +70,8 @@ def test_refused_data_and_failed_checks_give_status_one(playmart, roots):
     assert status == 1 and "Refused song file" in output
     status, output = playmart("check")
     assert status == 1 and "too few rows" in output
-    assert playmart("run", "dim_time") == (1, "playmart: log_events needs the root of the log files\n")
+    status, output = playmart("run", "dim_time")
+    assert status == 1 and output == "playmart: log_events needs the root of the log files\n"
 
 
 def test_streaming_from_an_inbox(spark, playmart, tmp_path):

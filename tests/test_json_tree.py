@@ -1,5 +1,6 @@
 """Finding, numbering and parsing JSON lines. The corrupted lines here are made up for the tests."""
 
+import json
 import os
 
 import pytest
@@ -22,12 +23,13 @@ from tests.support import (
 def test_only_visible_json_files_are_read_at_any_depth(spark, tmp_path):
     wanted = ["a.json", "x/y/z/b.json", "k=v/c.json", "sp ace/50% +ü#.json"]
     strays = ["_a.json", ".a.json", "a.json.tmp", "a.JSON", "_k=v/a.json", "x/.y/a.json"]
-    root = write_tree(tmp_path / "_the root%20", {name: ["{}"] for name in wanted + strays})
+    root = write_tree(tmp_path / "_the röot%20", {name: ["{}"] for name in wanted + strays})
     assert values_of(scan_feed(spark, root, SONG_FEED), "src_file") == sorted(wanted)
 
 
 def test_line_numbers_hold_when_files_are_split_between_tasks(spark, tmp_path):
-    files = {name: [f"{name} {n}" * (n % 4) for n in range(1, 400)] for name in ("a.json", "b.json")}
+    names = ("a.json", "b.json")
+    files = {name: [f"{name} {n}" * (n % 4) for n in range(1, 400)] for name in names}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
         lines = rows_of(read_lines(spark, write_tree(tmp_path, files)))
     assert lines == [(name, n, text) for name in files for n, text in enumerate(files[name], 1)]
@@ -95,7 +97,7 @@ def test_skipped_files_are_left_out_and_old_ones_are_not_opened(spark, tmp_path)
     # A checksum that does not fit makes Hadoop fail on any attempt to read these two files.
     for name in ("a-old.json", "e-old.json"):
         (tmp_path / f".{name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
-    skip = spark.createDataFrame(zip(name for name in names if "new" not in name), "src_file string")
+    skip = spark.createDataFrame(zip(name for name in names if "new" not in name), ["src_file"])
     parsed = read_feed(spark, root, SONG_FEED, skip)
     assert rows_of(parsed, *POSITION) == [("b-new.json", 1), ("d-new.json", 1)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -103,7 +105,8 @@ def test_skipped_files_are_left_out_and_old_ones_are_not_opened(spark, tmp_path)
 
 
 def test_file_report_numbers_the_files_of_each_root(spark, tmp_path):
-    songs = write_tree(tmp_path / "s", {"b.json": ["x", "", "{}"], "B.json": ["{}"], "c.json": [" "]})
+    song_files = {"b.json": ["x", "", "{}"], "B.json": ["{}"], "c.json": [" "]}
+    songs = write_tree(tmp_path / "s", song_files)
     logs = write_tree(tmp_path / "l", {"d/a.json": ["{}"], "empty.json": []})
     assert rows_of(file_report(spark, {"song": songs, "log": logs})) == [
         ("log", "d/a.json", 1, 1, 1),
@@ -123,7 +126,15 @@ def test_field_drift_takes_the_last_value_of_a_repeated_name(spark):
     ]
 
 
+def test_field_drift_keeps_quotes_and_backslashes_in_names(spark):
+    line = r'{"a\" b": "1", "c\u0022 d": -1, "e\\u0022": false, "f\\": "\\", " ": [""]}'
+    lines = frame(spark, "song_lines", [{"src_file": "a.json", "src_seq": 1, "raw_line": line}])
+    found = rows_of(field_drift(lines, SONG_FEED), "field_name", "json_type")
+    assert found == sorted(zip(json.loads(line), "string number boolean string array".split()))
+
+
 def test_field_drift_reads_very_long_text(spark):
     line = '{"title": "' + 'a\\"' * 200_000 + '"}'
     lines = frame(spark, "song_lines", [{"src_file": "a.json", "src_seq": 1, "raw_line": line}])
-    assert rows_of(field_drift(lines, SONG_FEED), "field_name", "json_type") == [("title", "string")]
+    found = rows_of(field_drift(lines, SONG_FEED), "field_name", "json_type")
+    assert found == [("title", "string")]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.analytics.jobs import artist_communities
-from playmart.models import jobs, songs
+from playmart.models import demand, jobs, songs
 from playmart.sources.datasets import read_table
 from tests.support import rows_of
 
@@ -29,6 +29,10 @@ def facts_of(data):
     return facts.assign(age=(dates.max() - dates).dt.days)
 
 
+def by_key(result, key):
+    return result.toPandas().set_index(key).sort_index()
+
+
 def changing(spark, data, name, change):
     """Return the dataset with one of its tables changed."""
 
@@ -70,7 +74,8 @@ def test_recommendations_beat_the_most_popular_songs(spark, large_data, facts):
     earlier, later = heard[heard.age >= 14], heard[heard.age < 14]
     known = earlier.groupby("user_id").song_id.agg(set)
     wanted = later.groupby("user_id").song_id.agg(set)
-    popular = earlier.groupby("song_id").user_id.nunique().sort_values(ascending=False, kind="stable")
+    audiences = earlier.groupby("song_id").user_id.nunique()
+    popular = audiences.sort_values(ascending=False, kind="stable")
     lists = jobs.recommend_songs(spark, large_data).toPandas().groupby("user_id").song_id.agg(set)
     assert list(lists.index) == list(known.index)
 
@@ -96,7 +101,7 @@ def test_recommendations_equal_scoring_every_song(spark, sample_data):
         assert list(ours.score) == pytest.approx(list(best))
 
 
-def test_the_nearest_song_by_embedding_is_played_in_the_same_later_sessions(spark, large_data, facts):
+def test_songs_that_follow_each_other_later_have_close_embeddings(spark, large_data, facts):
     last_day = facts.start_time[facts.age >= 14].max()
     earlier = read_table(spark, large_data, "stored_songplays").where(f"start_time <= '{last_day}'")
     vectors = songs.embed(earlier).where("plays >= 10").toPandas().set_index("song_id").embedding
@@ -121,13 +126,13 @@ def test_communities_have_high_modularity(spark, large_data, facts):
 
 
 def test_release_years_beat_the_median_and_ignore_held_out_years(spark, large_data):
-    years = jobs.predict_release_year(spark, large_data).toPandas().set_index("song_id").sort_index()
+    years = by_key(jobs.predict_release_year(spark, large_data), "song_id")
     tested, median = years[years.is_test], years.year[~years.is_test].median()
     error = (tested.predicted_year - tested.year).abs().mean()
     assert error < 0.4 * (median - tested.year).abs().mean()
 
     shifted = F.expr("year + CASE WHEN song_id RLIKE '[012]$' THEN 500 ELSE 0 END")
-    data = changing(spark, large_data, "stored_songs", lambda rows: rows.withColumn("year", shifted))
+    data = changing(spark, large_data, "stored_songs", lambda s: s.withColumn("year", shifted))
     again = rows_of(jobs.predict_release_year(spark, data), "song_id", "predicted_year")
     assert again == list(years.predicted_year.items())
 
@@ -154,8 +159,8 @@ def test_segments_are_about_as_tight_as_the_best_of_many_runs(spark, large_data)
     assert spread(segments.segment.to_numpy()) <= 1.05 * best
 
 
-def test_inactivity_risk_ranks_held_out_users_without_seeing_their_outcome(spark, large_data, facts):
-    risks = jobs.predict_inactive_users(spark, large_data).toPandas().set_index("user_id").sort_index()
+def test_inactivity_risk_ranks_held_out_users_without_their_outcome(spark, large_data, facts):
+    risks = by_key(jobs.predict_inactive_users(spark, large_data), "user_id")
     ages = facts.groupby("user_id").age.agg(["min", "max"]).query("max >= 14")
     assert risks.inactive.to_dict() == (ages["min"] >= 14).to_dict()
     tested = risks[risks.is_test]
@@ -183,3 +188,18 @@ def test_the_forecast_beats_last_week_without_seeing_this_one(spark, large_data,
     data = changing(spark, large_data, "stored_songplays", lambda p: p.union(p.where(held_out)))
     again = jobs.forecast_location_plays(spark, data)
     assert rows_of(again.drop("actual")) == rows_of(forecast.drop("actual"))
+
+
+def test_the_forecast_follows_steady_growth_and_the_weekly_rhythm(spark):
+    per_day = "CAST(size * pow(1.02, id) * (1 + id % 7) AS INT)"
+    plays = (
+        spark.range(63)
+        .selectExpr("id", "stack(2, 'Town', 20, 'City', 100) AS (location, size)")
+        .selectExpr(
+            "location",
+            "timestampadd(DAY, id, TIMESTAMP_NTZ '2021-01-01') AS start_time",
+            f"explode(sequence(1, {per_day}))",
+        )
+    )
+    rows = demand.backtest_location_forecast(plays).toPandas()
+    assert len(rows) == 14 and list(rows.forecast) == pytest.approx(list(rows.actual), rel=0.02)

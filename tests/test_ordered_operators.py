@@ -96,7 +96,8 @@ def test_runs_continue_across_slices(spark, change_rate):
 
 def test_spans_merge_up_to_the_gap_and_inside_longer_ones(spark):
     spans = [("a", 0, 50, 1), ("a", 5, 6, 1), ("a", 60, 60, 2), ("a", 71, 72, 1), ("b", 61, 61, 1)]
-    merged = merge_spans(spark.createDataFrame(spans, ["key", "started", "ended", "size"]), ["key"], 10)
+    rows = spark.createDataFrame(spans, ["key", "started", "ended", "size"])
+    merged = merge_spans(rows, ["key"], 10)
     assert rows_of(merged) == [("a", 0, 60, 4), ("a", 71, 72, 1), ("b", 61, 61, 1)]
 
 

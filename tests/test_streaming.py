@@ -49,7 +49,7 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def with_retry(monkeypatch):
-    """Return a function that runs a step so that it dies just before marking its batch, then again."""
+    """Return a function that runs a step to just before it marks its batch, then again."""
 
     def stop(*_):
         raise Stop
@@ -68,7 +68,7 @@ def at(minutes, **changes):
     return {"ts": PLAY["ts"] + round(minutes * 60_000), **changes}
 
 
-def test_batches_are_applied_in_order_and_a_failed_one_is_retried(spark, deliver, state_dir, tmp_path):
+def test_batches_come_in_order_and_a_failed_one_is_retried(spark, deliver, state_dir, tmp_path):
     for line in (1, 2, 3):
         deliver(events(spark, {"src_seq": line}))
     reader = spark.readStream.schema(LOG_FEED.parsed_ddl).option("maxFilesPerTrigger", 1)

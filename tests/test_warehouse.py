@@ -49,7 +49,8 @@ def test_columns_are_matched_by_name_and_cast(spark, warehouse):
     columns = ["level", "extra", "gender", "last_name", "first_name", "user_id"]
     rows = spark.createDataFrame([("paid", 1, "", "None", 'a"\t\\', "12")], columns)
     assert warehouse.append("users", rows) == 1
-    assert rows_of(spark.table(warehouse.qualified("users"))) == [(12, 'a"\t\\', "None", "", "paid")]
+    written = spark.table(warehouse.qualified("users"))
+    assert rows_of(written) == [(12, 'a"\t\\', "None", "", "paid")]
 
 
 def test_reset_empties_the_database_and_touches_nothing_else(spark, tmp_path):
@@ -178,7 +179,8 @@ def test_preview_shows_the_lowest_keys(spark, data):
     ]
     expected = []
     for table, key, narrowing, size in previews:
-        keys = run_sql(data, f"SELECT {key} FROM stored_{table} {narrowing} ORDER BY 1 LIMIT {size}")
+        query = f"SELECT {key} FROM stored_{table} {narrowing} ORDER BY 1 LIMIT {size}"
+        keys = run_sql(data, query)
         expected += [(table, n, str(value)) for n, value in enumerate(keys[0].to_pylist(), 1)]
     assert rows_of(warehouse_preview(spark, data).drop("row_text")) == sorted(expected)
 
