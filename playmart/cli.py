@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(commands.load)
     _add_roots(load, required=False)
     _add_strict(load)
+    load.add_argument("--folders", nargs="+", default=[""], help="only these, one after another")
 
     stream = command(commands.stream)
     stream.add_argument("kind", choices=commands.STREAMS)
@@ -99,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(commands.run, needs_warehouse=False)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", help="folder of Parquet tables, in place of warehouse and roots")
+    run.add_argument("--set", action="append", default=[], help="a job's parameter, as NAME=VALUE")
     run.epilog = "\n".join(f"{name}: {job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     _add_roots(run, required=False)
     _add_output(run)
@@ -116,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command(commands.export)
     export.add_argument("--url", required=True, help="JDBC URL of the database")
+    export.add_argument("--existing", action="store_true", help="fill tables that already exist")
     export.add_argument("--connections", type=int, default=8, help="writers to use at once")
     return parser
 

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs import JOBS
+from playmart.jobs import JOBS, job_arguments
 from playmart.operators.joins import lookup
 from playmart.plans import repairs
 from playmart.plans.export import details_of_months, export_star, play_details, publish_by_month
@@ -73,7 +73,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Load the song and log files that the warehouse does not have yet."""
     if not (args.songs or args.logs):
         raise MissingInput("Give --songs, --logs or both")
-    print(load_trees(_open(spark, args, create=True), args.songs, args.logs, args.strict))
+    warehouse = _open(spark, args, create=True)
+    for folder in args.folders:
+        print(load_trees(warehouse, args.songs, args.logs, args.strict, folder))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +131,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     """Run a report, model or trial load; its inputs are only read."""
     warehouse = _open(spark, args) if args.warehouse else None
     data = args.data or live_dataset(spark, warehouse, args.songs, args.logs)
-    _deliver(JOBS[args.job](spark, data), args)
+    _deliver(JOBS[args.job](spark, data, **job_arguments(args.job, args.set)), args)
 
 
 def rematch(spark: SparkSession, args: Namespace) -> None:
@@ -172,4 +174,4 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy the five tables into a relational database."""
     database = Database(spark, args.url, connections=args.connections)
-    print(export_star(_open(spark, args).read_star(), database))
+    print(export_star(_open(spark, args).read_star(), database, create=not args.existing))

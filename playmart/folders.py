@@ -16,43 +16,44 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _locate(self) -> tuple[JavaObject, JavaObject]:
+    def locate(self) -> tuple[JavaObject, JavaObject]:
+        """Return Hadoop's file system and path objects."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         """Tell whether anything is at this path."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         return file_system.exists(path)
 
     def create(self) -> "Folder":
         """Create the folder and its parents unless they exist."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         file_system.mkdirs(path)
         return self
 
     def names(self) -> list[str]:
         """List the entries directly inside the folder, sorted; a missing folder has none."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         if not file_system.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
-        file_system, path = (self / name)._locate()
+        file_system, path = (self / name).locate()
         file_system.createNewFile(path)
 
     def remove(self) -> None:
         """Delete the folder with its content. Only for folders that this run made itself."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         file_system.delete(path, True)
 
     def absolute(self) -> "Folder":
         """Return the same folder with a scheme and an absolute path."""
-        file_system, path = self._locate()
+        file_system, path = self.locate()
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
     def uri(self) -> str:
         """Return the absolute path with special characters escaped, as Spark reports file paths."""
-        return self.absolute()._locate()[1].toUri().toString()
+        return self.absolute().locate()[1].toUri().toString()

@@ -1,7 +1,7 @@
 """Every job by name. A job takes a session and a dataset, and returns its result as a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from playmart.analytics import jobs as analytics_jobs
 from playmart.models import jobs as model_jobs
 from playmart.plans import jobs as plan_jobs
 from playmart.quality import jobs as quality_jobs
+from playmart.sources.datasets import MissingInput
 from playmart.star import jobs as star_jobs
 
 
@@ -24,3 +25,13 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 JOBS = jobs_in(star_jobs, quality_jobs, plan_jobs, analytics_jobs, model_jobs)
+
+
+def job_arguments(job: str, assignments: Iterable[str]) -> dict[str, int | str]:
+    """Read texts of the form NAME=VALUE as values for a job's text and number parameters."""
+    parameters = inspect.signature(JOBS[job]).parameters.values()
+    types = {p.name: p.annotation for p in parameters if p.annotation in (int, str)}
+    given = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := sorted(given.keys() - types.keys()):
+        raise MissingInput(f"{job} has no parameter {unknown[0]}; it has {sorted(types)}")
+    return {name: types[name](value) for name, value in given.items()}

@@ -1,11 +1,11 @@
 """Models of songs: what to play to whom, which songs are alike, and when they came out."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.affinity import session_sequences
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, spread
 from playmart.operators.ordered import Sequences, numbered
 from playmart.operators.ranking import top_per_key
 from playmart.scratch import counted, materialize
@@ -33,24 +33,19 @@ def recommend(plays: DataFrame, size: int = 10, prior_songs: float = 20.0) -> Da
             F.count("*").alias("listeners"),
         )
     )
-    shelf = F.explode(F.array("artist", F.lit(_WHOLE_CATALOG))).alias("shelf")
-    stocked = songs.select("*", shelf, (-F.col("listeners")).alias("obscurity"))
-    shelves = Sequences.evenly_sliced(stocked, ["shelf"], ["obscurity", "song_id"])
-    demand = songs.groupBy("artist").agg(F.sum("listeners").alias("artist_listeners"))
-    shelved = materialize(lookup(shelves.with_row_number("place"), demand, ["artist"]))
-
     known = materialize(
         lookup(heard, songs, ["song_id"])
-        .select("user_id", shelf)
+        .select("user_id", _shelves_of_song())
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("known"))
     )
     candidates = (
-        lookup(_fronts(known, size), shelved, ["shelf", "place"], "inner")
+        lookup(_fronts(known, size), _shelved(songs), ["shelf", "place"], "inner")
         .join(heard, ["user_id", "song_id"], "left_anti")
         .select("user_id", "song_id", "artist", "listeners", "artist_listeners")
         .distinct()
     )
+
     candidates = lookup(candidates, known.toDF("user_id", "artist", "known"), ["user_id", "artist"])
     liking = F.coalesce("known", F.lit(0)) / F.col("artist_listeners")
     weight = F.col("listeners") * (liking + prior_songs / max(heard_count, 1))
@@ -61,6 +56,18 @@ def recommend(plays: DataFrame, size: int = 10, prior_songs: float = 20.0) -> Da
     return lists.join(totals, "user_id").select("user_id", "position", "song_id", score)
 
 
+def _shelves_of_song() -> Column:
+    return F.explode(F.array("artist", F.lit(_WHOLE_CATALOG))).alias("shelf")
+
+
+def _shelved(songs: DataFrame) -> DataFrame:
+    """Give each song its `place` on both of its shelves, the one with the most listeners first."""
+    stocked = songs.select("*", _shelves_of_song(), (-F.col("listeners")).alias("obscurity"))
+    shelves = Sequences.evenly_sliced(stocked, ["shelf"], ["obscurity", "song_id"])
+    demand = songs.groupBy("artist").agg(F.sum("listeners").alias("artist_listeners"))
+    return materialize(lookup(shelves.with_row_number("place"), demand, ["artist"]))
+
+
 def _fronts(known: DataFrame, size: int) -> DataFrame:
     """List the first places of each user's shelves, enough to hold `size` songs new to the user.
 
@@ -68,9 +75,9 @@ def _fronts(known: DataFrame, size: int) -> DataFrame:
     """
     last = F.col("known") + size
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW)))
-    pieces = known.withColumn("start", starts).repartition("user_id", "shelf", "start")
-    places = F.sequence("start", F.least(last, F.col("start") + _PLACES_PER_ROW - 1))
-    return pieces.select("user_id", "shelf", F.explode(places).alias("place"))
+    places = F.explode(F.sequence("start", F.least(last, F.col("start") + _PLACES_PER_ROW - 1)))
+    pieces = spread(known.withColumn("start", starts))
+    return pieces.select("user_id", "shelf", places.alias("place"))
 
 
 def embed(plays: DataFrame, dimensions: int = 24, reach: int = 3, seed: int = 1) -> DataFrame:

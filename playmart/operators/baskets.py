@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, union_all
+from playmart.operators.joins import lookup, spread, union_all
 from playmart.operators.ordered import numbered
 from playmart.operators.ranking import top_per_key
 from playmart.scratch import counted, materialize
@@ -37,26 +37,40 @@ def co_occurrences(
     if long_count == 0:
         return _pairs_of_short(members, group)
 
+    in_short = lookup(members, long_baskets, group, "left_anti")
     in_long = materialize(lookup(members, long_baskets, group, "inner"))
     largest_first = [F.desc("size"), *basket]
     deferred = materialize(top_per_key(in_long, [*scope, "item"], largest_first, min_support - 1))
-    in_short = lookup(members, long_baskets, group, "left_anti")
-    proposed = _pairs_of_short(in_short, group).unionByName(
-        _pairs_of_long(in_long.join(deferred, [*group, "item"], "left_anti"), group, short_basket)
+    proposing = in_long.join(deferred, [*group, "item"], "left_anti")
+    proposed = union_all(
+        [_pairs_of_short(in_short, group), _pairs_of_long(proposing, group, short_basket)]
     )
 
+    probes = _deferred_baskets_of_pairs(proposed, deferred, basket, scope, min_support)
+    for side in ("item", "other"):
+        held = in_long.select(*group, F.col("item").alias(side))
+        probes = lookup(probes, held, [*group, side], "left_semi")
+    return proposed.unionByName(probes)
+
+
+def _deferred_baskets_of_pairs(
+    proposed: DataFrame,
+    deferred: DataFrame,
+    basket: Sequence[str],
+    scope: Sequence[str],
+    min_support: int,
+) -> DataFrame:
+    """List the baskets that either item of a pair deferred, if they could make the pair frequent.
+
+    An item defers fewer than `min_support` baskets, so the lists are short.
+    """
     pairs = proposed.groupBy(*scope, "item", "other").count()
     unseen = deferred.groupBy(*scope, "item").agg(F.collect_list(F.struct(*basket)))
     for side in ("item", "other"):
         pairs = lookup(pairs, unseen.toDF(*scope, side, f"unseen_{side}"), [*scope, side])
     either = F.array_union(*(F.coalesce(f"unseen_{side}", F.array()) for side in ("item", "other")))
-    probes = pairs.where(F.col("count") + F.size(either) >= min_support).select(
-        F.inline(either), *scope, "item", "other"
-    )
-    for side in ("item", "other"):
-        held = in_long.select(*group, F.col("item").alias(side))
-        probes = lookup(probes, held, [*group, side], "left_semi")
-    return proposed.unionByName(probes)
+    within_reach = pairs.where(F.col("count") + F.size(either) >= min_support)
+    return within_reach.select(F.inline(either), *scope, "item", "other")
 
 
 def _pairs_of_short(members: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -74,11 +88,10 @@ def _pairs_of_long(members: DataFrame, group: Sequence[str], tile_size: int) ->
         F.collect_list("item").alias("items")
     )
     partners = tiles.select(*group, F.col("tile").alias("partner"), F.col("items").alias("others"))
-    tasks = members.sparkSession.sparkContext.defaultParallelism
+    later_tiles = F.explode(F.sequence("tile", F.col("tiles") - 1))
+    tile_pairs = tiles.withColumn("partner", later_tiles).join(partners, [*group, "partner"])
     return (
-        tiles.withColumn("partner", F.explode(F.sequence("tile", F.col("tiles") - 1)))
-        .join(partners, [*group, "partner"])
-        .repartition(tasks, *group, "tile", "partner")
+        spread(tile_pairs)
         .withColumn("a", F.explode("items"))
         .withColumn("b", F.explode("others"))
         .where((F.col("tile") < F.col("partner")) | (F.col("a") < F.col("b")))

@@ -15,12 +15,15 @@ def bipartite_communities(edges: DataFrame, max_passes: int = 4) -> DataFrame:
     that gain by it are merged. Discounting chance keeps the hits from pulling everything into one
     community. All steps work on the edges themselves, so the items of an owner are never paired.
     """
-    for side in ("owner", "item"):
-        degrees = edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
-        edges, totals = measured(lookup(edges, degrees, [side]), weight=F.sum("weight"))
-    total = float(totals["weight"] or 1)
+    owner_degrees, item_degrees = (
+        edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
+        for side in ("owner", "item")
+    )
+    edges = lookup(lookup(edges, owner_degrees, ["owner"]), item_degrees, ["item"])
+    edges, sums = measured(edges, weight=F.sum("weight"))
+    total = float(sums["weight"] or 1)
 
-    items = degrees.selectExpr("item", "item_degree AS degree", "item AS label")
+    items = item_degrees.selectExpr("item", "item_degree AS degree", "item AS label")
     for remaining in reversed(range(max_passes)):
         owners = _adopt(edges, "owner", items, "item", total)
         items = _adopt(edges, "item", owners, "owner", total)

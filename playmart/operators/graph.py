@@ -76,17 +76,16 @@ def page_rank(
     links = lookup(links, totals, ["source"])
     links = materialize(links.selectExpr("source AS node", "target", "weight / total AS part"))
 
-    def scored(rows: DataFrame) -> DataFrame:
-        if inflows is None:
-            return rows.withColumn("score", F.lit(base))
-        score = base + damping * F.coalesce("inflow", F.lit(0.0))
-        return lookup(rows, inflows, ["node"]).withColumn("score", score)
-
-    base, inflows = 1 / node_count, None
+    base = 1 / node_count
+    inflows = nodes.limit(0).withColumn("inflow", F.lit(0.0))
     for _ in range(iterations):
-        flows = scored(links).groupBy(F.col("target").alias("node"))
-        inflows, sums = measured(
-            flows.agg(F.sum(F.col("part") * F.col("score")).alias("inflow")), passed=F.sum("inflow")
-        )
-        base = (1 - damping * (sums["passed"] or 0.0)) / node_count
-    return scored(nodes).select("node", "score")
+        flows = _with_scores(links, base, inflows).groupBy(F.col("target").alias("node"))
+        inflow = (damping * F.sum(F.col("part") * F.col("score"))).alias("inflow")
+        inflows, sums = measured(flows.agg(inflow), passed=F.sum("inflow"))
+        base = (1 - (sums["passed"] or 0.0)) / node_count
+    return _with_scores(nodes, base, inflows).select("node", "score")
+
+
+def _with_scores(rows: DataFrame, base: float, inflows: DataFrame) -> DataFrame:
+    score = base + F.coalesce("inflow", F.lit(0.0))
+    return lookup(rows, inflows, ["node"]).withColumn("score", score)

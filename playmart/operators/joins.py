@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows, and unions."""
+"""Joining, spreading and stacking rows when one key may have a large share of them."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -96,6 +96,16 @@ def _row_bytes(rows: DataFrame) -> Column:
     return F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 4)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to many tasks before a step that turns each into many.
+
+    Left alone, Spark sizes tasks by their input, and would give a few of them all the work.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same columns, matching them by name."""
     return reduce(DataFrame.unionByName, parts)

@@ -44,8 +44,8 @@ def keep_first(
     contested = rows
     while True:
         kept.append(materialize(_first_on_all_keys(contested, keys, order)))
-        contested = first_per_key(contested, keys, order)
-        contested, size = counted(without_taken_keys(contested, kept[-1], keys))
+        unblocked = without_taken_keys(contested, kept[-1], keys)
+        contested, size = counted(first_per_key(unblocked, keys, order))
         if size:
             earliest = _earliest_part(contested, order, math.ceil(size / sweep_rows))
             kept.append(materialize(_sweep(earliest, keys)))
@@ -86,7 +86,7 @@ def rows_to_insert(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Return the incoming rows that collide on no unique key with a stored or inserted row."""
-    return keep_first(without_taken_keys(incoming, stored, keys), keys, order)
+    return keep_first(materialize(without_taken_keys(incoming, stored, keys)), keys, order)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, update: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, spread
 from playmart.operators.ordered import Sequences
 from playmart.scratch import materialize
 
@@ -22,8 +22,10 @@ def within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
     Returns:
         `text`, `distance` (0 or 1) and the lowest `entry` at that distance.
     """
-    offers = _with_cuts(entries).groupBy("cut").agg(F.min("entry").alias("entry"))
-    matches = lookup(_with_cuts(texts.select("text").distinct()), offers, ["cut"], "inner")
+    wanted = materialize(_with_cuts(texts.select("text").distinct()))
+    offers = lookup(_with_cuts(entries), wanted.select("cut").distinct(), ["cut"], "left_semi")
+    best_offers = offers.groupBy("cut").agg(F.min("entry").alias("entry"))
+    matches = lookup(wanted, best_offers, ["cut"], "inner")
     nearest = matches.groupBy("text").agg(F.min(F.struct("distance", "entry")).alias("nearest"))
     return nearest.select("text", "nearest.*")
 
@@ -35,7 +37,8 @@ def _with_cuts(rows: DataFrame) -> DataFrame:
     remainder = F.concat(F.left(text, head), F.substr(text, head + dropped + 1))
     spelled = F.concat_ws(":", head, F.when(number < 0, text).otherwise(remainder))
     return (
-        rows.withColumn("number", F.explode(F.sequence(F.lit(-1), 2 * F.length(text))))
+        spread(rows)
+        .withColumn("number", F.explode(F.sequence(F.lit(-1), 2 * F.length(text))))
         .withColumns({"cut": F.unhex(F.md5(spelled)), "distance": (number >= 0).cast("int")})
         .drop("number")
     )

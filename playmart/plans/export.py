@@ -62,11 +62,17 @@ def publish_by_month(rows: DataFrame, table: str, location: str) -> None:
     spark.catalog.recoverPartitions(table)
 
 
-def export_star(star: Mapping[str, DataFrame], database: Database) -> dict[str, int]:
-    """Create and fill the five tables in a database, parents first; return the confirmed counts."""
+def export_star(
+    star: Mapping[str, DataFrame], database: Database, create: bool = True
+) -> dict[str, int]:
+    """Fill the five tables in a database, parents first, and return the confirmed counts.
+
+    Without `create`, the rows go into tables that the database's owner has set up.
+    """
+    write = database.write if create else database.append
     counts: dict[str, int] = {}
     while waiting := [table for table in STAR.values() if table.name not in counts]:
         ready = [table for table in waiting if counts.keys() >= set(table.parents.values())]
-        writes = {table.name: partial(database.write, table, star[table.name]) for table in ready}
+        writes = {table.name: partial(write, table, star[table.name]) for table in ready}
         counts.update(zip(writes, concurrently(database.spark, *writes.values())))
     return counts

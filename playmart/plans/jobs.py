@@ -11,9 +11,10 @@ from playmart.operators.joins import lookup
 from playmart.plans import export, load, merges, repairs
 from playmart.quality.warehouse import reconcile, table_counts
 from playmart.schema import ARTISTS, LOG_FEED, QUARANTINE, SONGPLAYS, SONGS, STAR, Layout
-from playmart.scratch import new_folder, unique_name
+from playmart.scratch import new_database
 from playmart.sources.datasets import Dataset, read_stored, read_table, read_tables
 from playmart.sources.jdbc import Database
+from playmart.sources.tables import sql_literal
 from playmart.sources.warehouse import Warehouse
 from playmart.star.catalog import songs_with_artists
 from playmart.star.matching import build_facts
@@ -22,7 +23,7 @@ from playmart.star.plays import screen_plays, valid_plays
 
 def warehouse_reset(spark: SparkSession, data: Dataset) -> DataFrame:
     """Reset a database that holds the stored tables, and describe the columns that exist then."""
-    name, location = unique_name("playmart"), new_folder(spark, "warehouse").path
+    name, location = new_database(spark)
     layout = Layout(plain=True)
     Warehouse.reset(spark, name, location, layout).append_all(read_stored(spark, data))
     return Warehouse.reset(spark, name, location, layout).describe()
@@ -67,7 +68,7 @@ def load_restart_after_stop(spark: SparkSession, data: Dataset, batches: int = 3
     on the warehouse then restarts the load from what is stored, and runs it once more for nothing.
     """
     events = read_table(spark, data, "log_events")
-    name, location = unique_name("playmart"), new_folder(spark, "warehouse").path
+    name, location = new_database(spark)
     stopped = Warehouse.reset(spark, name, location)
     stopped.append_all(read_stored(spark, data, "artists", "songs"))
     begun = load.split_by_path(events, batches)[:2]
@@ -181,9 +182,11 @@ def readmit_orphan_songs(spark: SparkSession, data: Dataset) -> DataFrame:
 
 def publish_play_details(spark: SparkSession, data: Dataset) -> DataFrame:
     """Publish the stored plays with their dimensions as a monthly table, and read it by name."""
-    table = unique_name("play_details")
+    name, location = new_database(spark)
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_literal(location)}")
+    table = f"{name}.play_details"
     details = export.play_details(read_stored(spark, data))
-    export.publish_by_month(details, table, new_folder(spark, "play_details").path)
+    export.publish_by_month(details, table, f"{location}/play_details")
     return spark.table(table).select(*details.columns)
 
 

@@ -117,13 +117,18 @@ def load_trees(
     song_root: str | None = None,
     log_root: str | None = None,
     strict: bool = False,
+    folder: str = "",
 ) -> LoadReport:
-    """Load the JSON files below either root, or both, that the warehouse does not have yet."""
+    """Load the JSON files below either root, or both, that the warehouse does not have yet.
+
+    Spark holds the list of all files that it reads in memory. For a tree of many millions, load one
+    `folder` below the root at a time, in path order.
+    """
 
     def read(root: str | None, feed: Feed) -> DataFrame | None:
         if root is None:
             return None
-        return read_feed(warehouse.spark, root, feed, loaded[feed.name])
+        return read_feed(warehouse.spark, root, feed, loaded[feed.name], folder)
 
     loaded = {feed.name: loaded_files(warehouse, feed) for feed in (SONG_FEED, LOG_FEED)}
     loaded = {feed: None if files.isEmpty() else files for feed, files in loaded.items()}

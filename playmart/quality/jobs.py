@@ -118,7 +118,7 @@ def warehouse_acceptance_check(spark: SparkSession, data: Dataset) -> DataFrame:
 
 
 def warehouse_constraint_audit(spark: SparkSession, data: Dataset) -> DataFrame:
-    """Every key, not-null, range and reference rule of the stored tables, and whether it holds."""
+    """Every key, not-null, range and foreign-key rule of the stored tables, with its offences."""
     return warehouse.constraint_audit(STAR, read_stored(spark, data))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playmart.folders import Folder
 
 _RUN_NAME = f"playmart-{uuid.uuid4().hex}"
+_databases: list[str] = []
 _temporary_folder: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -49,6 +50,13 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
     return _run_folder(spark) / unique_name(label)
 
 
+def new_database(spark: SparkSession) -> tuple[str, str]:
+    """Return an unused name and a scratch location for a database that `clean_up` will drop."""
+    name = unique_name("playmart")
+    _databases.append(name)
+    return name, new_folder(spark, "warehouse").path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a table in the scratch space."""
     spark = rows.sparkSession
@@ -84,4 +92,6 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 
 def clean_up(spark: SparkSession) -> None:
     """Remove the scratch space of this run; results that were not saved can no longer be read."""
+    while _databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_databases.pop()} CASCADE")
     _run_folder(spark).remove()

@@ -50,24 +50,26 @@ def data_lines(text: DataFrame, root: str) -> DataFrame:
     return lines.where(is_data_file(F.col("src_file")))
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """Return `src_file` and `modified` for each data file, without opening any."""
-    files = spark.read.format("binaryFile").options(**TREE_OPTIONS).load(root)
+    files = spark.read.format("binaryFile").options(**TREE_OPTIONS).load(f"{root}/{folder}")
     return files.select(
         _source_path(spark, root).alias("src_file"), F.col("modificationTime").alias("modified")
     ).where(is_data_file(F.col("src_file")))
 
 
-def _scan_lines(spark: SparkSession, root: str, skip: DataFrame | None = None) -> DataFrame:
+def _scan_lines(
+    spark: SparkSession, root: str, skip: DataFrame | None = None, folder: str = ""
+) -> DataFrame:
     """Scan a tree, without opening the files in `skip` that precede all others in time or path.
 
     That is nearly all of them when files only ever get added, so a daily load does not read the
     history again.
     """
     path = _source_path(spark, root)
-    text = spark.read.options(**TREE_OPTIONS).format("text").load(root)
+    text = spark.read.options(**TREE_OPTIONS).format("text").load(f"{root}/{folder}")
     if skip is not None:
-        wanted = list_files(spark, root).join(skip, "src_file", "left_anti")
+        wanted = list_files(spark, root, folder).join(skip, "src_file", "left_anti")
         first, oldest = wanted.agg(F.min("src_file"), F.min(F.unix_micros("modified"))).first()
         modified = F.unix_micros("_metadata.file_modification_time")
         text = text.where((path >= F.lit(first)) & (modified >= F.lit(oldest)))
@@ -114,14 +116,15 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_feed(
-    spark: SparkSession, root: str, feed: Feed, skip: DataFrame | None = None
+    spark: SparkSession, root: str, feed: Feed, skip: DataFrame | None = None, folder: str = ""
 ) -> DataFrame:
     """Parse a tree once and return each line with its position and typed fields.
 
     Unreadable lines have a `fault` and keep their `raw_line`, so that a load can quarantine them.
-    Files whose `src_file` is in `skip` are left out.
+    Files whose `src_file` is in `skip` are left out. With a `folder` below the root, only that part
+    of the tree is listed and read.
     """
-    lines = _with_scan_order(_scan_lines(spark, root, skip))
+    lines = _with_scan_order(_scan_lines(spark, root, skip, folder))
     if skip is not None:
         lines = lookup(lines, skip.select("src_file"), ["src_file"], "left_anti")
     unreadable_text = F.when(F.isnotnull("fault"), F.col("raw_line"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playmart.folders import Folder
 from playmart.operators.joins import union_all
 from playmart.schema import LOADED_FILES, QUARANTINE, Layout
-from playmart.scratch import new_folder, unique_name
+from playmart.scratch import new_database
 from playmart.session import concurrently
 from playmart.sources.tables import StoredTable, catalog_location, sql_literal
 
@@ -84,8 +84,7 @@ class Warehouse:
         layout: Layout = Layout(),
     ) -> "Warehouse":
         """Create a warehouse in the scratch space with a copy of `rows`, to try a load on."""
-        location = new_folder(spark, "warehouse").path
-        warehouse = cls.reset(spark, unique_name("playmart"), location, layout)
+        warehouse = cls.reset(spark, *new_database(spark), layout)
         warehouse.append_all(rows or {})
         return warehouse
 

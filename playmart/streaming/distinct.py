@@ -42,7 +42,9 @@ class DistinctEvents:
 
         keys = events.select(*EVENT_KEY)
         unseen = keys.mapInArrow(thin_out, keys.schema).dropDuplicates()
-        with default_settings(events.sparkSession, _STATE_ON_DISK):
+        spark = events.sparkSession
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, _STATE_ON_DISK | one_per_core):
             query = start_file_sink(unseen, self._state, "events", interval)
         try:
             query.awaitTermination()

@@ -81,6 +81,15 @@ def test_streaming_from_an_inbox(spark, playmart, tmp_path):
     assert "Streamed" in playmart("sql", "SELECT * FROM songplays JOIN users USING (user_id)")[1]
 
 
+def test_a_job_takes_parameters_and_a_folder_of_tables(spark, awkward_data, capsys):
+    song = spark.read.parquet(f"{awkward_data}/stored_songs.parquet").where("title > 'T'").first()
+    command = ["run", "song_by_title", "--data", awkward_data, "--set"]
+    assert main([*command, f"title={song.title}"]) == 0
+    assert f"{song.song_id}|" in capsys.readouterr().out
+    assert main([*command, "year=1999"]) == 1
+    assert "no parameter year" in capsys.readouterr().err
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])

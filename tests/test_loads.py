@@ -90,6 +90,13 @@ def test_a_growing_tree_is_loaded_file_by_file_once(warehouse, tmp_path):
     assert rows_of(load.loaded_files(warehouse, LOG_FEED)) == [("day-1.json", 1), ("day-2.json", 2)]
 
 
+def test_files_loaded_folder_by_folder_keep_their_path_below_the_root(warehouse, tmp_path):
+    root = write_tree(tmp_path, {"2020/12/a.json": [PLAY_LINE], "2021/01/a.json": [PLAY_LINE] * 2})
+    assert load.load_trees(warehouse, log_root=root, folder="2020/12").inserted["songplays"] == 1
+    assert load.load_trees(warehouse, log_root=f"{root}/", folder="2021").inserted["songplays"] == 2
+    assert load.load_trees(warehouse, log_root=root) == LoadReport()
+
+
 def test_bad_rows_are_quarantined_with_position_reason_and_text(warehouse, tmp_path):
     # The cut-off line is corrupted on purpose.
     lines = [

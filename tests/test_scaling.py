@@ -11,6 +11,7 @@ from playmart.operators.ranking import first_per_key, top_per_key
 from playmart.schema import LOG_FEED
 from playmart.scratch import clean_up, materialize, temporary_steps
 from playmart.sources.json_tree import scan_feed
+from playmart.sources.warehouse import Warehouse
 from playmart.star import jobs
 from tests.support import AS_ON_A_CLUSTER, plan_of, rows_of, settings, write_tree
 
@@ -107,6 +108,8 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
                 materialize(spark.range(1))
                 assert any(tmp_path.rglob("*.parquet"))
             assert not any(tmp_path.rglob("*.parquet"))
+            warehouse = Warehouse.scratch(spark)
             materialize(spark.range(1))
             clean_up(spark)
+    assert not spark.catalog.databaseExists(warehouse.name)
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]

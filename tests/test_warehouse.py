@@ -220,3 +220,25 @@ def test_database_errors_and_wrong_counts_are_raised(spark, monkeypatch):
     monkeypatch.setattr(Database, "count", lambda *_: 2)
     with pytest.raises(ExportError, match="Wrote 1 rows to time, but it holds 2"):
         database.write(star["time"], frame(spark, "stored_time", [{"start_time": datetime.now()}]))
+
+
+def test_existing_tables_are_filled_by_name_under_their_own_constraints(spark, sample_data):
+    database, star = Database.embedded(spark), read_stored(spark, sample_data)
+    # Derby's keys must be VARCHAR, but Spark can send it a null text only as a CLOB.
+    star["songplays"] = star["songplays"].dropna(subset=["song_id"])
+    keys = {"id": "VARCHAR(99)", "song_id": "VARCHAR(99)", "artist_id": "VARCHAR(99)"}
+    types = {"string": "CLOB", "timestamp_ntz": "TIMESTAMP"}
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    for name, table in STAR.items():
+        backwards = reversed(table.columns.items())
+        parts = [f'"{c}" {keys.get(c, types.get(t, t))}' for c, t in backwards]
+        parts += [f'FOREIGN KEY ("{c}") REFERENCES "{t}"' for c, t in table.parents.items()]
+        parts.append(f'PRIMARY KEY ("{table.key}")')
+        connection.createStatement().execute(f'CREATE TABLE "{name}" ({", ".join(parts)})')
+    connection.close()
+
+    counts = export_star(star, database, create=False)
+    assert counts == {name: rows.count() for name, rows in star.items()}
+    assert_matches_sql(database.read(SONGS), sample_data, "FROM stored_songs")
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(SONGS, star["songs"])
