@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import month_start, week_start
-from playmart.operators.joins import lookup
+from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ordered import Sequences
 from playmart.operators.shares import with_share
+from playmart.scratch import materialize
 from playmart.star.plays import latest_date
 
 _DAY_SECONDS = 86_400
@@ -146,7 +147,7 @@ def peak_concurrency(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """
     duration = F.col("duration")
     lengths = songs.where((duration > 0) & (duration <= _DAY_SECONDS)).select("song_id", duration)
-    spans = lookup(plays, lengths, ["song_id"], "inner").select(
+    spans = lookup(plays, LookupTable.of(lengths, ["song_id"]).hinted, ["song_id"], "inner").select(
         "start_time", F.timestamp_add("SECOND", F.ceil(duration), "start_time").alias("end_time")
     )
     steps = spans.selectExpr(
@@ -156,7 +157,7 @@ def peak_concurrency(plays: DataFrame, songs: DataFrame) -> DataFrame:
             CAST(to_date(end_time) AS TIMESTAMP_NTZ), date_diff(end_time, start_time), false
         ) AS (instant, step, is_start)"""
     )
-    instants = (
+    instants = materialize(
         steps.where(F.col("step") != 0)
         .groupBy("instant")
         .agg(F.sum("step").alias("step"), F.bool_or("is_start").alias("is_start"))

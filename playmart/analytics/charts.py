@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.instants import week_start
 from playmart.functions.values import has_text
-from playmart.operators.joins import lookup
+from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ranking import top, top_per_key
-from playmart.scratch import materialize
 
 _BASELINE_WEEKS = 4
 
@@ -18,15 +17,16 @@ def top_songs(plays: DataFrame, songs: DataFrame, artists: DataFrame, size: int
     Plays are counted first, so the costlier count of distinct listeners covers only the chart.
     """
     counts = plays.groupBy("song_id").agg(F.count("*").alias("plays"))
-    chart = materialize(top(counts.join(songs, "song_id"), [F.desc("plays"), "song_id"], size))
+    leaders = top(counts.join(songs, "song_id"), [F.desc("plays"), "song_id"], size)
+    chart = LookupTable.of(leaders, ["song_id"])
     audiences = (
-        lookup(plays, chart.select("song_id"), ["song_id"], "left_semi")
+        chart.matching(plays)
         .groupBy("song_id")
         .agg(F.count_distinct("user_id").alias("listeners"))
     )
     names = artists.select("artist_id", F.col("name").alias("artist_name"))
     return (
-        chart.join(audiences, "song_id")
+        chart.rows.join(audiences, "song_id")
         .join(names, "artist_id", "left")
         .select("position", "song_id", "title", "artist_name", "plays", "listeners")
     )

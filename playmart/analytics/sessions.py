@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.instants import HOUR_MS, from_epoch_ms, is_epoch_ms
 from playmart.functions.values import has_text, nan_to_null
-from playmart.operators.joins import lookup
+from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ordered import Sequences
 from playmart.operators.ranking import first_per_key
 from playmart.operators.shares import with_share
@@ -93,9 +93,10 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     for name, condition in steps.items():
         fitting = events.where(condition)
         if reached is not None:
-            fitting = lookup(fitting, reached, ["userid"], "inner").where("ts >= reached_at")
-        reached = materialize(fitting.groupBy("userid").agg(F.min("ts").alias("reached_at")))
-        step = reached.select("userid", from_epoch_ms(F.col("reached_at")).alias(name))
+            fitting = lookup(fitting, reached.hinted, ["userid"], "inner").where("ts >= reached_at")
+        earliest = fitting.groupBy("userid").agg(F.min("ts").alias("reached_at"))
+        reached = LookupTable.of(earliest, ["userid"])
+        step = reached.rows.select("userid", from_epoch_ms(F.col("reached_at")).alias(name))
         funnel = step if funnel is None else funnel.join(step, "userid", "left")
     return funnel
 

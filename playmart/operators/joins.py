@@ -64,6 +64,12 @@ class LookupTable:
         """The rows, marked for broadcast if their measured size allows it."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Keep the `rows` whose key is in the table, for a table that is usually small."""
+        if self.is_small:
+            return rows.join(self.hinted, self.keys, "left_semi")
+        return lookup(rows, self.rows, self.keys, "left_semi")
+
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to `rows`.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.folders import Folder
-from playmart.operators.joins import lookup, union_all
+from playmart.operators.joins import LookupTable, union_all
 from playmart.plans.batch import Batch, LoadReport, Rejection, first_rejection
 from playmart.schema import LOADED_FILES, LOG_FEED, SONG_FEED, Feed, Layout
 from playmart.scratch import measured, temporary_steps
@@ -77,7 +77,7 @@ class Delivery:
         if rows is None or self._file_counts["finished"] == 0:
             return rows
         files = self._files.where(F.col("feed") == feed.name).select("src_file")
-        return lookup(rows, files, ["src_file"], "left_semi")
+        return LookupTable.of(files, ["src_file"]).matching(rows)
 
     def _note_files(self, finished: bool) -> None:
         notes = self._files.withColumn("finished", F.lit(finished))

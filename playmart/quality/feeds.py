@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.instants import from_epoch_ms, is_epoch_ms
 from playmart.functions.json_text import field_types, shape
-from playmart.operators.joins import lookup
+from playmart.operators.joins import LookupTable
 from playmart.operators.ordered import Sequences
 from playmart.schema import LOG_FEED, POSITION, Feed
-from playmart.scratch import materialize
 from playmart.sources.json_tree import is_data_file, parse_lines
 
 _LINES_PER_SLICE_BITS = 16
@@ -52,13 +51,15 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     """Return the first copy of each event that was delivered more than once, and its count.
 
     Few events are repeats, so a count by an eight-byte hash first finds the rows that may be. Only
-    those are shuffled whole and compared field by field.
+    those are then compared field by field.
     """
     fields = list(LOG_FEED.columns)
     hashed = events.withColumn("digest", F.xxhash64(*fields))
-    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1)
     per_file = (
-        lookup(hashed, materialize(repeated), ["digest"], "left_semi")
+        LookupTable.of(repeated, ["digest"])
+        .add_to(hashed)
+        .where(F.isnotnull("count"))
         .groupBy(*fields, "src_file")
         .agg(F.min("src_seq").alias("src_seq"), F.count("*").alias("copies"))
     )

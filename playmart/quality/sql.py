@@ -147,13 +147,16 @@ WITH RECURSIVE pairs AS (
     SELECT artist_id, name FROM stored_artists
     UNION SELECT artist_id, artist_name FROM song_records WHERE artist_id IS NOT NULL
 ), links AS (
-    SELECT a.artist_id AS one, b.artist_id AS other
-    FROM pairs a JOIN pairs b USING (name) WHERE name <> ''
+    SELECT artist_id AS one, min(artist_id) OVER (PARTITION BY name) AS other
+    FROM pairs WHERE name <> ''
 ), reached AS (
-    SELECT artist_id, artist_id AS member FROM pairs
-    UNION SELECT artist_id, other FROM reached JOIN links ON member = one
+    SELECT artist_id AS origin, artist_id FROM pairs
+    UNION
+    SELECT origin, other
+    FROM reached JOIN (FROM links UNION SELECT other, one FROM links) ON artist_id = one
+    WHERE other > origin
 )
-SELECT artist_id, min(member) AS group_id, count(DISTINCT member) AS group_size
+SELECT artist_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY artist_id
 """
 

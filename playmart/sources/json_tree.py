@@ -25,11 +25,8 @@ def is_data_file(path: Column) -> Column:
 
 def _source_path(spark: SparkSession, root: str) -> Column:
     """The path below `root` of the file that a scanned row comes from."""
-    folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(f"No input at {root}")
     # File paths are URIs. Cutting one at a fixed byte costs little, which counts for every line.
-    root_bytes = len(folder.uri().rstrip("/").encode())
+    root_bytes = len(Folder(spark, root).uri().rstrip("/").encode())
     uri = F.col("_metadata.file_path")
     below = F.substr(uri.cast("binary"), F.lit(root_bytes + 2)).cast("string")
     decoded = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
@@ -58,22 +55,14 @@ def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     ).where(is_data_file(F.col("src_file")))
 
 
-def _scan_lines(
-    spark: SparkSession, root: str, skip: DataFrame | None = None, folder: str = ""
-) -> DataFrame:
-    """Scan a tree, without opening the files in `skip` that precede all others in time or path.
+def _scan_text(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    if not (Folder(spark, root) / folder).exists():
+        raise FileNotFoundError(f"No input at {root}/{folder}")
+    return spark.read.options(**TREE_OPTIONS).format("text").load(f"{root}/{folder}")
 
-    That is nearly all of them when files only ever get added, so a daily load does not read the
-    history again.
-    """
-    path = _source_path(spark, root)
-    text = spark.read.options(**TREE_OPTIONS).format("text").load(f"{root}/{folder}")
-    if skip is not None:
-        wanted = list_files(spark, root, folder).join(skip, "src_file", "left_anti")
-        first, oldest = wanted.agg(F.min("src_file"), F.min(F.unix_micros("modified"))).first()
-        modified = F.unix_micros("_metadata.file_modification_time")
-        text = text.where((path >= F.lit(first)) & (modified >= F.lit(oldest)))
-    return data_lines(text, root)
+
+def _scan_lines(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    return data_lines(_scan_text(spark, root, folder), root)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -124,13 +113,29 @@ def read_feed(
     Files whose `src_file` is in `skip` are left out. With a `folder` below the root, only that part
     of the tree is listed and read.
     """
-    lines = _with_scan_order(_scan_lines(spark, root, skip, folder))
-    if skip is not None:
-        lines = lookup(lines, skip.select("src_file"), ["src_file"], "left_anti")
+    if skip is None:
+        lines = _with_scan_order(_scan_lines(spark, root, folder))
+    else:
+        lines = _lines_except(spark, root, folder, skip)
     unreadable_text = F.when(F.isnotnull("fault"), F.col("raw_line"))
     return _with_line_numbers(parse_lines(lines, feed).withColumn("raw_line", unreadable_text))
 
 
+def _lines_except(spark: SparkSession, root: str, folder: str, skip: DataFrame) -> DataFrame:
+    """Scan a tree, without opening the files in `skip` that precede all others in time or path.
+
+    That is nearly all of them when files only ever get added, so a daily load does not read the
+    history again.
+    """
+    text = _scan_text(spark, root, folder)
+    others = list_files(spark, root, folder).join(skip, "src_file", "left_anti")
+    wanted = LookupTable.of(others, ["src_file"])
+    first, oldest = wanted.rows.agg(F.min("src_file"), F.min(F.unix_micros("modified"))).first()
+    modified = F.unix_micros("_metadata.file_modification_time")
+    text = text.where((_source_path(spark, root) >= F.lit(first)) & (modified >= F.lit(oldest)))
+    return wanted.matching(_with_scan_order(data_lines(text, root)))
+
+
 def _with_scan_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_scanned", F.monotonically_increasing_id())
 

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from playmart.folders import Folder
 from playmart.functions.instants import HOUR_MS, MINUTE_MS, from_epoch_ms, is_epoch_ms
 from playmart.functions.values import has_text, is_positive_finite
-from playmart.operators.joins import lookup
+from playmart.operators.joins import LookupTable
 from playmart.operators.ranking import top_per_key
 from playmart.operators.runs import merge_spans
 from playmart.star.matching import LOOKUP_KEY, lookup_catalog, song_index
 from playmart.star.plays import is_play
 from playmart.streaming.journal import MicroBatch, for_each_batch
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _DatedTable:
@@ -41,16 +43,21 @@ class _DatedTable:
         writer = by_date.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy="play_date")
 
-    def absorb(self, batch: MicroBatch, combine: Callable[[DataFrame], DataFrame]) -> Column:
+    def absorb(
+        self, batch: MicroBatch, combine: _Step, prepare: _Step = lambda rows: rows
+    ) -> Column:
         """Combine a batch with the rows of its dates, and return the condition for those dates.
 
-        On a retry some of the dates may already hold the batch, so they are rebuilt from its
-        history.
+        `prepare` gives the stream's rows the table's columns. On a retry some of the dates may
+        already hold the batch, so they are rebuilt from the stream's history instead.
         """
         dates = batch.rows.agg(F.collect_set("play_date")).first()[0]
         touched = F.col("play_date").isin(dates)
-        parts = batch.history if batch.retry else self.read().unionByName(batch.rows)
-        self.replace_dates(combine(parts.where(touched)))
+        if batch.retry:
+            parts = prepare(batch.history.where(touched))
+        else:
+            parts = self.read().where(touched).unionByName(prepare(batch.rows))
+        self.replace_dates(combine(parts))
         return touched
 
 
@@ -112,22 +119,24 @@ class DailyTopSongs:
         """Count the plays of a stream that match the catalog as it is at the start of this call."""
         plays = _dated_plays(events).select("play_date", *LOOKUP_KEY)
         index = song_index(lookup_catalog(songs, artists))
-        matched = lookup(plays, index.hinted, LOOKUP_KEY, "inner").select(
-            "play_date", "song_id", F.col("song").alias("title"), _one().alias("plays")
-        )
-        for_each_batch(matched, self._state.path, self._apply, interval)
+        for_each_batch(plays, self._state.path, lambda batch: self._apply(batch, index), interval)
 
     def read(self) -> DataFrame:
         """Return `play_date`, `position`, `song_id`, `title` and `plays`."""
         return self._chart.read().select("play_date", "position", "song_id", "title", "plays")
 
-    def _apply(self, batch: MicroBatch) -> None:
-        plays = F.sum("plays").alias("plays")
-        touched = self._counts.absorb(
-            batch, lambda rows: rows.groupBy("play_date", "song_id", "title").agg(plays)
-        )
-        counts = self._counts.read().where(touched)
-        order = [F.desc("plays"), "song_id"]
+    def _apply(self, batch: MicroBatch, index: LookupTable) -> None:
+        def count_and_match(plays: DataFrame) -> DataFrame:
+            counts = plays.groupBy("play_date", *LOOKUP_KEY).agg(F.count("*").alias("plays"))
+            matched = counts.join(index.hinted, index.keys)
+            return matched.select("play_date", "song_id", F.col("song").alias("title"), "plays")
+
+        def add_up(counts: DataFrame) -> DataFrame:
+            songs = counts.groupBy("play_date", "song_id", "title")
+            return songs.agg(F.sum("plays").alias("plays"))
+
+        touched = self._counts.absorb(batch, add_up, count_and_match)
+        counts, order = self._counts.read().where(touched), [F.desc("plays"), "song_id"]
         self._chart.replace_dates(top_per_key(counts, ["play_date"], order, self._size))
 
 
