@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from playmart import commands
@@ -15,8 +16,18 @@ from playmart.scratch import clean_up
 from playmart.session import build_session
 from playmart.sources.datasets import MissingInput
 from playmart.sources.jdbc import ExportError
+from playmart.sources.warehouse import UnusableName
 
-_REFUSALS = (commands.CheckFailed, ExportError, FileNotFoundError, LoadError, MissingInput)
+# Faults of the input or the arguments, which need a message rather than a traceback.
+_REFUSALS = (
+    AnalysisException,
+    commands.CheckFailed,
+    ExportError,
+    FileNotFoundError,
+    LoadError,
+    MissingInput,
+    UnusableName,
+)
 
 
 def month(text: str) -> date:
@@ -124,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 0 on success, 1 if data was refused."""
+    """Run one command and return the exit status: 0 on success, 1 if it was refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)

@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> "Folder":
+        """The folder that holds this one."""
+        return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def locate(self) -> tuple[JavaObject, JavaObject]:
         """Return Hadoop's file system and path objects."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

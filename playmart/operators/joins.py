@@ -14,8 +14,7 @@ from playmart.scratch import measured
 BROADCAST_BYTES = "spark.playmart.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot from one in this many rows on, so there are never more hot keys than this.
-_HOT_KEYS = 100_000
+# The share of the rows from which their hot keys are estimated.
 _HOT_KEY_SAMPLE = 0.01
 
 
@@ -46,18 +45,24 @@ class LookupTable:
     """A table with one row per key, measured so that joining it moves as few rows as possible.
 
     Use it where the other side is too large to shuffle lightly, as the plays are.
+
+    Attributes:
+        is_small: Whether the whole table is within the limit for a broadcast.
+        affordable_rows: How many rows of average size are well within that limit.
     """
 
     rows: DataFrame
     keys: list[str]
     is_small: bool
+    affordable_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "LookupTable":
         """Write flat `rows` to the scratch space, adding up their size on the way."""
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-        rows, found = measured(rows, size=F.sum(_row_bytes(rows)))
-        return cls(rows, list(keys), (found["size"] or 0) <= limit)
+        rows, size = measured(rows, total=F.sum(_row_bytes(rows)), mean=F.avg(_row_bytes(rows)))
+        affordable_rows = int(limit / 2 / (size["mean"] or 1))
+        return cls(rows, list(keys), (size["total"] or 0) <= limit, affordable_rows)
 
     @property
     def hinted(self) -> DataFrame:
@@ -78,8 +83,8 @@ class LookupTable:
         """
         if self.is_small:
             return rows.join(self.hinted, self.keys, "left")
-        hot = self._hot_entries(rows)
-        if not hot.is_small:
+        hot = self._hot_entries(rows) if self.affordable_rows else None
+        if hot is None or not hot.is_small:
             return lookup(rows, self.rows, self.keys)
         marked = hot.add_to(rows)
         settled = reduce(or_, map(F.isnull, self.keys), F.isnotnull("_sampled"))
@@ -87,12 +92,15 @@ class LookupTable:
         return marked.where(settled).drop("_sampled").unionByName(others)
 
     def _hot_entries(self, rows: DataFrame) -> "LookupTable":
-        """Find the hot keys in a sample. It decides which way a row goes, never what it gets."""
+        """Return the entries for the keys that have one in `affordable_rows` of the rows, or more.
+
+        A sample finds them. It decides only which way a row goes, never what the row gets.
+        """
         sample = rows.select(*self.keys).sample(_HOT_KEY_SAMPLE, seed=1)
         counts, found = measured(
             sample.groupBy(*self.keys).agg(F.count("*").alias("_sampled")), total=F.sum("_sampled")
         )
-        hot = counts.where(F.col("_sampled") > max(1, (found["total"] or 0) / _HOT_KEYS))
+        hot = counts.where(F.col("_sampled") * self.affordable_rows >= (found["total"] or 0))
         return LookupTable.of(hot.join(self.rows, self.keys, "left"), self.keys)
 
 

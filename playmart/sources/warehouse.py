@@ -23,6 +23,10 @@ from playmart.sources.tables import StoredTable, catalog_location, sql_literal
 _READY = "_READY"
 
 
+class UnusableName(ValueError):
+    """A database name is malformed, or belongs to a database elsewhere."""
+
+
 class Warehouse:
     """The five star tables, and the quarantine and record of loaded files once loads need them.
 
@@ -136,7 +140,11 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Return the folders of replaced rows, which can go once no query reads them any more."""
-        return [path for table in sorted(self._attached) for path in self.table(table).superseded()]
+        homes = _all_generations(self.home.parent)
+        paths = [home.path for home in homes[: homes.index(self.home)]]
+        for table in sorted(self._attached):
+            paths += self.table(table).superseded()
+        return paths
 
     def describe(self) -> DataFrame:
         """Return one row per column of each table in the database, with the table's row count."""
@@ -161,12 +169,12 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
         found = catalog_location(self.spark, f"DATABASE `{self.name}`")
         if found != self.home:
-            raise ValueError(f"Database {self.name} already exists at {found.path}")
+            raise UnusableName(f"Database {self.name} already exists at {found.path}")
 
 
 def _generations(spark: SparkSession, name: str, location: str) -> Folder:
     if not re.fullmatch(r"[a-z0-9_]+", name):
-        raise ValueError(f"Use only lower-case letters, digits and _ in a database name: {name!r}")
+        raise UnusableName(f"Use lower-case letters, digits and _ in a database name: {name!r}")
     return Folder(spark, str(location)).absolute() / name
 
 
@@ -175,9 +183,13 @@ def _generation_numbers(generations: Folder) -> list[int]:
     return sorted(int(match[1]) for match in found if match)
 
 
+def _all_generations(generations: Folder) -> list[Folder]:
+    return [generations / f"generation-{number}" for number in _generation_numbers(generations)]
+
+
 def _latest_generation(generations: Folder) -> Folder | None:
-    homes = [generations / f"generation-{number}" for number in _generation_numbers(generations)]
-    return next((home for home in reversed(homes) if (home / _READY).exists()), None)
+    newest_first = reversed(_all_generations(generations))
+    return next((home for home in newest_first if (home / _READY).exists()), None)
 
 
 def _start_generation(generations: Folder, layout: Layout) -> Folder:

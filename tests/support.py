@@ -194,6 +194,6 @@ def settings(spark, changes):
 # Makes small inputs take the paths of large ones: shuffled joins and many partitions.
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    BROADCAST_BYTES: "500",
+    BROADCAST_BYTES: "1500",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -69,6 +69,14 @@ def test_reset_empties_the_database_and_touches_nothing_else(spark, tmp_path):
     assert (tmp_path / "input.json").exists()
 
 
+def test_a_generation_unknown_to_the_catalog_is_kept_and_listed(spark, tmp_path):
+    name = unique_name("test")
+    earlier = tmp_path / name / "generation-9"
+    earlier.mkdir(parents=True)
+    warehouse = Warehouse.reset(spark, name, str(tmp_path))
+    assert earlier.exists() and warehouse.superseded() == [f"file:{earlier}"]
+
+
 def test_tables_can_be_created_only_after_they_are_dropped(spark, warehouse):
     warehouse.append("users", users(spark, 1))
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
