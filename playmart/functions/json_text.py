@@ -32,7 +32,7 @@ _JSON_TYPES = {
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) == ""
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
 def _enclosed(line: Column, element_type: str) -> Column:

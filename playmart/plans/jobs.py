@@ -65,7 +65,7 @@ def load_restart_after_stop(spark: SparkSession, data: Dataset, batches: int = 3
     """Rehearse recovery from a stop, and return how many facts each log file left behind.
 
     The log is loaded in batches, of which the second is written but never recorded. A new handle
-    on the warehouse then restarts the load from what is stored, and runs it once more for nothing.
+    on the warehouse is then offered the whole log twice, and takes only the unrecorded files, once.
     """
     events = read_table(spark, data, "log_events")
     name, location = new_database(spark)
@@ -78,8 +78,8 @@ def load_restart_after_stop(spark: SparkSession, data: Dataset, batches: int = 3
         load.Delivery(stopped, events=begun[-1]).write()
 
     restarted = Warehouse.open(spark, name, location)
-    load.load_in_batches(restarted, events, max(batches - 1, 1))
-    load.load_in_batches(restarted, events, batches)
+    load.load(restarted, events=events)
+    load.load(restarted, events=events)
     files = load.loaded_files(restarted, LOG_FEED).withColumnRenamed("row_count", "event_count")
     return _with_stored_facts(files, restarted)
 

@@ -19,8 +19,6 @@ _STARTUP_SETTINGS = {
 }
 _RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Where every partition of a dimension is this small, the facts are joined without a sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task writes to a few months at once instead of sorting its rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.useIdInClassName": "false",

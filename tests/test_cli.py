@@ -1,6 +1,7 @@
 """The command line, from JSON files to reports."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -90,8 +91,10 @@ def test_a_job_takes_parameters_and_a_folder_of_tables(spark, awkward_data, caps
     assert "no parameter year" in capsys.readouterr().err
 
 
-def test_help_describes_every_job(capsys):
+def test_the_help_and_the_guide_describe_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     text = capsys.readouterr().out
     assert all(f"{name}: " in text for name in JOBS)
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(JOBS)
