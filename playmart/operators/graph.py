@@ -78,14 +78,11 @@ def page_rank(
 
     base = 1 / node_count
     inflows = nodes.limit(0).withColumn("inflow", F.lit(0.0))
+    part, inflow = F.col("part"), F.coalesce("inflow", F.lit(0.0))
     for _ in range(iterations):
-        flows = _with_scores(links, base, inflows).groupBy(F.col("target").alias("node"))
-        inflow = (damping * F.sum(F.col("part") * F.col("score"))).alias("inflow")
-        inflows, sums = measured(flows.agg(inflow), passed=F.sum("inflow"))
+        # With `base` outside the sums, every iteration runs the same compiled code on the links.
+        received = damping * (base * F.sum(part) + F.sum(part * inflow))
+        flows = lookup(links, inflows, ["node"]).groupBy(F.col("target").alias("node"))
+        inflows, sums = measured(flows.agg(received.alias("inflow")), passed=F.sum("inflow"))
         base = (1 - (sums["passed"] or 0.0)) / node_count
-    return _with_scores(nodes, base, inflows).select("node", "score")
-
-
-def _with_scores(rows: DataFrame, base: float, inflows: DataFrame) -> DataFrame:
-    score = base + F.coalesce("inflow", F.lit(0.0))
-    return lookup(rows, inflows, ["node"]).withColumn("score", score)
+    return lookup(nodes, inflows, ["node"]).select("node", (base + inflow).alias("score"))

@@ -86,7 +86,9 @@ def rows_to_insert(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Return the incoming rows that collide on no unique key with a stored or inserted row."""
-    return keep_first(materialize(without_taken_keys(incoming, stored, keys)), keys, order)
+    if not stored.isEmpty():
+        incoming = materialize(without_taken_keys(incoming, stored, keys))
+    return keep_first(incoming, keys, order)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, update: Sequence[str]) -> DataFrame:

@@ -30,9 +30,10 @@ def rematch_facts(warehouse: Warehouse, events: DataFrame, records: DataFrame) -
     """
     arrived = first_per_key(as_catalog(valid_records(records), *POSITION), LOOKUP_KEY, POSITION)
     matched = LookupTable.of(arrived.drop(*POSITION), LOOKUP_KEY).add_to(valid_plays(events))
-    found = matched.where(is_resolved()).select(*POSITION, *SONG_IDS, fact_id().alias("id"))
-    unresolved = warehouse.read("songplays").where(~is_resolved()).select("id", "start_time")
-    fills, months = with_months(found.join(unresolved, "id"))
+    found = matched.where(is_resolved()).select(*POSITION, *SONG_IDS, "start_time")
+    found, played_months = with_months(found)
+    unresolved = warehouse.read("songplays", played_months).where(~is_resolved())
+    fills, months = with_months(found.withColumn("id", fact_id()).join(unresolved, "id", "semi"))
 
     facts = warehouse.read("songplays", months)
     filled = (
