@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.scratch import measured
+from playmart.session import smallest_heap
 
 # The session setting for the most bytes, uncompressed, that a `LookupTable` may broadcast.
 BROADCAST_BYTES = "spark.playmart.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# Where it is not set, the limit is this share of the smallest heap, up to a fixed size.
+_HEAP_SHARE = 1 / 32
+_LARGEST_DEFAULT_BYTES = 256 * 2**20
 
 # The share of the rows from which their hot keys are estimated.
 _HOT_KEY_SAMPLE = 0.01
@@ -59,7 +62,7 @@ class LookupTable:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "LookupTable":
         """Write flat `rows` to the scratch space, adding up their size on the way."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+        limit = _broadcast_limit(rows.sparkSession)
         rows, size = measured(rows, total=F.sum(_row_bytes(rows)), mean=F.avg(_row_bytes(rows)))
         affordable_rows = int(limit / 2 / (size["mean"] or 1))
         return cls(rows, list(keys), (size["total"] or 0) <= limit, affordable_rows)
@@ -104,6 +107,12 @@ class LookupTable:
         return LookupTable.of(hot.join(self.rows, self.keys, "left"), self.keys)
 
 
+def _broadcast_limit(spark: SparkSession) -> float:
+    if configured := spark.conf.get(BROADCAST_BYTES, None):
+        return int(configured)
+    return min(smallest_heap(spark) * _HEAP_SHARE, _LARGEST_DEFAULT_BYTES)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """A row's size in a join's hash table: a word for each value, its text, and some overhead."""
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.operators.merge import upsert
-from playmart.schema import POSITION, USERS
+from playmart.schema import POSITION
 from playmart.scratch import materialize
 from playmart.sources.warehouse import Warehouse
 from playmart.star.catalog import new_rows, screen_records, valid_records
 from playmart.star.plays import new_time_rows, valid_plays, with_months
 from playmart.star.screening import accepted
-from playmart.star.users import user_rows
+from playmart.star.users import merged_users
 
 _TAKEN = {"song_id": "id_taken", "title": "title_taken"}
 
@@ -70,7 +69,6 @@ def upsert_users(warehouse: Warehouse, plays: DataFrame) -> DataFrame:
 
     Returns all users with the `action` taken. The table switches to the new rows in one step.
     """
-    incoming = user_rows(plays)
-    merged = materialize(upsert(warehouse.read("users"), incoming, USERS.key, USERS.updatable))
+    merged = materialize(merged_users(warehouse.read("users"), plays))
     warehouse.table("users").replace(merged)
     return merged

@@ -58,6 +58,13 @@ def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def smallest_heap(spark: SparkSession) -> int:
+    """Return the bytes of memory that each of the application's JVMs has at least."""
+    own = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    executors = spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") * 2**20
+    return own if spark._jsc.isLocal() else min(own, executors)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results in the order given.
 

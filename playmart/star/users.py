@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.instants import from_epoch_ms, is_epoch_ms
 from playmart.functions.values import has_text
+from playmart.operators.merge import upsert
 from playmart.operators.ranking import first_per_key
 from playmart.operators.runs import runs
 from playmart.schema import POSITION, USERS
@@ -34,6 +35,11 @@ def user_rows(plays: DataFrame) -> DataFrame:
     return users.select("user_id", "person.*", "level")
 
 
+def merged_users(stored: DataFrame, plays: DataFrame) -> DataFrame:
+    """Return all users once valid plays have been loaded, with the `action` taken for each."""
+    return upsert(stored, user_rows(plays), USERS.key, USERS.updatable)
+
+
 def stale_levels(plays: DataFrame) -> DataFrame:
     """Return the users whose loaded level is not the level of their latest valid play."""
     levels = plays.groupBy("user_id").agg(

@@ -8,10 +8,10 @@ any other.
 from pyspark.sql import DataFrame
 
 from playmart.plans.batch import Batch
-from playmart.plans.merges import upsert_users
 from playmart.schema import POSITION, USERS
 from playmart.sources.warehouse import Warehouse
 from playmart.star.plays import may_be_play, valid_plays
+from playmart.star.users import merged_users
 from playmart.streaming.journal import MicroBatch, for_each_batch
 
 
@@ -48,5 +48,10 @@ def load_users(
     events: DataFrame, warehouse: Warehouse, state_dir: str, interval: str | None = None
 ) -> None:
     """Keep only the user dimension current. Repeating an upsert is harmless, so retries are too."""
+    users = warehouse.table(USERS.name)
+
+    def apply(arrived: MicroBatch) -> None:
+        users.replace(merged_users(users.read(), arrived.rows))
+
     changes = valid_plays(events).select(*POSITION, *USERS.columns)
-    for_each_batch(changes, state_dir, lambda batch: upsert_users(warehouse, batch.rows), interval)
+    for_each_batch(changes, state_dir, apply, interval)
