@@ -10,7 +10,7 @@ from playmart.jobs import JOBS
 from playmart.schema import LOG_FEED, SONG_FEED
 from playmart.scratch import unique_name
 from playmart.sources.jdbc import Database
-from tests.support import events, tree_of
+from tests.support import events, rows_of, tree_of
 
 
 @pytest.fixture
@@ -44,6 +44,12 @@ def test_from_files_to_reports(spark, playmart, roots, tmp_path):
     assert spark.table(table).count() == facts > 0
     assert f"'songplays': {facts}" in playmart("export", "--url", Database.embedded(spark).url)[1]
 
+    december = ["--to", tmp_path / "december", "--table", f"{table}_12", "--months", "2020-12"]
+    assert playmart("publish", *december)[0] == 0
+    assert rows_of(spark.table(f"{table}_12")) == rows_of(spark.table(table).where("month = 12"))
+    status, output = playmart("live", "chart", *roots[2:], "--state", tmp_path / "chart")
+    assert status == 0 and "position" in output and "|202" in output
+
     assert "listeners" in playmart("run", "top_songs")[1]
     assert "matched" in playmart("run", "unmatched_play_reasons", *roots)[1]
     assert "json_type" in playmart("run", "json_field_drift", *roots)[1]
@@ -75,6 +81,12 @@ def test_refused_data_and_failed_checks_give_status_one(playmart, roots):
     assert status == 1 and output == "playmart: log_events needs the root of the log files\n"
 
 
+def test_a_mistake_in_a_query_is_reported_without_a_traceback(playmart):
+    assert playmart("reset")[0] == 0
+    status, output = playmart("sql", "SELECT nothing FROM users")
+    assert status == 1 and output.startswith("playmart: [UNRESOLVED_COLUMN")
+
+
 def test_streaming_from_an_inbox(spark, playmart, tmp_path):
     events(spark, {"lastname": "Streamed"}).write.parquet(str(tmp_path / "inbox"))
     folders = ["--inbox", tmp_path / "inbox", "--state", tmp_path / "state"]
