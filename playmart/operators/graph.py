@@ -1,32 +1,28 @@
 """Graph algorithms on edge tables."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.scratch import counted, materialize, measured
 
-# A graph that has been contracted to this many edges is finished in one task.
-LOCAL_EDGES = 500_000
-
 
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Return each `node` of the undirected edges (`a`, `b`) with the `label` of its component.
 
-    The label is one of the component's nodes. In each pass every node joins the neighbour with the
-    lowest hash, and the groups become the nodes of a smaller graph (Bögeholz, Brand and Todor, ICDE
-    2020). A constant share of the nodes goes each time, so a long chain needs few passes.
+    The label is one of the component's nodes. In each pass every node joins one of its neighbours,
+    and the groups become the nodes of a smaller graph, until no edge is left (Bögeholz, Brand and
+    Todor, ICDE 2020). The neighbour with the most edges is preferred, so a star goes in one pass.
+    A hash decides between equals, so a long chain loses a constant share of its nodes each time.
     """
-    return _contract(edges, local_edges, depth=0)
+    return _contract(edges, depth=0)
 
 
-def _contract(edges: DataFrame, local_edges: int, depth: int) -> DataFrame:
+def _contract(edges: DataFrame, depth: int) -> DataFrame:
     around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    priority = F.struct(F.xxhash64(F.lit(depth), "neighbour"), "neighbour")
-    groups = materialize(around.groupBy("node").agg(F.min_by("neighbour", priority).alias("label")))
+    around = lookup(around, around.groupBy("neighbour").count(), ["neighbour"])
+    priority = F.struct("count", F.xxhash64(F.lit(depth), "neighbour"), "neighbour")
+    groups = materialize(around.groupBy("node").agg(F.max_by("neighbour", priority).alias("label")))
     for end in ("a", "b"):
         labelled = lookup(edges, groups.withColumnRenamed("node", end), [end])
         edges = labelled.drop(end).withColumnRenamed("label", end)
@@ -34,32 +30,10 @@ def _contract(edges: DataFrame, local_edges: int, depth: int) -> DataFrame:
     smaller, size = counted(between.where(F.col("a") != F.col("b")).distinct())
     if size == 0:
         return groups
-    above = _contract(smaller, local_edges, depth + 1) if size > local_edges else _unite(smaller)
-    merged = lookup(groups, above.toDF("label", "upper_label"), ["label"])
+    merged = lookup(groups, _contract(smaller, depth + 1).toDF("label", "upper_label"), ["label"])
     return merged.select("node", F.coalesce("upper_label", "label").alias("label"))
 
 
-def _unite(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if parents:
-            columns = (list(parents), [root(node) for node in parents])
-            yield pa.record_batch([pa.array(c, node_type) for c in columns], ["a", "b"])
-
-    return materialize(edges.coalesce(1).mapInArrow(union_find, edges.schema))
-
-
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

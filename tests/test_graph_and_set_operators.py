@@ -98,12 +98,11 @@ def test_within_one_edit_finds_the_nearest_entry(spark):
     assert rows_of(found) == sorted(match for match in nearest if match[1] <= 1)
 
 
-@pytest.mark.parametrize("local_edges", [100_000, 0])
-def test_components_of_a_chain_a_star_and_a_loop(spark, local_edges):
+def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(node, node + 1) for node in range(60)]
     star = [(100, leaf) for leaf in range(101, 300)]
     edges = spark.createDataFrame([*chain, *star, (500, 500), (1, 0)], "a int, b int")
-    found = groups_of(connected_components(edges, local_edges))
+    found = groups_of(connected_components(edges))
     assert found == [list(range(61)), list(range(100, 300)), [500]]
 
 
