@@ -54,6 +54,11 @@ class Folder:
         file_system, path = self.locate()
         file_system.delete(path, True)
 
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends. Only for folders that this run made."""
+        file_system, path = self.locate()
+        file_system.deleteOnExit(path)
+
     def absolute(self) -> "Folder":
         """Return the same folder with a scheme and an absolute path."""
         file_system, path = self.locate()

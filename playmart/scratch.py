@@ -4,9 +4,6 @@ Lineage is cut by writing Parquet there. The rows then survive the loss of any e
 reads prune columns, and Spark knows the real size when it decides whether to broadcast them.
 """
 
-import atexit
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,21 +20,17 @@ _databases: list[str] = []
 _temporary_folder: ContextVar[Folder | None] = ContextVar("temporary_folder", default=None)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _run_folder(spark: SparkSession) -> Folder:
+    """This run's folder. A local session that names no checkpoint folder uses its warehouse."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return Folder(spark, root) / _RUN_NAME
+    if not spark._jsc.isLocal():
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    temporary = tempfile.mkdtemp(prefix="playmart-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
-
-
-def _run_folder(spark: SparkSession) -> Folder:
-    return Folder(spark, _shared_root(spark)) / _RUN_NAME
+    folder = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / _RUN_NAME
+    if not folder.exists():
+        folder.create().remove_at_exit()
+    return folder
 
 
 def unique_name(label: str) -> str:
