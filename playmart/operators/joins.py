@@ -61,7 +61,7 @@ class LookupTable:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "LookupTable":
-        """Write flat `rows` to the scratch space, adding up their size on the way."""
+        """Write `rows` to the scratch space, adding up their size on the way."""
         limit = _broadcast_limit(rows.sparkSession)
         rows, size = measured(rows, total=F.sum(_row_bytes(rows)), mean=F.avg(_row_bytes(rows)))
         affordable_rows = int(limit / 2 / (size["mean"] or 1))
@@ -74,9 +74,11 @@ class LookupTable:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """Keep the `rows` whose key is in the table, for a table that is usually small."""
-        if self.is_small:
-            return rows.join(self.hinted, self.keys, "left_semi")
-        return lookup(rows, self.rows, self.keys, "left_semi")
+        return self._joined(rows, "left_semi")
+
+    def paired_with(self, rows: DataFrame) -> DataFrame:
+        """Inner-join the table to `rows`. For this alone, it may have several rows per key."""
+        return self._joined(rows, "inner")
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to `rows`.
@@ -94,6 +96,11 @@ class LookupTable:
         others = lookup(marked.where(~settled).select(*rows.columns), self.rows, self.keys)
         return marked.where(settled).drop("_sampled").unionByName(others)
 
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.is_small:
+            return rows.join(self.hinted, self.keys, how)
+        return lookup(rows, self.rows, self.keys, how)
+
     def _hot_entries(self, rows: DataFrame) -> "LookupTable":
         """Return the entries for the keys that have one in `affordable_rows` of the rows, or more.
 
@@ -116,7 +123,8 @@ def _broadcast_limit(spark: SparkSession) -> float:
 def _row_bytes(rows: DataFrame) -> Column:
     """A row's size in a join's hash table: a word for each value, its text, and some overhead."""
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + 8 * (len(rows.columns) + 4)
+    nested = [F.to_json(name) for name, data_type in rows.dtypes if data_type.endswith(">")]
+    return F.octet_length(F.concat_ws("", *texts, *nested)) + 8 * (len(rows.columns) + 4)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -124,9 +132,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Left alone, Spark sizes tasks by their input, and would give a few of them all the work.
     """
-    spark = rows.sparkSession
+    return rows.repartition(task_count(rows.sparkSession))
+
+
+def task_count(spark: SparkSession) -> int:
+    """Return how many tasks a step needs to keep the whole cluster busy."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
