@@ -28,6 +28,10 @@ _WEIGHTS = 1 + 3 * MEASURES + WORD_BUCKETS
 # Margins are counted in as many bins as there are weights, so all sums fit into one matrix.
 _MARGIN_CUTS = np.linspace(-12, 12, _WEIGHTS - 1)
 _LEAST_SPREAD = 0.02
+# A model favours the documents that it was told to trust, and those would make π look too low. So
+# π is estimated on witnesses: trusted documents that the model sees only as part of the corpus.
+_UNLABELLED, _TRUSTED, _WITNESS = range(3)
+_ONE_WITNESS_IN = 3
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,8 @@ class QualityModel:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Return a number from 0 to 1 for each row of features; higher is better."""
-        return _sigmoid((self.inputs(features) * self.weights).sum(axis=1))
+        terms = np.multiply(self.inputs(features), self.weights, order="C")
+        return _sigmoid(terms.sum(axis=1))
 
 
 def fit_quality(
@@ -61,7 +66,7 @@ def fit_quality(
     trusted: DataFrame,
     prior: float | None = None,
     steps: int = 10,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
 ) -> QualityModel:
     """Learn from all of `docs`, of which those with a `doc_id` in `trusted` are known to be good.
 
@@ -74,8 +79,10 @@ def fit_quality(
         per_text(lambda texts: arrays.binary_rows(_features(texts)), "binary").alias("features"),
     )
     known = trusted.select(F.col("doc_id").cast("long")).distinct().withColumn("known", F.lit(1))
+    is_witness = F.lit(prior is None) & (F.pmod(F.xxhash64("features"), _ONE_WITNESS_IN) == 0)
+    role = F.when(F.isnull("known"), _UNLABELLED).when(is_witness, _WITNESS).otherwise(_TRUSTED)
     marked = lookup(examples, known, ["doc_id"])
-    examples = materialize(marked.select("features", F.isnotnull("known").alias("trusted")))
+    examples = materialize(marked.select("features", role.alias("role")))
 
     count, centre, spread = _trusted_measures(examples)
     model = QualityModel(centre, spread, np.zeros(_WEIGHTS), prior or 0.5)
@@ -102,7 +109,7 @@ def _features(texts: Texts) -> np.ndarray:
 
 def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     features = arrays.matrix_of(batch["features"], np.float16, MEASURES + WORD_BUCKETS)
-    return features.astype(float), batch["trusted"].to_numpy(zero_copy_only=False)
+    return features.astype(float), batch["role"].to_numpy()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -111,8 +118,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def _trusted_measures(examples: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
     def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
-        features, trusted = _read(batch)
-        sums += [(features[trusted, :MEASURES] ** power).sum(axis=0) for power in range(3)]
+        features, roles = _read(batch)
+        measures = features[roles != _UNLABELLED, :MEASURES]
+        sums += [(measures**power).sum(axis=0) for power in range(3)]
 
     sums = sum_over_rows(examples, add, (3, MEASURES))
     mean, square = sums[1:] / max(sums[0, 0], 1)
@@ -121,7 +129,7 @@ def _trusted_measures(examples: DataFrame) -> tuple[float, np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class _Side:
-    """How a model does on the trusted documents, or on the corpus.
+    """How a model does on the trusted documents, on the witnesses, or on the corpus.
 
     Attributes:
         score, gradient: The mean score, and its gradient by the weights.
@@ -145,26 +153,30 @@ class _Sums:
     """All that a training step needs to know of the examples."""
 
     trusted: _Side
+    witnesses: _Side
     corpus: _Side
     curvature: np.ndarray
 
     @classmethod
     def of(cls, examples: DataFrame, model: QualityModel) -> "_Sums":
         def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
-            features, trusted = _read(batch)
+            features, roles = _read(batch)
             inputs = model.inputs(features)
             margins = inputs @ model.weights
             scores, bins = _sigmoid(margins), np.searchsorted(_MARGIN_CUTS, margins)
             gradients = inputs * (scores * (1 - scores))[:, None]
-            for side, chosen in ((sums[:3], trusted), (sums[3:6], slice(None))):
+            members = (roles == _TRUSTED, roles == _WITNESS, slice(None))
+            for side, chosen in zip(np.split(sums[:9], 3), members):
                 side[0] += np.bincount(bins[chosen], minlength=_WEIGHTS)
                 side[1] += np.bincount(bins[chosen], scores[chosen], _WEIGHTS)
                 side[2] += gradients[chosen].sum(axis=0)
-            sums[6:] += gradients.T @ inputs
+            sums[9:] += gradients.T @ inputs
 
-        sums = sum_over_rows(examples, add, (6 + _WEIGHTS, _WEIGHTS))
-        corpus = _Side.of(sums[3:6])
-        return cls(_Side.of(sums[:3]), corpus, sums[6:] / corpus.count)
+        sums = sum_over_rows(examples, add, (9 + _WEIGHTS, _WEIGHTS))
+        trusted, witnesses, corpus = np.split(sums[:9], 3)
+        if not (trusted.any() and witnesses.any()):
+            trusted = witnesses = trusted + witnesses
+        return cls(*map(_Side.of, (trusted, witnesses, corpus)), sums[9:] / corpus[0].sum())
 
     def discriminant(self, penalty: float) -> np.ndarray:
         """From the sums for zero weights, return first weights that point to the trusted mean."""
@@ -179,22 +191,22 @@ class _Sums:
     def estimate_prior(self) -> float:
         """Compare how much of each side is above the cut that gives the lowest upper bound.
 
-        Above a cut that only good documents pass, the corpus has π times the share that the trusted
-        ones have (Garg et al., NeurIPS 2021).
+        Above a cut that only good documents pass, the corpus has π times the share that the
+        witnesses have (Garg et al., NeurIPS 2021).
         """
-        used = self.trusted.above > 0
-        trusted, corpus = self.trusted.above[used], self.corpus.above[used]
-        noise = 1.5 * (self.trusted.count**-0.5 + self.corpus.count**-0.5)
-        return float(min((corpus / trusted)[np.argmin((corpus + noise) / trusted)], 1.0))
+        used = self.witnesses.above > 0
+        good, corpus = self.witnesses.above[used], self.corpus.above[used]
+        noise = 1.5 * (self.witnesses.count**-0.5 + self.corpus.count**-0.5)
+        return float(min((corpus / good)[np.argmin((corpus + noise) / good)], 1.0))
 
     def step(self, weights: np.ndarray, prior: float, penalty: float) -> np.ndarray:
         """Return the weights after a Gauss-Newton step on the risk.
 
         The step lowers the error on bad documents, b - π a, only as far as zero.
         """
-        of_good = penalty * weights - prior * self.trusted.gradient
+        of_good = prior * (penalty * weights - self.trusted.gradient)
         of_bad = self.corpus.gradient - prior * self.trusted.gradient
-        system = self.curvature + penalty * np.eye(_WEIGHTS)
+        system = self.curvature + prior * penalty * np.eye(_WEIGHTS)
         for_good, for_bad = -np.linalg.solve(system, np.column_stack([of_good, of_bad])).T
         error = self.corpus.score - prior * self.trusted.score + of_bad @ for_good
         share = np.clip(error / max(-of_bad @ for_bad, np.finfo(float).eps), 0, 1)
