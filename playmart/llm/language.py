@@ -32,7 +32,8 @@ _LEAST_SCRIPT_SHARE = 0.01
 # Scores are whole numbers of this many nats.
 _SCORE_UNIT = 1 / 16
 _RULED_OUT = -(2**20)
-_RESULT = "lang string, score double, spans array<struct<start: int, end: int, lang: string>>"
+_SPAN = "struct<start: int, end: int, lang: string>"
+_RESULT = f"lang string, score double, coverage double, spans array<{_SPAN}>"
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class LanguageModel:
     word_limit: float = 5.0
 
     def prediction(self) -> Column:
-        """Return `lang`, `score` and `spans` for the column `text`; see `identify_languages`."""
+        """Return, for the column `text`, a struct of the fields of `identify_languages`."""
         return per_text(self._predict, _RESULT)
 
     def _word_scores(self, texts: Texts, words: Words, candidates: np.ndarray) -> np.ndarray:
@@ -104,6 +105,7 @@ class LanguageModel:
         return arrays.structs(
             lang=names.take(by_language.argmax(axis=1)),
             score=by_language.max(axis=1).clip(0, 1),
+            coverage=texts.totals(spans.owners, shares).astype(float).clip(0, 1),
             spans=arrays.lists(described, texts.totals(spans.owners)),
         )
 
@@ -136,25 +138,25 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return `doc_id`, `lang`, `score` and `spans` for each row, from its text alone.
+    """Return `doc_id`, `lang`, `score`, `coverage` and `spans` for each row, from its text alone.
 
     Spans have `start` and `end` in code points, and a `lang`. A language's score is the share of
     the text's letters that lie in its spans, each weighted by its certainty; letters of a script
-    that no language uses count for none. `lang` has the highest score, or of equals the first name.
-    It is "und", with score 0 and no spans, if the text is null or has no letter, or the model knows
-    no language.
+    that no language uses count for none. `lang` has the highest score, or of equals the first name,
+    and `coverage` is the sum of all scores. `lang` is "und", with no spans and both numbers 0, if
+    the text is null or has no letter, or the model knows no language.
     """
     return docs.select("doc_id", model.prediction().alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """Keep the rows whose main language reaches `min_score`, which is above 0.
+def keep_identified(docs: DataFrame, model: LanguageModel, min_coverage: float = 0.3) -> DataFrame:
+    """Keep the rows of which the model's languages, alone or mixed, cover `min_coverage`.
 
     A model that knows no language can reject only texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.prediction()["score"] >= min_score)
+    return docs.where(model.prediction()["coverage"] >= min_coverage)
 
 
 def _fold(char: str) -> str:
