@@ -124,13 +124,14 @@ class _Index:
     def search(self, probes: DataFrame, k: int) -> DataFrame:
         """Search each probe's shard. A shard with many probes is copied for each block of them."""
         projection = self._projection
-        blocks = F.ceil(F.count("*") / self._settings.block_rows).alias("blocks")
-        demand = probes.groupBy("shard").agg(blocks)
-        block = F.pmod(F.xxhash64("shard", "query_id"), "blocks")
-        asked = lookup(probes, demand, ["shard"]).withColumn("block", block)
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        held = lookup(self._vectors, demand, ["shard"], "inner").withColumn("block", every_block)
 
+        def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+            blocks = F.ceil(F.count("*") / self._settings.block_rows).alias("blocks")
+            demanded = lookup(rows, probes.groupBy("shard").agg(blocks), ["shard"], "inner")
+            return demanded.select(*rows.columns, block.alias("block"))
+
+        asked = in_blocks(probes, F.pmod(F.xxhash64("shard", "query_id"), "blocks"))
+        held = in_blocks(self._vectors, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         tasks, keys = task_count(probes.sparkSession), ("shard", "block")
         asked, held = (side.repartition(tasks, *keys).groupBy(*keys) for side in (asked, held))
         return asked.cogroup(held).applyInArrow(lambda a, b: projection.search(a, b, k), _FOUND)
