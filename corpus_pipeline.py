@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the dataset's folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +52,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents; each result is written as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple] = STAGES) -> DataFrame:
+    """Apply stages to the dataset's documents; each result is written as Parquet and reread.
+
+    `STAGES[:-1]` gives the cleaned documents themselves.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
