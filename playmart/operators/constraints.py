@@ -10,6 +10,8 @@ from playmart.functions.values import key_text
 from playmart.operators.joins import union_all
 from playmart.schema import Table
 
+_OFFENCE = "struct<rule: string, kind: string, value: string, row_count: bigint>"
+
 
 class Rule(NamedTuple):
     """A constraint that can be judged from one row alone."""
@@ -71,8 +73,8 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, key: str) -> D
     return used.join(parents.select(F.col(key).alias(column)), column, "left_anti")
 
 
-def files_with_repeated_lines(rows: DataFrame) -> DataFrame:
-    """Return each `src_file` in which two rows have the same `src_seq`.
+def file_sizes(rows: DataFrame) -> DataFrame:
+    """Return each `src_file` with its `row_count`, and whether it `repeats` a `src_seq`.
 
     Lines are ticked off as the bits of a number, so only one row for 64 lines is shuffled.
     """
@@ -80,7 +82,13 @@ def files_with_repeated_lines(rows: DataFrame) -> DataFrame:
         F.count("*").alias("rows"),
         F.bit_or(F.expr("shiftleft(1L, CAST(src_seq & 63 AS INT))")).alias("lines"),
     )
-    return words.where(F.bit_count("lines") < F.col("rows")).select("src_file").distinct()
+    repeats = F.bool_or(F.bit_count("lines") < F.col("rows"))
+    return words.groupBy("src_file").agg(F.sum("rows").alias("row_count"), repeats.alias("repeats"))
+
+
+def files_with_repeated_lines(rows: DataFrame) -> DataFrame:
+    """Return each `src_file` in which two rows have the same `src_seq`."""
+    return file_sizes(rows).where("repeats").select("src_file")
 
 
 def declared_rules(tables: Mapping[str, Table]) -> Column:
@@ -89,8 +97,7 @@ def declared_rules(tables: Mapping[str, Table]) -> Column:
     for table in tables.values():
         declared |= {(rule.name, rule.kind) for rule in row_rules([table], list(table.columns))}
         declared |= {(f"{table.name}.{key}", "duplicate") for key in table.unique}
-        for parent in table.parents.values():
-            declared.add((f"{parent}.{tables[parent].key}", "missing_parent"))
+    declared |= {(name, "missing_parent") for name in _foreign_keys(tables)}
     pairs = (F.struct(F.lit(rule), F.lit(kind)) for rule, kind in sorted(declared))
     return F.array(*pairs).cast("array<struct<rule: string, kind: string>>")
 
@@ -108,7 +115,7 @@ def violations(
 
     Returns:
         One row per offence: `rule` as `table.column`, its `kind`, the `value` as text, and
-        `row_count`. A missing parent is reported under the parent's key.
+        `row_count`. A missing parent is reported under each column that points to it.
     """
     statements = []
     for name, part in rows.items():
@@ -119,49 +126,58 @@ def violations(
         table = tables[name]
         stated = _held_keys(table, table.unique if name in rows else [table.key])
         statements.append(_statements(part, stated, checked=False))
-    holders = F.col("holders")
-    key_fault = F.when(holders == 0, "missing_parent").otherwise("duplicate")
-    return (
+    referrers = _foreign_keys(tables)
+    values = (
         union_all(statements)
         .groupBy("rule", "kind", "value")
-        .agg(F.count_if("holds").alias("holders"), F.count_if("checked").alias("mentions"))
-        .where((holders != 1) & (F.col("mentions") > 0))
-        .select(
-            "rule",
-            F.coalesce("kind", key_fault).alias("kind"),
-            "value",
-            F.when(holders == 0, F.col("mentions")).otherwise(holders).alias("row_count"),
+        .agg(
+            F.count_if(F.isnull("referrer")).alias("rows"),
+            F.array(*(F.count_if(F.col("referrer") == name) for name in referrers)).alias("needs"),
+            F.bool_or("checked").alias("checked"),
         )
     )
+    count = F.col("rows")
+    own = F.struct("rule", F.coalesce("kind", F.lit("duplicate")), "value", count)
+    offences = [F.when(F.isnotnull("kind") | (count > 1), own)]
+    for place, name in enumerate(referrers):
+        orphaned = F.struct(F.lit(name), F.lit("missing_parent"), "value", F.col("needs")[place])
+        offences.append(F.when(count == 0, orphaned))
+    listed = F.inline(F.array(*(offence.cast(_OFFENCE) for offence in offences)))
+    unsound = values.where("checked AND (rows <> 1 OR kind IS NOT NULL)")
+    return unsound.select(listed).where("row_count > 0")
 
 
-def _statement(rule: str, value: Column, holds: bool, kind: str | None = None) -> Column:
-    return F.struct(
-        F.lit(rule).alias("rule"),
-        F.lit(kind).cast("string").alias("kind"),
-        value.alias("value"),
-        F.lit(holds).alias("holds"),
-    )
+def _foreign_keys(tables: Mapping[str, Table]) -> list[str]:
+    return [f"{table.name}.{column}" for table in tables.values() for column in table.parents]
+
+
+def _statement(
+    rule: str, value: Column, kind: str | None = None, referrer: str | None = None
+) -> Column:
+    """A row holds a key's value, or breaks a rule of some `kind`, or needs it in a `referrer`."""
+    texts = {"rule": rule, "kind": kind, "referrer": referrer}
+    named = (F.lit(text).cast("string").alias(name) for name, text in texts.items())
+    return F.struct(*named, value.alias("value"))
 
 
-def _about_key(table: Table, column: str, rule: str, holds: bool) -> Column:
+def _about_key(table: Table, column: str, rule: str, referrer: str | None = None) -> Column:
     value = key_text(column, table.columns[column])
-    return F.when(F.isnotnull(column), _statement(rule, value, holds))
+    return F.when(F.isnotnull(column), _statement(rule, value, referrer=referrer))
 
 
 def _held_keys(table: Table, columns: Sequence[str]) -> list[Column]:
-    return [_about_key(table, column, f"{table.name}.{column}", True) for column in columns]
+    return [_about_key(table, column, f"{table.name}.{column}") for column in columns]
 
 
 def _demands(table: Table, tables: Mapping[str, Table]) -> list[Column]:
     """A foreign key needs a holder, and a broken rule is a demand that nothing can meet."""
     needed = [
-        _about_key(table, column, f"{parent}.{tables[parent].key}", False)
+        _about_key(table, column, f"{parent}.{tables[parent].key}", f"{table.name}.{column}")
         for column, parent in table.parents.items()
     ]
     unmet = [
-        F.when(r.broken, _statement(r.name, F.col(r.column).cast("string"), False, r.kind))
-        for r in row_rules([table], list(table.columns))
+        F.when(rule.broken, _statement(rule.name, F.col(rule.column).cast("string"), rule.kind))
+        for rule in row_rules([table], list(table.columns))
     ]
     return needed + unmet
 

@@ -1,18 +1,16 @@
 """Insert-if-absent and upsert for tables whose storage has no keys of its own."""
 
-import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.graph import connected_components
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.ranking import first_per_key
-from playmart.scratch import counted, materialize
-
-# How many still contested rows one task settles in a pass of `keep_first`.
-SWEEP_ROWS = 500_000
+from playmart.scratch import counted, materialize, measured
 
 
 def without_taken_keys(rows: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,9 +21,7 @@ def without_taken_keys(rows: DataFrame, holders: DataFrame, keys: Sequence[str])
     return free.select(*rows.columns)
 
 
-def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sweep_rows: int = SWEEP_ROWS
-) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each row unless an earlier *kept* row agrees with it on any of the key columns.
 
     The result is that of inserting the rows one by one into a table with a unique index on each key
@@ -33,62 +29,79 @@ def keep_first(
     row blocks nothing: of (1, A), (2, A), (2, B), the first and the third are kept. Keys must not
     be null, and `order` must tell all rows apart.
 
-    A row that is first on all its keys is certainly kept, and its rivals are certainly not (greedy
-    matching; Blelloch, Fineman and Shun, SPAA 2012). That parallel step settles everything except
-    chains of conflicts, which are sequential by nature. Each pass therefore also settles the
-    earliest `sweep_rows` of the remainder one by one, so chains of any length come to an end.
+    In each pass, every task settles what it can know for certain: a row that is first on all its
+    keys is kept (Blelloch, Fineman and Shun, SPAA 2012), and a chain of conflicts that lies wholly
+    in the task is followed to its end. The rows left open are labelled with their component of
+    conflicts, so that the next pass has each chain in one task and different chains side by side.
     """
+    contested, kept = materialize(first_per_key(rows, keys, order)), []
     if len(keys) == 1:
-        return materialize(first_per_key(rows, keys, order))
-    kept = []
-    contested = rows
+        return contested
+    contested = contested.withColumn("_chain", F.xxhash64(keys[0]))
     while True:
-        kept.append(materialize(_first_on_all_keys(contested, keys, order)))
-        unblocked = without_taken_keys(contested, kept[-1], keys)
-        contested, size = counted(first_per_key(unblocked, keys, order))
-        if size:
-            earliest = _earliest_part(contested, order, math.ceil(size / sweep_rows))
-            kept.append(materialize(_sweep(earliest, keys)))
-        if size <= sweep_rows:
+        judged, counts = measured(_judged(contested, keys, order), open=F.count_if(~F.col("_kept")))
+        kept.append(judged.where("_kept").select(*rows.columns))
+        if counts["open"] == 0:
             return union_all(kept)
-        contested = without_taken_keys(contested, kept[-1], keys)
-
-
-def _first_on_all_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    winners = first_per_key(rows, keys[:1], order)
-    for key in keys[1:]:
-        firsts = first_per_key(rows.select(key, *order), [key], order)
-        winners = winners.join(firsts.drop(key), list(order), "left_semi")
-    return winners.select(*rows.columns)
+        undecided = judged.where("NOT _kept").select(*rows.columns)
+        undecided, size = counted(without_taken_keys(undecided, kept[-1], keys))
+        if size == 0:
+            return union_all(kept)
+        contested = _with_chains(undecided, keys)
 
 
-def _earliest_part(rows: DataFrame, order: Sequence[str], parts: int) -> DataFrame:
-    ranged = rows.repartitionByRange(parts, *order)
-    return ranged.where(F.spark_partition_id() == 0).sortWithinPartitions(*order)
+def _with_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Label the rows that conflicts connect. A clash of hashes would only join two chains."""
+    first, *others = (F.xxhash64(F.lit(key), key) for key in keys)
+    edges = rows.select(first.alias("a"), F.explode(F.array(*others)).alias("b"))
+    chains = connected_components(edges).toDF("_node", "_chain")
+    return lookup(rows.withColumn("_node", first), chains, ["_node"]).drop("_node")
 
 
-def _sweep(sorted_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def keep_unclaimed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        claimed = set()
+def _judged(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Mark the rows that are certainly `_kept`, and drop those that are certainly not."""
+    place, standings, marked = F.struct(*order), [], rows
+    for key in keys:
+        summary = F.struct(F.count("*").alias("holders"), F.min(place).alias("first"))
+        marked = lookup(marked, rows.groupBy(key).agg(summary.alias(f"_of_{key}")), [key])
+        of_key = F.col(f"_of_{key}")
+        standings.append(F.when(of_key["first"] == place, -1).otherwise(1) * of_key["holders"])
+    # For each key, the number of rows that have it; negative if this row is the first of them.
+    marked = marked.select(*rows.columns, F.array(*standings).alias("_standings"))
+    marked = marked.withColumn("_kept", F.forall("_standings", lambda standing: standing == -1))
+    rivals = marked.where("NOT _kept").hint("rebalance", "_chain").sortWithinPartitions(*order)
+    return marked.where("_kept").union(_settled_by_task(rivals, keys)).drop("_standings")
+
+
+def _settled_by_task(sorted_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def claims_of(batch: pa.RecordBatch) -> Iterator[list]:
+            return (list(enumerate(row)) for row in zip(*(batch[k].to_pylist() for k in keys)))
+
+        def verdict(claims: list, standings: list[int]) -> bool | None:
+            if not taken.isdisjoint(claims):
+                return None
+            known = all(n < 0 or n == here[claim] for claim, n in zip(claims, standings))
+            is_kept = known and doubtful.isdisjoint(claims)
+            (taken if is_kept else doubtful).update(claims)
+            return is_kept
+
+        # Rebalancing splits a chain that is too large for one task, so the batches fit in memory.
+        batches, taken, doubtful = list(batches), set(), set()
+        here = Counter(claim for batch in batches for row in claims_of(batch) for claim in row)
         for batch in batches:
-            keep = []
-            for values in zip(*(batch[key].to_pylist() for key in keys)):
-                claims = list(enumerate(values))
-                keep.append(claimed.isdisjoint(claims))
-                if keep[-1]:
-                    claimed.update(claims)
-            yield batch.filter(pa.array(keep, pa.bool_()))
+            verdicts = map(verdict, claims_of(batch), batch["_standings"].to_pylist())
+            kept = pa.array(verdicts, pa.bool_())
+            yield batch.drop_columns("_kept").append_column("_kept", kept).filter(kept.is_valid())
 
-    return sorted_rows.mapInArrow(keep_unclaimed, sorted_rows.schema)
+    return sorted_rows.mapInArrow(settle, sorted_rows.schema)
 
 
 def rows_to_insert(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Return the incoming rows that collide on no unique key with a stored or inserted row."""
-    if not stored.isEmpty():
-        incoming = materialize(without_taken_keys(incoming, stored, keys))
-    return keep_first(incoming, keys, order)
+    return keep_first(without_taken_keys(incoming, stored, keys), keys, order)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: str, update: Sequence[str]) -> DataFrame:

@@ -3,11 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from playmart.operators import merge
 from playmart.operators.constraints import files_with_repeated_lines, violations
 from playmart.operators.merge import keep_first, rows_to_insert, upsert
 from playmart.schema import STAR
-from tests.support import frame, rows_of
+from tests.support import AS_ON_A_CLUSTER, frame, rows_of, settings
 
 KEYED = "turn int, id int, name string"
 
@@ -26,19 +28,46 @@ def test_a_skipped_row_blocks_nothing(spark):
     assert rows_of(keep_first(rows, ["id", "name"], ["turn"])) == [(1, 1, "A"), (3, 2, "B")]
 
 
-@pytest.mark.parametrize("sweep_rows", [100_000, 150])
-def test_a_long_chain_of_conflicts_is_settled(spark, sweep_rows):
-    chain = [(turn, (turn + 1) // 2, f"name {turn // 2}") for turn in range(500)]
-    kept = keep_first(spark.createDataFrame(chain, KEYED), ["id", "name"], ["turn"], sweep_rows)
+def chains(count, length):
+    """Return interleaved chains in which each row conflicts with the one before it."""
+    return [
+        (step * count + chain, (step + 1) // 2 * count + chain, f"name {chain} {step // 2}")
+        for step in range(length)
+        for chain in range(count)
+    ]
+
+
+@pytest.mark.parametrize("changes", [{}, AS_ON_A_CLUSTER])
+def test_a_long_chain_of_conflicts_is_settled(spark, changes):
+    chain = chains(1, 500)
+    with settings(spark, changes):
+        kept = keep_first(spark.createDataFrame(chain, KEYED), ["id", "name"], ["turn"])
     assert rows_of(kept) == inserted_one_by_one(chain)
 
 
+def test_independent_chains_are_settled_in_different_tasks(spark, monkeypatch):
+    rows, passes, settle = chains(40, 12), [], merge._settled_by_task
+
+    def recording(sorted_rows, keys):
+        placed = sorted_rows.select(F.col("turn") % 40, F.spark_partition_id())
+        passes.append(set(rows_of(placed)))
+        return settle(sorted_rows, keys)
+
+    monkeypatch.setattr(merge, "_settled_by_task", recording)
+    with settings(spark, AS_ON_A_CLUSTER):
+        kept = keep_first(spark.createDataFrame(rows, KEYED), ["id", "name"], ["turn"])
+    assert rows_of(kept) == inserted_one_by_one(rows)
+    assert len(passes) == 2 and sorted(chain for chain, _ in passes[1]) == list(range(40))
+    assert len({task for _, task in passes[1]}) >= 6
+
+
 @pytest.mark.parametrize("key_count", [1, 2, 3])
 def test_random_conflicts_with_a_hot_value(spark, key_count):
     draw = random.Random(key_count)
     keys = [f"key_{number}" for number in range(key_count)]
     rows = [(turn, *(max(0, draw.randrange(-60, 120)) for _ in keys)) for turn in range(600)]
-    kept = keep_first(spark.createDataFrame(rows, ["turn", *keys]), keys, ["turn"], sweep_rows=40)
+    with settings(spark, AS_ON_A_CLUSTER):
+        kept = keep_first(spark.createDataFrame(rows, ["turn", *keys]), keys, ["turn"])
     assert rows_of(kept) == inserted_one_by_one(rows)
 
 
@@ -99,10 +128,10 @@ def test_violations_finds_each_kind_of_offence(spark):
         "songs": frame(spark, "stored_songs", songs),
     }
     assert rows_of(violations(STAR, rows)) == [
-        ("artists.artist_id", "missing_parent", "A9", 1),
         ("artists.longitude", "out_of_range", "181.0", 1),
         ("artists.name", "duplicate", "One", 2),
         ("artists.name", "missing", None, 2),
+        ("songs.artist_id", "missing_parent", "A9", 1),
         ("songs.duration", "out_of_range", "0.0", 1),
     ]
 
