@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.baskets import co_occurrences, frequent_sets
+from playmart.operators.baskets import frequent_sets, top_partners
 from playmart.operators.communities import bipartite_communities
 from playmart.operators.graph import page_rank
 from playmart.operators.joins import lookup
 from playmart.operators.ordered import Sequences
-from playmart.operators.ranking import top_per_key
 from playmart.operators.similarity import similar_sets
 from playmart.scratch import materialize
 
@@ -35,14 +34,8 @@ def song_partners(plays: DataFrame, size: int = 10, min_together: int = 3) -> Da
     session_count = members.select(*_SESSION).distinct().agg(F.count("*")).scalar()
     supports = members.groupBy("item").agg(F.count("*").alias("sessions"))
     supports = materialize(supports.where(F.col("sessions") >= min_together))
-    pairs = (
-        co_occurrences(lookup(members, supports, ["item"], "left_semi"), _SESSION, min_together)
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_together)
-        .selectExpr("stack(2, item, other, other, item) AS (item, other)", "together")
-    )
-    partners = top_per_key(pairs, ["item"], [F.desc("together"), "other"], size)
+    common = lookup(members, supports, ["item"], "left_semi")
+    partners = top_partners(common, _SESSION, min_together, size)
     partners = lookup(partners, supports, ["item"])
     partners = lookup(partners, supports.toDF("other", "other_sessions"), ["other"])
     by_chance = F.col("sessions").cast("double") * F.col("other_sessions")

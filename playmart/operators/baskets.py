@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, spread, union_all
+from playmart.operators.joins import lookup, task_count, union_all
 from playmart.operators.ordered import numbered
 from playmart.operators.ranking import top_per_key
 from playmart.scratch import counted, materialize
 
-# Up to this size a basket is gathered in one row, so each member adds a bounded number of pairs.
-SHORT_BASKET = 256
+# Items are paired in tiles of about this many. A basket with several tiles is called long.
+TILE_SIZE = 256
 
 
 def co_occurrences(
@@ -19,38 +19,122 @@ def co_occurrences(
     basket: Sequence[str],
     min_support: int,
     scope: Sequence[str] = (),
-    short_basket: int = SHORT_BASKET,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """List the baskets of every pair of items that shares at least `min_support` baskets.
 
     `members` has distinct rows of the `basket` columns, the `scope` columns and `item`. Pairs are
     formed and counted within each scope. The result adds `other`, which is above `item`. It may
-    also hold some rows of rarer pairs, so count and filter it.
+    also hold some rows of rarer pairs, so count and filter it. It is written down, so that the
+    pairing is done once however often the result is read.
 
     A huge basket would give a quadratic number of pairs, nearly all of them rare. But a frequent
     pair also meets outside the `min_support - 1` largest baskets of either item. So each item's
     largest long baskets propose no pairs, and are only probed for pairs that others proposed.
     """
     group = [*basket, *scope]
-    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
-    long_baskets, long_count = counted(sizes.where(F.col("size") > short_basket))
-    if long_count == 0:
-        return _pairs_of_short(members, group)
-
-    in_short = lookup(members, long_baskets, group, "left_anti")
-    in_long = materialize(lookup(members, long_baskets, group, "inner"))
-    largest_first = [F.desc("size"), *basket]
-    deferred = materialize(top_per_key(in_long, [*scope, "item"], largest_first, min_support - 1))
-    proposing = in_long.join(deferred, [*group, "item"], "left_anti")
-    proposed = union_all(
-        [_pairs_of_short(in_short, group), _pairs_of_long(proposing, group, short_basket)]
-    )
+    sized = _with_sizes(members, group)
+    in_long = sized.where(F.col("size") > tile_size)
+    largest = top_per_key(in_long, [*scope, "item"], [F.desc("size"), *basket], min_support - 1)
+    deferred, deferred_count = counted(largest)
+    proposing = sized.join(deferred, [*group, "item"], "left_anti")
+    proposed = materialize(_pairs(proposing, group, tile_size))
+    if deferred_count == 0:
+        return proposed
 
     probes = _deferred_baskets_of_pairs(proposed, deferred, basket, scope, min_support)
     for side in ("item", "other"):
         held = in_long.select(*group, F.col("item").alias(side))
         probes = lookup(probes, held, [*group, side], "left_semi")
-    return proposed.unionByName(probes)
+    return proposed.unionByName(materialize(probes))
+
+
+def top_partners(
+    members: DataFrame,
+    basket: Sequence[str],
+    min_support: int,
+    size: int,
+    tile_size: int = TILE_SIZE,
+) -> DataFrame:
+    """Return for each `item` the `size` that are `together` with it most, as `other` by `position`.
+
+    Items that lie in exactly the same long baskets are twins, and only one of them is paired there.
+    A partner either shares a short basket with the item, or ties with its own twins, of which only
+    the first few can then be among the best.
+    """
+    sized = _with_sizes(members, basket)
+    in_long, in_short = (sized.where(f"size {side} {tile_size}") for side in (">", "<="))
+    twins = _twins(in_long, basket)
+    eldest = materialize(lookup(in_long, twins.where("item = eldest"), ["item"], "left_semi"))
+    eldest = eldest.select(*basket, "item")
+
+    met = _counted_pairs(_pairs(in_short, basket, tile_size))
+    met = _with_long_baskets(met, twins, eldest, basket, min_support)
+    by_long = _best_in_long(co_occurrences(eldest, basket, min_support, (), tile_size), twins, size)
+    candidates = (
+        _both_ways(met)
+        .unionByName(by_long)
+        .where(F.col("together") >= min_support)
+        .groupBy("item", "other")
+        .agg(F.max("together").alias("together"))
+    )
+    return _best(candidates, size)
+
+
+def _with_sizes(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
+    return materialize(lookup(members, sizes.where("size > 1"), group, "inner"))
+
+
+def _counted_pairs(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("item", "other").agg(F.count("*").alias("together"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, item, other, other, item) AS (item, other)", "together")
+
+
+def _best(pairs: DataFrame, size: int) -> DataFrame:
+    return top_per_key(pairs, ["item"], [F.desc("together"), "other"], size)
+
+
+def _twins(members: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Give each `item` its number of `baskets`, and the `eldest` item with just the same ones."""
+    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *basket)) for seed in range(2)))
+    signed = members.groupBy("item").agg(F.count("*").alias("baskets"), signature.alias("set"))
+    firsts = signed.groupBy("set").agg(F.min("item").alias("eldest"))
+    return materialize(lookup(signed, firsts, ["set"]).select("item", "eldest", "baskets"))
+
+
+def _best_in_long(meetings: DataFrame, twins: DataFrame, size: int) -> DataFrame:
+    """Spell out the best pairs of eldest twins as pairs of items. One more allows for the item."""
+    own = twins.where("item = eldest").toDF("item", "other", "together")
+    families = _best(_both_ways(_counted_pairs(meetings)).union(own), size + 1)
+    firsts = top_per_key(twins, ["eldest"], ["item"], size + 1)
+    firsts = firsts.selectExpr("eldest", "item AS other")
+    offered = lookup(families.selectExpr("item", "other AS eldest", "together"), firsts, ["eldest"])
+    best = _best(offered, size + 1).selectExpr("item AS eldest", "other", "together")
+    pairs = lookup(twins, best, ["eldest"], "inner").where("item != other")
+    return pairs.select("item", "other", "together")
+
+
+def _with_long_baskets(
+    pairs: DataFrame, twins: DataFrame, eldest: DataFrame, basket: Sequence[str], min_support: int
+) -> DataFrame:
+    """Add to counted pairs the long baskets that they share, if those could make them frequent."""
+    for side in ("item", "other"):
+        family = F.struct("baskets", "eldest").alias(f"of_{side}")
+        pairs = lookup(pairs, twins.select(F.col("item").alias(side), family), [side])
+    rarer, commoner = (F.sort_array(F.array("of_item", "of_other"))[end] for end in range(2))
+    hopeful = pairs.where(F.col("together") + F.nvl(rarer["baskets"], F.lit(0)) >= min_support)
+    families = {"rarer": rarer["eldest"], "commoner": commoner["eldest"]}
+    hopeful = materialize(hopeful.withColumns(families).drop("of_item", "of_other"))
+
+    asked = hopeful.select(*families).dropna().distinct()
+    probes = lookup(asked, eldest.toDF(*basket, "rarer"), ["rarer"], "inner")
+    shared = lookup(probes, eldest.toDF(*basket, "commoner"), [*basket, "commoner"], "left_semi")
+    completed = lookup(hopeful, shared.groupBy(*families).count(), list(families))
+    return completed.selectExpr("item", "other", "together + nvl(count, 0) AS together")
 
 
 def _deferred_baskets_of_pairs(
@@ -73,28 +157,22 @@ def _deferred_baskets_of_pairs(
     return within_reach.select(F.inline(either), *scope, "item", "other")
 
 
-def _pairs_of_short(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    baskets = members.groupBy(*group).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    later = F.slice("items", F.col("index") + 2, F.size("items"))
-    return baskets.select(*group, "items", F.posexplode("items").alias("index", "item")).select(
-        *group, "item", F.explode(later).alias("other")
-    )
-
-
-def _pairs_of_long(members: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:
+def _pairs(sized: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:
     """Cut each basket into tiles, and let different tasks pair each tile with each later one."""
-    tiled = members.withColumn("tiles", F.ceil(F.col("size") / tile_size))
+    tiled = sized.withColumn("tiles", F.ceil(F.col("size") / tile_size))
     tiles = tiled.groupBy(*group, "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile")).agg(
         F.collect_list("item").alias("items")
     )
-    partners = tiles.select(*group, F.col("tile").alias("partner"), F.col("items").alias("others"))
-    later_tiles = F.explode(F.sequence("tile", F.col("tiles") - 1))
-    tile_pairs = tiles.withColumn("partner", later_tiles).join(partners, [*group, "partner"])
+    ends = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     return (
-        spread(tile_pairs)
-        .withColumn("a", F.explode("items"))
-        .withColumn("b", F.explode("others"))
-        .where((F.col("tile") < F.col("partner")) | (F.col("a") < F.col("b")))
+        tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns(ends)
+        .repartition(task_count(sized.sparkSession), *group, *ends)
+        .groupBy(*group, *ends)
+        .agg(*(F.expr(f"any_value(items) FILTER (WHERE tile = {end}) AS of_{end}") for end in ends))
+        .withColumn("a", F.explode("of_low"))
+        .withColumn("b", F.explode("of_high"))
+        .where("low < high OR a < b")
         .select(*group, F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"))
     )
 
@@ -104,7 +182,7 @@ def frequent_sets(
     basket: Sequence[str],
     min_support: int,
     max_size: int,
-    short_basket: int = SHORT_BASKET,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Return the sorted `items` and the `support` of each frequent set of 2 to `max_size` items.
 
@@ -120,7 +198,7 @@ def frequent_sets(
 
     found, scope = [], []
     for size in range(2, max_size + 1):
-        pairs = co_occurrences(materialize(holders), basket, min_support, scope, short_basket)
+        pairs = co_occurrences(materialize(holders), basket, min_support, scope, tile_size)
         whole = [*scope, "item", "other"]
         supports = pairs.groupBy(*whole).agg(F.count("*").alias("support"))
         frequent = materialize(supports.where(F.col("support") >= min_support))

@@ -7,13 +7,15 @@ from playmart.operators.joins import lookup
 from playmart.scratch import counted, materialize, measured
 
 
-def bipartite_communities(edges: DataFrame, max_passes: int = 4) -> DataFrame:
+def bipartite_communities(edges: DataFrame) -> DataFrame:
     """Give each `item` of the edges (`owner`, `item`, `weight`) the `label` of its community.
 
     The method raises bipartite modularity (Liu and Murata, JACIII 2010). Owners and items take
     turns to adopt the label they are tied to most beyond chance, and after each turn communities
     that gain by it are merged. Discounting chance keeps the hits from pulling everything into one
     community. All steps work on the edges themselves, so the items of an owner are never paired.
+
+    The turns end when no merger gains. They must, as mergers remove labels and nothing adds one.
     """
     owner_degrees, item_degrees = (
         edges.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree"))
@@ -24,16 +26,13 @@ def bipartite_communities(edges: DataFrame, max_passes: int = 4) -> DataFrame:
     total = float(sums["weight"] or 1)
 
     items = item_degrees.selectExpr("item", "item_degree AS degree", "item AS label")
-    for remaining in reversed(range(max_passes)):
+    while True:
         owners = _adopt(edges, "owner", items, "item", total)
         items = _adopt(edges, "item", owners, "owner", total)
-        if remaining == 0:
-            break
         mergers, merger_count = counted(_mergers(edges, owners, items, total))
         if merger_count == 0:
-            break
+            return items.select("item", "label")
         items = lookup(items, mergers, ["label"]).withColumn("label", F.coalesce("into", "label"))
-    return items.select("item", "label")
 
 
 def _volumes(nodes: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, spread
@@ -22,26 +22,45 @@ def within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
     Returns:
         `text`, `distance` (0 or 1) and the lowest `entry` at that distance.
     """
-    wanted = materialize(_with_cuts(texts.select("text").distinct()))
-    offers = lookup(_with_cuts(entries), wanted.select("cut").distinct(), ["cut"], "left_semi")
+    texts = texts.select("text", F.md5("text").alias("asker")).distinct()
+    wanted = materialize(_with_cuts(texts))
+    offers = _with_cuts(entries.groupBy("text").agg(F.min("entry").alias("entry")))
+    offers = lookup(offers, wanted.select("cut").distinct(), ["cut"], "left_semi")
     best_offers = offers.groupBy("cut").agg(F.min("entry").alias("entry"))
     matches = lookup(wanted, best_offers, ["cut"], "inner")
-    nearest = matches.groupBy("text").agg(F.min(F.struct("distance", "entry")).alias("nearest"))
-    return nearest.select("text", "nearest.*")
+    nearest = matches.groupBy("asker").agg(F.min(F.struct("distance", "entry")).alias("nearest"))
+    return texts.join(nearest, "asker").select("text", "nearest.*")
 
 
 def _with_cuts(rows: DataFrame) -> DataFrame:
-    """Repeat each row for each cut of its text; cut number -1 stands for the uncut text."""
-    text, number = F.col("text"), F.col("number")
-    head, dropped = F.shiftright(number, 1), number.bitwiseAND(1)
-    remainder = F.concat(F.left(text, head), F.substr(text, head + dropped + 1))
-    spelled = F.concat_ws(":", head, F.when(number < 0, text).otherwise(remainder))
-    return (
-        spread(rows)
-        .withColumn("number", F.explode(F.sequence(F.lit(-1), 2 * F.length(text))))
-        .withColumns({"cut": F.unhex(F.md5(spelled)), "distance": (number >= 0).cast("int")})
-        .drop("number")
+    """Replace each row's distinct `text` by its cuts, at a cost that is linear in its length.
+
+    A head is hashed as its characters with their places from the start, and a tail with their
+    places from the end. So both are running totals, and no cut has to look at the text again.
+    """
+    others = [name for name in rows.columns if name != "text"]
+    with_end = F.regexp_extract_all("text", F.lit(r"(?s).|\z"), 0)
+    letters = (
+        spread(rows.withColumns({"digest": F.md5("text"), "size": F.length("text")}))
+        .select(*others, "digest", "size", F.posexplode(with_end).alias("place", "letter"))
+        .withColumn("rest", F.col("size") - F.col("place"))
+    )
+
+    def running(number: str) -> tuple[Column, Column]:
+        own = F.xxhash64("letter", number)
+        total = F.bit_xor(own).over(Window.partitionBy("digest").orderBy(number))
+        return total, total.bitwiseXOR(own)
+
+    (_, head), (tail, shortened) = running("place"), running("rest")
+    hashed = letters.withColumns({"head": head, "tail": tail, "shortened": shortened})
+    cuts = hashed.selectExpr(
+        *others,
+        "place",
+        "head",
+        "stack(3, 1, tail, 1, shortened, IF(place = 0, 0, NULL), tail) AS (distance, tail)",
     )
+    cut = F.struct("distance", "place", "head", "tail").alias("cut")
+    return cuts.where("distance IS NOT NULL").select(*others, "distance", cut)
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:

@@ -81,7 +81,7 @@ def similar_names(events: DataFrame, artists: DataFrame) -> DataFrame:
         .join(artists.select(F.col("name").alias("artist")), "artist", "left_anti")
         .withColumn("text", folded("artist"))
     )
-    entry = F.struct("artist_id", "name").alias("entry")
-    known = artists.select(folded("name").alias("text"), entry)
-    suggested = lookup(unknown, within_one_edit(unknown, known), ["text"], "inner")
-    return suggested.select("artist", "plays", "entry.*", "distance")
+    known = artists.select(folded("name").alias("text"), F.col("artist_id").alias("entry"))
+    nearest = within_one_edit(unknown, known).withColumnRenamed("entry", "artist_id")
+    suggested = lookup(lookup(unknown, nearest, ["text"], "inner"), artists, ["artist_id"])
+    return suggested.select("artist", "plays", "artist_id", "name", "distance")

@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import pytest
 
-from playmart.operators.baskets import co_occurrences, frequent_sets
+from playmart.analytics.jobs import artist_communities
+from playmart.operators import communities
+from playmart.operators.baskets import co_occurrences, frequent_sets, top_partners
 from playmart.operators.communities import bipartite_communities
 from playmart.operators.graph import connected_components, page_rank
 from playmart.operators.similarity import similar_sets, within_one_edit
+from playmart.scratch import materialize
 from tests.support import rows_of
 
 
@@ -30,13 +33,13 @@ def groups_of(labelled):
     return sorted(members.values())
 
 
-@pytest.mark.parametrize(("min_support", "short_basket"), [(3, 100), (3, 4), (5, 1), (1, 4)])
-def test_co_occurrences_list_every_basket_of_a_frequent_pair(spark, min_support, short_basket):
+@pytest.mark.parametrize(("min_support", "tile_size"), [(3, 100), (3, 4), (5, 1), (1, 4)])
+def test_co_occurrences_list_every_basket_of_a_frequent_pair(spark, min_support, tile_size):
     baskets = random_sets(1, count=40, items=25, sizes=[1, 2, 3, 4, 6, 9, 22])
     meetings = [(n, *pair) for n, items in enumerate(baskets) for pair in combinations(items, 2)]
     support = Counter(meeting[1:] for meeting in meetings)
     members = memberships(spark, baskets, "basket")
-    result = co_occurrences(members, ["basket"], min_support, short_basket=short_basket)
+    result = co_occurrences(members, ["basket"], min_support, tile_size=tile_size)
     found = rows_of(result, "basket", "item", "other")
     assert set(found) <= set(meetings)
     assert [m for m in found if support[m[1:]] >= min_support] == [
@@ -55,13 +58,34 @@ def test_a_huge_basket_adds_no_pairs_of_its_own(spark):
     ]
 
 
-@pytest.mark.parametrize("short_basket", [100, 3])
-def test_frequent_sets(spark, short_basket):
+@pytest.mark.parametrize("tile_size", [100, 5, 1])
+def test_top_partners_count_short_and_long_baskets(spark, tile_size):
+    baskets = random_sets(6, count=50, items=40, sizes=[2, 3, 5])
+    baskets += [range(30), range(30), range(10, 50), range(20, 60), range(25, 60, 2)]
+    support = Counter(pair for items in baskets for pair in permutations(items, 2))
+    expected = []
+    for item in range(60):
+        ranked = sorted((-n, other) for (one, other), n in support.items() if one == item and n > 2)
+        expected += [(item, place, other, -n) for place, (n, other) in enumerate(ranked[:4], 1)]
+    found = top_partners(memberships(spark, baskets, "basket"), ["basket"], 3, 4, tile_size)
+    assert rows_of(found, "item", "position", "other", "together") == expected
+
+
+def test_three_equal_huge_baskets_are_not_paired_out(spark):
+    members = memberships(spark, [*[range(20_000)] * 3, [7, 19_999]], "basket")
+    found = top_partners(members, ["basket"], 3, 10)
+    assert found.count() == 10 * 20_000
+    partners = rows_of(found.where("item = 7"), "position", "other", "together")
+    assert [row[1:] for row in partners] == [(19_999, 4), *((n, 3) for n in range(10) if n != 7)]
+
+
+@pytest.mark.parametrize("tile_size", [100, 3])
+def test_frequent_sets(spark, tile_size):
     baskets = random_sets(2, count=40, items=12, sizes=[1, 3, 5, 7, 12])
     support = Counter(s for items in baskets for k in (2, 3, 4) for s in combinations(items, k))
     expected = sorted((list(items), count) for items, count in support.items() if count >= 10)
     assert {len(items) for items, _ in expected} == {2, 3, 4}
-    found = frequent_sets(memberships(spark, baskets, "basket"), ["basket"], 10, 4, short_basket)
+    found = frequent_sets(memberships(spark, baskets, "basket"), ["basket"], 10, 4, tile_size)
     assert rows_of(found) == expected
 
 
@@ -98,6 +122,16 @@ def test_within_one_edit_finds_the_nearest_entry(spark):
     assert rows_of(found) == sorted(match for match in nearest if match[1] <= 1)
 
 
+def test_within_one_edit_on_very_long_texts(spark):
+    name = "".join(random.Random(7).choices("abé ", k=100_000))
+    texts = [name, name[:60_000] + name[60_001:], f"x{name}", f"x{name}x"]
+    found = within_one_edit(
+        spark.createDataFrame(zip(texts), "text string"),
+        spark.createDataFrame([(name, 1)], "text string, entry int"),
+    )
+    assert dict(rows_of(found, "text", "distance")) == dict(zip(texts, [0, 1, 1]))
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(node, node + 1) for node in range(60)]
     star = [(100, leaf) for leaf in range(101, 300)]
@@ -129,3 +163,16 @@ def test_communities_are_not_joined_by_an_owner_of_everything(spark):
     edges = memberships(spark, [*tastes, range(40)], "owner").selectExpr("*", "1 AS weight")
     found = groups_of(bipartite_communities(edges))
     assert found == [list(range(start, start + 10)) for start in (0, 10, 20, 30)]
+
+
+def test_communities_are_merged_until_no_merger_gains(spark, large_data, monkeypatch):
+    counts, mergers = [], communities._mergers
+
+    def counting(*arguments):
+        found = materialize(mergers(*arguments))
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(communities, "_mergers", counting)
+    artist_communities(spark, large_data)
+    assert len(counts) > 4 and counts[-1] == 0 and all(counts[:-1])
