@@ -2,10 +2,14 @@
 
 Spark's parser stops after the first value and accepts whatever follows it, so two records glued
 together would silently lose one. Each line is therefore parsed as the first element of an array
-whose second element is a known marker: the marker is found only if the line was one whole value.
+whose second element is a marker: the marker is found only if the line was one whole value. It holds
+the line's own hash, so no line can bring its marker along.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ _STANDARD_JSON_ONLY = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 _QUOTE_BY_NUMBER = r"(?<!\\)((?:\\\\)*+)\\u0022"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# How Spark's text for a number begins if it may not be what the line says, as 1.5 for 1.50.
+_RESPELT_NUMBER = r'\A(?:-?[0-9]++\.|0\z|"?-?Infinity)'
 # The JSON type that each character of a shape stands for.
 _JSON_TYPES = {
     "n": "null",
@@ -35,16 +42,15 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
-def _enclosed(line: Column, element_type: str) -> Column:
-    text = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_MARKER}":""}}]}}'))
-    return F.from_json(text, f"items array<{element_type}>, unparsed string", _STANDARD_JSON_ONLY)
+def _only_item(line: Column, item_type: str, finish: Callable[[Column], Column]) -> Column:
+    seal = F.xxhash64(line).cast("string")
+    text = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_MARKER}":"'), seal, F.lit('"}]}'))
+    enclosed = F.from_json(text, f"items array<{item_type}>, unparsed string", _STANDARD_JSON_ONLY)
 
-
-def _only_item(enclosed: Column, finish: Callable[[Column], Column]) -> Column:
     def unwrap(parsed: Column) -> Column:
         items = parsed["items"]
         whole = parsed["unparsed"].isNull() & (F.size(items) == 2)
-        return F.when(whole & F.get(items, 1)[_MARKER].isNotNull(), finish(F.get(items, 0)))
+        return F.when(whole & (F.get(items, 1)[_MARKER] == seal), finish(F.get(items, 0)))
 
     # As the argument of a lambda the line is parsed once, however often the result is used.
     return F.transform(F.array(enclosed), unwrap)[0]
@@ -53,10 +59,30 @@ def _only_item(enclosed: Column, finish: Callable[[Column], Column]) -> Column:
 def parse_object(line: Column, fields: Mapping[str, str]) -> Column:
     """A struct of the `fields`, or null unless the line is one object whose fields fit their types.
 
-    Absent fields are null, unknown fields are ignored, and a number in a text field is its text.
+    Absent fields are null, unknown fields are ignored, and a number in a text field is its text as
+    written. Only a line that may have such a number, other than a plain integer, is parsed twice.
     """
-    enclosed = _enclosed(line, f"struct<{ddl({**fields, _MARKER: 'string'})}>")
-    return _only_item(enclosed, lambda record: record)
+    record_type = f"struct<{ddl({**fields, _MARKER: 'string'})}>"
+    texts = [name for name, data_type in fields.items() if data_type == "string"]
+    if not texts:
+        return _only_item(line, record_type, lambda record: record)
+
+    def as_written(record: Column) -> Column:
+        respelt = reduce(or_, (record[name].rlike(_RESPELT_NUMBER) for name in texts))
+        exact = _only_item(_with_quoted_numbers(line, texts), record_type, lambda again: again)
+        return F.when(respelt, exact).otherwise(record)
+
+    return _only_item(line, record_type, as_written)
+
+
+def _with_quoted_numbers(line: Column, names: Sequence[str]) -> Column:
+    """Put quotes around numbers that are the values of some fields, however those are escaped."""
+    spellings = (
+        "".join(rf"(?:{re.escape(char)}|\\u(?i:{ord(char):04x}))" for char in name)
+        for name in names
+    )
+    value = rf'("(?:{"|".join(spellings)})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(line, value, '$1"$2"')
 
 
 def shape(line: Column) -> Column:
@@ -76,7 +102,7 @@ def shape(line: Column) -> Column:
         kinds = F.translate(F.array_join(initials, "", "n"), "f-123456789", "t0000000000")
         return F.struct(F.map_keys(fields).alias("names"), kinds.alias("kinds"))
 
-    return _only_item(_enclosed(spaced, "map<string,string>"), outline)
+    return _only_item(spaced, "map<string,string>", outline)
 
 
 def field_types(line_shape: Column) -> Column:

@@ -56,6 +56,8 @@ def test_each_kind_of_fault(spark):
         '{"year": 1}{"year": 2}': "not_object",
         '{"year": 1},{"year": 2}': "not_object",
         '{"year": 1}]} trailing': "not_object",
+        '{"title":"a"},{"_end_of_line_":""}]} junk': "not_object",
+        '{"title": 01.5}': "not_object",
         '[{"year": 1}]': "not_object",
         "null": "not_object",
         "{'year': 1}": "not_object",
@@ -70,6 +72,15 @@ def test_each_kind_of_fault(spark):
     assert dict(rows_of(parsed, "raw_line", "fault")) == faults
 
 
+def test_a_number_in_a_text_field_stays_as_it_is_written(spark):
+    numbers = ["12345678.90", "0.00001", "1.50", "-0", "1e2", "-1E+999", "12", "9" * 30]
+    quoted = json.dumps('"title": 1.50}')
+    line = '{{"duration": 1.50, "title" : {0} , "song_id": {1}, "artist\\u005Fid":{0}}}'
+    lines = spark.createDataFrame([(line.format(n, quoted),) for n in numbers], "raw_line string")
+    parsed = rows_of(parse_lines(lines, SONG_FEED), "title", "artist_id", "song_id", "duration")
+    assert parsed == sorted((number, number, json.loads(quoted), 1.5) for number in numbers)
+
+
 def test_strict_scan_fails_on_a_bad_field_that_nobody_selects(spark, tmp_path):
     good = ['{"title": "a"}', ""]
     sound = write_tree(tmp_path / "sound", {"a.json": good})
