@@ -9,16 +9,17 @@ from playmart.scratch import materialize
 from playmart.star.plays import with_age
 
 _WEEK = 7
-# A steeper daily trend than this is taken for a one-off jump, and is not carried forward in full.
-_STEEPEST_TREND = 0.03
 
 
-def backtest_location_forecast(plays: DataFrame, level_days: int = 28) -> DataFrame:
+def backtest_location_forecast(
+    plays: DataFrame, level_days: int = 28, steepest_trend: float = 0.03
+) -> DataFrame:
     """Forecast each location's plays on the last seven dates from the earlier ones.
 
     Locations share one weekly rhythm and one trend, which are estimated from all of them together.
     A location's level is the median of its last `level_days` with those two taken out; unlike a
-    mean, it is not thrown by one long session.
+    mean, it is not thrown by one long session. A daily change beyond `steepest_trend` is taken for
+    a one-off jump, and only that much of it is carried forward.
 
     Returns:
         `location`, `play_date`, the `actual` plays and the `forecast`.
@@ -33,7 +34,7 @@ def backtest_location_forecast(plays: DataFrame, level_days: int = 28) -> DataFr
     recent = daily.where(training & (age < _WEEK + 2 * level_days))
     totals = dict(sorted(recent.groupBy("age").agg(F.sum("plays")).collect()))
     days = min(max(totals, default=_WEEK) + 1, _WEEK + level_days)
-    volume = F.lit(_relative_volumes(totals, days))[age]
+    volume = F.lit(_relative_volumes(totals, days, steepest_trend))[age]
 
     locations = daily.where(training).select("location", "latest").distinct()
     level = F.median(F.when(training, F.col("plays") / volume)).over(Window.partitionBy("location"))
@@ -52,14 +53,14 @@ def backtest_location_forecast(plays: DataFrame, level_days: int = 28) -> DataFr
     )
 
 
-def _relative_volumes(totals: dict[int, int], days: int) -> list[float]:
+def _relative_volumes(totals: dict[int, int], days: int, steepest_trend: float) -> list[float]:
     """Fit weekday factors and steady growth to the plays by age, and give each age below `days`."""
     ages, logs = np.array(list(totals)), np.log(list(totals.values()))
     weekdays = {int(day): ages % _WEEK == day for day in np.unique(ages % _WEEK)}
     # The trend comes from comparing each weekday only with itself in other weeks.
     offsets = np.array([age - ages[weekdays[age % _WEEK]].mean() for age in totals])
     slope = offsets @ logs / (offsets @ offsets) if offsets.any() else 0.0
-    slope = np.clip(slope, -_STEEPEST_TREND, _STEEPEST_TREND)
+    slope = np.clip(slope, -steepest_trend, steepest_trend)
     levels = {day: (logs - slope * ages)[chosen].mean() for day, chosen in weekdays.items()}
     usual = np.mean(list(levels.values()) or [0.0])
     return [float(np.exp(levels.get(age % _WEEK, usual) + slope * age)) for age in range(days)]
