@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.instants import HOUR_MS, from_epoch_ms, is_epoch_ms
+from playmart.functions.instants import from_epoch_ms, is_epoch_ms
 from playmart.functions.values import has_text, nan_to_null
 from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ordered import Sequences
@@ -25,10 +25,6 @@ def _in_sessions(events: DataFrame) -> DataFrame:
     return _of_known_users(events).where(F.isnotnull("sessionid"))
 
 
-def _hour_by_hour(events: DataFrame, order: list[str]) -> Sequences:
-    return Sequences.sliced_by(events, _SESSION, order, F.expr(f"ts DIV {HOUR_MS}"))
-
-
 def session_summary(events: DataFrame) -> DataFrame:
     """Summarise each session: its span, events, plays and errors, and its first and last page."""
     turn = F.struct("ts", "iteminsession", *POSITION)
@@ -51,7 +47,7 @@ def page_transitions(events: DataFrame) -> DataFrame:
     """
     order = ["ts", "iteminsession", "page"]
     views = _in_sessions(events).where(F.isnotnull("page")).select(*_SESSION, *order).distinct()
-    moves = _hour_by_hour(views, order).with_next("next_page", "page")
+    moves = Sequences.evenly_sliced(views, _SESSION, order).with_next("next_page", "page")
     counts = moves.groupBy("page", "next_page").agg(F.count("*").alias("transitions"))
     return with_share(counts, ["page"], "transitions")
 
@@ -66,7 +62,7 @@ def skip_rates(events: DataFrame, heard_share: float = 0.5) -> DataFrame:
     plays = first_per_key(plays.select(*heard, *POSITION), [*_SESSION, "ts"], POSITION)
     cut_short = F.col("next_ts") - F.col("ts") < 1000 * heard_share * F.col("length")
     return (
-        _hour_by_hour(plays.select(*heard), ["ts"])
+        Sequences.evenly_sliced(plays.select(*heard), _SESSION, ["ts"])
         .with_next("next_ts", "ts")
         .dropna(subset=["next_ts", "song", "artist"])
         .where(nan_to_null("length") > 0)
