@@ -8,12 +8,14 @@ known by its feed and path, and must not change once it has been delivered.
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.folders import Folder
+from playmart.operators.constraints import file_sizes
 from playmart.operators.joins import LookupTable, union_all
-from playmart.plans.batch import Batch, LoadReport, Rejection, first_rejection
+from playmart.plans.batch import Batch, LoadError, LoadReport, Rejection, first_rejection
+from playmart.plans.staging import fatal_records
 from playmart.schema import LOADED_FILES, LOG_FEED, SONG_FEED, Feed, Layout
 from playmart.scratch import measured, temporary_steps
 from playmart.session import concurrently
@@ -25,6 +27,14 @@ from playmart.star.screening import rejected
 log = logging.getLogger(__name__)
 
 
+class RefusedFile(LoadError):
+    """A strict load stopped at the file of the row in `rejection`; earlier files were loaded."""
+
+    def __init__(self, rejection: Rejection):
+        super().__init__(f"Refused {rejection}; the files before it were loaded")
+        self.rejection = rejection
+
+
 class Delivery:
     """Parsed song records and log events, less the files that the warehouse already has."""
 
@@ -40,17 +50,18 @@ class Delivery:
         if not self._rows:
             raise ValueError("A delivery needs song records, log events or both")
         files = union_all(
-            rows.groupBy(F.lit(feed).alias("feed"), "src_file").agg(F.count("*").alias("row_count"))
-            for feed, rows in self._rows.items()
+            file_sizes(rows).withColumn("feed", F.lit(feed)) for feed, rows in self._rows.items()
         )
         noted = warehouse.read(LOADED_FILES.name).groupBy("feed", "src_file")
         states = noted.agg(F.bool_or("finished").alias("finished"))
         pending = ~F.col("finished").eqNullSafe(True)
+        crowded = pending & F.col("repeats") & (F.col("feed") == LOG_FEED.name)
         files, self._file_counts = measured(
             files.join(states, ["feed", "src_file"], "left"),
             pending=F.count_if(pending),
             interrupted=F.count_if(~F.col("finished")),
             finished=F.count_if("finished"),
+            first_crowded=F.min(F.when(crowded, F.col("src_file"))),
         )
         self._files = files.where(pending)
 
@@ -61,6 +72,8 @@ class Delivery:
 
     def write(self, strict: bool = False) -> LoadReport:
         """Validate and write the rows. Until `finish`, the files count as interrupted."""
+        if crowded := self._file_counts["first_crowded"]:
+            raise LoadError(f"Two events share a line: songplays.id duplicate in {crowded}")
         log.info("Loading %(pending)d files, skipping %(finished)d", self._file_counts)
         records, events = self._pending_rows(SONG_FEED), self._pending_rows(LOG_FEED)
         batch = Batch(self._warehouse, records, events, retry=self._file_counts["interrupted"] > 0)
@@ -121,6 +134,9 @@ def load_trees(
 ) -> LoadReport:
     """Load the JSON files below either root, or both, that the warehouse does not have yet.
 
+    With `strict`, each file is loaded whole or not at all, songs first. The first file with a bad
+    row raises `RefusedFile`, once the files before it have been loaded.
+
     Spark holds the list of all files that it reads in memory. For a tree of many millions, load one
     `folder` below the root at a time, in path order.
     """
@@ -136,7 +152,12 @@ def load_trees(
         records, events = concurrently(
             warehouse.spark, partial(read, song_root, SONG_FEED), partial(read, log_root, LOG_FEED)
         )
-        return load(warehouse, records, events, strict)
+        if not strict:
+            return load(warehouse, records, events)
+        report, failure = _load_before_failure(warehouse, records, events)
+    if failure:
+        raise RefusedFile(failure)
+    return report
 
 
 def full_load(
@@ -183,9 +204,22 @@ def load_until_failure(warehouse: Warehouse, events: DataFrame) -> Rejection | N
     All files are checked in one pass, and those before the failed one are then loaded together.
     Returns the row that stopped the load, or None if every file was loaded.
     """
-    failure = first_rejection(rejected(screen_plays(events), LOG_FEED))
+    return _load_before_failure(warehouse, None, events)[1]
+
+
+def _load_before_failure(
+    warehouse: Warehouse, records: DataFrame | None, events: DataFrame | None
+) -> tuple[LoadReport, Rejection | None]:
+    if failure := records and first_rejection(fatal_records(warehouse, records)):
+        records, events = records.where(F.col("src_file") < failure.src_file), None
+    elif failure := events and first_rejection(rejected(screen_plays(events), LOG_FEED)):
+        events = events.where(F.col("src_file") < failure.src_file)
     if failure:
         log.warning("The load stops at %s", failure)
-        events = events.where(F.col("src_file") < failure.src_file)
-    load(warehouse, events=events)
-    return failure
+    return load(warehouse, records, events), failure
+
+
+def file_status(failure: Rejection | None) -> Column:
+    """What a load that stopped at `failure`, if at all, made of each `src_file`."""
+    path, failed = F.col("src_file"), F.lit(failure and failure.src_file)
+    return F.when(path == failed, "failed").when(path > failed, "not_reached").otherwise("loaded")

@@ -74,6 +74,12 @@ def songs_with_artists(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return joined.select(*{**SONGS.columns, **ARTISTS.columns})
 
 
+def song_origins(songs: DataFrame, records: DataFrame) -> DataFrame:
+    """Return the position of the record that each song was loaded from: the first with its keys."""
+    offered = valid_records(records).select(*POSITION, *SONGS.unique)
+    return first_per_key(offered, SONGS.unique, POSITION).join(songs, list(SONGS.unique), "semi")
+
+
 def song_by_title(songs: DataFrame, title: str) -> DataFrame:
     """Return the songs with exactly this title."""
     return songs.where(F.col("title") == title)

@@ -14,8 +14,8 @@ def screen(
 ) -> DataFrame:
     """Compute the warehouse `columns` of each feed row and judge them by the rules of `tables`.
 
-    A row that is unreadable or breaks a rule gets a `reason`, and as `content` its line in the
-    feed's own format. Both are null for a valid row. Blank lines are dropped.
+    A row that is unreadable or breaks a rule gets a `reason`, and keeps its `raw_line` or its
+    `original` fields for `rejected`. All are null for a valid row. Blank lines are dropped.
     """
     if "fault" not in rows.columns:
         nothing = F.lit(None).cast("string")
@@ -28,18 +28,22 @@ def screen(
         F.struct(*(F.col(name.lower()).alias(name) for name in feed.fields)).alias("original"),
     )
     reason = F.coalesce("fault", first_broken(row_rules(tables, list(columns))))
-    content = F.when(F.isnotnull("reason"), F.coalesce("raw_line", F.to_json("original")))
-    judged = conformed.withColumn("reason", reason).withColumn("content", content)
-    return judged.drop("fault", "raw_line", "original")
+    original = F.when(F.isnotnull("reason"), F.col("original"))
+    return conformed.withColumn("reason", reason).withColumn("original", original)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """Return the valid rows of a screened feed."""
-    return screened.where(F.isnull("reason")).drop("reason", "content")
+    return screened.where(F.isnull("reason")).drop("reason", "fault", "raw_line", "original")
 
 
 def rejected(screened: DataFrame, feed: Feed) -> DataFrame:
-    """Return the other rows of a screened feed as rows for the quarantine table."""
+    """Return the other rows as rows for the quarantine table, with `content` in the feed's format.
+
+    The JSON is made here and not in `screen`, because Spark evaluates in-memory frames while it
+    plans them, and threads that share one `to_json` expression then share its writer.
+    """
+    content = F.coalesce("raw_line", F.to_json("original")).alias("content")
     return screened.where(F.isnotnull("reason")).select(
-        F.lit(feed.name).alias("feed"), *POSITION, "reason", "content"
+        F.lit(feed.name).alias("feed"), *POSITION, "reason", content
     )

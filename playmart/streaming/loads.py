@@ -8,6 +8,7 @@ any other.
 from pyspark.sql import DataFrame
 
 from playmart.plans.batch import Batch
+from playmart.plans.staging import one_per_position
 from playmart.schema import POSITION, USERS
 from playmart.sources.warehouse import Warehouse
 from playmart.star.plays import may_be_play, valid_plays
@@ -18,10 +19,13 @@ from playmart.streaming.journal import MicroBatch, for_each_batch
 def load_events(
     events: DataFrame, warehouse: Warehouse, state_dir: str, interval: str | None = None
 ) -> None:
-    """Load log events into time, users and songplays, and quarantine the invalid plays."""
+    """Load log events into time, users and songplays, and quarantine the invalid plays.
+
+    A play is known by its position, and is stored once however often it is delivered or loaded.
+    """
 
     def apply(arrived: MicroBatch) -> None:
-        batch = Batch(warehouse, events=arrived.rows, retry=arrived.retry)
+        batch = Batch(warehouse, events=one_per_position(arrived.rows))
         batch.validate()
         batch.write()
 

@@ -7,6 +7,7 @@ import pytest
 from playmart.operators.constraints import violations
 from playmart.plans import load, merges
 from playmart.plans.batch import LoadError, LoadReport
+from playmart.plans.staging import stage_events
 from playmart.quality.warehouse import acceptance, reconcile
 from playmart.schema import LOG_FEED, SONG_FEED, STAR, Layout
 from playmart.scratch import unique_name
@@ -115,6 +116,14 @@ def test_bad_rows_are_quarantined_with_position_reason_and_text(warehouse, tmp_p
     assert orphan[:2] == (5, "songs.artist_id:missing_parent")
 
 
+def test_invalid_plays_in_memory_keep_their_text_however_often_they_are_staged(spark, warehouse):
+    guests = [f"guest {number}" for number in range(300)]
+    for _ in range(5):
+        staged = stage_events(warehouse, events(spark, *({"userid": guest} for guest in guests)))
+        held = rows_of(staged.rejections, "src_seq", "content")
+        assert [json.loads(content)["userId"] for _, content in held] == guests
+
+
 def test_one_bad_row_in_a_strict_load_leaves_every_table_unchanged(spark, warehouse):
     with pytest.raises(LoadError, match="log file day-1.json, line 2: users.user_id:missing"):
         load.load(warehouse, records(spark, {}), events(spark, {}, {"userid": ""}), strict=True)
@@ -189,6 +198,32 @@ def test_a_strict_load_by_file_keeps_only_the_files_before_the_failure(spark, wa
     assert values_of(warehouse.read("songplays"), "user_id") == [1, 2, 3]
 
 
+def test_a_strict_tree_load_keeps_the_files_before_the_bad_one_in_both_feeds(warehouse, tmp_path):
+    def song(number, **changes):
+        return json.dumps({**RECORD, "song_id": f"S{number}", "title": f"T{number}", **changes})
+
+    # A2 is skipped for its name. That harms only a song that would be inserted, in a later file.
+    late_artist = [song(2, artist_id="A3"), song(3, artist_id="A3", artist_name="Other")]
+    song_files = {
+        "a.json": [json.dumps(RECORD), song(1, artist_id="A2")],
+        "b.json": late_artist,
+        "c.json": [song(4), song(5, artist_id="A2")],
+        "d.json": [song(6, artist_id="A2", artist_name="Too late")],
+    }
+    songs = write_tree(tmp_path / "songs", song_files)
+    # The cut-off line is corrupted on purpose.
+    log_files = {"1.json": [PLAY_LINE], "2.json": [PLAY_LINE, "{"], "3.json": [PLAY_LINE]}
+    logs = write_tree(tmp_path / "logs", log_files)
+
+    with pytest.raises(load.RefusedFile, match="song file c.json, line 2: songs.artist_id"):
+        load.load_trees(warehouse, songs, logs, strict=True)
+    assert values_of(warehouse.read("songs"), "song_id") == ["S1", "S2", "S3"]
+    assert warehouse.read("songplays").isEmpty()
+    with pytest.raises(load.RefusedFile, match="log file 2.json, line 2: not_object"):
+        load.load_trees(warehouse, log_root=logs, strict=True)
+    assert rows_of(warehouse.read("songplays"), "src_file", "song_id") == [("1.json", "S1")]
+
+
 def test_merging_into_single_tables_again_changes_nothing(spark, sample_data):
     warehouse = Warehouse.scratch(spark, read_stored(spark, sample_data))
     song_records, log_events = read_tables(spark, sample_data, "song_records", "log_events")

@@ -210,3 +210,17 @@ def test_a_repeat_is_removed_after_a_restart_however_late(spark, deliver, state_
     restarted = DistinctEvents(spark, state_dir)
     restarted.follow(deliver(events(spark, {"ts": 5}, {"ts": None, "userid": None}, {"ts": 1})))
     assert values_of(restarted.read(), "ts") == [None, 1, 5, 10**13]
+
+
+@pytest.mark.parametrize("steps", ["stream load", "load stream", "stream stream", "inbox stream"])
+def test_a_play_that_comes_twice_by_any_way_is_stored_once(spark, deliver, state_dir, steps):
+    warehouse, log = Warehouse.scratch(spark), events(spark, {}, at(0.01), {"userid": ""})
+    ways = {
+        "stream": lambda: loads.load_events(deliver(log), warehouse, state_dir),
+        "load": lambda: load(warehouse, events=log),
+        "inbox": lambda: deliver(log),
+    }
+    for step in steps.split():
+        ways[step]()
+    assert values_of(warehouse.read("songplays"), "src_seq") == [1, 2]
+    assert values_of(warehouse.read("quarantine"), "src_seq") == [3]
