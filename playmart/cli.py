@@ -47,7 +47,7 @@ def _add_layout(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_strict(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    parser.add_argument("--strict", action="store_true", help="stop at the first bad file")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
@@ -64,6 +64,11 @@ def _add_months(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--months", type=month, nargs="+", help="only these, such as 2021-01")
 
 
+def _add_database(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--url", required=True, help="JDBC URL of the database")
+    parser.add_argument("--connections", type=int, default=8, help="writers to use at once")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -90,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command(commands.load)
     _add_roots(load, required=False)
     _add_strict(load)
-    load.add_argument("--folders", nargs="+", default=[""], help="only these, one after another")
+    for option in ("--song-folders", "--log-folders"):
+        load.add_argument(option, nargs="+", help="only these below the root, one after another")
 
     stream = command(commands.stream)
     stream.add_argument("kind", choices=commands.STREAMS)
@@ -120,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_roots(command(commands.rematch), required=True)
     command(commands.readmit_songs)
     command(commands.remove_repeats)
-    _add_months(command(commands.compact))
+    compact = command(commands.compact)
+    compact.add_argument("--target-mb", type=int, default=128, help="file size to aim for")
+    _add_months(compact)
     command(commands.superseded)
 
     publish = command(commands.publish)
@@ -129,9 +137,20 @@ def _parser() -> argparse.ArgumentParser:
     _add_months(publish)
 
     export = command(commands.export)
-    export.add_argument("--url", required=True, help="JDBC URL of the database")
-    export.add_argument("--existing", action="store_true", help="fill tables that already exist")
-    export.add_argument("--connections", type=int, default=8, help="writers to use at once")
+    _add_database(export)
+    tables = export.add_mutually_exclusive_group()
+    tables.add_argument("--existing", action="store_true", help="fill tables that already exist")
+    tables.add_argument("--merge", action="store_true", help="bring an earlier export up to date")
+    tables.add_argument(
+        "--rebuild",
+        metavar="QUARANTINE",
+        help="recreate the tables with all constraints; refused rows go to this new folder",
+    )
+
+    load_database = command(commands.load_database, needs_warehouse=False)
+    _add_database(load_database)
+    _add_roots(load_database, required=False)
+    load_database.add_argument("--quarantine", required=True, help="new folder for rejected rows")
     return parser
 
 

@@ -3,11 +3,14 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.jobs import JOBS, job_arguments
 from playmart.operators.joins import lookup
 from playmart.plans import repairs
-from playmart.plans.export import details_of_months, export_star, play_details, publish_by_month
+from playmart.plans.compaction import compact_table
+from playmart.plans.database import export_star, merge_delivery, merge_star, rebuild_database
+from playmart.plans.export import details_of_months, play_details, publish_by_month
 from playmart.plans.load import full_load, load_trees
 from playmart.quality.warehouse import acceptance, constraint_audit, reconcile, table_counts
 from playmart.schema import LOG_FEED, QUARANTINE, SONG_FEED, Layout
@@ -56,9 +59,21 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _name_leftovers(warehouse: Warehouse) -> None:
+    for path in warehouse.superseded():
+        print(f"No longer used, and left for you to remove: {path}")
+
+
+def _require_a_root(args: Namespace) -> None:
+    if not (args.songs or args.logs):
+        raise MissingInput("Give --songs, --logs or both")
+
+
 def reset(spark: SparkSession, args: Namespace) -> None:
     """Drop the warehouse and create its five tables empty."""
-    Warehouse.reset(spark, args.name, args.warehouse, _layout(args)).describe().show(100)
+    warehouse = Warehouse.reset(spark, args.name, args.warehouse, _layout(args))
+    warehouse.describe().show(100)
+    _name_leftovers(warehouse)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -67,15 +82,21 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
         spark, args.songs, args.logs, args.name, args.warehouse, _layout(args), args.strict
     )
     table_counts(warehouse.read_star()).show()
+    _name_leftovers(warehouse)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the song and log files that the warehouse does not have yet."""
-    if not (args.songs or args.logs):
-        raise MissingInput("Give --songs, --logs or both")
+    _require_a_root(args)
+    if (args.song_folders and not args.songs) or (args.log_folders and not args.logs):
+        raise MissingInput("Folders need the root that they lie below")
     warehouse = _open(spark, args, create=True)
-    for folder in args.folders:
-        print(load_trees(warehouse, args.songs, args.logs, args.strict, folder))
+    steps = [(args.songs, args.logs, "")]
+    if args.song_folders or args.log_folders:
+        steps = [(args.songs, None, folder) for folder in args.song_folders or [""] if args.songs]
+        steps += [(None, args.logs, folder) for folder in args.log_folders or [""] if args.logs]
+    for song_root, log_root, folder in steps:
+        print(load_trees(warehouse, song_root, log_root, args.strict, folder))
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -154,8 +175,10 @@ def remove_repeats(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the time and fact tables as few large files."""
-    repairs.compact(_open(spark, args), args.months)
+    """Merge the small files of the time and fact tables into few large ones."""
+    warehouse = _open(spark, args)
+    for table in ("time", "songplays"):
+        compact_table(warehouse, table, args.months, args.target_mb * 2**20)
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
@@ -174,4 +197,22 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy the five tables into a relational database."""
     database = Database(spark, args.url, connections=args.connections)
-    print(export_star(_open(spark, args).read_star(), database, create=not args.existing))
+    star = _open(spark, args).read_star()
+    if args.rebuild:
+        number = F.monotonically_increasing_id()
+        numbered = {name: materialize(t.withColumn("row_id", number)) for name, t in star.items()}
+        outcomes = rebuild_database(database, numbered, args.rebuild)
+        outcomes.groupBy("table_name", "outcome").count().sort("table_name", "outcome").show(100)
+    elif args.merge:
+        print(merge_star(star, database))
+    else:
+        print(export_star(star, database, create=not args.existing))
+
+
+def load_database(spark: SparkSession, args: Namespace) -> None:
+    """Merge song and log files straight into the tables of a relational database."""
+    _require_a_root(args)
+    trees = ((args.songs, SONG_FEED), (args.logs, LOG_FEED))
+    feeds = [root and read_feed(spark, root, feed) for root, feed in trees]
+    database = Database(spark, args.url, connections=args.connections)
+    print(merge_delivery(database, *feeds, args.quarantine))

@@ -44,6 +44,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def data_file_sizes(self) -> list[int]:
+        """List the bytes of each Parquet file directly inside the folder."""
+        file_system, path = self.locate()
+        entries = file_system.listStatus(path)
+        return [one.getLen() for one in entries if one.getPath().getName().endswith(".parquet")]
+
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
         file_system, path = (self / name).locate()

@@ -80,15 +80,16 @@ class LookupTable:
         """Inner-join the table to `rows`. For this alone, it may have several rows per key."""
         return self._joined(rows, "inner")
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
+    def add_to(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Left-join the table to `rows`.
 
         A small table is broadcast. Of a large one only the entries for hot keys are, so the rows
         that have those keys, or a null in their key, stay where they are. The rest is shuffled.
+        If `rows` are costly to compute, `like` may give cheaper ones with the same keys.
         """
         if self.is_small:
             return rows.join(self.hinted, self.keys, "left")
-        hot = self._hot_entries(rows) if self.affordable_rows else None
+        hot = self._hot_entries(like or rows) if self.affordable_rows else None
         if hot is None or not hot.is_small:
             return lookup(rows, self.rows, self.keys)
         marked = hot.add_to(rows)

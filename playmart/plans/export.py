@@ -1,35 +1,35 @@
-"""Handing the warehouse on: as one wide table for analysts, or to a relational database."""
+"""Handing the warehouse on to analysts as one wide table."""
 
 from collections.abc import Collection, Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from playmart.folders import Folder
 from playmart.functions.instants import month_start
-from playmart.operators.joins import lookup
-from playmart.schema import STAR, ddl
-from playmart.session import concurrently
-from playmart.sources.jdbc import Database
+from playmart.operators.joins import LookupTable, lookup
+from playmart.schema import ddl
 from playmart.sources.tables import sql_literal
 
 _MONTH = ("year", "month")
 
 
 def play_details(star: Mapping[str, DataFrame]) -> DataFrame:
-    """Return every fact with the most used columns of its dimensions; unknown keys give nulls."""
-    artists = star["artists"].withColumnRenamed("name", "artist_name")
-    dimensions = {
-        "start_time": (star["time"], [*_MONTH, "weekday", "hour"]),
-        "user_id": (star["users"], ["gender"]),
-        "song_id": (star["songs"], ["title", "duration"]),
-        "artist_id": (artists, ["artist_name"]),
-    }
-    details = star["songplays"]
-    columns = ["id", "start_time", "user_id", "level", "location"]
-    for key, (dimension, wanted) in dimensions.items():
-        details = lookup(details, dimension.select(key, *wanted), [key])
+    """Return every fact with the most used columns of its dimensions; unknown keys give nulls.
+
+    Time grows with the facts, so they are shuffled to meet it. The other dimensions are measured
+    and broadcast, or beyond the limit only their hot keys are.
+    """
+    times = star["time"].select("start_time", *_MONTH, "weekday", "hour")
+    details = lookup(star["songplays"], times, ["start_time"])
+    columns = ["id", "start_time", "user_id", "level", "location", *times.columns[1:]]
+    for dimension in (
+        star["users"].select("user_id", "gender"),
+        star["songs"].select("song_id", "title", "duration"),
+        star["artists"].selectExpr("artist_id", "name AS artist_name"),
+    ):
+        key, *wanted = dimension.columns
+        details = LookupTable.of(dimension, [key]).add_to(details, like=star["songplays"])
         columns += wanted
     return details.select(*columns)
 
@@ -60,19 +60,3 @@ def publish_by_month(rows: DataFrame, table: str, location: str) -> None:
         f"USING parquet PARTITIONED BY ({', '.join(_MONTH)}) LOCATION {sql_literal(location)}"
     )
     spark.catalog.recoverPartitions(table)
-
-
-def export_star(
-    star: Mapping[str, DataFrame], database: Database, create: bool = True
-) -> dict[str, int]:
-    """Fill the five tables in a database, parents first, and return the confirmed counts.
-
-    Without `create`, the rows go into tables that the database's owner has set up.
-    """
-    write = database.write if create else database.append
-    counts: dict[str, int] = {}
-    while waiting := [table for table in STAR.values() if table.name not in counts]:
-        ready = [table for table in waiting if counts.keys() >= set(table.parents.values())]
-        writes = {table.name: partial(write, table, star[table.name]) for table in ready}
-        counts.update(zip(writes, concurrently(database.spark, *writes.values())))
-    return counts

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.plans import export, load, merges, repairs
-from playmart.quality.warehouse import reconcile, table_counts
+from playmart.plans.database import export_star, merge_delivery, rebuild_database
+from playmart.quality.warehouse import census, reconcile, table_counts
 from playmart.schema import ARTISTS, LOG_FEED, QUARANTINE, SONGPLAYS, SONGS, STAR, Layout
-from playmart.scratch import new_database
-from playmart.sources.datasets import Dataset, read_stored, read_table, read_tables
+from playmart.scratch import new_database, new_folder
+from playmart.sources.datasets import Dataset, read_mirror, read_stored, read_table, read_tables
 from playmart.sources.jdbc import Database
 from playmart.sources.tables import sql_literal
 from playmart.sources.warehouse import Warehouse
@@ -198,6 +199,32 @@ def warehouse_database_roundtrip(
     Without a `database` an embedded one is used, which works in local mode only.
     """
     database = database or Database.embedded(spark)
-    export.export_star(read_stored(spark, data), database)
+    export_star(read_stored(spark, data), database)
     catalog = songs_with_artists(database.read(SONGS), database.read(ARTISTS))
     return catalog.select("song_id", "artist_id", "title", "name", "duration")
+
+
+def database_merge_delivery(
+    spark: SparkSession, data: Dataset, database: Database | None = None
+) -> DataFrame:
+    """Export the stored tables to a database, merge both feeds into it, and count what it holds.
+
+    Without a `database` an embedded one is used, which works in local mode only.
+    """
+    database = database or Database.embedded(spark)
+    export_star(read_stored(spark, data), database)
+    feeds = read_tables(spark, data, "song_records", "log_events")
+    merge_delivery(database, *feeds, quarantine=new_folder(spark, "quarantine").path)
+    return census({name: database.read(table) for name, table in STAR.items()})
+
+
+def database_rebuild_with_constraints(
+    spark: SparkSession, data: Dataset, database: Database | None = None
+) -> DataFrame:
+    """Rebuild a database with all constraints from the mirror, and return each row's outcome.
+
+    Without a `database` an embedded one is used, which works in local mode only.
+    """
+    database = database or Database.embedded(spark)
+    quarantine = new_folder(spark, "quarantine").path
+    return rebuild_database(database, read_mirror(spark, data), quarantine)

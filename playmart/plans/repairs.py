@@ -1,6 +1,5 @@
 """Mending what is already stored. Each repair can be repeated, or restarted after a stop."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,15 +9,17 @@ from playmart.functions.instants import month_start
 from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ranking import first_per_key
 from playmart.plans.batch import Batch, LoadReport
-from playmart.plans.staging import MISSING_ARTIST
-from playmart.schema import POSITION, QUARANTINE, SONG_FEED, SONGPLAYS, Feed
-from playmart.scratch import materialize, temporary_steps
+from playmart.plans.staging import MISSING_ARTIST, one_per_position
+from playmart.schema import LOG_FEED, POSITION, QUARANTINE, SONG_FEED, SONGPLAYS, Feed
+from playmart.scratch import counted, materialize, temporary_steps
 from playmart.sources.json_tree import parse_lines
 from playmart.sources.warehouse import Warehouse
 from playmart.star.catalog import valid_records
 from playmart.star.matching import LOOKUP_KEY, SONG_IDS, as_catalog
 from playmart.star.plays import fact_id, is_resolved, valid_plays, with_months
 
+REPEATED = "songplays:repeated"
+
 
 def rematch_facts(warehouse: Warehouse, events: DataFrame, records: DataFrame) -> DataFrame:
     """Fill in the ids of unresolved facts whose song has since arrived in `records`.
@@ -51,28 +52,22 @@ def remove_repeated_facts(warehouse: Warehouse) -> int:
     """Of facts that differ only in id, keep the one with the lowest. Returns how many were removed.
 
     Loads keep every delivered play, so an event that was delivered twice is counted twice. A count
-    by hash finds the months that may hold such repeats, and only those are compared in full.
+    by hash finds the months that may hold such repeats, and only those are compared in full. The
+    position of each removed copy is noted in the quarantine, so its line stays accounted for.
     """
     content = [name for name in SONGPLAYS.columns if name != SONGPLAYS.key]
     copies = warehouse.read("songplays").groupBy("start_time", F.xxhash64(*content)).count()
     months = _months_of(copies.where(F.col("count") > 1))
     facts = warehouse.read("songplays", months)
-    before = facts.count()
-    warehouse.table("songplays").replace_months(first_per_key(facts, content, ["id"]), months)
-    return before - warehouse.read("songplays", months).count()
-
-
-def compact(warehouse: Warehouse, months: Collection[date] | None = None) -> None:
-    """Rewrite time and facts, or some of their months, as few large files in time order.
-
-    Every batch adds its own files, so months that were loaded in many small batches are slow to
-    read. The size of the new files follows spark.sql.adaptive.advisoryPartitionSizeInBytes.
-    """
-    for name, order in {"time": ["start_time"], "songplays": ["start_time", "id"]}.items():
-        rows = warehouse.read(name, months)
-        partitions = warehouse.star[name].partitions
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*partitions, *order)
-        warehouse.table(name).replace_months(ordered, _months_of(rows))
+    kept = materialize(first_per_key(facts, content, ["id"]))
+    removed, count = counted(facts.join(kept, "id", "left_anti"))
+    if not warehouse.layout.plain:
+        notes = {"feed": F.lit(LOG_FEED.name), "reason": F.lit(REPEATED), "content": F.lit(None)}
+        noted = removed.dropna(subset=POSITION).withColumns(notes)
+        known = warehouse.read(QUARANTINE.name)
+        warehouse.append(QUARANTINE.name, noted.join(known, ["feed", *POSITION], "left_anti"))
+    warehouse.table("songplays").replace_months(kept, months)
+    return count
 
 
 def _months_of(rows: DataFrame) -> list[date]:
@@ -97,7 +92,7 @@ def readmit(warehouse: Warehouse, feed: Feed, corrected: DataFrame) -> LoadRepor
     held = quarantine.read()
     with temporary_steps(warehouse.spark):
         rows = materialize(corrected.withColumn("feed", F.lit(feed.name)).join(held, key, "semi"))
-        records, events = (rows, None) if feed == SONG_FEED else (None, rows)
+        records, events = (rows, None) if feed == SONG_FEED else (None, one_per_position(rows))
         batch = Batch(warehouse, records, events, retry=True)
         batch.validate()
         report = batch.write()

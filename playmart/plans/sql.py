@@ -176,3 +176,80 @@ WAREHOUSE_DATABASE_ROUNDTRIP = """
 SELECT song_id, artist_id, title, name, duration
 FROM stored_songs JOIN stored_artists USING (artist_id)
 """
+
+DATABASE_MERGE_DELIVERY = f"""
+WITH finite AS (FROM song_records WHERE NOT isinf(duration)), song_records AS (FROM finite),
+{_MERGED_CATALOG}, plays AS {VALID_PLAYS},
+instants AS (
+    SELECT month, day FROM stored_time
+    UNION ALL SELECT month, day FROM ({DIM_TIME}) ANTI JOIN stored_time USING (start_time)
+), facts AS (
+    SELECT user_id, song_id FROM stored_songplays
+    UNION ALL
+    SELECT user_id, song_id FROM plays LEFT JOIN (FROM songs JOIN artists USING (artist_id))
+    ON song = title AND artist = name AND length = duration AND NOT isnan(duration)
+), listed (table_name, row_key, row_value) AS (
+    SELECT 'artists', artist_id, name FROM artists
+    UNION ALL SELECT 'songs', song_id, title FROM songs
+    UNION ALL SELECT 'users', user_id::VARCHAR, level FROM ({UPSERT_USER_LEVEL})
+    UNION ALL SELECT 'time', month::VARCHAR, day::VARCHAR FROM instants
+    UNION ALL SELECT 'songplays', user_id::VARCHAR, song_id FROM facts
+)
+SELECT *, count(*) AS row_count FROM listed GROUP BY ALL
+"""
+
+
+def _outcomes(table: str, keys: list[str], missing: str, flaws: str, orphan: str) -> str:
+    """Return SQL that names a mirror table's rows with their outcomes, and those that it loads."""
+    sound = f"FROM judged_{table} WHERE flaw IS NULL AND NOT orphan"
+    taken = " OR ".join(
+        f"EXISTS (FROM {table} k WHERE k.{key} = j.{key} AND k.turn < j.turn)" for key in keys
+    )
+    return f"""
+    judged_{table} AS MATERIALIZED (
+        SELECT *, row_id AS turn, ({orphan}) IS TRUE AS orphan,
+               CASE WHEN {" IS NULL OR ".join(keys)} IS NULL OR {missing} THEN 'not_null'
+                    {flaws} END AS flaw
+        FROM mirror_{table}
+    ), {table} AS MATERIALIZED {kept_in_turn(sound, keys[0], keys[-1])},
+    outcomes_of_{table} AS (
+        SELECT '{table}' AS table_name, row_id,
+               CASE WHEN flaw IS NOT NULL THEN flaw WHEN {taken} THEN 'unique'
+                    WHEN orphan THEN 'foreign_key' ELSE 'loaded' END AS outcome
+        FROM judged_{table} j
+    )"""
+
+
+def _dangling(**parents: str) -> str:
+    tests = (f"{c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {t})" for c, t in parents.items())
+    return " OR ".join(tests)
+
+
+_OUTCOMES = {
+    "artists": (
+        ["artist_id", "name"],
+        "false",
+        "WHEN abs(nullif(latitude, 'NaN')) > 90 OR abs(nullif(longitude, 'NaN')) > 180"
+        " THEN 'range'",
+        "false",
+    ),
+    "songs": (
+        ["song_id", "title"],
+        "nullif(duration, 'NaN') IS NULL",
+        "WHEN duration <= 0 OR isinf(duration) THEN 'range'",
+        _dangling(artist_id="artists"),
+    ),
+    "users": (["user_id"], "false", "WHEN length(gender) > 1 THEN 'length'", "false"),
+    "time": (["start_time"], "hour + day + week + month + year + weekday IS NULL", "", "false"),
+    "songplays": (
+        ["id"],
+        "start_time IS NULL",
+        "",
+        _dangling(start_time="time", user_id="users", song_id="songs", artist_id="artists"),
+    ),
+}
+
+DATABASE_REBUILD_WITH_CONSTRAINTS = f"""
+WITH {", ".join(_outcomes(table, *rules) for table, rules in _OUTCOMES.items())}
+{" UNION ALL ".join(f"SELECT * FROM outcomes_of_{table}" for table in _OUTCOMES)}
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import union_all
 from playmart.quality import artists, coverage, feeds, rules, warehouse
 from playmart.schema import LOG_FEED, POSITION, QUARANTINE, SONG_FEED, STAR, Feed
-from playmart.sources.datasets import Dataset, read_stored, read_table, read_tables
+from playmart.sources.datasets import Dataset, read_mirror, read_stored, read_table, read_tables
 from playmart.sources.warehouse import Warehouse
 
 _BOTH_FEEDS = ("song_records", "log_events")
@@ -122,6 +122,12 @@ def warehouse_constraint_audit(spark: SparkSession, data: Dataset) -> DataFrame:
     return warehouse.constraint_audit(STAR, read_stored(spark, data))
 
 
+def compare_warehouses(spark: SparkSession, data: Dataset) -> DataFrame:
+    """Every key for which the mirror of the warehouse differs from the stored tables."""
+    stored, mirror = read_stored(spark, data), read_mirror(spark, data)
+    return union_all(warehouse.differences(STAR[name], stored[name], mirror[name]) for name in STAR)
+
+
 def warehouse_preview(spark: SparkSession, data: Dataset) -> DataFrame:
     """The first rows of each stored table by key."""
     return warehouse.preview(read_stored(spark, data))

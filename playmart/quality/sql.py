@@ -237,7 +237,7 @@ def _offending_values(table: Table) -> list[str]:
         tests.append((table.name, column, "out_of_range", column, f"WHERE NOT ({condition})"))
     for column, parent in table.parents.items():
         dangling = f"ANTI JOIN stored_{parent} USING ({column}) WHERE {column} IS NOT NULL"
-        tests.append((parent, STAR[parent].key, "missing_parent", column, dangling))
+        tests.append((table.name, column, "missing_parent", column, dangling))
     return [
         f"""SELECT '{owner}.{guarded}' AS rule, '{kind}' AS kind, * FROM (
             SELECT NULL AS bad UNION ALL
@@ -254,3 +254,28 @@ SELECT rule, kind, count(bad) = 0 AS passed, count(DISTINCT bad) AS bad_values,
 FROM ({" UNION ALL ".join(test for table in STAR.values() for test in _offending_values(table))})
 GROUP BY rule, kind
 """
+
+
+def _differences(table: Table) -> str:
+    key, *others = table.columns
+    changed = ", ".join(
+        f"CASE WHEN bool_or(s.{key} = m.{key} AND s.{c} IS DISTINCT FROM m.{c}) THEN '{c}' END"
+        for c in others
+    )
+    return f"""
+        SELECT '{table.name}' AS table_name, count(s.{key}) > 0 AS is_stored,
+               {"epoch_us" if key == "start_time" else ""}(coalesce(s.{key}, m.{key}))::VARCHAR
+                   AS row_key,
+               count(row_id) AS mirror_rows, concat_ws(',', {changed}) AS changed_columns
+        FROM stored_{table.name} s FULL JOIN mirror_{table.name} m ON s.{key} = m.{key}
+        GROUP BY row_key"""
+
+
+COMPARE_WAREHOUSES = f"""
+SELECT table_name, row_key,
+       CASE WHEN mirror_rows = 0 THEN 'missing' WHEN NOT is_stored THEN 'extra'
+            WHEN mirror_rows > 1 THEN 'repeated' WHEN changed_columns <> '' THEN 'changed'
+       END AS difference, mirror_rows, changed_columns
+FROM ({" UNION ALL ".join(map(_differences, STAR.values()))})
+WHERE difference IS NOT NULL
+"""

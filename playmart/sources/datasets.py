@@ -5,6 +5,7 @@
 | song_lines, log_lines                  | Unparsed lines: src_file, src_seq and raw_line |
 | song_records, log_events               | Parsed feeds with src_file and src_seq         |
 | stored_artists, ..., stored_songplays  | The five warehouse tables                      |
+| mirror_artists, ..., mirror_songplays  | An unchecked copy of them, each with a row_id  |
 """
 
 from collections.abc import Callable
@@ -42,6 +43,11 @@ def read_stored(spark: SparkSession, data: Dataset, *names: str) -> dict[str, Da
     return dict(zip(names, read_tables(spark, data, *(f"stored_{name}" for name in names))))
 
 
+def read_mirror(spark: SparkSession, data: Dataset) -> dict[str, DataFrame]:
+    """Return the five tables of the warehouse's mirror by their plain names."""
+    return dict(zip(STAR, read_tables(spark, data, *(f"mirror_{name}" for name in STAR))))
+
+
 def live_dataset(
     spark: SparkSession,
     warehouse: Warehouse | None = None,
@@ -58,6 +64,8 @@ def live_dataset(
             if warehouse is None:
                 raise MissingInput(f"{name} needs a warehouse")
             return warehouse.read(kind).select(*STAR[kind].columns)
+        if origin not in trees:
+            raise MissingInput(f"{name} needs a folder of tables")
         root, feed = trees[origin]
         if root is None:
             raise MissingInput(f"{name} needs the root of the {origin} files")

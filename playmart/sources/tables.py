@@ -113,6 +113,16 @@ class StoredTable:
             others = self.read().where(~month_start("start_time").isin(*months))
             self.replace(others.unionByName(conform(rows, self._definition)))
 
+    def file_sizes(self, months: Collection[date] | None = None) -> dict[date | None, list[int]]:
+        """Return the bytes of each current file by month, or under None without partitions."""
+        if not self._definition.partitions:
+            return {None: self._base().data_file_sizes()}
+        return {
+            date.fromisoformat(month): self._month_folder(version, month).data_file_sizes()
+            for month, version in sorted(self._month_versions().items())
+            if months is None or date.fromisoformat(month) in months
+        }
+
     def superseded(self) -> list[str]:
         """Return the folders whose rows were replaced. They are left for their owner to remove."""
         current, live = self._current_versions(), self._month_versions()

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from playmart.schema import LOG_FEED, SONG_FEED
+from playmart.schema import LOG_FEED, SONG_FEED, STAR
 from tests.support import DATASET_COLUMNS, arrow_table
 
 NAN, INF = float("nan"), float("inf")
@@ -52,7 +52,7 @@ def tables(seed):
     log = draw.positioned(log + draw.choices(log, k=60), LOG_FILES)
     facts = [draw.fact(number) for number in range(900)]
     instants = sorted({fact["start_time"] for fact in facts})
-    return {
+    dataset = {
         "song_records": records,
         "log_events": log,
         "song_lines": draw.lines(records, SONG_FEED),
@@ -63,6 +63,7 @@ def tables(seed):
         "stored_time": [_time_row(instant) for instant in instants if draw.random() < 0.9],
         "stored_songplays": facts,
     }
+    return dataset | {f"mirror_{name}": draw.mirror(dataset[f"stored_{name}"]) for name in STAR}
 
 
 def write_dataset(folder, rows_by_table):
@@ -82,6 +83,19 @@ class _Draw(random.Random):
     def mostly(self, usual, odd, rate=0.08):
         return self.choice(odd) if self.random() < rate else usual
 
+    def mirror(self, rows):
+        """Copy rows badly: some are lost or repeated, and values are lost, swapped or padded."""
+
+        def copied(column, value):
+            padded = [f"{value} "] if isinstance(value, str) else []
+            return self.mostly(value, [None, self.choice(rows)[column], *padded])
+
+        copies = self.choices(rows, k=2 * len(rows))
+        return [
+            {"row_id": number, **{column: copied(column, value) for column, value in row.items()}}
+            for number, row in enumerate(copies)
+        ]
+
     def coordinate(self, bound):
         odd = [NAN, INF, bound, -bound, bound + 0.1, -0.5]
         return self.mostly(self.choice([None, 5.0, -7.5]), odd, rate=0.15)

@@ -19,6 +19,7 @@ DATASET_COLUMNS = {
     "song_records": {**_POSITION, **SONG_FEED.columns},
     "log_events": {**_POSITION, **LOG_FEED.columns},
     **{f"stored_{name}": dict(table.columns) for name, table in STAR.items()},
+    **{f"mirror_{name}": {"row_id": "bigint", **table.columns} for name, table in STAR.items()},
 }
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -1,6 +1,10 @@
 """The command line, from JSON files to reports."""
 
+import json
+import os
 import re
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,7 +14,7 @@ from playmart.jobs import JOBS
 from playmart.schema import LOG_FEED, SONG_FEED
 from playmart.scratch import unique_name
 from playmart.sources.jdbc import Database
-from tests.support import events, rows_of, tree_of
+from tests.support import PLAY, RECORD, events, rows_of, tree_of, write_tree
 
 
 @pytest.fixture
@@ -63,7 +67,44 @@ def test_repairs_leave_a_sound_warehouse(playmart, roots):
     assert re.fullmatch(r"Removed [1-9]\d* plays\n", playmart("remove-repeats")[1])
     assert playmart("readmit-songs")[0] == playmart("compact", "--months", "2020-12")[0] == 0
     assert "time/version=1/play_month=2020-12-01" in playmart("superseded")[1]
-    assert playmart("check")[0] == 0
+    assert playmart("check", *logs) == (0, "All checks passed\n")
+
+
+def test_each_feed_has_its_own_folders(playmart, tmp_path):
+    play = json.dumps({name: PLAY.get(name.lower()) for name in LOG_FEED.fields})
+    songs = write_tree(tmp_path / "s", {"A/a.json": [json.dumps(RECORD)]})
+    logs = write_tree(tmp_path / "l", {f"2021/{month}/a.json": [play] for month in ("01", "02")})
+    status, output = playmart("load", "--songs", songs, "--logs", logs, "--log-folders", "2021/01")
+    assert status == 0 and "'songplays': 1" in output and "matched_plays=1" in output
+    assert playmart("load", "--logs", logs, "--song-folders", "A")[0] == 1
+
+
+def test_a_database_is_rebuilt_loaded_and_merged(spark, playmart, roots, tmp_path):
+    Database.embedded(spark)
+    url = ["--url", f"jdbc:derby:{tmp_path}/database;create=true"]
+    assert playmart("load", *roots[:2])[0] == 0
+    assert "loaded" in playmart("export", *url, "--rebuild", tmp_path / "refused")[1]
+    status, output = playmart("load-database", *url, *roots[2:], "--quarantine", tmp_path / "held")
+    assert status == 0 and re.search(r"'songplays': [1-9]", output)
+    assert playmart("load", *roots[2:])[0] == 0
+    assert not re.search("[1-9]", playmart("export", *url, "--merge")[1])
+
+
+def test_a_reset_in_a_new_session_empties_the_tables_and_names_the_old_files(playmart, tmp_path):
+    songs = write_tree(tmp_path / "songs", {"a.json": [json.dumps(RECORD)]})
+    assert playmart("load", "--songs", songs)[0] == 0
+    (old,) = (tmp_path / "warehouse").glob("*/generation-1")
+    place = ["--warehouse", tmp_path / "warehouse", "--name", old.parent.name]
+    output = subprocess.run(
+        [sys.executable, "-m", "playmart", "reset", *place],
+        cwd=tmp_path,
+        env={**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])},
+        capture_output=True,
+        text=True,
+        check=True,
+    ).stdout
+    assert re.findall(r"(\d+)\|$", output, re.MULTILINE) == ["0"] * 35
+    assert f"left for you to remove: file:{old}" in output
 
 
 def test_a_live_table_from_json_files(playmart, roots, tmp_path):

@@ -6,12 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.folders import Folder
 from playmart.plans import repairs
+from playmart.plans.compaction import compact_table
 from playmart.plans.load import load
 from playmart.quality.warehouse import reconcile
 from playmart.schema import LOG_FEED, SONG_FEED, Layout
+from playmart.sources.datasets import read_table
 from playmart.sources.warehouse import Warehouse
-from tests.support import PLAY, contents, events, records, rows_of, stopping_at, values_of
+from tests.support import PLAY, Stop, contents, events, records, rows_of, stopping_at, values_of
 
 DECEMBER, JANUARY = date(2020, 12, 1), date(2021, 1, 1)
 IN_DECEMBER = {"ts": PLAY["ts"] - 1}
@@ -60,13 +63,38 @@ def test_compacting_a_month_leaves_one_file_in_time_order(spark):
         load(warehouse, events=events(spark, *plays))
     before, december = contents(warehouse), files_of(warehouse, DECEMBER)
 
-    repairs.compact(warehouse, [JANUARY, date(2030, 1, 1)])
+    for table in ("time", "songplays"):
+        (counts,) = compact_table(warehouse, table, [JANUARY, date(2030, 1, 1)]).values()
+        assert counts.before > counts.after == 1
     (january,) = files_of(warehouse, JANUARY)
     times = pq.ParquetFile(january.removeprefix("file://")).read()["start_time"].to_pylist()
     assert len(times) == 4 and times == sorted(times)
     assert contents(warehouse) == before and files_of(warehouse, DECEMBER) == december
 
 
+def test_compaction_meets_its_target_survives_a_failure_and_then_rests(
+    spark, warehouse, sample_data, monkeypatch
+):
+    plays = read_table(spark, sample_data, "stored_songplays")
+    warehouse.append("songplays", plays.repartition(40))
+
+    def stop(*_):
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "mark", stop)
+        compact_table(warehouse, "songplays")
+    for target in (2**20, 40_000):
+        compact_table(warehouse, "songplays", target_bytes=target)
+        for sizes in warehouse.table("songplays").file_sizes().values():
+            assert max(sizes) <= 2 * target
+            assert len(sizes) == 1 or sum(sorted(sizes)[:2]) >= target / 2
+        files = warehouse.read("songplays").inputFiles()
+        compact_table(warehouse, "songplays", target_bytes=target)
+        assert warehouse.read("songplays").inputFiles() == files
+    assert rows_of(spark.table(warehouse.qualified("songplays")), *plays.columns) == rows_of(plays)
+
+
 def test_corrected_plays_leave_the_quarantine_once_even_after_a_stop(spark, monkeypatch):
     warehouse = Warehouse.scratch(spark)
     log = events(spark, {}, {"gender": "unknown"}, {"gender": "unknown"}, {"userid": "guest"})

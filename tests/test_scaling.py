@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from playmart.analytics.jobs import top_songs
 from playmart.operators.joins import BROADCAST_BYTES, LookupTable, lookup
 from playmart.operators.ranking import first_per_key, top_per_key
+from playmart.plans.export import play_details
 from playmart.schema import LOG_FEED
 from playmart.scratch import clean_up, materialize, temporary_steps
+from playmart.sources.datasets import read_stored
 from playmart.sources.json_tree import scan_feed
 from playmart.sources.warehouse import Warehouse
 from playmart.star import jobs
@@ -84,6 +86,12 @@ def test_plays_stay_where_they_are_while_the_catalog_is_small(spark, sample_data
         assert "Exchange hashpartitioning" not in plan_of(jobs.fact_songplays(spark, sample_data))
 
 
+def test_play_details_shuffle_the_facts_only_to_meet_time(spark, sample_data):
+    with settings(spark, {BROADCAST_BYTES: str(2**20)}):
+        plan = plan_of(play_details(read_stored(spark, sample_data)))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastHashJoin")) == (2, 3)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "columns", "pushed"),
     [

@@ -1,6 +1,5 @@
 """Creating, resetting, writing and exporting the warehouse."""
 
-import math
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,15 +8,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from playmart.plans.export import details_of_months, export_star, play_details, publish_by_month
+from playmart.plans.export import details_of_months, play_details, publish_by_month
 from playmart.quality.jobs import warehouse_preview
-from playmart.schema import SONGS, STAR, Layout
+from playmart.schema import Layout
 from playmart.scratch import unique_name
 from playmart.sources.datasets import read_stored
-from playmart.sources.jdbc import Database, ExportError
 from playmart.sources.tables import StoredTable
 from playmart.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_matches_sql, frame, rows_of, run_sql, values_of
+from tests.support import arrow_table, frame, rows_of, run_sql, values_of
 
 
 @pytest.fixture
@@ -202,51 +200,3 @@ def test_publishing_a_month_again_replaces_only_that_month(spark, awkward_data,
     changed = details_of_months(star, [date(2021, 1, 1)]).withColumn("level", F.lit("again"))
     publish_by_month(changed, table, str(tmp_path))
     assert rows_of(spark.table(table).select("id", F.col("level").eqNullSafe("again"))) == expected
-
-
-def test_every_table_survives_a_database_unchanged(spark, awkward_data):
-    database = Database.embedded(spark)
-    star = read_stored(spark, awkward_data)
-    assert export_star(star, database) == {name: rows.count() for name, rows in star.items()}
-    for name, table in STAR.items():
-        assert_matches_sql(database.read(table), awkward_data, f"FROM stored_{name}")
-
-
-def test_long_text_and_extreme_numbers_survive_a_database(spark):
-    durations = [0.1 + 0.2, 1.7976931348623157e308, math.ulp(0.0)]
-    rows = [{"song_id": f"S{d}", "title": "😀 " * 40_000, "duration": d} for d in durations]
-    songs, database = frame(spark, "stored_songs", rows), Database.embedded(spark)
-    database.write(SONGS, songs)
-    assert rows_of(database.read(SONGS)) == rows_of(songs)
-
-
-def test_database_errors_and_wrong_counts_are_raised(spark, monkeypatch):
-    star, database = STAR, Database.embedded(spark)
-    database.write(star["users"], users(spark, 1))
-    with pytest.raises(AnalysisException, match="already exists"):
-        database.write(star["users"], users(spark, 2))
-    monkeypatch.setattr(Database, "count", lambda *_: 2)
-    with pytest.raises(ExportError, match="Wrote 1 rows to time, but it holds 2"):
-        database.write(star["time"], frame(spark, "stored_time", [{"start_time": datetime.now()}]))
-
-
-def test_existing_tables_are_filled_by_name_under_their_own_constraints(spark, sample_data):
-    database, star = Database.embedded(spark), read_stored(spark, sample_data)
-    # Derby's keys must be VARCHAR, but Spark can send it a null text only as a CLOB.
-    star["songplays"] = star["songplays"].dropna(subset=["song_id"])
-    keys = {"id": "VARCHAR(99)", "song_id": "VARCHAR(99)", "artist_id": "VARCHAR(99)"}
-    types = {"string": "CLOB", "timestamp_ntz": "TIMESTAMP"}
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
-    for name, table in STAR.items():
-        backwards = reversed(table.columns.items())
-        parts = [f'"{c}" {keys.get(c, types.get(t, t))}' for c, t in backwards]
-        parts += [f'FOREIGN KEY ("{c}") REFERENCES "{t}"' for c, t in table.parents.items()]
-        parts.append(f'PRIMARY KEY ("{table.key}")')
-        connection.createStatement().execute(f'CREATE TABLE "{name}" ({", ".join(parts)})')
-    connection.close()
-
-    counts = export_star(star, database, create=False)
-    assert counts == {name: rows.count() for name, rows in star.items()}
-    assert_matches_sql(database.read(SONGS), sample_data, "FROM stored_songs")
-    with pytest.raises(Exception, match="duplicate key"):
-        database.append(SONGS, star["songs"])
