@@ -84,7 +84,7 @@ def test_the_text_and_its_loss_mask(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[$B]", "[SAY]", "[END].")])
 def test_hostile_texts_come_back_exactly(spark, template):
     markers = [template.start, template.separator, template.end]
-    pieces = [*markers, *(marker[1:] for marker in markers), *"<[\\\\\n$😀﻿", "assistant"]
+    pieces = [*markers, *(marker[1:] for marker in markers), *"<[\\\\\n$😀\ufeff", "assistant"]
     texts = scrambles(5, pieces, 1500, longest=6)
     chats = [
         [(role, "hi"), ("assistant", one), ("user", other), ("assistant", other)]

@@ -61,7 +61,7 @@ def test_the_penalty_keeps_one_foreign_word_from_becoming_a_span(spark, model):
 
 
 def test_texts_without_letters_or_in_unknown_scripts(spark, model):
-    texts = [None, "", "12 + ́ ²", "漢字", "a" * 300_000, written_in("bb", 100_000)]
+    texts = [None, "", "12 + \u0301 ²", "漢字", "a" * 300_000, written_in("bb", 100_000)]
     found = identify_languages(documents(spark, texts), model)
     assert model.languages == list(ALPHABETS)
     rows = rows_of(found, "doc_id", "lang", "score")

@@ -12,7 +12,7 @@ from tests.support import rows_of
 
 def test_the_report_has_every_place_of_every_mention(spark):
     pieces = ["under the ", "MIT License", "Apache-License, ", "version 2", "cc ", "CC BY-NC"]
-    pieces += ["by_", " ", ".", "\n", "é", " ", "0", "nc "]
+    pieces += ["by_", " ", ".", "\n", "é", "\u00a0", "0", "nc "]
     texts = [None, "", "cc by", "nc", *scrambles(4, pieces, 4000), "cc by nc " * 60_000]
     rows = by_id(jobs.license_report(spark, lambda _: documents(spark, texts)))
     for number, text in enumerate(texts):

@@ -47,7 +47,7 @@ def test_families_chains_and_shared_passages(spark):
 
 
 def test_odd_texts_and_pairs_on_the_threshold(spark):
-    odd = [None, None, "", " \t\n", "One", "oNE ", "É", "é", "a b", "b a", "a b", "\0", "\0"]
+    odd = [None, None, "", " \t\n", "One", "oNE ", "É", "é", "a b", "b a", "a\u00a0b", "\0", "\0"]
     edges = []
     for seed, (shingles, kept) in enumerate([(4, 3), (100, 75), (100, 74), (80_000, 60_000)] * 2):
         words = random_words(seed, shingles + 4)

@@ -76,7 +76,7 @@ def test_every_match_satisfies_its_patterns_query():
 
 @pytest.mark.parametrize("changes", [{}, AS_ON_A_CLUSTER])
 def test_the_scan_finds_what_the_plain_patterns_find(spark, changes):
-    pieces = ["token", "toKen=", "PassWd: ", "api_key", "apikey", "toKen=", "ſecret=", "AKIA"]
+    pieces = ["token", "toKen=", "PassWd: ", "api_key", "apikey", "to\u212aen=", "ſecret=", "AKIA"]
     pieces += [*" =:'\"\n😀İ", "ABC123", "0123456789abcdef", "deadbeef"]
     texts = [None, "", "token=token = abcdefghij", *scrambles(2, pieces, 3000)]
     expected = {n: brute_force.spans(text, brute_force.SECRETS) for n, text in enumerate(texts)}
@@ -102,10 +102,10 @@ def test_only_candidates_are_verified_and_other_rules_scan_everything(spark):
 
 
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark):
-    secret = f'😀 token = "{"a" * 40}"﻿ and AKIA{"X" * 16}'
+    secret = f'😀 token = "{"a" * 40}"\ufeff and AKIA{"X" * 16}'
     docs = documents(spark, [secret, secret, None, "", "plain"], [1, 1, None, 2, 3])
     redacted = redact_secrets(docs)
-    masked = (1, '😀 [REDACTED]"﻿ and [REDACTED]')
+    masked = (1, '😀 [REDACTED]"\ufeff and [REDACTED]')
     expected = [(None, None), masked, masked, (2, ""), (3, "plain")]
     assert rows_of(redacted, "doc_id", "text") == expected
     assert_keeps_columns(redacted, docs)
