@@ -36,7 +36,7 @@ def test_line_numbers_hold_when_files_are_split_between_tasks(spark, tmp_path):
 
 
 def test_windows_line_endings_and_a_byte_order_mark(spark, tmp_path):
-    root = write_tree(tmp_path, {"a.json": ['﻿{"year": 1}\r', "\r", '{"year":\r2}\r']})
+    root = write_tree(tmp_path, {"a.json": ['\ufeff{"year": 1}\r', "\r", '{"year":\r2}\r']})
     parsed = read_feed(spark, root, SONG_FEED)
     assert rows_of(parsed, "src_seq", "year", "fault") == [
         (1, 1, None),
