@@ -93,12 +93,14 @@ def format_conversations(
     records are repeated. Those without a `conv_id` form one conversation. So that no task has to
     hold an endless conversation, each run of `parts_per_row` part numbers is a row of its own, and
     the texts of a conversation's segments add up to its whole text. None gives one row for each.
+    `unread_parts` counts the records of no known layout, whose turns are missing from the text.
     """
     part = F.coalesce(F.col("part").cast("long"), F.lit(2**63 - 1))
     segment = F.floor(part / parts_per_row) if parts_per_row else F.lit(0).cast("long")
     ordered = F.sort_array(F.collect_list(F.struct(part, "turns")))
+    unread, rendered = F.count_if(F.isnull("layout")), template.render(F.col("turns"))
     return (
         parts.groupBy("conv_id", segment.alias("segment"))
-        .agg(F.flatten(ordered["turns"]).alias("turns"))
-        .select("conv_id", "segment", F.inline(F.array(template.render(F.col("turns")))))
+        .agg(F.flatten(ordered["turns"]).alias("turns"), unread.alias("unread_parts"))
+        .select("conv_id", "segment", F.inline(F.array(rendered)), "unread_parts")
     )

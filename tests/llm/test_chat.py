@@ -116,6 +116,11 @@ def test_parts_in_order_with_ties_nulls_and_bounded_segments(spark):
         assert [row[2] for row in rows_of(segments, "conv_id", "segment", said)] == expected
 
 
+def test_records_of_no_known_layout_are_counted(spark):
+    parts = canonical_turns(records(spark, [(1, 0, "{"), (1, 1, json.dumps(messages(*EXCHANGE)))]))
+    assert rows_of(format_conversations(parts), "unread_parts") == [(1,)]
+
+
 def test_an_empty_table(spark):
     assert format_conversations(canonical_turns(records(spark, []))).isEmpty()
 
