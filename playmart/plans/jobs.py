@@ -7,7 +7,7 @@ step would do to the real warehouse.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import LookupTable, lookup
 from playmart.plans import export, load, merges, repairs
 from playmart.plans.database import export_star, merge_delivery, rebuild_database
 from playmart.quality.warehouse import census, reconcile, table_counts
@@ -36,7 +36,8 @@ def rebuild_star_schema(spark: SparkSession, data: Dataset) -> DataFrame:
     load.load(warehouse, *read_tables(spark, data, "song_records", "log_events"))
     weeks = warehouse.read("time").select("start_time", "week")
     users = warehouse.read("users").withColumnRenamed("level", "user_level")
-    plays = lookup(lookup(warehouse.read("songplays"), weeks, ["start_time"]), users, ["user_id"])
+    plays = LookupTable.of(users, ["user_id"]).add_to(warehouse.read("songplays"))
+    plays = lookup(plays, weeks, ["start_time"])
     of_play = ["start_time", "user_id", "session_id", "level", "song_id", "artist_id"]
     return plays.select(*of_play, "week", "last_name", "user_level")
 
