@@ -36,6 +36,10 @@ def roots(samples, tmp_path):
     return "--songs", songs, "--logs", logs
 
 
+def play_line(**changes):
+    return json.dumps({name: PLAY.get(name.lower()) for name in LOG_FEED.fields} | changes)
+
+
 def test_from_files_to_reports(spark, playmart, roots, tmp_path):
     assert playmart("rebuild", *roots)[0] == 0
     assert playmart("check", *roots[2:]) == (0, "All checks passed\n")
@@ -61,6 +65,9 @@ def test_from_files_to_reports(spark, playmart, roots, tmp_path):
 
 def test_repairs_leave_a_sound_warehouse(playmart, roots):
     songs, logs = roots[:2], roots[2:]
+    assert playmart("load", *logs)[0] == 0
+    # A second delivery gives December a second file, so that there is something to compact.
+    write_tree(logs[1], {"late.json": [play_line(ts=PLAY["ts"] - 1)]})
     assert playmart("load", *logs)[0] == playmart("load", *songs)[0] == 0
     assert "matched_plays" in playmart("check")[1]
     assert re.fullmatch(r"Resolved [1-9]\d* plays\n", playmart("rematch", *roots)[1])
@@ -71,9 +78,8 @@ def test_repairs_leave_a_sound_warehouse(playmart, roots):
 
 
 def test_each_feed_has_its_own_folders(playmart, tmp_path):
-    play = json.dumps({name: PLAY.get(name.lower()) for name in LOG_FEED.fields})
     songs = write_tree(tmp_path / "s", {"A/a.json": [json.dumps(RECORD)]})
-    logs = write_tree(tmp_path / "l", {f"2021/{month}/a.json": [play] for month in ("01", "02")})
+    logs = write_tree(tmp_path / "l", {f"2021/0{month}/a.json": [play_line()] for month in (1, 2)})
     status, output = playmart("load", "--songs", songs, "--logs", logs, "--log-folders", "2021/01")
     assert status == 0 and "'songplays': 1" in output and "matched_plays=1" in output
     assert playmart("load", "--logs", logs, "--song-folders", "A")[0] == 1
