@@ -18,7 +18,7 @@ from playmart.llm import arrays
 from playmart.llm.bloom import BloomFilter
 from playmart.llm.documents import text_digest, unwrapped, wrapped
 from playmart.llm.templates import OPENERS, Canonicaliser, Tokens
-from playmart.llm.texts import chunks, valid_text
+from playmart.llm.texts import chunks, text_for_python
 from playmart.operators.joins import LookupTable
 from playmart.scratch import counted, materialize
 
@@ -75,7 +75,7 @@ def drop_contaminated(
 
 def _verdicts(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> LookupTable:
     """Return the `digest` of each contaminated text with `n_items` and its `best` match."""
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text())
+    items = benchmark.select(F.col("item_id").cast("long"), text_for_python())
     ordinary = BloomFilter.of(*counted(_ordinary_words(items)))
     index = materialize(_item_windows(items.distinct(), ordinary, criteria))
     count, widths = index.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
@@ -165,7 +165,7 @@ def _document_windows(
                 windows = _described(tokens, starts[chosen], hashes[chosen], width)
                 yield pa.record_batch({"digest": digests, **windows})
 
-    texts = docs.select(text_digest().alias("digest"), valid_text())
+    texts = docs.select(text_digest().alias("digest"), text_for_python())
     return texts.mapInArrow(probe, f"digest string, {_WINDOW}")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playmart.llm import arrays
 from playmart.llm.scripts import SCRIPT_COUNT, script_number
 from playmart.llm.sums import sum_over_rows
-from playmart.llm.texts import Texts, Words, caseless, chunks, per_text, valid_text
+from playmart.llm.texts import Texts, Words, caseless, chunks, per_text, text_for_python
 from playmart.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
@@ -112,7 +112,7 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Count n-grams and scripts per `lang` over every `text`; rows without a `lang` are ignored."""
-    labelled = labelled.where("lang IS NOT NULL").select("lang", valid_text())
+    labelled = labelled.where("lang IS NOT NULL").select("lang", text_for_python())
     found = labelled.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect()
     languages = sorted(lang for (lang,) in found)
     if len(languages) > MOST_LANGUAGES:

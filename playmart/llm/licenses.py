@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from playmart.llm import arrays
 from playmart.llm.license_templates import TEMPLATES, LicenseTemplate
 from playmart.llm.sums import sum_over_rows
-from playmart.llm.texts import Texts, Words, ascii_lower, chunks, per_text, valid_text
+from playmart.llm.texts import Texts, Words, ascii_lower, chunks, per_text, text_for_python
 
 ANCHORS_PER_PHRASE = 2
 
@@ -58,7 +58,7 @@ def _rarities(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
             np.add.at(counts, uses % len(vocabulary), 1)
         counts[-1] += len(batch)
 
-    counts = sum_over_rows(docs.select(valid_text()), count, (len(vocabulary) + 1,))
+    counts = sum_over_rows(docs.select(text_for_python()), count, (len(vocabulary) + 1,))
     return np.log((counts[-1] + 2) / (counts[:-1] + 1))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import arrays
 from playmart.llm.bins import Pattern, plan_bins
-from playmart.llm.texts import chunks, valid_text
+from playmart.llm.texts import BATCH_BYTES, chunks, text_for_python
 from playmart.llm.tokens import Encoder, check_definition
 from playmart.operators.joins import task_count
 from playmart.operators.ordered import Sequences
@@ -26,8 +26,6 @@ CAPACITY = 2048
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOT_COLUMNS = ("length", "first_rank", "last_rank", "first_sequence", "per_sequence", "offset")
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODED_BYTES = 2**22
 _SLICES_PER_TASK = 8
 
 
@@ -51,12 +49,12 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition, match_special_tokens)
         for batch in batches:
-            for chunk in chunks(batch["text"], _ENCODED_BYTES):
+            for chunk in chunks(batch["text"], BATCH_BYTES):
                 ids, sizes = encoder.encode(batch["text"][chunk])
                 ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
                 yield _pieces(batch["doc_id"][chunk], ids, sizes + 1, capacity)
 
-    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), text_for_python()).mapInArrow(cut, _PIECES)
 
 
 def pack(

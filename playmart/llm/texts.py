@@ -8,13 +8,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import bounds_of, mix, place_factors, run_heads
 
 # A task's arrays are a few dozen times this size, or that of the longest text if it is longer.
 CHUNK_BYTES = 2**19
+BATCH_BYTES = 2**21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -93,9 +95,16 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise(cuts))
 
 
-def valid_text(name: str = "text") -> Column:
-    """A text column that Python can decode: bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+def text_for_python() -> Column:
+    """The column `text` as Python tasks should get it: valid UTF-8, and in small batches.
+
+    Spark's usual batch of documents has tens of megabytes, of which the executor and its worker
+    each keep several copies outside the heap. So a session without a limit of its own gets one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
 def per_text(measure: Callable[[Texts], pa.Array], result_type: str) -> Column:
@@ -104,4 +113,4 @@ def per_text(measure: Callable[[Texts], pa.Array], result_type: str) -> Column:
     def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([measure(Texts(texts[c].to_pylist())) for c in chunks(texts)])
 
-    return F.arrow_udf(in_chunks, result_type)(valid_text())
+    return F.arrow_udf(in_chunks, result_type)(text_for_python())

@@ -21,21 +21,20 @@ class Encoder:
 
     No token reaches from a word into the blank after it, so texts are cut there and each distinct
     word is encoded once. Plain words go through `tiktoken` in one call, with the file's vocabulary
-    as ranks; all others go through `tokenizers`.
+    as ranks; all others go through `tokenizers`. The definition must pass `check_definition`.
     """
 
     def __init__(self, definition: str, match_special_tokens: bool = True):
-        settings = check_definition(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = not match_special_tokens
-        self._added = [token["content"] for token in settings["added_tokens"]]
+        self._added = [one.content for one in self._tokenizer.get_added_tokens_decoder().values()]
 
         to_bytes = _byte_alphabet()
         ranks = {
             token.translate(to_bytes).encode("latin-1"): rank
-            for token, rank in settings["model"]["vocab"].items()
+            for token, rank in self._tokenizer.get_vocab().items()
             if token not in self._added
         }
         self._bulk = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -75,8 +74,8 @@ class Encoder:
         return np.concatenate([bulk_ids, *others]), starts, sizes
 
 
-def check_definition(definition: str) -> dict:
-    """Parse a tokenizer's JSON, and refuse a kind for which `Encoder` would give other ids."""
+def check_definition(definition: str) -> None:
+    """Refuse the JSON of a kind of tokenizer for which `Encoder` would give other ids."""
     settings = json.loads(definition)
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -88,7 +87,6 @@ def check_definition(definition: str) -> dict:
     for token in settings["added_tokens"]:
         if token["rstrip"] or len(token["content"].split()) > 1:
             raise ValueError(f"The added token {token['content']!r} reaches beyond its word")
-    return settings
 
 
 def _byte_alphabet() -> dict[int, int]:
