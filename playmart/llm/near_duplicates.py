@@ -25,7 +25,6 @@ from playmart.operators.graph import connected_components
 from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ranking import first_per_key
 from playmart.scratch import materialize
-from playmart.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ class Similarity:
 
     def is_reached(self, shared: Column, size: Column, other_size: Column) -> Column:
         """Tell whether two sets of the given sizes are linked if they share `shared` shingles."""
-        return 100 * shared.cast("long") >= self.percent * (size + other_size - shared)
+        return (100 + self.percent) * shared.cast("long") >= self.percent * (size + other_size)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -58,28 +57,22 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     null or has no words is linked with nothing. Rows that share an id are one document with the
     links of all of them. A row without an id is linked with nothing, has no component and is kept.
     """
-    sketched = docs.select(F.col("doc_id").cast("long"), _sketch(similarity).alias("sketched"))
-    sketches = materialize(sketched.select(F.col("doc_id").alias("node"), "sketched.*"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+    sketches = materialize(_sketched(docs, similarity))
     usable = sketches.where("node IS NOT NULL AND size > 0")
-    distinct = materialize(first_per_key(usable, ["fingerprint"], ["node"]))
-    copies = lookup(usable, distinct.selectExpr("fingerprint", "node AS b"), ["fingerprint"])
-    members, copies = concurrently(
-        docs.sparkSession,
-        lambda: materialize(_bucket_members(distinct, similarity.sketch)),
-        lambda: materialize(copies.selectExpr("node AS a", "b").where("a != b")),
-    )
-    sets, spokes = concurrently(
-        docs.sparkSession,
-        lambda: materialize(_shingle_sets(docs, members, similarity.shingle_words)),
-        lambda: materialize(_plausible(_pairs_with_centres(members), distinct, similarity)),
-    )
-    links = materialize(_confirmed(spokes, sets, similarity))
+    firsts = usable.groupBy("fingerprint").agg(F.min("node").alias("b"), F.count("*").alias("rows"))
+    copied = LookupTable.of(firsts.where("rows > 1").drop("rows"), ["fingerprint"])
+    copies = copied.paired_with(usable).selectExpr("node AS a", "b")
+    distinct = copied.add_to(usable).where("b IS NULL OR b = node")
+
+    members = materialize(_bucket_members(distinct, similarity.sketch))
+    sets = materialize(_shingle_sets(docs, members, similarity))
+    links = _links(_pairs_with_centres(members), sets, similarity)
     groups = materialize(connected_components(links))
 
-    unsettled = lookup(sets, _unsettled(members, groups), ["node"], "inner")
-    bridges = _plausible(_pairs_across_groups(unsettled, similarity), distinct, similarity)
-    bridges = materialize(_confirmed(bridges, sets, similarity))
-    groups = connected_components(groups.toDF("a", "b").union(bridges).union(copies))
+    unsettled = LookupTable.of(_unsettled(members, groups), ["node"]).paired_with(sets)
+    bridges = _links(_pairs_across_groups(unsettled, similarity), sets, similarity)
+    groups = connected_components(materialize(groups.toDF("a", "b").union(bridges).union(copies)))
 
     smallest = groups.groupBy("label").agg(F.min("node").alias("smallest"))
     labelled = lookup(sketches, lookup(groups, smallest, ["label"]), ["node"])
@@ -123,17 +116,22 @@ def shingles_of(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[distinct], texts.totals(owners[distinct])
 
 
-def _sketch(similarity: Similarity) -> Column:
+def _sketched(docs: DataFrame, similarity: Similarity, with_shingles: bool = False) -> DataFrame:
+    """Return each `node` with its set's `size`, 128-bit `fingerprint` and `registers`."""
+
     def sketch(texts: Texts) -> pa.Array:
         hashes, sizes = shingles_of(texts, similarity.shingle_words)
         sets = np.split(hashes, np.cumsum(sizes)[:-1])
         return arrays.structs(
             size=sizes,
-            fingerprint=pa.array(hashlib.blake2b(one, digest_size=16).digest() for one in sets),
+            fingerprint=pa.array(hashlib.blake2b(one, digest_size=16).hexdigest() for one in sets),
             registers=arrays.binary_rows(similarity.sketch.sketch(hashes, sizes)),
+            **({"shingles": arrays.lists(hashes.view(np.int64), sizes)} if with_shingles else {}),
         )
 
-    return per_text(sketch, "size bigint, fingerprint binary, registers binary")
+    fields = "size bigint, fingerprint string, registers binary"
+    described = per_text(sketch, f"{fields}, shingles array<bigint>" if with_shingles else fields)
+    return docs.select("node", described.alias("described")).select("node", "described.*")
 
 
 def _bucket_members(sketches: DataFrame, sketch: HyperMinHash) -> DataFrame:
@@ -145,9 +143,9 @@ def _bucket_members(sketches: DataFrame, sketch: HyperMinHash) -> DataFrame:
         return arrays.list_rows(sketch.band_keys(matrix))
 
     bands = sketches.select("node", F.explode_outer(band_keys("registers")).alias("bucket"))
-    shared = bands.groupBy("bucket").count().where("count > 1")
+    shared = LookupTable.of(bands.groupBy("bucket").count().where("count > 1"), ["bucket"])
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    return lookup(bands, shared, ["bucket"], "inner").withColumn("company", company)
+    return shared.paired_with(bands).distinct().withColumn("company", company)
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
@@ -157,16 +155,18 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     return pairs.selectExpr("node AS a", "b").where("a != b").distinct()
 
 
-def _shingle_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
+def _shingle_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Shingle the members' texts again, which is cheaper than storing the sets of all documents."""
+    wanted = LookupTable.of(members.select("node").distinct(), ["node"])
+    return _sketched(wanted.matching(docs).distinct(), similarity, with_shingles=True)
 
-    def shingles(texts: Texts) -> pa.Array:
-        hashes, sizes = shingles_of(texts, width)
-        return arrays.lists(hashes.view(np.int64), sizes)
 
-    wanted = LookupTable.of(members.select("node").distinct(), ["node"])
-    texts = wanted.matching(docs.select(F.col("doc_id").cast("long").alias("node"), "text"))
-    return texts.distinct().select("node", per_text(shingles, "array<bigint>").alias("shingles"))
+def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the pairs that pass the sketches' estimate, and then the comparison of full sets."""
+    pairs = _with_both_ends(_plausible(pairs, sets, similarity), sets, "shingles", "size")
+    shared = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
+    is_linked = similarity.is_reached(shared, F.col("of_a.size"), F.col("of_b.size"))
+    return materialize(pairs.where(is_linked).select("a", "b"))
 
 
 def _with_both_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
@@ -192,13 +192,6 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     return pairs.where(is_plausible("of_a", "of_b")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    a, b = F.col("of_a.shingles"), F.col("of_b.shingles")
-    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect(a, b), a, b))
-    pairs = _with_both_ends(pairs, sets, "shingles")
-    return pairs.where(similarity.is_reached(*sizes)).select("a", "b")
-
-
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Return `node` and `label` for the buckets that have an untried pair from different groups."""
     crowded = lookup(members.where("count > 2"), groups, ["node"])
@@ -217,8 +210,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     `at_most` is the largest overlap that is possible in that case (Xiao et al., WWW 2008). Shingles
     that only one group has cannot be shared, so a text with much of its own has no prefix at all.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    held = materialize(sets).select("node", "label", size, F.explode("shingles").alias("shingle"))
+    held = sets.select("node", "label", "size", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), _has_several_labels().alias("mixed")
     )
