@@ -4,6 +4,10 @@ Items and documents become templates, whose windows are hashed and joined. Windo
 one offset form an alignment, which counts if it fills the item's slots consistently: what the item
 calls Tom throughout, the document may call Ann throughout, but not Ann here and Bob there. Names
 are told by their capitals, so the plain words are joined too, for copies in another case.
+
+A verdict depends only on a text's footprint: the benchmark's windows that it holds, and how they
+lie to each other. Each footprint is judged once, so an instruction that many items and many
+documents share costs their sum and not their product.
 """
 
 from collections.abc import Iterator
@@ -11,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm import arrays
@@ -19,7 +23,7 @@ from playmart.llm.bloom import BloomFilter
 from playmart.llm.documents import text_digest, unwrapped, wrapped
 from playmart.llm.templates import OPENERS, Canonicaliser, Tokens
 from playmart.llm.texts import chunks, text_for_python
-from playmart.operators.joins import LookupTable
+from playmart.operators.joins import LookupTable, lookup
 from playmart.scratch import counted, materialize
 
 _WINDOW = "window bigint, position bigint, slots array<bigint>"
@@ -78,19 +82,38 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Look
     items = benchmark.select(F.col("item_id").cast("long"), text_for_python())
     ordinary = BloomFilter.of(*counted(_ordinary_words(items)))
     index = materialize(_item_windows(items.distinct(), ordinary, criteria))
-    count, widths = index.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
-    wanted = BloomFilter.of(index.select("window"), count)
-    probes = _document_windows(docs, ordinary, wanted, widths)
+    count, widths, longest = index.agg(
+        F.count("*"), F.collect_set(F.size("slots")), F.max("item.tokens")
+    ).first()
+    known = LookupTable.of(index.select("window").distinct(), ["window"])
+    probes = _document_windows(docs, ordinary, BloomFilter.of(known.rows, count), widths)
+    held = materialize(_with_footprints(known.matching(probes).distinct(), longest or 0))
 
     index = index.selectExpr("window", "item", "position AS item_position", "slots AS item_slots")
-    matches = _matches(LookupTable.of(index, ["window"]).paired_with(probes), criteria)
+    matches = _matches(lookup(held.drop("digest").distinct(), index, ["window"], "inner"), criteria)
     best = F.struct("item.item_id", "matched_tokens", "coverage", "reparameterised")
     preference = F.struct(-F.col("matched_tokens"), "item.item_id", "reparameterised", "coverage")
-    verdicts = matches.groupBy("digest").agg(
+    verdicts = matches.groupBy("footprint").agg(
         F.count_distinct(F.struct("item.item_id")).alias("n_items"),
         F.min_by(best, preference).alias("best"),
     )
-    return LookupTable.of(verdicts, ["digest"])
+    judged = lookup(held.select("digest", "footprint").distinct(), verdicts, ["footprint"], "inner")
+    return LookupTable.of(judged.drop("footprint"), ["digest"])
+
+
+def _with_footprints(held: DataFrame, longest_item: int) -> DataFrame:
+    """Give the windows of each text 128 bits that stand for all of them and their distances.
+
+    No alignment spans a gap as long as the longest item, so longer gaps are shortened to that.
+    """
+    text = Window.partitionBy("digest")
+    in_order = text.orderBy("is_template", "position")
+    follows = F.lag("is_template").over(in_order) == F.col("is_template")
+    gap = F.when(follows, F.col("position") - F.lag("position").over(in_order))
+    spaced = held.withColumn("gap", F.least(gap, F.lit(longest_item)))
+    moved = spaced.withColumn("position", F.sum("gap").over(in_order)).drop("gap", "is_template")
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "window", "position", "slots")) for seed in (0, 1))
+    return moved.withColumn("footprint", F.concat_ws(":", *(half.over(text) for half in halves)))
 
 
 def _ordinary_words(items: DataFrame) -> DataFrame:
@@ -163,10 +186,11 @@ def _document_windows(
                 chosen = wanted.admitted(hashes)
                 digests = rows["digest"].take(tokens.owners[starts[chosen]])
                 windows = _described(tokens, starts[chosen], hashes[chosen], width)
-                yield pa.record_batch({"digest": digests, **windows})
+                forms = np.full(len(chosen), is_template)
+                yield pa.record_batch({"digest": digests, "is_template": forms, **windows})
 
     texts = docs.select(text_digest().alias("digest"), text_for_python())
-    return texts.mapInArrow(probe, f"digest string, {_WINDOW}")
+    return texts.mapInArrow(probe, f"digest string, is_template boolean, {_WINDOW}")
 
 
 def _union(arrays_of_group: Column) -> Column:
@@ -175,16 +199,16 @@ def _union(arrays_of_group: Column) -> Column:
 
 
 def _matches(hits: DataFrame, criteria: Criteria) -> DataFrame:
-    """Return the pairs of a text and an item whose consistent alignments cover enough."""
+    """Return the pairs of a footprint and an item whose consistent alignments cover enough."""
     covered = F.expr("sequence(item_position, item_position + size(slots) - 1)")
     bindings = F.expr("filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0)")
-    alignments = hits.groupBy("digest", "item", F.expr("position - item_position AS shift")).agg(
+    alignments = hits.groupBy("footprint", "item", F.expr("position - item_position AS shift")).agg(
         _union(covered).alias("covered"), _union(bindings).alias("bindings")
     )
     values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_slots", "slots"))
     return (
         alignments.where(F.least(*values) >= criteria.min_consistency * F.size("bindings"))
-        .groupBy("digest", "item")
+        .groupBy("footprint", "item")
         .agg(
             F.size(_union(F.col("covered"))).cast("long").alias("matched_tokens"),
             F.bool_or(F.expr("bindings.item_slots != bindings.slots")).alias("reparameterised"),
