@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import arrays
 from playmart.llm.kdtree import KdTree
-from playmart.llm.projected_search import Projection, chi_square_quantile
+from playmart.llm.projected_search import QUERIES_AT_ONCE, Projection, chi_square_quantile
 from playmart.operators.joins import lookup, task_count
 from playmart.operators.ranking import first_per_key, top_per_key
 from playmart.scratch import materialize
@@ -32,14 +32,15 @@ class SearchSettings:
     Attributes:
         projections: The dimensions of the projected space.
         recall: The least probability with which each true neighbour is found.
-        shard_rows, block_rows: About how many vectors and queries a task holds at once.
+        shard_rows, block_rows: About how many vectors and queries a task holds at once. A shard is
+            shuffled once for each block of the queries that reach it.
         sample_rows: The most vectors on which the top of the tree is fitted. All are indexed.
     """
 
     projections: int = 12
     recall: float = 0.97
     shard_rows: int = 4096
-    block_rows: int = 512
+    block_rows: int = 16_384
     sample_rows: int = 50_000
     seed: int = 0
 
@@ -104,7 +105,7 @@ class _Index:
 
     def within_reach(self, queries: DataFrame) -> DataFrame:
         """Repeat each query for every `shard` that the stopping test does not rule out."""
-        projection, tree, block_rows = self._projection, self._tree, self._settings.block_rows
+        projection, tree = self._projection, self._tree
 
         @F.arrow_udf("array<int>")
         def cells(vectors: pa.Array, floors: pa.Array) -> pa.Array:
@@ -113,8 +114,8 @@ class _Index:
                 near = gaps <= projection.reach(floors[block].to_numpy())[:, None]
                 return arrays.lists(near.nonzero()[1].astype(np.int32), near.sum(axis=1))
 
-            firsts = range(0, len(vectors), block_rows)
-            return pa.concat_arrays([route(slice(first, first + block_rows)) for first in firsts])
+            firsts = range(0, len(vectors), QUERIES_AT_ONCE)
+            return pa.concat_arrays([route(slice(n, n + QUERIES_AT_ONCE)) for n in firsts])
 
         routed = materialize(queries.withColumn("cells", cells("vector", "floor")))
         first, end = self._shards_of_cell()

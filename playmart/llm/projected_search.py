@@ -14,6 +14,8 @@ import pyarrow as pa
 from playmart.llm.kdtree import KdTree
 
 _LEAF_SIZE = 64
+# The queries that walk a tree together. Their arrays hold a leaf of vectors for each.
+QUERIES_AT_ONCE = 256
 # Keeps copies of the k-th neighbour within reach, however their distances are rounded.
 _ROUNDING = 1e-9
 
@@ -68,10 +70,16 @@ class Projection:
         reach on the original vectors, and stops at the first leaf beyond it. A probe's `floor` is
         the k-th best cosine that it has found elsewhere.
         """
-        queries, points = (self.points(t["vector"].combine_chunks()) for t in (probes, shard))
-        query_ids, ids = probes["query_id"].to_numpy(), shard["vec_id"].to_numpy()
-        floors = probes["floor"].to_numpy().copy()
+        points, ids = self.points(shard["vector"].combine_chunks()), shard["vec_id"].to_numpy()
         tree = KdTree.build(points.projected, _LEAF_SIZE)
+        batches = probes.combine_chunks().to_batches(QUERIES_AT_ONCE)
+        return pa.concat_tables(self._walk(batch, points, ids, tree, k) for batch in batches)
+
+    def _walk(
+        self, probes: pa.RecordBatch, points: Points, ids: np.ndarray, tree: KdTree, k: int
+    ) -> pa.Table:
+        queries, query_ids = self.points(probes["vector"]), probes["query_id"].to_numpy()
+        floors = probes["floor"].to_numpy().copy()
         leaves = np.full((len(tree.leaves), max(map(len, tree.leaves))), -1)
         for row, members in zip(leaves, tree.leaves):
             row[: len(members)] = members

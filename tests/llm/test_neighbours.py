@@ -57,6 +57,16 @@ def test_the_stopping_test_spares_most_of_clustered_data(monkeypatch):
     assert len(found) == 50 * 5 and len(verified) < 0.1 * 50 * 3000
 
 
+def test_a_query_finds_the_same_in_a_block_of_any_size():
+    count = 2 * projected_search.QUERIES_AT_ONCE + 1
+    shard = pa.table({"vec_id": range(count), "vector": list_rows(clusters(count))})
+    probes = shard.rename_columns(["query_id", "vector"]).append_column("floor", [[-1.0] * count])
+    directions = np.random.default_rng(0).standard_normal((32, 12))
+    search = Projection(directions, chi_square_quantile(0.97, 12)).search
+    in_parts = pa.concat_tables(search(probes[n : n + 100], shard, 5) for n in range(0, count, 100))
+    assert len(in_parts) == count * 5 and search(probes, shard, 5) == in_parts
+
+
 def test_recall_over_many_shards_with_a_third_of_the_rows_equal(spark):
     vectors = dict(enumerate(clusters(3000).tolist()))
     vectors |= dict.fromkeys(range(0, 3000, 3), vectors[0])
