@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.scratch import counted, materialize, measured
+from playmart.scratch import Succession, counted, materialize, measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,10 +53,12 @@ def page_rank(
     base = 1 / node_count
     inflows = nodes.limit(0).withColumn("inflow", F.lit(0.0))
     part, inflow = F.col("part"), F.coalesce("inflow", F.lit(0.0))
+    succession = Succession(nodes.sparkSession)
     for _ in range(iterations):
         # With `base` outside the sums, every iteration runs the same compiled code on the links.
         received = damping * (base * F.sum(part) + F.sum(part * inflow))
         flows = lookup(links, inflows, ["node"]).groupBy(F.col("target").alias("node"))
-        inflows, sums = measured(flows.agg(received.alias("inflow")), passed=F.sum("inflow"))
+        with succession.turn():
+            inflows, sums = measured(flows.agg(received.alias("inflow")), passed=F.sum("inflow"))
         base = (1 - (sums["passed"] or 0.0)) / node_count
     return lookup(nodes, inflows, ["node"]).select("node", (base + inflow).alias("score"))

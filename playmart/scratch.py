@@ -50,10 +50,14 @@ def new_database(spark: SparkSession) -> tuple[str, str]:
     return name, new_folder(spark, "warehouse").path
 
 
+def _new_step(spark: SparkSession) -> Folder:
+    return (_temporary_folder.get() or _run_folder(spark)) / unique_name("step")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a table in the scratch space."""
     spark = rows.sparkSession
-    path = ((_temporary_folder.get() or _run_folder(spark)) / unique_name("step")).path
+    path = _new_step(spark).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -72,17 +76,46 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove whatever is materialized within the block as soon as the block ends."""
-    folder = new_folder(spark, "temporary")
+def _steps_in(folder: Folder) -> Iterator[None]:
     token = _temporary_folder.set(folder)
     try:
         yield
     finally:
         _temporary_folder.reset(token)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is materialized within the block as soon as the block ends."""
+    folder = new_folder(spark, "temporary")
+    try:
+        with _steps_in(folder):
+            yield
+    finally:
         folder.remove()
 
 
+class Succession:
+    """The turns of an iteration or a pipeline, each of which reads only what the last one left.
+
+    However many turns there are, the scratch space holds the tables of two at most.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._last: Folder | None = None
+
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """Keep whatever is materialized within the block until the next turn has succeeded."""
+        folder = _new_step(self._spark)
+        with _steps_in(folder):
+            yield
+        if self._last:
+            self._last.remove()
+        self._last = folder
+
+
 def clean_up(spark: SparkSession) -> None:
     """Remove the scratch space of this run; results that were not saved can no longer be read."""
     while _databases:
