@@ -29,7 +29,7 @@ class MicroBatch(NamedTuple):
     Attributes:
         rows: The rows of this batch.
         retry: Whether an earlier run may have applied part of it before stopping.
-        history: The rows of this batch and all before it.
+        history: The rows of this batch and all before it, as far as the journal retains them.
     """
 
     rows: DataFrame
@@ -37,16 +37,28 @@ class MicroBatch(NamedTuple):
     history: DataFrame
 
 
+class ExpiredBatch(RuntimeError):
+    """A batch left the journal's log before it was applied. Its files are still in its folder."""
+
+
 def start_file_sink(
-    stream: DataFrame, state: Folder, table: str, interval: str | None, *partitions: str
+    stream: DataFrame,
+    state: Folder,
+    table: str,
+    interval: str | None,
+    *partitions: str,
+    retention: str | None = None,
 ) -> StreamingQuery:
     """Start appending a stream to the Parquet folder `table` in `state`, beside its checkpoint.
 
     With an `interval` such as "1 minute" the query keeps running. Without one it ends when it has
-    read all that is there now, and the next start goes on from that point.
+    read all that is there now, and the next start goes on from that point. With a `retention` such
+    as "7d", older files drop out of the sink's log, so that readers no longer list or see them.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.format("parquet").partitionBy(*partitions).trigger(**trigger)
+    if retention:
+        writer = writer.option("retention", retention)
     return writer.start((state / table).path, checkpointLocation=(state / "checkpoint").path)
 
 
@@ -60,14 +72,18 @@ class _Journal:
 
     def apply_waiting(self, apply: Callable[[MicroBatch], None], after_stop: bool = False) -> None:
         """Apply the unmarked batches in order. After a stop, the first may be partly applied."""
-        names = self._folder.names()
-        unmarked = {int(n.split("=")[1]) for n in names if n.startswith(_STAMP)} - self._applied
+        begun = {int(n.split("=")[1]) for n in self._folder.names() if n.startswith(_STAMP)}
+        unmarked = begun - self._applied
         if not unmarked:
             return
         # Reading through the sink's log leaves out files of batches that it has not committed.
         spark, stamp = self._folder.spark, F.col(_STAMP)
         rows = spark.read.schema(self._schema).parquet(self._folder.path)
         waiting = sorted(rows.where(stamp.isin(unmarked)).agg(F.collect_set(stamp)).first()[0])
+        # Only the newest batch can be uncommitted, so any other that the log lacks has expired.
+        if expired := unmarked - {*waiting, max(begun)}:
+            folder = self._folder / f"{_STAMP}={min(expired)}"
+            raise ExpiredBatch(f"Load {folder.path} by hand, and mark it in {self._marks.path}")
         for place, current in enumerate(waiting):
             batch = rows.where(stamp == current).drop(_STAMP)
             history = rows.where(~stamp.isin(waiting[place + 1 :])).drop(_STAMP)
@@ -82,16 +98,20 @@ def for_each_batch(
     state_dir: str,
     apply: Callable[[MicroBatch], None],
     interval: str | None = None,
+    retention: str | None = None,
 ) -> None:
     """Run a stateless stream and call `apply` for each batch, resuming from `state_dir`.
 
     Returns when the input is used up, or with an `interval` only when the query is stopped.
+
+    Every batch reads the journal's log of files. If `apply` needs no history, a `retention` keeps
+    that log from growing. A batch that waits for longer than that raises `ExpiredBatch`.
     """
     state = Folder(stream.sparkSession, state_dir)
     stamped = stream.withColumn(_STAMP, F.unix_micros(F.current_timestamp()))
     journal = _Journal(state, stamped.schema)
     journal.apply_waiting(apply, after_stop=True)
-    query = start_file_sink(stamped, state, _JOURNAL, interval, _STAMP)
+    query = start_file_sink(stamped, state, _JOURNAL, interval, _STAMP, retention=retention)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             if interval:

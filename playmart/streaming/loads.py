@@ -15,6 +15,9 @@ from playmart.star.plays import may_be_play, valid_plays
 from playmart.star.users import merged_users
 from playmart.streaming.journal import MicroBatch, for_each_batch
 
+# A load can be repeated without the stream's history, so its journal forgets older batches.
+JOURNAL_RETENTION = "7d"
+
 
 def load_events(
     events: DataFrame, warehouse: Warehouse, state_dir: str, interval: str | None = None
@@ -29,7 +32,7 @@ def load_events(
         batch.validate()
         batch.write()
 
-    for_each_batch(may_be_play(events), state_dir, apply, interval)
+    for_each_batch(may_be_play(events), state_dir, apply, interval, JOURNAL_RETENTION)
 
 
 def load_records(
@@ -45,7 +48,7 @@ def load_records(
         batch.validate()
         batch.write()
 
-    for_each_batch(records, state_dir, apply, interval)
+    for_each_batch(records, state_dir, apply, interval, JOURNAL_RETENTION)
 
 
 def load_users(
@@ -58,4 +61,4 @@ def load_users(
         users.replace(merged_users(users.read(), arrived.rows))
 
     changes = valid_plays(events).select(*POSITION, *USERS.columns)
-    for_each_batch(changes, state_dir, apply, interval)
+    for_each_batch(changes, state_dir, apply, interval, JOURNAL_RETENTION)
