@@ -136,9 +136,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Every row counts in the statistics and gets its own result, whatever its id.
     """
     mentions = _mentions(docs, policy)
-    risky = _disclosures(docs, mentions, policy)
+    risky = materialize(_disclosures(docs, mentions, policy))
     per_text = (
-        lookup(mentions.select("digest", "entity"), risky, ["entity"], "inner")
+        _exposures(docs, mentions, risky, policy)
         .groupBy("digest", "term")
         .agg(F.max_by("replacement", F.col("replacement") == REMOVED).alias("replacement"))
         .groupBy("digest")
@@ -225,3 +225,18 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     replacement = F.coalesce(F.when(F.isnull("unsafe"), F.col("broader")), F.lit(REMOVED))
     checked = lookup(proposed, unsafe, ["entity", "broader"])
     return checked.select(*risky.columns, replacement.alias("replacement"))
+
+
+def _exposures(docs: DataFrame, mentions: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
+    """Pair each text's `digest` with the rows of `risky` whose entity and term it both holds.
+
+    The way leads through the text's terms. An entity in many texts, such as an address in a footer,
+    can have any number of disclosing terms, but a term discloses only entities that a large share
+    of its own texts mention.
+    """
+    mentions = lookup(mentions, risky.select("entity").distinct(), ["entity"], "left_semi")
+    exposed = LookupTable.of(mentions.select("digest").distinct(), ["digest"])
+    texts = exposed.matching(docs.select(text_digest().alias("digest"), "text"))
+    uses = texts.select("digest", F.explode(policy.terms(F.col("text"))).alias("term"))
+    suspected = LookupTable.of(risky.drop("disclosure"), ["term"]).paired_with(uses).distinct()
+    return lookup(suspected, mentions.select("digest", "entity"), ["digest", "entity"], "left_semi")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from playmart.llm import jobs
+from playmart.llm import jobs, personal_data
 from playmart.llm.personal_data import EntityRule, Policy, disclosing_terms, sanitise
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, prose, scrambles, spans_of
@@ -59,6 +59,33 @@ def test_copies_of_one_text_are_no_evidence(spark):
     assert disclosing_terms(documents(spark, texts)).isEmpty()
 
 
+@pytest.mark.parametrize("changes", [{}, AS_ON_A_CLUSTER])
+def test_a_common_entity_does_not_pair_all_its_texts_and_terms(spark, monkeypatch, changes):
+    signed = [f"page{n} by author{n // 3} write to {ADDRESS}" for n in range(600)]
+    texts = [*signed, *(f"page{n} by nobody write to" for n in range(600, 1800))]
+    sizes, exposures = [], personal_data._exposures
+
+    def recording(*arguments):
+        pairs = exposures(*arguments)
+        sizes.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(personal_data, "_exposures", recording)
+    with settings(spark, changes):
+        rows = by_id(sanitise(documents(spark, texts)))
+    cleaned = [f"page{n} by [REMOVED] write to [EMAIL]" for n in range(600)]
+    assert [rows[n]["text"] for n in range(1800)] == [*cleaned, *texts[600:]]
+    assert sizes == [600]
+
+
+def test_a_term_stays_beside_an_entity_that_it_does_not_disclose(spark):
+    second = [f"{prose(n, 3)} ask Quorvin at other@example.com" for n in range(80, 90)]
+    texts = [*corpus(), *second, "ask Zelnor at other@example.com"]
+    rows = by_id(sanitise(documents(spark, texts)))
+    assert "Zelnor" not in rows[0]["text"] and "Quorvin" not in rows[len(texts) - 2]["text"]
+    assert rows[len(texts) - 1]["text"] == "ask Zelnor at [EMAIL]"
+
+
 def test_names_can_be_protected(spark):
     policy = Policy(rules=[EntityRule("name", r"\bZelnor\b")], context_words=3)
     cleaned = by_id(sanitise(documents(spark, corpus()), policy))[0]["text"]
