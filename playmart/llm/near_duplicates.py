@@ -4,8 +4,8 @@
 2. Those that share a band of their sketches meet in a bucket, where each is compared with the
    bucket's most central member only: first by the sketches' estimate, then on the full sets.
 3. That settles every bucket whose members all end up in one group. Between the groups in other
-   buckets, an exact prefix filter names the pairs that could still be linked, and they are compared
-   in the same way. So no bucket is capped, gathered in one task or expanded into its pairs.
+   buckets, exact prefix and parity filters name the pairs that could still be linked, and they are
+   compared in the same way. No bucket is capped, gathered in one task or expanded into its pairs.
 """
 
 import hashlib
@@ -26,6 +26,9 @@ from playmart.operators.joins import LookupTable, lookup
 from playmart.operators.ranking import first_per_key
 from playmart.scratch import materialize
 
+# The 64-bit words in the outline of a set.
+_PARITY_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -204,29 +207,51 @@ def _has_several_labels() -> Column:
     return F.min("label") != F.max("label")
 
 
+def _outline() -> Column:
+    """Count a node's shingles, and note for each class of hashes whether it has an odd number."""
+    of_node = Window.partitionBy("node")
+    word = F.pmod(F.shiftright("shingle", 6), _PARITY_WORDS)
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    flips = (F.when(word == number, bit).otherwise(0) for number in range(_PARITY_WORDS))
+    parities = F.array(*(F.bit_xor(flip).over(of_node) for flip in flips))
+    return F.struct(F.count("*").over(of_node).alias("count"), parities.alias("parities"))
+
+
+def _most_shared(one: Column, other: Column) -> Column:
+    """Bound the overlap of two sets by their outlines (Sandes, Teodoro and Melo, 2020).
+
+    Each class in which the parities differ holds a shingle that only one of the sets has.
+    """
+    unlike = (one["parities"][n].bitwiseXOR(other["parities"][n]) for n in range(_PARITY_WORDS))
+    return (one["count"] + other["count"] - sum(map(F.bit_count, unlike))) / 2
+
+
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Return the shingles that can be the rarest one that a set shares with a linked set.
 
     `at_most` is the largest overlap that is possible in that case (Xiao et al., WWW 2008). Shingles
     that only one group has cannot be shared, so a text with much of its own has no prefix at all.
+    The `outline` is that of all the set's other shingles.
     """
     held = sets.select("node", "label", "size", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), _has_several_labels().alias("mixed")
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    at_most = F.row_number().over(commonest_first).cast("long")
     return (
         lookup(held, holders.where("mixed"), ["shingle"], "inner")
-        .select(*held.columns, F.row_number().over(commonest_first).cast("long").alias("at_most"))
+        .select(*held.columns, at_most.alias("at_most"), _outline().alias("outline"))
         .where(similarity.is_reached(F.col("at_most"), F.col("size"), F.col("at_most")))
     )
 
 
 def _pairs_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return every pair with different labels that the prefixes of its sets do not rule out.
+    """Return every pair with different labels that its prefixes and outlines do not rule out.
 
     The group that has a shingle most often does not search with it, and is only found by the
-    others. So the members of a huge group are never matched against each other.
+    others. So the members of a huge group are never matched against each other. A text that just
+    misses such a group meets many of its members, and the outlines turn those away within the join.
     """
     prefixes = materialize(_prefixes(sets, similarity))
     per_group = prefixes.groupBy("shingle", "label").agg(
@@ -235,13 +260,16 @@ def _pairs_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = per_group.groupBy("shingle").agg(
         F.max_by("label", F.struct("holders", "label")).alias("leader"),
         F.min("least").alias("least"),
+        _has_several_labels().alias("mixed"),
     )
     at_most, size = F.col("at_most"), F.col("size")
-    probes = lookup(prefixes, leaders, ["shingle"], "inner").where(
-        (F.col("label") != F.col("leader")) & similarity.is_reached(at_most, size, F.col("least"))
-    )
-    others = prefixes.select("shingle", F.struct("node", "label", "size", "at_most").alias("other"))
-    reachable = similarity.is_reached(F.least(at_most, "other.at_most"), size, F.col("other.size"))
+    viable = lookup(prefixes, leaders.where("mixed"), ["shingle"], "inner")
+    viable = viable.where(similarity.is_reached(at_most, size, F.col("least")))
+    probes = viable.where("label != leader")
+    others = viable.select("shingle", F.struct(*prefixes.drop("shingle").columns).alias("other"))
+    by_outlines = _most_shared(F.col("outline"), F.col("other.outline"))
+    shared = F.least(at_most, "other.at_most", by_outlines)
+    reachable = similarity.is_reached(shared, size, F.col("other.size"))
     ends = ("node", "other.node")
     return (
         lookup(probes, others, ["shingle"], "inner")

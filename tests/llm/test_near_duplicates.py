@@ -10,6 +10,7 @@ from playmart.llm import jobs, near_duplicates, sql
 from playmart.llm.arrays import mix
 from playmart.llm.hyperminhash import HyperMinHash
 from playmart.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from playmart.scratch import counted
 from tests.llm import brute_force
 from tests.llm.support import assert_keeps_columns, documents, prose, random_words
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, settings
@@ -55,14 +56,32 @@ def test_odd_texts_and_pairs_on_the_threshold(spark):
     assert_as_brute_force(spark, [*odd, *edges, "x" * 300_000, "la " * 5, "la " * 100_000])
 
 
-def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch):
-    compared, plausible = [], near_duplicates._plausible
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs that are compared: first with centres, then across groups."""
+    counts, plausible = [], near_duplicates._plausible
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        pairs, count = counted(pairs)
+        counts.append(count)
         return plausible(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_plausible", counting)
+    return counts
+
+
+def test_texts_that_just_miss_a_group_are_not_compared_with_its_members(spark, compared):
+    draw, original = random.Random(3), random_words(6, 100)
+    changes = [set(draw.sample(range(100), draw.randint(2, 3))) for _ in range(1200)]
+    texts = [
+        " ".join(f"new{n}" if place in places else word for place, word in enumerate(original))
+        for n, places in enumerate(changes)
+    ]
+    assert_as_brute_force(spark, texts)
+    assert 0 < compared[1] < len(texts) / 2
+
+
+def test_a_large_group_costs_about_one_comparison_per_member(spark, compared):
     draw, original = random.Random(2), random_words(4, 200)
     group = [edited(original, n % 3, draw) for n in range(1500)]
     strangers = [f"{' '.join(original)} {prose(n + 10, 80)}" for n in range(500)]
