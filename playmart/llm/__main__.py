@@ -1,4 +1,4 @@
-"""Run a corpus job on a folder of Parquet tables, and write its report as Parquet."""
+"""Run a corpus job on a folder of Parquet tables, and write its result as Parquet."""
 
 import argparse
 from collections.abc import Sequence
@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
     parser.add_argument("tables", help="the folder that holds each table as NAME.parquet")
-    parser.add_argument("output", help="a new folder for the report")
+    parser.add_argument("output", help="a new folder for the result")
     return parser
 
 

@@ -1,11 +1,12 @@
-"""The corpus operators as jobs: each reads whole tables of a dataset and returns a flat report.
-
-| Table      | Columns               |
-|------------|-----------------------|
-| documents  | doc_id, text, lang    |
-| benchmark  | item_id, text         |
-| labels     | doc_id, quality (0/1) |
-| embeddings | vec_id, embedding     |
+"""The corpus operators as jobs: each reads whole tables and returns a report or training data.
+
+| Table        | Columns                      |
+|--------------|------------------------------|
+| documents    | doc_id, text, lang           |
+| benchmark    | item_id, text                |
+| labels       | doc_id, quality (0/1)        |
+| embeddings   | vec_id, embedding            |
+| chat_records | conv_id, part, record (JSON) |
 """
 
 import os
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import packing
+from playmart.llm.chat_layouts import canonical_turns
+from playmart.llm.chat_template import format_conversations
 from playmart.llm.decontamination import find_contamination
 from playmart.llm.language import fit_languages, identify_languages
 from playmart.llm.license_templates import MENTIONS
@@ -23,7 +26,8 @@ from playmart.llm.near_duplicates import find_near_duplicates
 from playmart.llm.neighbours import nearest_neighbours
 from playmart.llm.personal_data import ENTITY_RULES, sanitise
 from playmart.llm.quality import fit_quality, score_quality
-from playmart.llm.secret_scan import GENERIC_RULES, find_secrets
+from playmart.llm.secret_scan import GENERIC_RULES, find_secrets, redact_secrets
+from playmart.scratch import materialize
 from playmart.sources.datasets import Dataset, read_table
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -55,8 +59,8 @@ def packed_sequences(
 
     `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = packing.cut_into_pieces(read_table(spark, data, "documents"), tokenizer_file)
+    docs = read_table(spark, data, "documents")
+    pieces = packing.cut_into_pieces(docs, _tokenizer_file(tokenizer_dir))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -114,6 +118,30 @@ def embedding_neighbours(
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_stride == 0), k)
 
 
+def redacted_documents(spark: SparkSession, data: Dataset) -> DataFrame:
+    """Give each document's text with its secrets masked and its personal data sanitised."""
+    docs = read_table(spark, data, "documents").select("doc_id", "text")
+    return sanitise(materialize(redact_secrets(docs))).select("doc_id", "text")
+
+
+def formatted_chats(spark: SparkSession, data: Dataset) -> DataFrame:
+    """Write chat records of any known layout as training text with a loss mask."""
+    return format_conversations(canonical_turns(read_table(spark, data, "chat_records")))
+
+
+def training_sequences(
+    spark: SparkSession, data: Dataset, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of token ids. Special tokens in a text count as text."""
+    docs, tokenizer_file = read_table(spark, data, "documents"), _tokenizer_file(tokenizer_dir)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file, match_special_tokens=False)
+    return packing.assemble(packing.pack(pieces))
+
+
+def _tokenizer_file(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def _is_held_out() -> Column:
     """A fixed third of the ids, whose labels no model sees."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -1,5 +1,7 @@
 """Running a corpus job from the command line."""
 
+import struct
+
 import pytest
 
 from playmart.llm.__main__ import main
@@ -7,6 +9,41 @@ from tests.llm.support import documents
 from tests.support import rows_of
 
 
+@pytest.fixture
+def run_job(spark, tmp_path):
+    """Return a function that runs a job on one table and reads what it wrote."""
+
+    def run(job, table, rows):
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+        main([job, str(tmp_path), str(tmp_path / "result")], spark)
+        return spark.read.parquet(str(tmp_path / "result"))
+
+    return run
+
+
+def test_redacted_documents_hold_neither_secrets_nor_personal_data(spark, run_job):
+    # The password and the address are made up.
+    docs = documents(spark, ["password=nothing-real for a@example.com", "plain", None])
+    redacted = run_job("redacted_documents", "documents", docs)
+    assert rows_of(redacted) == [(0, "[REDACTED] for [EMAIL]"), (1, "plain"), (2, None)]
+
+
+def test_formatted_chats_have_their_text_and_loss_mask(spark, run_job):
+    # The exchange is made up.
+    rows = [(1, 0, '{"prompt": "Hi", "completion": "Hello"}')]
+    records = spark.createDataFrame(rows, "conv_id bigint, part int, record string")
+    (chat,) = run_job("formatted_chats", "chat_records", records).collect()
+    assert chat.text == "<turn>user<text>Hi</turn>\n<turn>assistant<text>Hello</turn>\n"
+    assert [chat.text[start:end] for start, end in chat.loss_spans] == ["Hello"]
+
+
+def test_training_sequences_hold_the_ids_of_all_documents(spark, run_job):
+    docs = documents(spark, ["Hello world", None])
+    (sequence,) = run_job("training_sequences", "documents", docs).collect()
+    assert dict(zip(sequence.doc_ids, sequence.lengths)) == {0: 3, 1: 1}
+    assert sorted(struct.unpack("<4I", sequence.ids)) == [0, 0, 995, 15496]
+
+
 def test_a_job_writes_its_report_and_never_replaces_one(spark, tmp_path, capsys):
     docs = documents(spark, ["Released under the MIT License.", None])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
