@@ -1,10 +1,11 @@
 """The stages in turn, on a made-up corpus with one planted case for each."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playmart.scratch import materialize
-from tests.llm.support import by_id, prose
+from tests.llm.support import assert_keeps_columns, by_id, documents, prose
 from tests.support import rows_of, values_of
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -49,5 +50,28 @@ def test_each_stage_takes_effect(spark, dataset):
     assert packed.where("doc_id = 1").count() > 1
 
 
+@pytest.mark.parametrize(
+    ("name", "remaining"),
+    [
+        ("language_id", [None, 0, 0, 1]),
+        ("near_dedup", [None, 0, 1, 2, 3]),
+        ("decontamination", [None, 0, 0, 1, 2, 3]),
+        ("secret_scan", [None, 0, 0, 1, 2, 3]),
+        ("packing", [None, 0, 0, 1, 2, 3]),
+    ],
+)
+def test_each_stage_on_odd_rows_and_clashing_columns(spark, dataset, name, remaining):
+    texts = [TEXTS[0], TEXTS[0], TEXTS[0], prose(7, 100_000), None, ""]
+    docs = documents(spark, texts, [None, 0, 0, 1, 2, 3])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") == 0, "aa"))
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, dataset))
+    if name == "packing":
+        result = result.where("piece = 0")
+    else:
+        assert_keeps_columns(result, docs)
+        assert by_id(result)[1]["text"] == texts[3]
+    assert values_of(result, "doc_id") == remaining
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_dataset(spark, tmp_path, [])).isEmpty()
