@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the dataset's folder.
+All stages read whole texts, however long, and give no rows for an empty table. All but the last
+pass every column on, whatever its name and whether or not it is null.
 """
 
 from collections.abc import Sequence
@@ -13,33 +15,50 @@ from playmart.llm.jobs import packed_sequences
 from playmart.llm.language import fit_languages, keep_identified
 from playmart.llm.near_duplicates import drop_near_duplicates
 from playmart.llm.secret_scan import redact_secrets
-from playmart.scratch import materialize
+from playmart.scratch import Succession, materialize
 from playmart.sources.datasets import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages of the labelled ones."""
+    """Drop the documents that are in none of the languages of the labelled ones.
+
+    A text that is null or has no letter goes. A row without a `lang` teaches nothing, and is judged
+    by its text like any other. Repeated rows share their fate.
+    """
     return keep_identified(docs, fit_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows that share an id, the one with the least text stays. Null and empty texts, and rows
+    without an id, are duplicates of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the dataset's benchmark."""
+    """Drop the documents that hold an item of the dataset's benchmark.
+
+    Only the text counts, so repeated rows share their fate. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring `n_chars` in line with the text."""
+    """Mask every secret, and bring `n_chars` in line with the text.
+
+    Every row stays, repeated ones too. A null text stays null, and its `n_chars` is null.
+    """
     redacted = redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
     return redacted if "n_chars" in docs.columns else redacted.drop("n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    A null or empty text is one piece, the end id. Rows with a null or repeated id are packed too.
+    """
     return packed_sequences(spark, {"documents": docs}.get)
 
 
@@ -55,9 +74,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple] = STAGES) -> DataFrame:
     """Apply stages to the dataset's documents; each result is written as Parquet and reread.
 
-    `STAGES[:-1]` gives the cleaned documents themselves.
+    `STAGES[:-1]` gives the cleaned documents themselves. A stage's tables are removed once the next
+    has been written, so the scratch space never holds more than two copies of the corpus.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, succession = read_table(spark, sf_dir, "documents"), Succession(spark)
     for _, stage in stages:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with succession.turn():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
