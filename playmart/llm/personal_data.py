@@ -1,7 +1,7 @@
-"""Sanitising personal data, and the words around it that would give it away.
+"""Sanitising personal data, and the words that would give it away.
 
 Patterns find the protected entities: addresses, card numbers and so on. Hiding an entity c is not
-enough if a term t beside it tells the reader which one it was. From the whole corpus come
+enough if a term t anywhere in its text tells which one it was. From counts of whole texts come
 
     IC(c) = -log p(c)        and        PMI(c; t) = log(p(c, t) / (p(c) p(t))),
 
@@ -66,9 +66,9 @@ class EntityRule:
     normalise: Callable[[Column], Column] = F.lower
     needs: str = ""
 
-    def find(self, text: Column, context_words: int = 0) -> Column:
+    def find(self, text: Column) -> Column:
         """Return the valid matches in a text, as `spans.matches` describes them."""
-        found = spans.matches(text, self.pattern, context_words)
+        found = spans.matches(text, self.pattern)
         valid = F.filter(found, lambda match: self.is_valid(match["value"]))
         return spans.only_if(text.contains(self.needs), valid)
 
@@ -96,7 +96,6 @@ class Policy:
         max_disclosure: A term discloses an entity if PMI(c; t) reaches this share of IC(c).
         min_texts: They must also meet in this many different texts. Any rare word predicts all else
             in the one text that has it, and copies of that text are no further evidence.
-        context_words: A term meets an entity if it stands within this many blanks of it.
         broader: A broader term for some lower-case terms, such as a region for a town. Numbers of
             four digits or more need no entry: they lose all digits but the first two.
     """
@@ -104,7 +103,6 @@ class Policy:
     rules: Sequence[EntityRule] = ENTITY_RULES
     max_disclosure: float = 0.9
     min_texts: int = 3
-    context_words: int = 30
     broader: Mapping[str, str] = field(default_factory=dict)
 
     def generalise(self, term: Column) -> Column:
@@ -132,8 +130,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has `kind`, `start`, `end` and `replacement`; they are ordered by start and then by rule,
     with the kind "term" last. A disclosing term is replaced throughout each text that mentions its
-    entity, so texts without an entity stay as they are. A null text stays null and has no spans.
-    Every row counts in the statistics and gets its own result, whatever its id.
+    entity, so texts without an entity stay as they are. A word within an entity goes with it, and
+    has no span of its own. A null text stays null and has no spans. Every row counts in the
+    statistics and gets its own result, whatever its id.
     """
     mentions = _mentions(docs, policy)
     risky = materialize(_disclosures(docs, mentions, policy))
@@ -152,7 +151,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         _as_spans(rule.find(text), rule.kind, lambda _, r=rule: F.lit(f"[{r.kind.upper()}]"))
         for rule in policy.rules
     ]
-    words = spans.only_if(F.isnotnull("risky"), spans.matches(text, _TERM))
+    words = spans.only_if(F.isnotnull("risky"), _visible_words(text, policy))
     found.append(_as_spans(words, TERM_KIND, lambda word: F.try_element_at("risky", F.lower(word))))
     marked = rows.select("doc_id", spans.in_reading_order(F.concat(*found)).alias("spans"), "text")
     clean = spans.replaced(text, F.col("spans"), lambda span: span["replacement"])
@@ -161,7 +160,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Return each `entity` and `term` with its `disclosure`, PMI over IC, and its `replacement`."""
-    return _disclosures(docs, _mentions(docs, policy), policy)
+    mentions = _mentions(docs, policy)
+    members = mentions.select("cohort", "entity").distinct()
+    risky = lookup(_disclosures(docs, mentions, policy), members, ["cohort"], "inner")
+    return risky.select("entity", "term", "disclosure", "replacement")
 
 
 def _as_spans(found: Column, kind: str, replace: Callable[[Column], Column]) -> Column:
@@ -175,68 +177,98 @@ def _as_spans(found: Column, kind: str, replace: Callable[[Column], Column]) ->
     return F.filter(F.transform(found, as_span), lambda span: span["replacement"].isNotNull())
 
 
+def _visible_words(text: Column, policy: Policy) -> Column:
+    """Return the words of a text that hiding its entities does not hide."""
+    entities = F.concat(*(rule.find(text) for rule in policy.rules))
+    return spans.outside(spans.matches(text, _TERM), entities)
+
+
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Return each text's `digest` and `copies` with each `entity` and the `terms` that it meets."""
+    """Pair each text's `digest` and `copies` with each `entity` in it that enough texts mention.
 
-    def mentions_of(rule: EntityRule) -> Column:
-        def describe(match: Column) -> Column:
-            entity = F.concat(F.lit(f"{rule.kind}:"), rule.normalise(match["value"]))
-            place = (match[name].alias(name) for name in ("start", "context"))
-            return F.struct(entity.alias("entity"), *place)
+    `with_entity` counts the entity's rows. Entities that are in just the same texts, as those of a
+    mailing list are, have the same disclosing terms. They share a `cohort`, which is scored once.
+    """
 
-        return F.transform(rule.find(F.col("text"), policy.context_words), describe)
+    def entities_of(rule: EntityRule) -> Column:
+        return F.transform(
+            rule.find(F.col("text")),
+            lambda match: F.concat(F.lit(f"{rule.kind}:"), rule.normalise(match["value"])),
+        )
 
     def with_digest(found: Column) -> Column:
         held = F.struct(text_digest().alias("digest"), found.alias("found"))
         return spans.only_if(F.size(found) > 0, F.array(held))
 
-    everything = F.concat(*map(mentions_of, policy.rules))
+    everything = F.array_distinct(F.concat(*map(entities_of, policy.rules)))
     holders = docs.select(F.inline(spans.let(everything, with_digest)))
-    terms = policy.terms(F.array_join(F.collect_set("context"), " "))
-    return materialize(
-        holders.select("digest", F.inline("found"))
-        .groupBy("digest", "entity", "start", "context")
-        .count()
+    mentions = materialize(
+        holders.select("digest", F.explode("found").alias("entity"))
         .groupBy("digest", "entity")
-        .agg(F.max("count").alias("copies"), terms.alias("terms"))
+        .agg(F.count("*").alias("copies"))
+    )
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in (0, 1))
+    entities = mentions.groupBy("entity").agg(
+        F.concat_ws(":", *halves).alias("cohort"),
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
     )
+    supported = entities.where(F.col("texts") >= policy.min_texts).drop("texts")
+    return materialize(lookup(mentions, supported, ["entity"], "inner"))
+
+
+def _texts_of(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Return the `digest` and `text` of each row that has one of some mentions."""
+    wanted = LookupTable.of(mentions.select("digest").distinct(), ["digest"])
+    return wanted.matching(docs.select(text_digest().alias("digest"), "text"))
 
 
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    pairs = materialize(
-        mentions.select("entity", "copies", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
+    """Score each `cohort` against every `term` of its texts, and keep the pairs that disclose.
+
+    A pair goes uncounted only if it cannot pass: its term is in too few texts that have an entity,
+    or is so frequent that it would fall short even if it were in every text of the cohort.
+    """
+    total = docs.count()
+
+    def disclosure(together: Column) -> Column:
+        information = F.log(total / F.col("with_entity"))
+        mutual = information + F.log(F.least(together / F.col("with_term"), F.lit(1.0)))
+        return F.try_divide(mutual, information)
+
+    term = F.explode(policy.terms(F.col("text"))).alias("term")
+    held = materialize(_texts_of(docs, mentions).select("digest", term).distinct())
+    supported = held.groupBy("term").count().where(F.col("count") >= policy.min_texts)
+    uses = LookupTable.of(supported.select("term"), ["term"]).matching(docs.select(term))
+    term_counts = uses.groupBy("term").agg(F.count("*").alias("with_term"))
+    suspects = LookupTable.of(term_counts, ["term"]).paired_with(held)
+    risky = materialize(
+        lookup(suspects, mentions.drop("entity").distinct(), ["digest"], "inner")
+        .where(disclosure(F.col("with_entity")) >= policy.max_disclosure)
+        .groupBy("cohort", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
+        .select("cohort", "term", disclosure(F.col("together")).alias("disclosure"))
+        .where(F.col("disclosure") >= policy.max_disclosure)
     )
-    suspects = LookupTable.of(pairs.select("term").distinct(), ["term"])
-    uses = suspects.matching(docs.select(F.explode(policy.terms(F.col("text"))).alias("term")))
-    term_counts = uses.groupBy("term").agg(F.count("*").alias("with_term"))
-    entity_counts = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    pairs = lookup(lookup(pairs, term_counts, ["term"], "inner"), entity_counts, ["entity"])
-
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual = information + F.log(F.least(F.col("together") / F.col("with_term"), F.lit(1.0)))
-    scored = pairs.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
-    risky = materialize(scored.where(F.col("disclosure") >= policy.max_disclosure))
 
     proposed = risky.withColumn("broader", policy.generalise(F.col("term")))
-    unsafe = risky.selectExpr("entity", "term AS broader", "true AS unsafe")
+    unsafe = risky.selectExpr("cohort", "term AS broader", "true AS unsafe")
     replacement = F.coalesce(F.when(F.isnull("unsafe"), F.col("broader")), F.lit(REMOVED))
-    checked = lookup(proposed, unsafe, ["entity", "broader"])
+    checked = lookup(proposed, unsafe, ["cohort", "broader"])
     return checked.select(*risky.columns, replacement.alias("replacement"))
 
 
 def _exposures(docs: DataFrame, mentions: DataFrame, risky: DataFrame, policy: Policy) -> DataFrame:
-    """Pair each text's `digest` with the rows of `risky` whose entity and term it both holds.
+    """Pair each text's `digest` with the rows of `risky` whose cohort it holds and term it shows.
 
     The way leads through the text's terms. An entity in many texts, such as an address in a footer,
     can have any number of disclosing terms, but a term discloses only entities that a large share
     of its own texts mention.
     """
-    mentions = lookup(mentions, risky.select("entity").distinct(), ["entity"], "left_semi")
-    exposed = LookupTable.of(mentions.select("digest").distinct(), ["digest"])
-    texts = exposed.matching(docs.select(text_digest().alias("digest"), "text"))
-    uses = texts.select("digest", F.explode(policy.terms(F.col("text"))).alias("term"))
+    mentions = lookup(mentions, risky.select("cohort").distinct(), ["cohort"], "left_semi")
+    shown = F.transform(_visible_words(F.col("text"), policy), lambda word: F.lower(word["value"]))
+    term = F.explode(F.array_distinct(shown)).alias("term")
+    uses = _texts_of(docs, mentions).select("digest", term)
     suspected = LookupTable.of(risky.drop("disclosure"), ["term"]).paired_with(uses).distinct()
-    return lookup(suspected, mentions.select("digest", "entity"), ["digest", "entity"], "left_semi")
+    return lookup(suspected, mentions.select("digest", "cohort"), ["digest", "cohort"], "left_semi")

@@ -34,22 +34,18 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
     return let(values, scan)
 
 
-def matches(text: Column, pattern: str, context_words: int = 0) -> Column:
+def matches(text: Column, pattern: str) -> Column:
     """Return the leftmost non-overlapping matches of a pattern that cannot match the empty string.
 
-    Each has `start`, `end` and `value`, and in `context` up to `context_words` words from either
-    side, as far as the neighbouring matches. A null text has none.
+    Each has `start`, `end` and `value`. A null text has none.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
         def describe(end: Column, i: Column) -> Column:
-            before = F.substring_index(gaps[i], " ", -context_words)
-            after = F.substring_index(gaps[i + 1], " ", context_words)
             return F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.concat_ws(" ", before, after).alias("context"),
             )
 
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
@@ -73,6 +69,22 @@ def in_reading_order(spans: Column) -> Column:
     return F.sort_array(keyed)["span"]
 
 
+def outside(spans: Column, covers: Column) -> Column:
+    """Keep those of some disjoint spans that lie within none of `covers`, which have their type."""
+
+    def tagged(found: Column, is_cover: bool) -> Column:
+        return F.transform(found, lambda span: span.withField("is_cover", F.lit(is_cover)))
+
+    def uncovered(both: Column, reach: Column) -> Column:
+        kept = F.filter(both, lambda span, i: ~span["is_cover"] & (span["end"] > _at(reach, i - 1)))
+        return F.transform(kept, lambda span: span.dropFields("is_cover"))
+
+    return let(
+        in_reading_order(F.concat(tagged(covers, True), tagged(spans, False))),
+        lambda both: let(running(both["end"], F.greatest), lambda reach: uncovered(both, reach)),
+    )
+
+
 def excerpts(text: Column, spans: Column) -> Column:
     """Return the text of each span.
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 
 import pytest
@@ -54,6 +55,44 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert ("zelnor",) not in rows_of(strict, "term")
 
 
+def test_a_name_hundreds_of_words_from_the_address_is_removed(spark):
+    bodies = [f"{prose(n, 300)} desk{n}@host{n}.test{n} {prose(n + 50, 300)}" for n in range(10)]
+    texts = [*(f"Zelnor {body} {ADDRESS}" for body in bodies), *corpus()[4:]]
+    rows = by_id(sanitise(documents(spark, texts)))
+    for n in range(10):
+        assert rows[n]["text"] == f"[REMOVED] {prose(n, 300)} [EMAIL] {prose(n + 50, 300)} [EMAIL]"
+        assert spans_of(rows[n], "kind") == [("term",), ("email",), ("email",)]
+
+
+def test_pruning_loses_no_pair_that_plain_counting_finds(spark):
+    draw = random.Random(5)
+    pieces = [*(f"u{n}@h.test" for n in range(12)), *(f"w{n}" for n in range(40))]
+    weights = [1 / (1 + n % 12) for n in range(len(pieces))]
+    texts = [" ".join(draw.choices(pieces, weights, k=6)) for _ in range(150)]
+    texts += texts[:30] * 2
+    words = {text: set(re.findall(r"\w+", text)) for text in texts}
+    expected = {}
+    for entity in pieces[:12]:
+        mentioning = [text for text in texts if entity in text.split()]
+        for term in set().union(*words.values()):
+            both = [text for text in mentioning if term in words[text]]
+            if len(set(both)) >= 3:
+                share = len(both) / sum(term in words[text] for text in texts)
+                score = 1 + math.log(share) / math.log(len(texts) / len(mentioning))
+                expected[f"email:{entity}", term] = score
+    found = disclosing_terms(documents(spark, texts), Policy(max_disclosure=0.3))
+    scores = {(entity, term): score for entity, term, score, _ in found.collect()}
+    assert 20 < len(scores) < len(expected)
+    assert scores == pytest.approx({pair: s for pair, s in expected.items() if s >= 0.3})
+
+
+def test_a_recurring_list_does_not_pair_all_its_addresses_and_names(spark):
+    listing = " ".join(f"name{n} user{n}@example.com" for n in range(5000))
+    texts = [*(f"issue{n} {listing}" for n in range(3)), *corpus()[4:]]
+    cleaned = by_id(sanitise(documents(spark, texts)))[0]["text"]
+    assert cleaned == "issue0" + " [REMOVED] [EMAIL]" * 5000
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     texts = [*[corpus()[0]] * 50, *corpus()[4:]]
     assert disclosing_terms(documents(spark, texts)).isEmpty()
@@ -87,9 +126,10 @@ def test_a_term_stays_beside_an_entity_that_it_does_not_disclose(spark):
 
 
 def test_names_can_be_protected(spark):
-    policy = Policy(rules=[EntityRule("name", r"\bZelnor\b")], context_words=3)
+    policy = Policy(rules=[EntityRule("name", r"\bZelnor\b")])
     cleaned = by_id(sanitise(documents(spark, corpus()), policy))[0]["text"]
-    assert cleaned.endswith(f"ask [NAME] of [REMOVED] 90417 case 5581 at {ADDRESS}")
+    safe = "ask [NAME] of [REMOVED] 90*** case [REMOVED] at [REMOVED]@[REMOVED].[REMOVED]"
+    assert cleaned == f"{prose(0, 3)} {safe}"
 
 
 def test_long_runs_and_very_many_entities(spark):
