@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, also with other numbers, units or names.
 
 Items and documents become templates, whose windows are hashed and joined. Windows that match at
-one offset form an alignment, which counts if it fills the item's slots consistently: what the item
-calls Tom throughout, the document may call Ann throughout, but not Ann here and Bob there. Names
-are told by their capitals, so the plain words are joined too, for copies in another case.
+one offset form an alignment, which counts if it has some literal words and fills the item's slots
+consistently: what the item calls Tom throughout, the document may call Ann throughout, but not Ann
+here and Bob there. Names are told by their capitals, so the plain words are joined too, for copies
+in another case.
 
 A verdict depends only on a text's footprint: the benchmark's windows that it holds, and how they
 lie to each other. Each footprint is judged once, so an instruction that many items and many
@@ -34,13 +35,14 @@ class Criteria:
     """When a document holds a benchmark item.
 
     Attributes:
-        window: The tokens in a window. A shorter item is one window. Windows that are more than
-            half placeholders say too little, and are matched on their plain words only.
+        window: The tokens in a window. A shorter item is one window.
         min_item_tokens: An item with fewer tokens would occur by chance, and matches nothing.
         min_tokens, min_coverage: The document must match this many of the item's tokens, or this
             share of them.
         min_consistency: The least ratio, in an alignment, of the distinct slot values on either
             side to their distinct pairings. It is 1 if the values correspond one to one.
+        min_literals: An alignment must match this many words that are no placeholders, because any
+            row of numbers or names fits any other.
     """
 
     window: int = 8
@@ -48,6 +50,7 @@ class Criteria:
     min_tokens: int = 13
     min_coverage: float = 0.6
     min_consistency: float = 0.75
+    min_literals: int = 3
 
 
 def find_contamination(
@@ -90,7 +93,7 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Look
     held = materialize(_with_footprints(known.matching(probes).distinct(), longest or 0))
 
     index = index.selectExpr("window", "item", "position AS item_position", "slots AS item_slots")
-    matches = _matches(lookup(held.drop("digest").distinct(), index, ["window"], "inner"), criteria)
+    matches = _matches(_hits(held.drop("digest").distinct(), index), criteria)
     best = F.struct("item.item_id", "matched_tokens", "coverage", "reparameterised")
     preference = F.struct(-F.col("matched_tokens"), "item.item_id", "reparameterised", "coverage")
     verdicts = matches.groupBy("footprint").agg(
@@ -156,11 +159,9 @@ def _item_windows(items: DataFrame, ordinary: BloomFilter, criteria: Criteria) -
         for rows, is_template, tokens in _both_forms(batches, ordinary):
             sizes = np.bincount(tokens.owners)
             widths = np.minimum(sizes, criteria.window) * (sizes >= criteria.min_item_tokens)
-            slots_before = arrays.bounds_of(tokens.slots != 0)
             for width in set(widths.tolist()) - {0}:
                 starts, hashes = _windows(tokens, is_template, width)
-                telling = 2 * (slots_before[starts + width] - slots_before[starts]) <= width
-                chosen = telling & (widths[tokens.owners[starts]] == width)
+                chosen = widths[tokens.owners[starts]] == width
                 owners = tokens.owners[starts[chosen]]
                 item = arrays.structs(
                     item_id=rows["item_id"].take(owners),
@@ -193,6 +194,21 @@ def _document_windows(
     return texts.mapInArrow(probe, f"digest string, is_template boolean, {_WINDOW}")
 
 
+def _hits(held: DataFrame, index: DataFrame) -> DataFrame:
+    """Pair equal windows of footprints and items, in every alignment that has a literal word.
+
+    Windows of placeholders alone are sought where such an alignment expects them. Joined by their
+    hash only, they would pair every place in a table of numbers with every item that lists some.
+    """
+    has_word, item_has_word = (F.array_contains(side, 0) for side in ("slots", "item_slots"))
+    worded = lookup(held.where(has_word), index.where(item_has_word), ["window"], "inner")
+    alignments = worded.selectExpr("footprint", "item", "position - item_position AS shift")
+    expected = lookup(alignments.distinct(), index.where(~item_has_word), ["item"], "inner")
+    placed = expected.withColumn("position", F.expr("item_position + shift")).drop("shift")
+    wordless = lookup(placed, held.where(~has_word), ["footprint", "window", "position"], "inner")
+    return worded.unionByName(wordless)
+
+
 def _union(arrays_of_group: Column) -> Column:
     """Gather the distinct elements of a group's arrays; here they all belong to one item."""
     return F.array_distinct(F.flatten(F.collect_set(arrays_of_group)))
@@ -202,12 +218,16 @@ def _matches(hits: DataFrame, criteria: Criteria) -> DataFrame:
     """Return the pairs of a footprint and an item whose consistent alignments cover enough."""
     covered = F.expr("sequence(item_position, item_position + size(slots) - 1)")
     bindings = F.expr("filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0)")
+    literals = F.filter(covered, lambda _, i: F.col("slots")[i] == 0)
     alignments = hits.groupBy("footprint", "item", F.expr("position - item_position AS shift")).agg(
-        _union(covered).alias("covered"), _union(bindings).alias("bindings")
+        _union(covered).alias("covered"),
+        _union(bindings).alias("bindings"),
+        F.size(_union(literals)).alias("literals"),
     )
     values = (F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_slots", "slots"))
     return (
         alignments.where(F.least(*values) >= criteria.min_consistency * F.size("bindings"))
+        .where(f"literals >= least({criteria.min_literals}, item.tokens)")
         .groupBy("footprint", "item")
         .agg(
             F.size(_union(F.col("covered"))).cast("long").alias("matched_tokens"),
