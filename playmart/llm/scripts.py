@@ -32,6 +32,22 @@ SCRIPT_RANGES = {
 # One more than the named scripts: the last number stands for all others.
 SCRIPT_COUNT = len(SCRIPT_RANGES) + 1
 
+_UNSPACED_SCRIPTS = ("Han", "Kana", "Thai", "Lao", "Khmer", "Myanmar")
+_UNSPACED_RANGES = [
+    *(block for script in _UNSPACED_SCRIPTS for block in SCRIPT_RANGES[script]),
+    (0x1950, 0x19DF),  # Tai Le and New Tai Lue
+    (0x1A20, 0x1AAF),  # Tai Tham
+    (0x1B00, 0x1B7F),  # Balinese
+    (0x3100, 0x312F),  # Bopomofo
+    (0xA000, 0xA48F),  # Yi
+    (0xA980, 0xA9DF),  # Javanese
+]
+
+
+def is_unspaced(char: str) -> bool:
+    """Say whether a character's script is written without spaces between its words."""
+    return any(first <= ord(char) <= last for first, last in _UNSPACED_RANGES)
+
 
 def script_number(char: str) -> int:
     """Return the place of a character's script in `SCRIPT_RANGES`."""

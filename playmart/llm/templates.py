@@ -8,6 +8,7 @@ import numpy as np
 
 from playmart.llm.arrays import mix, places_in, run_heads
 from playmart.llm.bloom import BloomFilter
+from playmart.llm.scripts import is_unspaced
 from playmart.llm.texts import Texts, Words, caseless
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
@@ -49,12 +50,15 @@ class Tokens:
 
 
 class Canonicaliser:
-    """The words of some texts, regardless of case, punctuation and Unicode spelling."""
+    """The words of some texts, regardless of case, punctuation and Unicode spelling.
+
+    In a script that is written without spaces, each character counts as a word.
+    """
 
     def __init__(self, texts: Iterable[str | None]):
         normal = (unicodedata.normalize("NFKC", text or "") for text in texts)
         self._texts = Texts(text.replace("ß", "ss") for text in normal)
-        self.words = self._texts.words(lambda char: caseless(char, "LMN"))
+        self.words = self._texts.words(lambda char: caseless(char, "LMN"), is_unspaced)
 
     def lower_case_words(self) -> np.ndarray:
         """Return the hashes of the words that are written in lower case, and so are no names."""

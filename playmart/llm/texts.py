@@ -60,11 +60,23 @@ class Texts:
         table[self._alphabet] = [convert(chr(code)) for code in self._alphabet]
         return table
 
-    def words(self, fold: Callable[[str], str]) -> Words:
-        """Find the words. `fold` says what a character counts as, or gives "" for a separator."""
+    def words(
+        self, fold: Callable[[str], str], stands_alone: Callable[[str], bool] | None = None
+    ) -> Words:
+        """Find the words. `fold` says what a character counts as, or gives "" for a separator.
+
+        A character that `stands_alone` is a word of its own, with the marks that follow it.
+        """
         folded = self.table(lambda char: ord(fold(char)[0]) + 1 if fold(char) else 0, np.uint64)
         inside = (folded > 0).take(self.codes)
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
+        if stands_alone and (alone := self.table(stands_alone, bool)).any():
+            is_base = self.table(lambda char: unicodedata.category(char)[0] != "M", bool)
+            bases = np.flatnonzero(is_base.take(self.codes))
+            single = alone.take(self.codes.take(bases))
+            cuts = bases[1:][single[1:] | single[:-1]]
+            cuts = cuts[inside[cuts] & inside[cuts - 1]]
+            starts, ends = (np.sort(np.append(edges, cuts)) for edges in (starts, ends))
         owners = np.repeat(np.arange(len(self)), np.diff(np.searchsorted(starts, self.bounds)))
 
         strides = np.diff(starts, prepend=0, append=len(self.codes))
