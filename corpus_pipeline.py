@@ -20,8 +20,9 @@ from playmart.sources.datasets import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages of the labelled ones.
+    """Drop the documents that have too few letters in the scripts of the labelled languages.
 
+    How well a language fits is not tested: another language or gibberish in a known script stays.
     A text that is null or has no letter goes. A row without a `lang` teaches nothing, and is judged
     by its text like any other. Repeated rows share their fate.
     """

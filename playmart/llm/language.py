@@ -152,6 +152,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_coverage: float = 0.3) -> DataFrame:
     """Keep the rows of which the model's languages, alone or mixed, cover `min_coverage`.
 
+    Coverage weighs the known languages only against each other. So this rejects texts without
+    letters or mostly in unknown scripts, but not another language or gibberish in a known script.
     A model that knows no language can reject only texts without a letter.
     """
     if not model.languages:
