@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.instants import calendar_parts, from_epoch_ms, month_start
 from playmart.functions.values import name_uuid, whole_number
 from playmart.operators.bitsets import rare_matches, without_lines
-from playmart.operators.joins import LookupTable
+from playmart.operators.joins import LookupTable, union_all
 from playmart.schema import LOG_FEED, POSITION, SONGPLAYS, USERS
 from playmart.scratch import measured
 from playmart.star.screening import accepted, screen
@@ -81,10 +81,17 @@ def fact_id(random: bool = False) -> Column:
 def unstored_plays(plays: DataFrame, facts: DataFrame) -> DataFrame:
     """Return the plays whose `fact_id` none of the stored `facts` has.
 
-    Only ids and positions are compared. The lines found are then struck out where the plays lie.
+    A fact whose id follows from its own position, as after an interrupted load, names its line.
+    Only the other facts are looked for by id. The lines are then struck out where the plays lie.
     """
+    lines = []
+    if set(POSITION) <= set(facts.columns):
+        names_its_line = F.col("id") == fact_id()
+        lines.append(facts.where(names_its_line))
+        facts = facts.where(~names_its_line)
     ids = LookupTable.of(facts.select("id"), ["id"])
-    return without_lines(plays, rare_matches(plays.select(*POSITION, fact_id().alias("id")), ids))
+    lines.append(rare_matches(plays.select(*POSITION, fact_id().alias("id")), ids))
+    return without_lines(plays, union_all(part.select(*POSITION) for part in lines))
 
 
 def time_rows(plays: DataFrame) -> DataFrame:

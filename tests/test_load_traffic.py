@@ -8,7 +8,8 @@ from playmart.operators.joins import BROADCAST_BYTES, LookupTable
 from playmart.plans import load
 from playmart.schema import SONGPLAYS, Layout
 from playmart.sources.warehouse import Warehouse
-from tests.support import AS_ON_A_CLUSTER, events, plan_of, rows_of, settings
+from playmart.star.plays import unstored_plays
+from tests.support import AS_ON_A_CLUSTER, events, plan_of, rows_of, settings, values_of
 
 PLAYS = 2_000
 # Too little for the ids of half of the plays.
@@ -55,6 +56,23 @@ def test_new_facts_are_not_shuffled_to_meet_stored_ones(spark, log, facts, write
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_a_restart_neither_copies_the_stored_ids_nor_shuffles_the_facts(spark, log, facts, writes):
+    warehouse = Warehouse.scratch(spark, {"songplays": facts.where("src_seq % 2 = 0")})
+    writes.clear()
+    with settings(spark, FEW_BYTES):
+        load.Delivery(warehouse, events=log).write()
+    assert rows_of(warehouse.read("songplays")) == rows_of(facts)
+    (plan,) = (plan for path, plan in writes if "/songplays" in path)
+    assert "Exchange hashpartitioning" not in plan
+    steps = [spark.read.parquet(path) for path, _ in writes if "/step_" in path]
+    assert all(step.isEmpty() for step in steps if "id" in step.columns)
+
+
+def test_a_stored_fact_stands_for_the_play_of_its_id_and_not_of_its_position(spark, log, facts):
+    misplaced = facts.where("src_seq = 1").withColumn("src_seq", F.lit(2))
+    assert values_of(unstored_plays(log.where("src_seq <= 3"), misplaced), "src_seq") == [2, 3]
+
+
 def test_a_large_table_is_narrowed_to_its_hot_keys_before_it_is_shuffled(spark, writes):
     names = spark.range(PLAYS).selectExpr("id AS key", "'name ' || id AS name")
     with settings(spark, FEW_BYTES):
